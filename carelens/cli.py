@@ -53,14 +53,12 @@ def teardown(store: Store, args: Arguments) -> None:
 
 def load_weekly(store: Store, args: Arguments) -> None:
     """Load capacity files, each with its delivery day in its name."""
-    audit = load_weekly_files(store.spark, _deliveries(args), args.store, args.first_per_key)
-    _show(audit.orderBy("file_date", "table_name"))
+    _show(load_weekly_files(store.spark, _deliveries(args), args.store, args.first_per_key))
 
 
 def load_quality(store: Store, args: Arguments) -> None:
     """Load hospital information files as the snapshot of a date."""
-    audit = load_quality_files(store.spark, _deliveries(args), args.store)
-    _show(audit.orderBy("file_date", "table_name"))
+    _show(load_quality_files(store.spark, _deliveries(args), args.store))
 
 
 def correct_weekly(store: Store, args: Arguments) -> None:

@@ -19,9 +19,29 @@ LARGEST_USUAL_DEVIATION = 0.5
 SMALLEST_SPREAD = 0.05
 COUNTING_NOISE = 0.5
 
+# How a metric's `surprise` is worked out. Each step adds a column, and `{0}` stands for the metric.
+_IN_ORDER = f"IGNORE NULLS OVER ({BY_WEEK_SQL})"
+_STEPS = {
+    # The neighbouring figures, largest first. At either end, a third from the other side helps out.
+    "around": f"""sort_array(array(
+        coalesce(lag({{0}}, 1) {_IN_ORDER}, lead({{0}}, 3) {_IN_ORDER}), lag({{0}}, 2) {_IN_ORDER},
+        coalesce(lead({{0}}, 1) {_IN_ORDER}, lag({{0}}, 3) {_IN_ORDER}), lead({{0}}, 2) {_IN_ORDER}
+    ), false)""",
+    "expected": """CASE
+        WHEN around_{0}[3] IS NOT NULL THEN (around_{0}[1] + around_{0}[2]) / 2
+        WHEN around_{0}[2] IS NOT NULL THEN around_{0}[1]
+    END""",
+    "deviation": "abs(log1p({0}) - log1p(expected_{0}))",
+    "usual": f"""avg(
+        if(deviation_{{0}} > {LARGEST_USUAL_DEVIATION}, {LARGEST_USUAL_DEVIATION}, deviation_{{0}})
+    ) OVER (PARTITION BY hospital_pk)""",
+    "surprise": f"""deviation_{{0}}
+        / (usual_{{0}} + {SMALLEST_SPREAD} + {COUNTING_NOISE} / sqrt(1 + expected_{{0}}))""",
+}
+
 
 def score_reports(weekly: DataFrame) -> DataFrame:
-    """Score each hospital week that has a figure with at least three others around it.
+    """Score each hospital week with a figure that the hospital gave in at least three other weeks.
 
     A figure is expected to be the median of the hospital's two figures before and two after it.
     That follows a COVID wave or a new ward, and one wrong neighbour does not move it. The deviation
@@ -29,22 +49,8 @@ def score_reports(weekly: DataFrame) -> DataFrame:
     `anomaly_score` is the length of the vector of all eight, and `metric` names the largest, with
     its `reported_value` and `expected_value`.
     """
-    in_order = f"IGNORE NULLS OVER ({BY_WEEK_SQL})"
-    around = [f"{side}({{0}}, {step}) {in_order}" for side in ("lag", "lead") for step in (1, 2)]
-    tamed = f"if(deviation_{{0}} > {LARGEST_USUAL_DEVIATION}, {LARGEST_USUAL_DEVIATION}, deviation_{{0}})"
-    # Each step adds one column per metric, for which `{0}` stands. Nulls sort last in `around`.
-    steps = {
-        "around": f"sort_array(array({', '.join(around)}), false)",
-        "expected": """
-            CASE WHEN around_{0}[3] IS NOT NULL THEN (around_{0}[1] + around_{0}[2]) / 2
-                 WHEN around_{0}[2] IS NOT NULL THEN around_{0}[1] END""",
-        "deviation": "abs(log1p({0}) - log1p(expected_{0}))",
-        "usual": f"avg({tamed}) OVER (PARTITION BY hospital_pk)",
-        "surprise": f"""deviation_{{0}}
-            / (usual_{{0}} + {SMALLEST_SPREAD} + {COUNTING_NOISE} / sqrt(1 + expected_{{0}}))""",
-    }
     weeks = hospital_weeks(weekly, *METRICS)
-    for name, sql in steps.items():
+    for name, sql in _STEPS.items():
         weeks = weeks.selectExpr("*", *(f"{sql.format(m)} AS {name}_{m}" for m in METRICS))
 
     squares = " + ".join(f"coalesce(surprise_{m} * surprise_{m}, 0)" for m in METRICS)

@@ -2,9 +2,9 @@
 
 Figures are mostly withheld because they are small, so a hospital's usual figure would overstate
 them. How the chance of being withheld depends on a figure's size cannot be observed, but it can be
-learned: a cell's *context*, the hospital's figure in its neighbouring weeks, is known for withheld
-and disclosed cells alike. The disclosed cells show which sizes occur in each context, and the odds
-per size are chosen to explain how many cells of each context were withheld.
+learned: a cell's *context*, the mean of the hospital's two disclosed weeks before and two after it,
+is known for withheld and disclosed cells alike. The disclosed cells show which sizes occur in each
+context, and the odds per size are chosen to explain how many cells of each context were withheld.
 
 Spark reduces all cells to counts per metric, context class and size class. That table is small
 however many lines there are, and the odds are fitted on it.
@@ -41,8 +41,10 @@ def metric_cells(usable: DataFrame) -> DataFrame:
     in_order = "IGNORE NULLS OVER (PARTITION BY hospital_pk ORDER BY collection_week)"
 
     def context(metric: str) -> str:
-        before, after = f"lag({metric}) {in_order}", f"lead({metric}) {in_order}"
-        return f"coalesce(({before} + {after}) / 2, {before}, {after}) AS around_{metric}"
+        around = [f"{side}({metric}, {n}) {in_order}" for side in ("lag", "lead") for n in (1, 2)]
+        added = " + ".join(f"coalesce({figure}, 0)" for figure in around)
+        counted = " + ".join(f"int({figure} IS NOT NULL)" for figure in around)
+        return f"try_divide({added}, {counted}) AS around_{metric}"
 
     contexts = (
         usable.groupBy(*key)

@@ -61,7 +61,7 @@ class Grid:
     def totals_within(self, seekers: DataFrame, sites: DataFrame, *values: str) -> DataFrame:
         """Each seeker with the sums of the values of all sites in range; null if there are none."""
         sums = {name: F.sum(name) for name in values}
-        return _per_seeker(seekers, self._search(seekers, sites, sums), sums)
+        return _per_seeker(seekers, self.search(seekers, sites, sums), sums)
 
     def least_within(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
         """Each seeker with the smallest value of any site in range; null if there is none."""
@@ -74,7 +74,7 @@ class Grid:
             return bounded.where(f"_best IS NULL OR {value} < _best")
 
         unbounded = seekers.withColumn("_best", F.lit(None).cast(sites.schema[value].dataType))
-        return _per_seeker(seekers, self._search(unbounded, sites, least, could_be_less), least)
+        return _per_seeker(seekers, self.search(unbounded, sites, least, could_be_less), least)
 
     def nearest_within(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
         """Each seeker with the value and `distance_km` of its nearest site in range, or nulls.
@@ -88,7 +88,7 @@ class Grid:
             return bounded.where(F.col("_near") <= F.col("_bound") + 2 * 10**-COMPARED_DECIMALS)
 
         is_one_site = F.expr(" AND ".join(f"{axis}0 = {axis}1" for axis in AXES))
-        found = self._search(seekers, sites, {value: F.min(value)}, could_be_nearest, is_one_site)
+        found = self.search(seekers, sites, {value: F.min(value)}, could_be_nearest, is_one_site)
         offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
             "_offer", F.struct(comparable("distance_km").alias("rounded"), value, "distance_km")
         )
@@ -112,9 +112,9 @@ class Grid:
             return salted_join(pairs, linked, ["a", "b"], "left_anti")
 
         seekers = sites.select(*AXES).distinct().withColumn("a", self.neighbourhood())
-        return with_pair(self._search(seekers, sites, {}, not_linked_yet)).select("a", "b").distinct()
+        return with_pair(self.search(seekers, sites, {}, not_linked_yet)).select("a", "b").distinct()
 
-    def _search(
+    def search(
         self,
         seekers: DataFrame,
         sites: DataFrame,

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators.keys import union_all
 from carelens.plans.ingest import verdicts
-from carelens.plans.ingest.records import Quarantine, count_outcomes, record_audit
+from carelens.plans.ingest.records import COUNTERS, Quarantine, count_outcomes, record_audit
 from carelens.plans.ingest.verdicts import INSERTED, REJECTED, LoadRule, judge, with_outcome
-from carelens.runtime import hold, materialize, side_by_side
-from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, read_lines, require_dates
+from carelens.runtime import hold, materialize, side_by_side, small_table
+from carelens.sources.feeds import (
+    QUALITY_CSV,
+    WEEKLY_CSV,
+    Delivery,
+    FeedFormat,
+    read_lines,
+    require_dates,
+)
 from carelens.sources.files import Location
 from carelens.sources.store import Store
 
@@ -21,11 +28,7 @@ log = logging.getLogger(__name__)
 
 
 def load_weekly_files(
-    spark: SparkSession,
-    deliveries: Sequence[Delivery],
-    location: str,
-    first_per_key: bool = False,
-    multi_line: bool = True,
+    spark: SparkSession, deliveries: Sequence[Delivery], location: str, first_per_key: bool = False
 ) -> DataFrame:
     """Load capacity files into `weekly_info` and `geo` of the store, and return the audit.
 
@@ -33,17 +36,14 @@ def load_weekly_files(
     line per site. With `first_per_key` only the first does.
     """
     weekly = verdicts.WEEKLY_FIRST_PER_KEY_RULE if first_per_key else verdicts.WEEKLY_RULE
-    lines = read_lines(spark, deliveries, WEEKLY_CSV, multi_line)
-    return load_lines(Store(spark, location), lines, (weekly, verdicts.GEO_RULE))
+    return _load_files(Store(spark, location), deliveries, WEEKLY_CSV, (weekly, verdicts.GEO_RULE))
 
 
 def load_quality_files(
-    spark: SparkSession, deliveries: Sequence[Delivery], location: str, multi_line: bool = True
+    spark: SparkSession, deliveries: Sequence[Delivery], location: str
 ) -> DataFrame:
     """Load dated information files into `hospital` and `quality`, and return the audit."""
-    require_dates(deliveries, QUALITY_CSV)
-    lines = read_lines(spark, deliveries, QUALITY_CSV, multi_line)
-    return load_lines(Store(spark, location), lines, verdicts.QUALITY_FEED_RULES)
+    return _load_files(Store(spark, location), deliveries, QUALITY_CSV, verdicts.QUALITY_FEED_RULES)
 
 
 def log_commit(table_name: str) -> None:
@@ -68,6 +68,21 @@ def load_lines(
     return union_all(audit for _, audit in staged).drop("checksum")
 
 
+def _load_files(
+    store: Store, deliveries: Sequence[Delivery], feed: FeedFormat, rules: Sequence[LoadRule]
+) -> DataFrame:
+    require_dates(deliveries, feed)
+    for rule in rules:
+        store.table(rule.table).require()
+    audit = load_lines(store, read_lines(store.spark, deliveries, feed), rules)
+
+    # A file without lines has no counters yet, but its sender wants to see the zeros.
+    keys = [(delivery.file_date, rule.table.name) for delivery in deliveries for rule in rules]
+    counted = {row[:2]: row[2:] for row in audit.collect()}
+    rows = [(*key, *counted.get(key, [0] * len(COUNTERS))) for key in sorted(keys)]
+    return small_table(store.spark, rows, audit.schema)
+
+
 def _stage(store: Store, lines: DataFrame, rule: LoadRule) -> tuple[Location, DataFrame]:
     """Stage one table's new rows and record its rejects and counters; return rows and counters."""
     name, table = rule.table.name, store.table(rule.table)

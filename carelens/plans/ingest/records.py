@@ -116,7 +116,7 @@ class Quarantine:
         )
         if not self.folder.exists():
             return small_table(self.spark, [], summary)
-        written = self.spark.read.options(**CSV_OPTIONS, multiLine=True).csv(self.folder.uri)
+        written = self.spark.read.options(**CSV_OPTIONS, multiLine=True).csv(self.folder.pattern)
         fields = written.columns[1 : written.columns.index("bad_column")]
         return written.select(
             F.lit(self.name),

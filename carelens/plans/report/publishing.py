@@ -118,7 +118,7 @@ class Report:
         run_id = ", run_id bigint" if self.by_run else ""
         return {
             section.name: self.spark.read.schema(section.schema + run_id).parquet(
-                f"{self.folder}/edition={edition}/{section.name}"
+                f"{self.folder.pattern}/edition={edition}/{section.name}"
             )
             for section in (SECTIONS if edition else ())
         }

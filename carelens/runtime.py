@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def hold(summary: DataFrame) -> DataFrame:

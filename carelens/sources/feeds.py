@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType
 from carelens.operators.keys import union_all
 from carelens.runtime import materialize, small_table
 from carelens.schemas import LOAD_ORDER, METRICS, QUALITY_FEED, WEEKLY_FEED, TableSpec, struct_of
+from carelens.sources import large_csv
 from carelens.sources.files import Location
 
 # RFC 4180: a quote inside a cell is doubled, and spaces around a cell belong to it.
@@ -31,6 +32,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A single file larger than this is read by many tasks.
+LARGE_FILE_BYTES = 256 * 2**20
+
 
 class FeedError(ValueError):
     """A delivery that cannot be loaded at all, as opposed to one with some bad lines."""
@@ -115,13 +119,10 @@ def require_dates(deliveries: Sequence[Delivery], feed: FeedFormat) -> None:
                 raise FeedError(f"{delivery.path} has no valid {name}")
 
 
-def read_lines(
-    spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFormat, multi_line: bool = True
-) -> DataFrame:
+def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFormat) -> DataFrame:
     """Read deliveries into lines, taking the required columns by name and ignoring the others.
 
     The CSV is parsed once, here, so a file that lacks a column fails before anything is loaded.
-    Pass `multi_line=False` if no cell holds a line break; Spark can then split a single large file.
     """
     for day, count in Counter(delivery.file_date for delivery in deliveries).items():
         if count > 1:
@@ -133,9 +134,9 @@ def read_lines(
     by_url, by_layout = {}, defaultdict(list)
     for delivery in deliveries:
         location = Location(spark, delivery.path)
-        by_layout[_header(location, feed), location.is_folder()].append(location.uri)
+        by_layout[_Layout.of(location, feed)].append(location.pattern)
         by_url[location.url] = delivery
-    scans = (_scan(spark, paths, feed, *layout, multi_line) for layout, paths in by_layout.items())
+    scans = (layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
     records = materialize(union_all(scans), "records")
 
     # Records are counted per split, so numbering them needs no sort and no shuffle of the records.
@@ -186,40 +187,54 @@ def _parse_date(written: str) -> datetime.date:
         raise FeedError(f"{written!r} is not a date of the form yyyy-MM-dd") from None
 
 
-def _header(location: Location, feed: FeedFormat) -> tuple[str, ...]:
-    if not location.exists() or (location.is_folder() and not location.names()):
-        raise FeedError(f"there is no file at {location}")
-    first_part = location / location.names()[0] if location.is_folder() else location
-    header = next(csv.reader([first_part.first_line().removeprefix("\N{BYTE ORDER MARK}")]))
-    absent = [name for name in feed.required.values() if name not in header]
-    if absent:
-        raise FeedError(f"{location} lacks the columns {', '.join(absent)}")
-    return tuple(header)
-
-
-def _scan(
-    spark: SparkSession,
-    paths: list[str],
-    feed: FeedFormat,
-    header: tuple[str, ...],
-    in_parts: bool,
-    multi_line: bool,
-) -> DataFrame:
-    """Scan files that share a header. Spark binds a CSV schema by position, not by name."""
-    spellings = Counter(name.lower() for name in header)
-    names = [
-        name if name and spellings[name.lower()] == 1 else f"_c{place}"
-        for place, name in enumerate(header)
-    ]
-    # Only a folder's first header has been seen, so Spark checks those of its other parts.
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, enforceSchema=not in_parts)
-    records = reader.schema(struct_of(**dict.fromkeys(names, StringType()))).csv(paths)
-    return records.selectExpr(
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _row",
-        *(f"`{names[header.index(title)]}` AS {name}" for name, title in feed.required.items()),
-    )
+@dataclass(frozen=True)
+class _Layout:
+    """What deliveries must have in common to be read in one scan."""
+
+    header: tuple[str, ...]
+    in_parts: bool
+    is_large: bool
+
+    @classmethod
+    def of(cls, location: Location, feed: FeedFormat) -> _Layout:
+        in_parts = location.is_folder()
+        if not (location.names() if in_parts else location.exists()):
+            raise FeedError(f"there is no file at {location}")
+        first_part = location / location.names()[0] if in_parts else location
+        header = next(csv.reader([first_part.first_line().removeprefix("\N{BYTE ORDER MARK}")]))
+        absent = [name for name in feed.required.values() if name not in header]
+        if absent:
+            raise FeedError(f"{location} lacks the columns {', '.join(absent)}")
+        return cls(tuple(header), in_parts, not in_parts and location.size() > LARGE_FILE_BYTES)
+
+    def scan(self, spark: SparkSession, paths: list[str], feed: FeedFormat) -> DataFrame:
+        """The required cells, with a `_row` that counts up within each `_split` of each `_file`."""
+        # Spark binds a CSV schema by position, and wants a distinct name for every column.
+        spellings = Counter(name.lower() for name in self.header)
+        names = [
+            name if name and spellings[name.lower()] == 1 else f"_c{place}"
+            for place, name in enumerate(self.header)
+        ]
+        schema = struct_of(**dict.fromkeys(names, StringType()))
+        cells = [
+            f"`{names[self.header.index(title)]}` AS {name}" for name, title in feed.required.items()
+        ]
+        if self.is_large:
+            lines = large_csv.text_lines(spark, paths)
+            if large_csv.has_line_breaks_in_cells(lines):
+                records = large_csv.whole_records(lines).where("number > 0")
+                parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), CSV_OPTIONS))
+                places = ["file AS _file", "number div 1000000 AS _split", "number AS _row"]
+                return parsed.selectExpr(*places, *(f"cells.{cell}" for cell in cells))
+
+        # Only a folder's first header has been seen, so Spark checks those of its other parts.
+        options = {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
+        return spark.read.csv(paths, schema, **CSV_OPTIONS, **options).selectExpr(
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _row",
+            *cells,
+        )
 
 
 def _date_of_file(by_url: dict[str, Delivery], name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -41,6 +42,11 @@ class Location:
         """The percent-encoded form, in which Spark's `_metadata.file_path` names a file."""
         return getattr(self.spark._jvm, _HADOOP_PATH)(self.uri).toUri().toString()
 
+    @property
+    def pattern(self) -> str:
+        """The form to give to Spark's readers, which take brackets and stars for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+
     @property
     def made_in_this_run(self) -> bool:
         return self.uri in _folders_made_in_this_run
@@ -51,6 +57,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():

@@ -1,0 +1,111 @@
+"""Read a large CSV file with many tasks, although its cells may hold line breaks.
+
+Spark reads such a file in one task, since a split cannot know whether it starts inside a quoted
+cell. Here each split is worked out for both cases. The splits' outcomes, one row each, are then
+chained to find the true case of each, and with it where its records end and what their numbers are
+(Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019).
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from carelens.runtime import materialize
+
+# A cell is quoted only if it starts with a quote; anywhere else a quote is an ordinary character.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"^{_CELL}(?:,{_CELL})*+\z"
+
+_CASES = {"outside": False, "inside": True}
+
+
+def text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines, with whether each ends within a quoted cell if it starts outside or inside one."""
+    has_quote = F.col("value").contains('"')
+    reopened = F.concat(F.lit('"'), "value")
+    return spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+        (has_quote & ~F.col("value").rlike(_WHOLE_RECORD)).alias("open_from_outside"),
+        (~has_quote | ~reopened.rlike(_WHOLE_RECORD)).alias("open_from_inside"),
+    )
+
+
+def has_line_breaks_in_cells(lines: DataFrame) -> bool:
+    """Whether any record spans lines. If none does, Spark's own reader can split the files."""
+    return not lines.where("open_from_outside").isEmpty()
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Each record's `file`, its `number` in it, with the header as 0, and its `text`."""
+    in_split = Window.partitionBy("file", "split").orderBy("row")
+    traced = _chain(lines, in_split).withColumn("is_blank", F.col("value").rlike(r"^\s*+\z"))
+    for case, starts_open in _CASES.items():
+        ends_record = F.expr(f"int(NOT open_from_{case} AND NOT is_blank)")
+        traced = traced.withColumns(
+            {
+                f"continues_from_{case}": F.lag(f"open_from_{case}", 1, starts_open).over(in_split),
+                f"records_from_{case}": F.sum(ends_record).over(in_split),
+            }
+        )
+    traced = materialize(traced, "text-lines")
+
+    placed = traced.join(materialize(_split_starts(traced), "text-splits"), ["file", "split"])
+    placed = placed.selectExpr(
+        "*", *(_true_case(name) for name in ("open", "continues", "records"))
+    ).withColumn("number", F.expr("records_before + records - if(open, 0, 1)"))
+
+    # Only the pieces of records that span lines have to be brought together.
+    single = placed.where("NOT (open OR continues OR is_blank)").select("file", "number", "value")
+    joined = (
+        placed.where("open OR continues")
+        .groupBy("file", "number")
+        .agg(F.sort_array(F.collect_list(F.struct("split", "row", "value"))).alias("pieces"))
+        .select("file", "number", F.array_join("pieces.value", "\n").alias("value"))
+    )
+    text = F.rtrim("value", F.lit("\r")).alias("text")
+    return single.unionByName(joined).select("file", "number", text)
+
+
+def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn what each step does to the state into what all steps up to it do together.
+
+    A step keeps the state, flips it, or sets it whatever it was. So the state is the one last set,
+    or else the starting one, flipped as often as it has been since.
+    """
+    flips = F.expr("int(open_from_outside AND NOT open_from_inside)")
+    setting = F.expr("if(open_from_outside = open_from_inside, open_from_inside != flipped, NULL)")
+    return (
+        steps.withColumn("flipped", F.sum(flips).over(in_order) % 2 == 1)
+        .withColumn("last_set", F.last(setting, ignorenulls=True).over(in_order))
+        .withColumns(
+            {
+                f"open_from_{case}": F.expr(f"coalesce(last_set, {starts_open}) != flipped")
+                for case, starts_open in _CASES.items()
+            }
+        )
+        .drop("flipped", "last_set")
+    )
+
+
+def _split_starts(traced: DataFrame) -> DataFrame:
+    """For each split, whether it truly `starts_inside` a quoted cell, and the records before it."""
+    outcomes = [f"{name}_from_{case}" for name in ("open", "records") for case in _CASES]
+    splits = traced.groupBy("file", "split").agg(
+        *(F.max_by(name, "row").alias(name) for name in outcomes)
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    records_before = F.sum("records").over(in_file) - F.col("records")
+    return (
+        _chain(splits, in_file)
+        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
+        .selectExpr("*", _true_case("records"))
+        .select("file", "split", "starts_inside", records_before.alias("records_before"))
+    )
+
+
+def _true_case(name: str) -> str:
+    return f"if(starts_inside, {name}_from_inside, {name}_from_outside) AS {name}"

@@ -99,7 +99,8 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. A write appears at once, so no batch holds half of one."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(f"{self.folder}/{WRITE}=*")
+        reader = self.spark.readStream.schema(self.spec.schema)
+        return reader.parquet(f"{self.folder.pattern}/{WRITE}=*")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add the rows, all or none."""
@@ -135,7 +136,7 @@ class Table:
     def _scan(self, writes: list[int]) -> DataFrame:
         schema = StructType([*self.spec.schema, StructField(WRITE, IntegerType())])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*(self._write(number).uri for number in writes))
+        rows = reader.parquet(*(self._write(number).pattern for number in writes))
         link = self._marker(min(writes), _LINK)
         if link:
             linked = read_table(Location(self.spark, link), self.spec)
@@ -155,5 +156,5 @@ def read_table(folder: Location, spec: TableSpec) -> DataFrame:
     table = Table(folder, spec)
     if table.folder.exists():
         return table.read()
-    plain = folder.spark.read.schema(spec.schema).parquet(f"{table.folder}.parquet")
+    plain = folder.spark.read.schema(spec.schema).parquet(f"{table.folder.pattern}.parquet")
     return plain.selectExpr(*spec.columns)

@@ -41,6 +41,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def linked_groups(nodes: Iterable, links: Iterable[tuple]) -> list[tuple]:
+    """Each node with the smallest node and the size of its connected group."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            smaller, larger = sorted((groups[a], groups[b]), key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return [(node, min(group), len(group)) for node, group in groups.items()]
+
+
 def _same(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, int | float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-8)
