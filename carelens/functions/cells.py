@@ -11,6 +11,8 @@ for a date), so each parser checks the form before it casts. Parsers take a colu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carelens.functions.measures import finite
+
 # Spellings of "no value" that spreadsheets and data frame libraries write.
 MISSING_TOKENS = (
     "",
@@ -33,6 +35,7 @@ MISSING_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
+_MISSING_SQL = "('" + "', '".join(MISSING_TOKENS) + "')"
 
 # How the rating files mark an unrated hospital, in words and as a number, and the best rating.
 UNRATED_TEXT = "Not Available"
@@ -47,14 +50,28 @@ DATE_FORM = r"^(?!0000)\d{4}([-/])\d\d\1\d\d\z"
 
 def text(cell: str) -> Column:
     """The cell exactly as written, or null if it is missing."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END")
+    return F.expr(f"CASE WHEN {cell} NOT IN {_MISSING_SQL} THEN {cell} END")
 
 
 def number(cell: str) -> Column:
     """The cell as a finite double."""
-    value = f"CASE WHEN {cell} RLIKE r'{NUMBER_FORM}' THEN try_cast({cell} AS double) END"
-    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
+    return finite(marked_number(cell))
+
+
+def marked_number(cell: str) -> Column:
+    """As `number`, but an unreadable cell gives NaN or an infinity, which `is_marked` detects.
+
+    Checking many columns this way keeps the generated code small enough for the JVM to compile.
+    """
+    return F.expr(
+        f"CASE WHEN {cell} RLIKE r'{NUMBER_FORM}' THEN try_cast({cell} AS double)"
+        f" WHEN {cell} NOT IN {_MISSING_SQL} THEN double('NaN') END"
+    )
+
+
+def is_marked(name: str) -> Column:
+    """Whether a column from `marked_number` stands for an unreadable cell; null if missing."""
+    return F.expr(f"abs({name}) >= double('inf')")
 
 
 def whole_number(cell: str) -> Column:

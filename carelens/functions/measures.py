@@ -38,8 +38,8 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def whole_beds(value: Column) -> Column:
-    """Round to a whole number with halves to even, so that summed changes do not drift up."""
-    return F.bround(value, 0)
+    """Round a double to a whole number, halves to even, so that summed changes do not drift up."""
+    return F.rint(value)
 
 
 def comparable(value: Column | str) -> Column:

@@ -1,10 +1,11 @@
 """Find the weekly reports that break their hospital's own pattern."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from carelens.functions.measures import comparable
 from carelens.operators.keys import ranked
-from carelens.plans.weeks import BY_WEEK_SQL, hospital_weeks
+from carelens.plans.weeks import hospital_weeks
 from carelens.schemas import HOSPITAL, METRICS, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
@@ -19,58 +20,60 @@ LARGEST_USUAL_DEVIATION = 0.5
 SMALLEST_SPREAD = 0.05
 COUNTING_NOISE = 0.5
 
-# How a metric's `surprise` is worked out. Each step adds a column, and `{0}` stands for the metric.
-_IN_ORDER = f"IGNORE NULLS OVER ({BY_WEEK_SQL})"
-_STEPS = {
-    # The neighbouring figures, largest first. At either end, a third from the other side helps out.
-    "around": f"""sort_array(array(
-        coalesce(lag({{0}}, 1) {_IN_ORDER}, lead({{0}}, 3) {_IN_ORDER}), lag({{0}}, 2) {_IN_ORDER},
-        coalesce(lead({{0}}, 1) {_IN_ORDER}, lag({{0}}, 3) {_IN_ORDER}), lead({{0}}, 2) {_IN_ORDER}
-    ), false)""",
-    "expected": """CASE
-        WHEN around_{0}[3] IS NOT NULL THEN (around_{0}[1] + around_{0}[2]) / 2
-        WHEN around_{0}[2] IS NOT NULL THEN around_{0}[1]
-    END""",
-    "deviation": "abs(log1p({0}) - log1p(expected_{0}))",
-    "usual": f"""avg(
-        if(deviation_{{0}} > {LARGEST_USUAL_DEVIATION}, {LARGEST_USUAL_DEVIATION}, deviation_{{0}})
-    ) OVER (PARTITION BY hospital_pk)""",
-    "surprise": f"""deviation_{{0}}
-        / (usual_{{0}} + {SMALLEST_SPREAD} + {COUNTING_NOISE} / sqrt(1 + expected_{{0}}))""",
-}
 
+def surprises(weekly: DataFrame) -> DataFrame:
+    """Each figure of each hospital week, by its metric's `place`, with how much of a `surprise` it is.
 
-def score_reports(weekly: DataFrame) -> DataFrame:
-    """Score each hospital week with a figure that the hospital gave in at least three other weeks.
-
-    A figure is expected to be the median of the hospital's two figures before and two after it.
+    A figure is `expected` to be the median of the hospital's two figures before and two after it.
     That follows a COVID wave or a new ward, and one wrong neighbour does not move it. The deviation
     from it, on a log scale, is measured in the hospital's own usual deviations for that metric.
-    `anomaly_score` is the length of the vector of all eight, and `metric` names the largest, with
-    its `reported_value` and `expected_value`.
+    A metric that a hospital gave in fewer than four weeks has no pattern yet and is left out.
     """
-    weeks = hospital_weeks(weekly, *METRICS)
-    for name, sql in _STEPS.items():
-        weeks = weeks.selectExpr("*", *(f"{sql.format(m)} AS {name}_{m}" for m in METRICS))
-
-    squares = " + ".join(f"coalesce(surprise_{m} * surprise_{m}, 0)" for m in METRICS)
-    findings = ", ".join(
-        f"struct(surprise_{m} AS surprise, '{m}' AS metric, {m} AS reported_value,"
-        f" expected_{m} AS expected_value)"
-        for m in METRICS
+    # One shuffle of the wide rows serves all the windows and the later grouping by week.
+    figures = (
+        hospital_weeks(weekly, *METRICS)
+        .repartition("hospital_pk")
+        .select("hospital_pk", "report_week", F.posexplode(F.array(*METRICS)).alias("place", "value"))
+        .where("value IS NOT NULL")
     )
+    series = Window.partitionBy("hospital_pk", "place")
+
+    def neighbour(steps: int) -> Column:
+        return F.lead("value", steps).over(series.orderBy("report_week"))
+
+    # The first and the latest figure borrow a third neighbour from their other side.
+    nearest = (F.coalesce(neighbour(side), neighbour(-3 * side)) for side in (-1, 1))
+    largest_first = F.sort_array(F.array(*nearest, neighbour(-2), neighbour(2)), asc=False)
+    median = F.expr("if(around[3] IS NULL, around[1], (around[1] + around[2]) / 2)")
+    usual = F.avg(F.least("deviation", F.lit(LARGEST_USUAL_DEVIATION))).over(series)
+    spread = usual + SMALLEST_SPREAD + COUNTING_NOISE / F.sqrt(F.col("expected") + 1)
     return (
-        weeks.selectExpr(
-            "hospital_pk",
-            "report_week",
-            f"sqrt({squares}) AS anomaly_score",
-            f"inline(array(greatest({findings})))",
-        )
+        figures.withColumn("around", largest_first)
+        .withColumn("expected", F.when(F.col("around")[2].isNotNull(), median))
+        .withColumn("deviation", F.abs(F.log1p("value") - F.log1p("expected")))
+        .withColumn("surprise", F.col("deviation") / spread)
         .where("surprise IS NOT NULL")
-        .drop("surprise")
     )
 
 
+def score_reports(weekly: DataFrame) -> DataFrame:
+    """Each hospital week's `anomaly_score`: the length of the vector of its figures' surprises.
+
+    `metric` names the most surprising figure, with its `reported_value` and `expected_value`.
+    """
+    scored = (
+        surprises(weekly)
+        .groupBy("hospital_pk", "report_week")
+        .agg(
+            F.expr("sqrt(sum(surprise * surprise))").alias("anomaly_score"),
+            F.max_by("place", "surprise").alias("metric"),
+            F.max_by("value", "surprise").alias("reported_value"),
+            F.max_by("expected", "surprise").alias("expected_value"),
+        )
+    )
+    return scored.withColumn("metric", F.get(F.lit(list(METRICS)), "metric"))
+
+
 def check_queues(weekly: DataFrame, hospital: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """Each state's highest scoring reports. Hospitals without a known state share one queue."""
     names = hospital.select("hospital_pk", "hospital_name", "state")

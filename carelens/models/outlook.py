@@ -13,7 +13,7 @@ from carelens.functions.dates import WEEK_DAYS
 from carelens.functions.measures import is_strained
 from carelens.models.fitting import clamp, predict_chance, predict_linear, with_features
 from carelens.plans.weeks import by_week, hospital_weeks, icu_weeks, week_before
-from carelens.runtime import hold, materialize
+from carelens.runtime import materialize
 from carelens.schemas import COVID_BEDS, HOSPITAL, ICU_BEDS, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
@@ -28,6 +28,10 @@ TREND_PRIOR_HOSPITALS = 5
 # Occupancies above this, in percent, say no more about next week than this one does.
 HIGHEST_OCCUPANCY = 110
 
+# The forecast's inputs: the levels two to four reports back, and the trends one and two weeks back.
+EARLIER_LEVELS = ("level_2", "level_3", "level_4")
+TRENDS = ("state_trend_1", "country_trend_1", "state_trend_2", "country_trend_2")
+
 
 def covid_forecasts(weekly: DataFrame, hospital: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Forecast each hospital week from the cutoff on that has COVID beds for the week before.
@@ -35,50 +39,24 @@ def covid_forecasts(weekly: DataFrame, hospital: DataFrame, cutoff: datetime.dat
     The model learns the change in log beds. It sees how far last week stood out from the weeks
     before, which is mostly noise that will fade, and how the state and the country were moving.
     """
-    last_level = F.log1p("previous_beds")
-    own = {
-        f"back_{weeks}": F.coalesce(F.lag(F.log1p("actual_beds"), weeks).over(by_week()) - last_level, F.lit(0.0))
-        for weeks in (2, 3, 4)
-    }
-    cases = materialize(
-        hospital_weeks(weekly, COVID_BEDS)
-        .selectExpr("hospital_pk", "report_week", f"{COVID_BEDS} AS actual_beds")
-        .where("actual_beds IS NOT NULL")
-        .withColumn("previous_beds", week_before("actual_beds"))
-        .withColumns(own)
-        .where("previous_beds IS NOT NULL")
-        .withColumn("change", F.log1p("actual_beds") - last_level)
-        .join(hospital.select("hospital_pk", "state"), "hospital_pk", "left"),
-        "forecast-cases",
-    )
+    states = hospital.select("hospital_pk", "state")
+    cases = materialize(_covid_cases(weekly).join(states, "hospital_pk", "left"), "covid-cases")
 
-    # If last week is far from the middle one of the three before, the forecast starts from that.
-    middle = F.get(F.array_sort(F.array(*own)), 1)
-    anchor = F.when(F.abs(middle) > 2 * LARGEST_CHANGE, middle).otherwise(0.0)
-    anchored = _with_trends(cases).withColumn("anchor", anchor)
-    level = F.expm1(last_level + F.col("anchor"))
-    activity = level / (level + 1)
+    # A trend moves a hospital in proportion to its beds, and so an empty one not at all.
+    activity = 1 - F.exp(-F.col("start"))
     features = {
-        **{name: _tame(F.col(name) - F.col("anchor")) for name in own},
-        **{name: F.col(name) * activity for name in _TRENDS},
+        **{name: _tame(F.col(name) - F.col("start")) for name in EARLIER_LEVELS},
+        **{name: F.col(name) * activity for name in TRENDS},
         "activity": activity,
     }
-    label = _tame(F.col("change") - F.col("anchor"))
-    examples = with_features(
-        anchored.withColumns({**features, "label": label, "weight": F.sqrt(level + 1)}), features
-    )
-    is_past = F.col("report_week") < cutoff
-    scored = predict_linear(
-        examples.where(is_past), examples.where(~is_past), ridge=1e-4, fallback=0, weight="weight"
-    )
-    forecast = F.expm1(last_level + F.col("anchor") + _tame(F.col("prediction")))
-    return scored.select(
-        "hospital_pk",
-        "report_week",
-        "actual_beds",
-        "previous_beds",
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_beds"),
-    )
+    # Larger hospitals weigh more, since the same relative error is more beds there.
+    targets = {"label": _tame(F.expr("level - start")), "weight": F.exp(F.col("start") / 2)}
+    examples = with_features(_with_trends(cases).withColumns(features | targets), features)
+    past, future = _split(examples, cutoff)
+    scored = predict_linear(past, future, ridge=1e-4, fallback=0, weight="weight")
+    forecast = F.greatest(F.expm1(F.col("start") + _tame(F.col("prediction"))), F.lit(0.0))
+    known = ["hospital_pk", "report_week", "actual_beds", "previous_beds"]
+    return scored.select(*known, forecast.alias("forecast_beds"))
 
 
 def strain_chances(weekly: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -108,10 +86,8 @@ def strain_chances(weekly: DataFrame, cutoff: datetime.date) -> DataFrame:
         .selectExpr("hospital_pk", "report_week", "strained", "label", *features)
     )
     examples = with_features(materialize(cases, "strain-cases"), features)
-    is_past = F.col("report_week") < cutoff
-    scored = predict_chance(
-        examples.where(is_past), examples.where(~is_past), ridge=1e-4, fallback=F.col("recent_strain")
-    )
+    past, future = _split(examples, cutoff)
+    scored = predict_chance(past, future, ridge=1e-4, fallback=F.col("recent_strain"))
     return scored.select("hospital_pk", "report_week", "strained", "probability")
 
 
@@ -129,31 +105,58 @@ def predict_icu_strain(
     return strain_chances(scan(spark, data_dir, WEEKLY_INFO), cutoff)
 
 
-_TRENDS = ("state_trend_1", "country_trend_1", "state_trend_2", "country_trend_2")
+def _split(examples: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
+    is_past = F.col("report_week") < cutoff
+    return examples.where(is_past), examples.where(~is_past)
 
 
 def _tame(change: Column) -> Column:
     return clamp(change, -LARGEST_CHANGE, LARGEST_CHANGE)
 
 
+def _covid_cases(weekly: DataFrame) -> DataFrame:
+    """The hospital weeks to forecast, with their log beds as `level` and the earlier levels.
+
+    `start` is the level that a forecast starts from. It is last week's, unless that is so far from
+    the middle one of the three before that it looks like a typing error.
+    """
+    last_level = F.log1p("previous_beds")
+    earlier = {
+        name: F.coalesce(F.lag("level", back).over(by_week()), last_level)
+        for back, name in enumerate(EARLIER_LEVELS, start=2)
+    }
+    middle = F.sort_array(F.array(*EARLIER_LEVELS))[1]
+    start = F.when(F.abs(middle - last_level) > 2 * LARGEST_CHANGE, middle).otherwise(last_level)
+    return (
+        hospital_weeks(weekly, COVID_BEDS)
+        .selectExpr("hospital_pk", "report_week", f"{COVID_BEDS} AS actual_beds")
+        .where("actual_beds IS NOT NULL")
+        .withColumns({"level": F.log1p("actual_beds"), "previous_beds": week_before("actual_beds")})
+        .withColumns(earlier)
+        .where("previous_beds IS NOT NULL")
+        .withColumn("start", start)
+    )
+
+
 def _with_trends(cases: DataFrame) -> DataFrame:
     """Add the mean change in the case's state and in the country, one and two weeks before it."""
+    change = _tame(F.col("level") - F.log1p("previous_beds"))
     week = Window.partitionBy("report_week")
-    country = F.sum("changes").over(week) / F.sum("hospitals").over(week)
     prior = TREND_PRIOR_HOSPITALS
-    trends = hold(
+    trends = materialize(
         cases.groupBy("state", "report_week")
-        .agg(F.sum(_tame(F.col("change"))).alias("changes"), F.count("*").alias("hospitals"))
-        .withColumn("country_trend", country)
-        .withColumn("state_trend", F.expr(f"(changes + {prior} * country_trend) / (hospitals + {prior})"))
+        .agg(F.sum(change).alias("changes"), F.count("*").alias("hospitals"))
+        .withColumn("overall", F.sum("changes").over(week) / F.sum("hospitals").over(week))
+        .withColumn("blended", F.expr(f"(changes + {prior} * overall) / (hospitals + {prior})")),
+        "covid-trends",
     )
     for weeks in (1, 2):
         of_state, of_country = f"state_trend_{weeks}", f"country_trend_{weeks}"
         earlier = trends.withColumn("report_week", F.date_add("report_week", weeks * WEEK_DAYS))
-        by_state = earlier.selectExpr("state", "report_week", f"state_trend AS {of_state}")
-        overall = earlier.groupBy("report_week").agg(F.max("country_trend").alias(of_country))
+        by_state = earlier.selectExpr("state", "report_week", f"blended AS {of_state}")
+        overall = earlier.groupBy("report_week").agg(F.max("overall").alias(of_country))
         cases = (
-            cases.join(F.broadcast(by_state), ["state", "report_week"], "left")
+            cases.join(by_state, ["state", "report_week"], "left")
             .join(F.broadcast(overall), "report_week", "left")
             .fillna({of_country: 0.0})
             .withColumn(of_state, F.coalesce(of_state, of_country))

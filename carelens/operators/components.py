@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the node of lowest hash around it. That shrinks the graph by a
-constant factor whatever its shape, so even a long chain takes a logarithmic number of passes, and
-finished components drop out at once.
+In each pass every node steps twice to the node of lowest hash around it, and merges into where it
+ends up. That shrinks the graph by a constant factor whatever its shape, so even a long chain takes
+a logarithmic number of passes, and finished components drop out at once.
 """
 
 from pyspark.sql import DataFrame
@@ -14,23 +14,24 @@ from carelens.runtime import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `a` and `b`, each linked `node` with a `component`, one of its nodes."""
-    merges = []
+    passes = []
     links = _distinct_links(edges)
     while not links.isEmpty():
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        # Only a node with many links can be hot in any join of this pass.
         hot = HotKeys.of(ends, ["node"])
-        merged = materialize(_lowest_around(ends, seed=len(merges)), "merges")
-        merges.append(merged)
+        lowest = _lowest_around(ends, seed=len(passes))
+        merged = materialize(_follow(lowest, lowest, hot), "merges")
+        passes.append(merged)
         for end in ("a", "b"):
             renamed = salted_join(links, merged.toDF(end, "component"), [end], hot=hot)
             links = renamed.drop(end).withColumnRenamed("component", end)
         links = _distinct_links(links)
 
     # Later passes are smaller, so following the merges backwards keeps every join small.
-    components = merges.pop() if merges else links.toDF("node", "component")
-    for earlier in reversed(merges):
-        onward = salted_join(earlier, components.toDF("component", "final"), ["component"], "left")
-        components = onward.select("node", F.coalesce("final", "component").alias("component"))
+    components = passes.pop() if passes else links.toDF("node", "component")
+    for earlier in reversed(passes):
+        components = _follow(earlier, components)
     return components
 
 
@@ -49,6 +50,12 @@ def group_by_links(
     )
 
 
+def _follow(merges: DataFrame, later: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Move each node on to where the node that it merged into has merged in turn."""
+    onward = salted_join(merges, later.toDF("component", "final"), ["component"], "left", hot)
+    return onward.select("node", F.coalesce("final", "component").alias("component"))
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct(), "links")

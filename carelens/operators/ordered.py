@@ -18,32 +18,30 @@ def sum_of_steps(
 
     A plain `lag` would sort a whole key in one task. Here range partitioning cuts the order into
     stretches of even size, however uneven the keys are. Each stretch sums its own steps, and the
-    steps between stretches come from their first and last rows. A key's first row has a previous
-    value of null. `step` may use other columns of the row. No two rows of a key may tie in `order`.
+    steps between stretches come from their first and last values. `step` must give null for a
+    previous value of null, and rows that tie in `order` must agree in `value`.
     """
-    stretches = rows.repartitionByRange(*keys, *order).withColumn("_stretch", F.spark_partition_id())
+    # Ranging by the input partition last lets even a flood of identical rows be cut.
+    stretches = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_origin")
+        .withColumn("_stretch", F.spark_partition_id())
+    )
     within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    is_first = F.row_number().over(within) == 1
-    is_last = F.lead("_stretch").over(within).isNull()
-    others = [column for column in rows.columns if column not in keys]
-    summaries = (
-        stretches.withColumns(
-            {
-                "_step": F.when(~is_first, step(F.lag(value).over(within), F.col(value))),
-                "_first_row": F.when(is_first, F.struct(*others)),
-                "_last_value": F.when(is_last, F.col(value)),
-            }
-        )
-        .groupBy(*keys, "_stretch")
-        .agg(
-            F.sum("_step").alias("_inside"),
-            F.max("_first_row").alias("_first_row"),
-            F.max("_last_value").alias("_last_value"),
-        )
-        .select("*", "_first_row.*")
+    marked = stretches.withColumns(
+        {
+            "_step": step(F.lag(value).over(within), F.col(value)),
+            "_first": F.when(F.lag("_stretch").over(within).isNull(), F.col(value)),
+            "_last": F.when(F.lead("_stretch").over(within).isNull(), F.col(value)),
+        }
+    )
+    summaries = marked.groupBy(*keys, "_stretch").agg(
+        F.sum("_step").alias("_inside"),
+        F.max("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     )
     across = Window.partitionBy(*keys).orderBy("_stretch")
-    entered = summaries.withColumn("_entry", step(F.lag("_last_value").over(across), F.col(value)))
+    entered = summaries.withColumn("_entry", step(F.lag("_last").over(across), F.col("_first")))
     steps = entered.select(*keys, F.explode(F.array("_entry", "_inside")).alias("_step"))
     return steps.groupBy(*keys).agg(F.sum("_step").alias(name))
 

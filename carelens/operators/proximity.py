@@ -19,21 +19,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.measures import COMPARED_DECIMALS, comparable
+from carelens.functions.measures import COMPARED_DECIMALS
 from carelens.functions.sphere import AXES, arc_km, chord_limit
 from carelens.operators.keys import union_all
-from carelens.operators.skew import HotKeys, salted_join
+from carelens.operators.skew import HotKeys, salted_join, shuffle_partitions
 from carelens.runtime import materialize, side_by_side
 
 MOST_SITES_PER_CELL = 64
 
 # A cell splits in four along each axis. On the deepest level its side is below a nanometre.
-SPLIT = 4
+SPLIT_BITS = 2
+SPLIT = 2**SPLIT_BITS
 DEEPEST_LEVEL = 24
 
+# Two distances that differ by more than this cannot tie when they are rounded.
+TIE_KM = 2 * 10**-COMPARED_DECIMALS
+
 _CELL = ("cell_x", "cell_y", "cell_z")
-_NEAR = "sqrt(" + " + ".join(f"pow(greatest({a}0 - {a}, {a} - {a}1, 0), 2)" for a in AXES) + ")"
-_FAR = "sqrt(" + " + ".join(f"pow(greatest({a} - {a}0, {a}1 - {a}), 2)" for a in AXES) + ")"
+
+# A box runs from x0 to x1, and so on. These are a seeker's distances to its nearest and its
+# farthest point, and the aggregates that give the box around several boxes.
+_NEAR = """sqrt(pow(greatest(x0 - x, x - x1, 0), 2)
+              + pow(greatest(y0 - y, y - y1, 0), 2)
+              + pow(greatest(z0 - z, z - z1, 0), 2))"""
+_FAR = """sqrt(pow(greatest(x - x0, x1 - x), 2)
+             + pow(greatest(y - y0, y1 - y), 2)
+             + pow(greatest(z - z0, z1 - z), 2))"""
+_BOX = ("min(x0) x0", "max(x1) x1", "min(y0) y0", "max(y1) y1", "min(z0) z0", "max(z1) z1")
 
 
 @dataclass(frozen=True)
@@ -43,7 +55,7 @@ class Grid:
     reach: float
     depth: int
     by: tuple[str, ...]
-    hot_cells: HotKeys
+    hot_cells: HotKeys | None = None
 
     @classmethod
     def fit(
@@ -68,35 +80,32 @@ class Grid:
         least = {value: F.min(value)}
         same_seeker = Window.partitionBy(*seekers.columns)
 
-        def could_be_less(met: DataFrame) -> DataFrame:
+        def could_be_least(met: DataFrame) -> DataFrame:
             found = F.min(F.when(F.col("_settled"), F.col(value))).over(same_seeker)
             bounded = met.withColumn("_best", F.least("_best", found))
-            return bounded.where(f"_best IS NULL OR {value} < _best")
+            return bounded.where(f"_best IS NULL OR {value} <= _best")
 
         unbounded = seekers.withColumn("_best", F.lit(None).cast(sites.schema[value].dataType))
-        return _per_seeker(seekers, self.search(unbounded, sites, least, could_be_less), least)
+        return _per_seeker(seekers, self.search(unbounded, sites, least, could_be_least), least)
 
     def nearest_within(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
         """Each seeker with the value and `distance_km` of its nearest site in range, or nulls.
 
-        Of sites whose distances are the same to six decimals, the smallest value wins.
+        Of sites whose distances are the same to six decimals, the smallest value wins. In a crowd
+        the nearest site is very near, so the search starts with the reach of the smallest cells,
+        and only the seekers that find nothing go on to a wider one.
         """
-        same_seeker = Window.partitionBy(*seekers.columns)
-
-        def could_be_nearest(met: DataFrame) -> DataFrame:
-            bounded = met.withColumn("_bound", F.min("_far").over(same_seeker))
-            return bounded.where(F.col("_near") <= F.col("_bound") + 2 * 10**-COMPARED_DECIMALS)
-
-        is_one_site = F.expr(" AND ".join(f"{axis}0 = {axis}1" for axis in AXES))
-        found = self.search(seekers, sites, {value: F.min(value)}, could_be_nearest, is_one_site)
-        offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
-            "_offer", F.struct(comparable("distance_km").alias("rounded"), value, "distance_km")
-        )
-        nearest = _per_seeker(seekers, offers, {"_offer": F.min("_offer")})
-        return nearest.select(*seekers.columns, f"_offer.{value}", "_offer.distance_km")
+        answered = []
+        for depth in range(self.depth):
+            close = Grid(self.reach / SPLIT ** (self.depth - depth), depth, self.by)
+            tried = materialize(close._nearest(seekers, sites, value), "nearest")
+            is_sure = (F.col("distance_km") < close.reach - TIE_KM).eqNullSafe(True)
+            answered.append(tried.where(is_sure))
+            seekers = tried.where(~is_sure).select(*seekers.columns)
+        return union_all([*answered, self._nearest(seekers, sites, value)])
 
     def neighbourhood(self, suffix: str = "") -> Column:
-        """The name of a position's cell on level 1, all of whose points are in range of each other."""
+        """The name of a position's cell on level 1, whose points are all in range of each other."""
         side = _side(self.reach, 1)
         return F.concat_ws(" ", *(F.floor(F.col(axis + suffix) / side) for axis in AXES))
 
@@ -106,28 +115,32 @@ class Grid:
         def with_pair(met: DataFrame) -> DataFrame:
             return met.withColumn("b", self.neighbourhood("0")).where("a < b")
 
-        def not_linked_yet(met: DataFrame) -> DataFrame:
-            pairs = with_pair(met)
-            linked = pairs.where("_settled").select("a", "b").distinct()
-            return salted_join(pairs, linked, ["a", "b"], "left_anti")
+        def could_add_a_link(met: DataFrame) -> DataFrame:
+            pairs = materialize(with_pair(met), "cell-pairs")
+            linked = pairs.where("_settled").dropDuplicates(["a", "b"])
+            return salted_join(pairs, linked, ["a", "b"], "left_anti").unionByName(linked).drop("b")
 
         seekers = sites.select(*AXES).distinct().withColumn("a", self.neighbourhood())
-        return with_pair(self.search(seekers, sites, {}, not_linked_yet)).select("a", "b").distinct()
+        found = self.search(seekers, sites, {}, could_add_a_link)
+        return with_pair(found).select("a", "b").distinct()
 
     def search(
         self,
         seekers: DataFrame,
         sites: DataFrame,
         merge: dict[str, Column],
-        worth_opening: Callable[[DataFrame], DataFrame] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
         is_settled: Column | None = None,
     ) -> DataFrame:
-        """Pair each seeker with disjoint cells and sites that are in range, and their merged values.
+        """Pair each seeker with disjoint cells and sites in range, and with their merged values.
 
         A cell needs no opening once `is_settled`: by default, when it lies wholly in range.
-        `worth_opening` may drop further cells that cannot change the answer.
+        `narrow` may drop further cells that cannot change the caller's answer.
         """
         is_settled = F.col("_far") < self.reach if is_settled is None else is_settled
+        if self.depth:
+            # Each seeker will meet many cells, which Spark cannot tell from the size of its row.
+            seekers = seekers.repartition(shuffle_partitions(seekers), *seekers.columns)
         opened, hot, found = _with_top_cells(seekers, self.reach), self.hot_cells, []
         for level, contents in enumerate(self._contents(sites, merge)):
             met = (
@@ -140,24 +153,40 @@ class Grid:
             if level == self.depth:
                 found.append(met)
                 break
-            met = materialize(met, "cells-met")
+            met = materialize(narrow(met) if narrow else met, "cells-met")
             found.append(met.where("_settled"))
-            unsettled = (worth_opening(met) if worth_opening else met).where("NOT _settled")
             inner_cells = (f"inner_{axis} AS cell_{axis}" for axis in AXES)
-            opened, hot = unsettled.selectExpr(*seekers.columns, *inner_cells), None
+            opened, hot = met.where("NOT _settled").selectExpr(*seekers.columns, *inner_cells), None
+            if opened.isEmpty():
+                break
         return union_all(found)
 
+    def _nearest(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
+        same_seeker = Window.partitionBy(*seekers.columns)
+
+        def could_be_nearest(met: DataFrame) -> DataFrame:
+            bounded = met.withColumn("_bound", F.min("_far").over(same_seeker))
+            return bounded.where(F.col("_near") <= F.col("_bound") + TIE_KM).drop("_bound")
+
+        is_one_site = F.expr("x0 = x1 AND y0 = y1 AND z0 = z1")
+        found = self.search(seekers, sites, {value: F.min(value)}, could_be_nearest, is_one_site)
+        rounded = f"floor(distance_km * {10**COMPARED_DECIMALS} + 0.5)"
+        offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
+            "_offer", F.expr(f"struct({rounded} AS rounded, {value}, distance_km)")
+        )
+        nearest = _per_seeker(seekers, offers, {"_offer": F.min("_offer")})
+        return nearest.select(*seekers.columns, f"_offer.{value}", "_offer.distance_km")
+
     def _contents(self, sites: DataFrame, merge: dict[str, Column]) -> list[DataFrame]:
         """What the cells of each level hold: inner cells, or on the last level distinct sites."""
-        box = [F.expr(f"{f}({a}{end}) AS {a}{end}") for a in AXES for end, f in enumerate(("min", "max"))]
-        summary = [*box, *(merged.alias(name) for name, merged in merge.items())]
-        points = sites.selectExpr("*", *(f"{axis} AS {axis}{end}" for axis in AXES for end in (0, 1)))
-        inner = points.groupBy(*self.by, *AXES).agg(*summary)
+        summary = [*map(F.expr, _BOX), *(merged.alias(name) for name, merged in merge.items())]
+        corners = (f"{axis} AS {axis}{end}" for axis in AXES for end in (0, 1))
+        points = sites.selectExpr("*", *corners).groupBy(*self.by, *AXES).agg(*summary)
         side = _side(self.reach, self.depth + 1)
-        inner = inner.withColumns({f"inner_{a}": F.floor(F.col(a) / side) for a in AXES}).drop(*AXES)
+        own_cell = {f"inner_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
+        outer_cell = {f"cell_{axis}": F.shiftright(f"inner_{axis}", SPLIT_BITS) for axis in AXES}
 
-        outer_cell = {f"cell_{a}": F.expr(f"(inner_{a} - pmod(inner_{a}, {SPLIT})) div {SPLIT}") for a in AXES}
-        levels = [inner.withColumns(outer_cell)]
+        levels = [points.withColumns(own_cell).drop(*AXES).withColumns(outer_cell)]
         for _ in range(self.depth):
             levels[0] = materialize(levels[0], "cells")
             cells = levels[0].groupBy(*self.by, *_CELL).agg(*summary)

@@ -7,6 +7,7 @@ the same whichever keys are taken for hot.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ MOST_PARTITIONS = 10_000
 # A key with fewer rows than this is no burden to a task, whatever its share.
 FEWEST_HOT_ROWS = 1_000
 
+# The most tasks that merge the sketches in which hot keys are looked for.
+SKETCH_SLICES = 256
+
 # The sketch that narrows down a hot group's median is off by at most one in this many rows.
 MEDIAN_SKETCH_ACCURACY = 100_000
 
@@ -38,12 +42,25 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys with a frequent-items sketch. This runs a Spark job."""
+        """Find the hot keys with frequent-items sketches. This runs a Spark job.
+
+        The input partitions' sketches are merged in slices, so that no task merges them all. Each
+        slice names only the keys that are hot within it, which misses none of twice that share.
+        """
         limit = min(max(shuffle_partitions(rows), FEWEST_PARTITIONS), MOST_PARTITIONS)
-        sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {limit}, {8 * limit})"
-        frequent, row_count = rows.selectExpr(sketch, "count(*)").collect()[0]
+        hashed = rows.selectExpr(
+            f"spark_partition_id() % {SKETCH_SLICES} AS slice", f"xxhash64({', '.join(keys)}) AS key"
+        )
+        sketch = F.expr(f"approx_top_k(key, {limit}, {8 * limit}) AS top")
+        slices = hashed.groupBy("slice").agg(sketch, F.expr("count(*) AS size"))
+        named = slices.selectExpr("size", f"filter(top, one -> one.count * {limit} >= size)")
+
+        row_count, counts = 0, Counter()
+        for size, frequent in named.collect():
+            row_count += size
+            counts.update(dict(map(tuple, frequent)))
         threshold = max(row_count / limit, FEWEST_HOT_ROWS)
-        return cls(tuple(sorted(key for key, count in frequent if count >= threshold)))
+        return cls(tuple(sorted(key for key, count in counts.items() if count >= threshold)))
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the key in these columns is one of the hot ones, of which there must be some."""

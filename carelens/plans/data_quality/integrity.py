@@ -1,4 +1,4 @@
-"""Key checks. Parquet enforces neither uniqueness nor references, so they are audited."""
+"""Key checks. Parquet enforces neither unique nor foreign keys, so they are audited."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

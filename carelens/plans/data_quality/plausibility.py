@@ -39,18 +39,15 @@ def profile_metrics(lines: DataFrame) -> DataFrame:
     """Per file and metric, how many cells are of each kind, and the range and mean of valid ones."""
     metric_cells = lines.selectExpr(
         "file_date", f"posexplode(array({', '.join(METRICS)})) AS (place, cell)"
-    ).withColumn("value", cells.number("cell"))
-    kinds = metric_cells.withColumns(
-        {
-            "is_unreadable": cells.is_unreadable("cell", "value"),
-            "valid": F.expr("CASE WHEN value >= 0 THEN value END"),
-        }
+    ).withColumn("value", cells.marked_number("cell"))
+    kinds = metric_cells.withColumn("is_unreadable", cells.is_marked("value")).withColumn(
+        "valid", F.expr("CASE WHEN value >= 0 AND NOT is_unreadable THEN value END")
     )
     figures = {
         "line_count": "count(*)",
-        "missing_count": "count_if(value IS NULL AND NOT is_unreadable)",
+        "missing_count": "count(*) - count(value)",
         "unreadable_count": "count_if(is_unreadable)",
-        "negative_count": "count_if(value < 0)",
+        "negative_count": "count_if(value < 0 AND NOT is_unreadable)",
         "valid_count": "count(valid)",
         "min_value": "min(valid)",
         "max_value": "max(valid)",

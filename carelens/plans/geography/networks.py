@@ -42,13 +42,16 @@ def hops_to_hub(window: DataFrame, geo: DataFrame, km: float = TRANSFER_KM) -> D
     hub among the newly reached ones in range, so the list of all possible transfers is never built.
     """
     hub_pk = F.when(reaches("icu_beds", HUB_ICU_BEDS), F.col("hospital_pk")).alias("hub_pk")
-    state = materialize(located_with_icu_beds(window, geo).select("hospital_pk", *AXES, hub_pk), "hops")
+    places = located_with_icu_beds(window, geo)
+    state = materialize(places.select("hospital_pk", *AXES, hub_pk), "hops")
     grid = Grid.fit(state, state, km)
     rings = []
     while not (reached := state.where("hub_pk IS NOT NULL")).isEmpty():
         rings.append(reached.withColumn("hops", F.lit(len(rings))))
         waiting = state.where("hub_pk IS NULL").drop("hub_pk")
-        state = materialize(grid.least_within(waiting, reached, "hub_pk"), "hops")
+        # Later rings are thin even on a crowded map, and need fewer levels of cells.
+        ring_grid = Grid.fit(waiting, reached, km) if grid.depth else grid
+        state = materialize(ring_grid.least_within(waiting, reached, "hub_pk"), "hops")
     rings.append(state.withColumn("hops", F.lit(None).cast("int")))
     return union_all(rings).select("hospital_pk", "hops", "hub_pk")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from carelens.functions import cells
+from carelens.operators.skew import shuffle_partitions
 from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, REJECTED
 from carelens.runtime import small_table
 from carelens.schemas import TableSpec, struct_of
@@ -24,6 +25,9 @@ from carelens.sources.table import Table
 
 COUNTERS = ("candidates", "duplicates_dropped", "inserted", "rejected")
 
+# The rejects among this many successive lines are written by one task.
+LINES_PER_PART = 5_000_000
+
 LOAD_AUDIT = TableSpec(
     "load_audit",
     struct_of(
@@ -84,9 +88,10 @@ class Quarantine:
         fields = rejected.schema["raw"].dataType.fieldNames()
         delivered = rejected.selectExpr("file_date", "line_id", "raw.*", "bad_column")
         fault = F.when(_bad_value(fields).isNull(), " is missing").otherwise(" is not valid")
+        stretch = F.expr(f"line_id div {LINES_PER_PART}")
         (
             delivered.withColumn("reject_reason", F.concat("bad_column", fault))
-            .hint("rebalance", "file_date")
+            .repartition(shuffle_partitions(rejected), "file_date", stretch)
             .sortWithinPartitions("file_date", "line_id")
             .write.mode("append")
             .partitionBy("file_date")

@@ -61,9 +61,7 @@ def judge(lines: DataFrame, stored: DataFrame, rule: LoadRule) -> DataFrame:
     4. A line with a bad value is rejected. Any other is inserted.
     """
     spec = rule.table
-    candidates = feed_lines.raw_only_if_bad(rule.candidates(lines)).selectExpr(
-        *LOAD_ORDER, *spec.columns, "bad_column", "raw"
-    )
+    candidates = rule.candidates(lines).selectExpr(*LOAD_ORDER, *spec.columns, "bad_column", "raw")
     if spec.partition_by:
         # Only the partitions of the delivered dates are read, however long the history is.
         dates = distinct_dates(candidates, spec.partition_by)

@@ -1,15 +1,16 @@
 """Feed lines as typed, checked rows. Every job that reads a feed starts here.
 
 Each `*_candidates` function gives one row per line: its `file_date` and `line_id`, the columns of
-a stored table, `bad_column`, the first feed column that keeps the line out of that table (null if
-there is none), and `raw`, a struct of the cells as delivered.
+a stored table, and `bad_column`, the first feed column that keeps the line out of that table (null
+if there is none). Only a bad line has `raw`, a struct of its cells as delivered, so that good lines
+do not carry their text through a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import cells
-from carelens.functions.measures import disclosed
+from carelens.functions.measures import finite
 from carelens.operators.keys import first_per_key, last_per_key
 from carelens.schemas import HOSPITAL, LOAD_ORDER, METRICS, WEEKLY_INFO
 
@@ -27,73 +28,74 @@ HOSPITAL_TEXT = {
 
 def weekly_candidates(lines: DataFrame) -> DataFrame:
     """Capacity lines as rows for `weekly_info`, with withheld figures as null."""
-    return delivered_weeks(lines).withColumns({metric: disclosed(metric) for metric in METRICS})
+    shown = {metric: F.expr(f"if({metric} < 0, NULL, {metric})") for metric in METRICS}
+    return delivered_weeks(lines).withColumns(shown)
 
 
 def delivered_weeks(lines: DataFrame) -> DataFrame:
     """As `weekly_candidates`, but a withheld figure keeps its negative number."""
-    typed = _with_raw(lines, *WEEKLY_INFO.columns).withColumns(
-        {
-            "hospital_pk": cells.text("hospital_pk"),
-            "collection_week": cells.date("collection_week"),
-            **{metric: cells.number(metric) for metric in METRICS},
-        }
-    )
-    return _with_bad_column(
-        typed,
-        hospital_pk=F.isnull("hospital_pk"),
-        collection_week=F.isnull("collection_week"),
-        **{metric: cells.is_unreadable(f"raw.{metric}", metric) for metric in METRICS},
+    return _candidates(
+        lines,
+        fields=WEEKLY_INFO.columns,
+        columns={
+            "hospital_pk": cells.text("raw_hospital_pk"),
+            "collection_week": cells.date("raw_collection_week"),
+            **{metric: cells.marked_number(f"raw_{metric}") for metric in METRICS},
+        },
+        faults={
+            "hospital_pk": F.isnull("hospital_pk"),
+            "collection_week": F.isnull("collection_week"),
+            **{metric: cells.is_marked(metric) for metric in METRICS},
+        },
     )
 
 
 def geo_candidates(lines: DataFrame) -> DataFrame:
     """Capacity lines as rows for `geo`, whatever their week and metrics."""
-    typed = _with_raw(lines, "hospital_pk", "fips_code", "geocoded_hospital_address").withColumns(
-        {
-            "hospital_pk": cells.text("hospital_pk"),
-            "fips_code": cells.number("fips_code"),
-            "hospital_geocode": cells.text("geocoded_hospital_address"),
-        }
-    )
-    return _with_bad_column(
-        typed.drop("geocoded_hospital_address"),
-        hospital_pk=F.isnull("hospital_pk"),
-        fips_code=cells.is_unreadable("raw.fips_code", "fips_code"),
+    return _candidates(
+        lines,
+        fields=["hospital_pk", "fips_code", "geocoded_hospital_address"],
+        columns={
+            "hospital_pk": cells.text("raw_hospital_pk"),
+            "fips_code": cells.number("raw_fips_code"),
+            "hospital_geocode": cells.text("raw_geocoded_hospital_address"),
+        },
+        faults={
+            "hospital_pk": F.isnull("hospital_pk"),
+            "fips_code": cells.is_unreadable("raw_fips_code", "fips_code"),
+        },
     )
 
 
 def hospital_candidates(lines: DataFrame) -> DataFrame:
     """Information lines as rows for `hospital`, whatever their rating, with `snapshot_date`."""
-    raw = F.struct(*HOSPITAL_TEXT.values(), "zip_code", "emergency_services")
-    typed = lines.select(*LOAD_ORDER, "snapshot_date", *_hospital_columns(), raw.alias("raw"))
-    return _with_bad_column(
-        typed,
-        facility_id=F.isnull("hospital_pk"),
-        zip_code=cells.is_unreadable("raw.zip_code", "zip_code"),
+    return _candidates(
+        lines,
+        fields=[*HOSPITAL_TEXT.values(), "zip_code", "emergency_services"],
+        columns={"snapshot_date": F.col("snapshot_date"), **_hospital_columns("raw_")},
+        faults={
+            "facility_id": F.isnull("hospital_pk"),
+            "zip_code": cells.is_unreadable("raw_zip_code", "zip_code"),
+        },
     )
 
 
 def rating_candidates(lines: DataFrame) -> DataFrame:
     """Information lines as rows for `quality`, stamped with their file's snapshot date."""
-    typed = lines.select(
-        *LOAD_ORDER,
-        cells.text("facility_id").alias("hospital_pk"),
-        "snapshot_date",
-        cells.rating_code("hospital_overall_rating").alias("rating"),
-        F.struct("facility_id", "snapshot_date", "hospital_overall_rating").alias("raw"),
+    coded = _candidates(
+        lines,
+        fields=["facility_id", "snapshot_date", "hospital_overall_rating"],
+        columns={
+            "hospital_pk": cells.text("raw_facility_id"),
+            "snapshot_date": F.col("raw_snapshot_date"),
+            "rating": cells.rating_code("raw_hospital_overall_rating"),
+        },
+        faults={
+            "facility_id": F.isnull("hospital_pk"),
+            "hospital_overall_rating": ~cells.is_rating_code(F.col("rating")),
+        },
     )
-    checked = _with_bad_column(
-        typed,
-        facility_id=F.isnull("hospital_pk"),
-        hospital_overall_rating=~cells.is_rating_code(F.col("rating")),
-    )
-    return checked.withColumn("rating", cells.rating(F.col("rating")))
-
-
-def raw_only_if_bad(candidates: DataFrame) -> DataFrame:
-    """Forget the cells of good lines, so that only rejects carry their text through a shuffle."""
-    return candidates.withColumn("raw", F.expr("if(bad_column IS NULL, NULL, raw)"))
+    return coded.withColumn("rating", cells.rating(F.col("rating")))
 
 
 def valid(candidates: DataFrame) -> DataFrame:
@@ -131,24 +133,20 @@ def last_per_week(usable: DataFrame) -> DataFrame:
 
 def typed_weekly_lines(lines: DataFrame) -> DataFrame:
     """Every capacity line with typed cells, neither checked nor cleaned, for inspection."""
-    parsers = {
-        "collection_week": cells.date,
-        "fips_code": cells.number,
-        **dict.fromkeys(METRICS, cells.number),
-    }
-    typed = lines.withColumn("raw", F.struct(*parsers)).withColumns(
-        {name: parse(name) for name, parse in parsers.items()}
+    numbers = ("fips_code", *METRICS)
+    marked = lines.withColumns(
+        {"week": cells.date("collection_week"), **{n: cells.marked_number(n) for n in numbers}}
     )
-    unreadable = [cells.is_unreadable(f"raw.{name}", name).cast("int") for name in parsers]
-    return typed.select(
+    faults = [cells.is_unreadable("collection_week", "week"), *map(cells.is_marked, numbers)]
+    return marked.select(
         "file_date",
         F.col("line_id").alias("line_no"),
         cells.text("hospital_pk").alias("hospital_pk"),
-        "collection_week",
-        "fips_code",
+        F.col("week").alias("collection_week"),
+        finite(F.col("fips_code")).alias("fips_code"),
         cells.text("geocoded_hospital_address").alias("geocoded_hospital_address"),
-        *METRICS,
-        sum(unreadable).alias("unreadable_cells"),
+        *(finite(F.col(metric)).alias(metric) for metric in METRICS),
+        sum(fault.eqNullSafe(True).cast("int") for fault in faults).alias("unreadable_cells"),
     )
 
 
@@ -157,22 +155,26 @@ def typed_quality_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_date",
         F.col("line_id").alias("line_no"),
-        *_hospital_columns(),
+        *(column.alias(name) for name, column in _hospital_columns().items()),
         cells.rating_code("hospital_overall_rating").alias("rating"),
     )
 
 
-def _hospital_columns() -> list[Column]:
-    columns = {name: cells.text(source) for name, source in HOSPITAL_TEXT.items()}
-    columns["zip_code"] = cells.whole_number("zip_code")
-    columns["emergency_services"] = cells.yes_flag("emergency_services")
-    return [columns[name].alias(name) for name in HOSPITAL.columns]
-
+def _hospital_columns(prefix: str = "") -> dict[str, Column]:
+    columns = {name: cells.text(prefix + source) for name, source in HOSPITAL_TEXT.items()}
+    columns["zip_code"] = cells.whole_number(prefix + "zip_code")
+    columns["emergency_services"] = cells.yes_flag(prefix + "emergency_services")
+    return {name: columns[name] for name in HOSPITAL.columns}
 
-def _with_raw(lines: DataFrame, *fields: str) -> DataFrame:
-    return lines.selectExpr(*LOAD_ORDER, *fields, f"struct({', '.join(fields)}) AS raw")
 
-
-def _with_bad_column(typed: DataFrame, **faults: Column) -> DataFrame:
+def _candidates(
+    lines: DataFrame, fields: list[str], columns: dict[str, Column], faults: dict[str, Column]
+) -> DataFrame:
+    """Parse `columns` from the feed's `fields`, which they know as `raw_<field>`, and check them."""
+    delivered = lines.withColumnsRenamed({name: f"raw_{name}" for name in fields})
     first_fault = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
-    return typed.withColumn("bad_column", first_fault)
+    checked = delivered.withColumns(columns).withColumn("bad_column", first_fault)
+    raw = ", ".join(f"raw_{name} AS {name}" for name in fields)
+    return checked.selectExpr(
+        *LOAD_ORDER, *columns, "bad_column", f"if(bad_column IS NULL, NULL, struct({raw})) AS raw"
+    )

@@ -2,8 +2,8 @@
 
 Each is computed from a *window*: weekly rows tagged with the `end_date` of the report that they
 belong to. Every dataset is grouped by that column, so one report and a backfill of many run the
-same plan. Weekly rows are always reduced per hospital before they are joined, which shrinks the
-shuffle and flattens ids that file many rows.
+same plan. Where a dataset allows it, weekly rows are reduced per hospital before they are joined,
+which shrinks the shuffle and flattens ids that file many rows.
 """
 
 import datetime
@@ -26,9 +26,18 @@ from carelens.functions.measures import (
 )
 from carelens.operators.keys import ranked
 from carelens.operators.ordered import sum_of_steps
+from carelens.operators.skew import salted_join
 from carelens.plans.weeks import trailing_window, with_hospital
 from carelens.runtime import small_table
-from carelens.schemas import ADULT_BEDS, ADULT_COVERAGE, COVID_BEDS, ICU_BEDS, ICU_USED, METRICS
+from carelens.schemas import (
+    ADULT_BEDS,
+    ADULT_COVERAGE,
+    COVID_BEDS,
+    ICU_BEDS,
+    ICU_USED,
+    METRICS,
+    WEEKLY_INFO,
+)
 
 SUMMARY_WEEKS = 5
 TOP_STATES = 10
@@ -166,17 +175,17 @@ def covid_increase_by_row(window: DataFrame, hospital: DataFrame) -> DataFrame:
     before, even if that is another hospital's. This is the report's established figure;
     `covid_increase_by_week` is the one that follows a state's total.
     """
-    order = ["collection_week", "hospital_pk", "covid_beds"]
-    values = window.withColumn("covid_beds", present(COVID_BEDS)).groupBy("end_date", *order).count()
-
-    def change(previous: Column, current: Column) -> Column:
-        # Copies of a row follow each other, so they add changes of zero.
-        between_copies = F.when((F.col("count") > 1) & current.isNotNull(), 0.0)
-        return F.coalesce(whole_beds(current - previous), between_copies)
-
-    by_state = with_hospital(values, hospital, "state")
-    keys = ["end_date", "state"]
-    return _top_states(sum_of_steps(by_state, keys, order, "covid_beds", change, "covid_cases_change"))
+    values = window.select("end_date", *WEEKLY_INFO.key, present(COVID_BEDS).alias("covid_beds"))
+    states = hospital.select("hospital_pk", "state").where("state IS NOT NULL")
+    changes = sum_of_steps(
+        salted_join(values, states, ["hospital_pk"]),
+        keys=["end_date", "state"],
+        order=["collection_week", "hospital_pk", "covid_beds"],
+        value="covid_beds",
+        step=lambda previous, current: whole_beds(current - previous),
+        name="covid_cases_change",
+    )
+    return _top_states(changes)
 
 
 def covid_increase_by_week(window: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -194,7 +203,7 @@ def covid_increase_by_week(window: DataFrame, hospital: DataFrame) -> DataFrame:
         .agg(F.expr("coalesce(sum(covid_beds), 0) AS covid_beds"))
     )
     by_date = Window.partitionBy("end_date", "state").orderBy("collection_week")
-    change = whole_beds(F.col("covid_beds") - F.lag("covid_beds").over(by_date))
+    change = F.bround(F.col("covid_beds") - F.lag("covid_beds").over(by_date))
     return _top_states(
         totals.withColumn("change", change)
         .groupBy("end_date", "state")

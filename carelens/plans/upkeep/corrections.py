@@ -34,8 +34,7 @@ def merge_weekly(store: Store, lines: DataFrame) -> DataFrame:
     """
     table, quarantine = store.table(WEEKLY_INFO), Quarantine(store, CORRECTION_REJECTS)
     stored = table.read()
-    parsed = feed_lines.raw_only_if_bad(feed_lines.weekly_candidates(lines))
-    candidates = materialize(parsed, "corrections")
+    candidates = materialize(feed_lines.weekly_candidates(lines), "corrections")
     usable = candidates.where("bad_column IS NULL").drop("bad_column", "raw")
     weeks = distinct_dates(usable, "collection_week")
     delivered = is_one_of("collection_week", weeks)

@@ -15,8 +15,6 @@ from carelens.functions.measures import percent, present
 from carelens.operators.keys import date_list
 from carelens.schemas import ICU_BEDS, ICU_USED
 
-BY_WEEK_SQL = "PARTITION BY hospital_pk ORDER BY report_week"
-
 
 def trailing_window(weekly: DataFrame, end_date: datetime.date) -> DataFrame:
     """The weekly rows of the 30 days up to and including the end date."""
@@ -78,7 +76,7 @@ def week_before(name: str) -> Column:
 def over_days(aggregate: str, first: int, last: int) -> Column:
     """A SQL aggregate over the hospital's weeks from `first` to `last` days after this one."""
     frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
-    return F.expr(f"{aggregate} OVER ({BY_WEEK_SQL} {frame})")
+    return F.expr(f"{aggregate} OVER (PARTITION BY hospital_pk ORDER BY report_week {frame})")
 
 
 def with_hospital(rows: DataFrame, hospital: DataFrame, group: str, *others: str) -> DataFrame:

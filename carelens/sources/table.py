@@ -41,7 +41,8 @@ class Table:
         self.spec = spec
 
     def exists(self) -> bool:
-        return self.folder.exists() and not (self._write(self.last_write()) / _DROPPED).exists()
+        last = self.last_write()
+        return last >= 0 and self._marker(last, _DROPPED) is None
 
     def last_write(self) -> int:
         """The number of the latest write. Creating a table is write 0."""
@@ -133,6 +134,14 @@ class Table:
         """Make a staged write part of the table, under the given number or the next one."""
         staged.publish_as(self._write(self.last_write() + 1 if number is None else number))
 
+    def remove_replaced(self, keep: int) -> None:
+        """Remove this run's writes that precede the table's last `keep` whole replacements."""
+        numbers = self.folder.numbers(WRITE)
+        fresh_starts = [n for n in numbers if self._marker(n, _REPLACES) == _ALL_DATES][-keep:]
+        for write in (self._write(number) for number in numbers if number < fresh_starts[0]):
+            if write.made_in_this_run:
+                write.remove()
+
     def _scan(self, writes: list[int]) -> DataFrame:
         schema = StructType([*self.spec.schema, StructField(WRITE, IntegerType())])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)

@@ -17,6 +17,9 @@ from carelens.schemas import LOAD_ORDER, TableSpec
 from carelens.sources.files import Location
 from carelens.sources.table import WRITE, Table
 
+# A repeated batch needs the version before the latest, and slow readers get one more.
+VERSIONS_KEPT = 3
+
 
 class Batch:
     """One batch's view of the tables in a job's folder."""
@@ -53,6 +56,7 @@ class Batch:
         table = Table(self.folder, spec)
         if table.last_write() < self.write:
             table.replace(rows, number=self.write)
+        table.remove_replaced(keep=VERSIONS_KEPT)
 
 
 def each_batch(
