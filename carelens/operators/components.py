@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         # Only a node with many links can be hot in any join of this pass.
-        hot = HotKeys.of(ends, ["node"])
+        hot = HotKeys(ends, ["node"])
         lowest = _lowest_around(ends, seed=len(passes))
         merged = materialize(_follow(lowest, lowest, hot), "merges")
         passes.append(merged)

@@ -23,7 +23,7 @@ from carelens.functions.measures import COMPARED_DECIMALS
 from carelens.functions.sphere import AXES, arc_km, chord_limit
 from carelens.operators.keys import union_all
 from carelens.operators.skew import HotKeys, salted_join, shuffle_partitions
-from carelens.runtime import materialize, side_by_side
+from carelens.runtime import materialize
 
 MOST_SITES_PER_CELL = 64
 
@@ -63,12 +63,8 @@ class Grid:
     ) -> Grid:
         """Measure how crowded the map is. The grid also serves any subsets of the two tables."""
         reach = chord_limit(distance_km)
-        depth, hot_cells = side_by_side(
-            sites.sparkSession,
-            lambda: _depth_for(sites, reach, by),
-            lambda: HotKeys.of(_with_top_cells(seekers, reach), [*by, *_CELL]),
-        )
-        return cls(reach, depth, tuple(by), hot_cells)
+        hot_cells = HotKeys(_with_top_cells(seekers, reach), [*by, *_CELL])
+        return cls(reach, _depth_for(sites, reach, by), tuple(by), hot_cells)
 
     def totals_within(self, seekers: DataFrame, sites: DataFrame, *values: str) -> DataFrame:
         """Each seeker with the sums of the values of all sites in range; null if there are none."""

@@ -1,0 +1,40 @@
+"""Cut a long history down to the part that a new batch can meet, before any shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelens.functions.dates import is_one_of
+
+# The most key hashes, of eight bytes each, that are ever broadcast.
+MOST_BROADCAST_KEYS = 2_000_000
+
+# A date is thin if the batch has at most this share of its fullest date's rows for it.
+THIN_SHARE = 0.2
+
+
+def prune_to_batch(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], date: str
+) -> DataFrame:
+    """The history's rows whose key occurs in the batch, and some others. `date` is one of the keys.
+
+    Dates that the batch lacks are not read. But a batch has a few late rows for nearly every past
+    date, which would bring the whole history into the shuffle. So the keys of its thin dates are
+    counted and broadcast, thinnest first and as many as fit, and filter the history in the scan.
+    """
+    sizes = sorted((size, day) for day, size in batch.groupBy(date).count().dropna().collect())
+    thin, full, room = [], [], MOST_BROADCAST_KEYS
+    for size, day in sizes:
+        room -= size
+        is_thin = room >= 0 and size <= THIN_SHARE * sizes[-1][0]
+        (thin if is_thin else full).append(day)
+
+    whole_dates = history.where(is_one_of(date, full))
+    if not thin:
+        return whole_dates
+    hashes = batch.where(is_one_of(date, thin)).select(F.xxhash64(*keys).alias("_hash"))
+    matches = history.where(is_one_of(date, thin)).join(
+        F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi"
+    )
+    return whole_dates.unionByName(matches)

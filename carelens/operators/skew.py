@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,22 +35,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for broadcasts."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class HotKeys:
-    """The hashes of a table's hot keys, at most `MOST_PARTITIONS` of them."""
+    """A table's hot keys. They are looked for, with one Spark job, when they are first needed."""
 
-    hashes: tuple[int, ...]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys with frequent-items sketches. This runs a Spark job.
+    @cached_property
+    def hashes(self) -> list[int]:
+        """The hashes of the hot keys, at most `MOST_PARTITIONS`, from frequent-items sketches.
 
         The input partitions' sketches are merged in slices, so that no task merges them all. Each
         slice names only the keys that are hot within it, which misses none of twice that share.
         """
-        limit = min(max(shuffle_partitions(rows), FEWEST_PARTITIONS), MOST_PARTITIONS)
-        hashed = rows.selectExpr(
-            f"spark_partition_id() % {SKETCH_SLICES} AS slice", f"xxhash64({', '.join(keys)}) AS key"
+        limit = min(max(shuffle_partitions(self._rows), FEWEST_PARTITIONS), MOST_PARTITIONS)
+        hashed = self._rows.select(
+            (F.spark_partition_id() % SKETCH_SLICES).alias("slice"),
+            F.xxhash64(*self._keys).alias("key"),
         )
         sketch = F.expr(f"approx_top_k(key, {limit}, {8 * limit}) AS top")
         slices = hashed.groupBy("slice").agg(sketch, F.expr("count(*) AS size"))
@@ -60,7 +69,7 @@ class HotKeys:
             row_count += size
             counts.update(dict(map(tuple, frequent)))
         threshold = max(row_count / limit, FEWEST_HOT_ROWS)
-        return cls(tuple(sorted(key for key, count in counts.items() if count >= threshold)))
+        return sorted(key for key, count in counts.items() if count >= threshold)
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the key in these columns is one of the hot ones, of which there must be some."""
@@ -76,12 +85,13 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key, spreading each hot key over many tasks.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. The salt is a row's input partition, so
-    that even identical rows spread, and a retried task salts its rows as it did before. Only the
-    hot keys' lookup rows are copied, once per salt.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A lookup that Spark will broadcast needs
+    no salt. Otherwise the salt is a row's input partition, so that even identical rows spread, and
+    a retried task salts its rows as it did before. Only the hot keys' lookup rows are copied, once
+    per salt.
     """
-    hot = hot or HotKeys.of(rows, keys)
-    if not hot.hashes:
+    hot = hot or HotKeys(rows, keys)
+    if fits_broadcast(lookup) or not hot.hashes:
         return rows.join(lookup, list(keys), how)
     salts = F.when(hot.include(keys), shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -104,7 +114,7 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> Groups:
-        hot = hot or HotKeys.of(rows, keys)
+        hot = hot or HotKeys(rows, keys)
         if not hot.hashes:
             return cls(tuple(keys), rows.repartition(*keys), None)
         is_hot = hot.include(keys)

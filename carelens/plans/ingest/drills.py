@@ -9,7 +9,7 @@ from carelens.operators.keys import distinct_dates, union_all
 from carelens.plans.ingest.loader import load_lines
 from carelens.plans.ingest.records import COUNTERS
 from carelens.plans.ingest.verdicts import QUALITY_FEED_RULES, WEEKLY_FEED_RULES, LoadRule
-from carelens.runtime import side_by_side
+from carelens.runtime import run_concurrently
 from carelens.schemas import QUALITY_FEED, STORE_TABLES, WEEKLY_FEED
 from carelens.sources.datasets import scan
 from carelens.sources.store import Store, scratch_store
@@ -60,7 +60,7 @@ def resume_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
             # The restart gets all files again and knows only what it finds on storage.
             load_lines(Store(spark, location), lines, rules)
 
-    side_by_side(
+    run_concurrently(
         spark, *(partial(stop_and_restart, scan(spark, data_dir, f), rules) for f, rules in FEEDS)
     )
     return store_contents(Store(spark, location))
@@ -74,7 +74,7 @@ def reload_loaded_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         load_lines(store, lines, rules)
         return load_lines(store, lines, rules)
 
-    audits = side_by_side(
+    audits = run_concurrently(
         spark, *(partial(load_twice, scan(spark, data_dir, f), rules) for f, rules in FEEDS)
     )
     sizes = union_all(

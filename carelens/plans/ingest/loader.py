@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.operators.keys import union_all
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.records import COUNTERS, Quarantine, count_outcomes, record_audit
-from carelens.plans.ingest.verdicts import INSERTED, REJECTED, LoadRule, judge, with_outcome
-from carelens.runtime import hold, materialize, side_by_side, small_table
+from carelens.plans.ingest.verdicts import LoadRule
+from carelens.runtime import collect_summary, run_concurrently, scratch_scope, small_table
 from carelens.sources.feeds import (
     QUALITY_CSV,
     WEEKLY_CSV,
@@ -61,7 +61,9 @@ def load_lines(
     All tables' rows are staged before any is committed, so a failure in the long part of the load
     changes no table. After a stop between two commits, the same call completes the load.
     """
-    staged = side_by_side(store.spark, *(partial(_stage, store, lines, rule) for rule in rules))
+    with scratch_scope():
+        stagings = (partial(_stage, store, lines, rule) for rule in rules)
+        staged = run_concurrently(store.spark, *stagings)
     for rule, (rows, _) in zip(rules, staged, strict=True):
         store.table(rule.table).commit(rows)
         after_commit(rule.table.name)
@@ -74,7 +76,8 @@ def _load_files(
     require_dates(deliveries, feed)
     for rule in rules:
         store.table(rule.table).require()
-    audit = load_lines(store, read_lines(store.spark, deliveries, feed), rules)
+    with scratch_scope():
+        audit = load_lines(store, read_lines(store.spark, deliveries, feed), rules)
 
     # A file without lines has no counters yet, but its sender wants to see the zeros.
     keys = [(delivery.file_date, rule.table.name) for delivery in deliveries for rule in rules]
@@ -87,18 +90,18 @@ def _stage(store: Store, lines: DataFrame, rule: LoadRule) -> tuple[Location, Da
     """Stage one table's new rows and record its rejects and counters; return rows and counters."""
     name, table = rule.table.name, store.table(rule.table)
     quarantine = Quarantine(store, name)
-    judged = materialize(judge(lines, table.read(), rule), f"judged-{name}")
+    judged = verdicts.judge(lines, table.read(), rule)
 
     def record() -> DataFrame:
-        rejects, audit = side_by_side(
+        rejects, audit = run_concurrently(
             store.spark,
-            lambda: quarantine.stage(with_outcome(judged, REJECTED)),
-            lambda: record_audit(store, name, hold(count_outcomes(judged, name))),
+            lambda: quarantine.stage(verdicts.rejected(judged)),
+            lambda: record_audit(store, name, collect_summary(count_outcomes(judged, name))),
         )
         quarantine.commit(rejects, audit)
         return audit
 
-    rows, audit = side_by_side(
-        store.spark, lambda: table.stage(with_outcome(judged, INSERTED)), record
+    rows, audit = run_concurrently(
+        store.spark, lambda: table.stage(verdicts.inserted(judged)), record
     )
     return rows, audit

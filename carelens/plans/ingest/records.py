@@ -50,8 +50,8 @@ def count_outcomes(judged: DataFrame, table_name: str) -> DataFrame:
     """One audit row per file: its candidates, and how many of them had each outcome."""
     return judged.groupBy("file_date", F.lit(table_name).alias("table_name")).agg(
         checksum(judged),
-        F.expr("count(*) AS candidates"),
-        F.expr(f"count_if(outcome = '{DUPLICATE}') AS duplicates_dropped"),
+        F.expr("count(*) + sum(dropped_repeats) AS candidates"),
+        F.expr(f"count_if(outcome = '{DUPLICATE}') + sum(dropped_repeats) AS duplicates_dropped"),
         F.expr(f"count_if(outcome = '{INSERTED}') AS inserted"),
         F.expr(f"count_if(outcome = '{REJECTED}') AS rejected"),
     )

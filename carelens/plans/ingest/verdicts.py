@@ -1,8 +1,9 @@
 """Decide for every feed line whether it is inserted, a duplicate or rejected.
 
 The rules speak of loading one file after the other, but no loop over files is needed. A key is
-stored from the first file that has an acceptable line for it, or from the start. Once that file is
-known, every line can be judged by itself, so a backfill of any number of files is one shuffle.
+stored from the start, or from the first file that has a valid line for it. That file is found by
+aggregating keys alone, and only the keys that are delivered again after it are joined back. They
+are few for fresh files, so the lines themselves are then judged without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,16 +15,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import is_one_of
-from carelens.operators.keys import distinct_dates
-from carelens.operators.skew import Groups
+from carelens.operators.pruning import prune_to_batch
+from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
+from carelens.runtime import materialize
 from carelens.schemas import GEO, HOSPITAL, LOAD_ORDER, QUALITY, WEEKLY_INFO, TableSpec
 
 INSERTED = "inserted"
 DUPLICATE = "duplicate"
 REJECTED = "rejected"
 
+# The day from which a key counts as stored if the table had it before the load.
+_BEFORE_ALL_FILES = "DATE '0000-01-01'"
+
 
 class Repeats(enum.Enum):
     """What becomes of a key's second and later lines within one file."""
@@ -57,37 +61,63 @@ def judge(lines: DataFrame, stored: DataFrame, rule: LoadRule) -> DataFrame:
 
     1. A line without a whole key is rejected.
     2. A repeat within its file goes as the rule's `repeats` says, even after a bad first line.
+       Those that count as duplicates are added up in their first line's `dropped_repeats`.
     3. A line whose key is stored, or was inserted from an earlier file, is a duplicate.
     4. A line with a bad value is rejected. Any other is inserted.
+
+    The lines are parsed once, and the result stays the same when the table is written to.
     """
     spec = rule.table
-    candidates = rule.candidates(lines).selectExpr(*LOAD_ORDER, *spec.columns, "bad_column", "raw")
-    if spec.partition_by:
-        # Only the partitions of the delivered dates are read, however long the history is.
-        dates = distinct_dates(candidates, spec.partition_by)
-        stored = stored.where(is_one_of(spec.partition_by, dates))
-    stored_keys = stored.selectExpr(*spec.key, "DATE '0001-01-01' AS file_date", "true AS is_stored")
-    groups = Groups.of(candidates.unionByName(stored_keys, allowMissingColumns=True), spec.key)
-
-    is_repeat = F.lit(False)
-    if rule.repeats is not Repeats.LOADED:
-        groups = groups.with_aggregate("first_line", F.min("line_id"), per=["file_date"])
-        is_repeat = F.expr("NOT line_id <=> first_line")
-    is_bad = F.isnotnull("bad_column")
-    groups = groups.with_aggregate(
-        "stored_since", F.min(F.when(~is_repeat & ~is_bad, F.col("file_date")))
-    )
+    typed = rule.candidates(lines).selectExpr(*LOAD_ORDER, *spec.columns, "bad_column", "raw")
+    candidates = materialize(drop_repeats(typed, rule), f"candidates-{spec.name}")
+    known = materialize(redelivered_keys(candidates, stored, spec), f"known-{spec.name}")
     outcome = (
-        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in spec.key)), REJECTED)
-        .when(is_repeat, DUPLICATE if rule.repeats is Repeats.COUNTED else None)
-        .when(F.expr("stored_since < file_date"), DUPLICATE)
-        .when(is_bad, REJECTED)
+        F.when(F.expr("stored_since < file_date"), DUPLICATE)
+        .when(F.isnotnull("bad_column"), REJECTED)
         .otherwise(INSERTED)
     )
-    judged = groups.rows().where("is_stored IS NULL").withColumn("outcome", outcome)
-    return judged.where("outcome IS NOT NULL").selectExpr(*candidates.columns, "outcome")
+    matched = salted_join(candidates, known, spec.key, "left")
+    return matched.withColumn("outcome", outcome).drop("stored_since")
+
+
+def drop_repeats(candidates: DataFrame, rule: LoadRule) -> DataFrame:
+    """Keep each key's first line per file, if the rule says so. Lines without a key all stay."""
+    if rule.repeats is Repeats.LOADED:
+        return candidates.withColumn("dropped_repeats", F.lit(0))
+    key = rule.table.key
+    lacks_key = " OR ".join(f"{name} IS NULL" for name in key)
+    rest = [name for name in candidates.columns if name not in (*key, "file_date")]
+    counted = F.count("*") - 1 if rule.repeats is Repeats.COUNTED else F.lit(0)
+    return (
+        candidates.groupBy(*key, "file_date", F.expr(f"if({lacks_key}, line_id, NULL)"))
+        .agg(F.min_by(F.struct(*rest), "line_id").alias("first"), counted.alias("dropped_repeats"))
+        .select(*key, "file_date", "first.*", "dropped_repeats")
+    )
+
+
+def redelivered_keys(candidates: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys that some file delivers when they are stored already, with `stored_since`."""
+    if spec.partition_by:
+        stored = prune_to_batch(stored, candidates, spec.key, spec.partition_by)
+    old = stored.selectExpr(*spec.key, f"{_BEFORE_ALL_FILES} AS stored_since")
+    new = candidates.selectExpr(
+        *spec.key, "if(bad_column IS NULL, file_date, NULL) AS stored_since", "file_date"
+    )
+    return (
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy(*spec.key)
+        .agg(F.min("stored_since").alias("stored_since"), F.max("file_date").alias("last_file"))
+        .where("stored_since < last_file")
+        .drop("last_file")
+    )
+
+
+def inserted(judged: DataFrame) -> DataFrame:
+    """The judged lines that go into the table."""
+    return judged.where(F.col("outcome") == INSERTED)
 
 
-def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:
-    """The judged lines that have this outcome."""
-    return judged.where(F.col("outcome") == outcome)
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged lines that go to quarantine."""
+    # The outcome implies the first condition, but only this one can be pushed below the join.
+    return judged.where(F.isnotnull("bad_column") & (F.col("outcome") == REJECTED))

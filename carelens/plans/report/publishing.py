@@ -15,7 +15,7 @@ from carelens.functions.dates import window_start
 from carelens.operators.keys import distinct_dates, ranked, union_all
 from carelens.plans.ingest.loader import load_quality_files, load_weekly_files
 from carelens.plans.report import datasets
-from carelens.runtime import hold, side_by_side, small_table
+from carelens.runtime import collect_summary, run_concurrently, small_table
 from carelens.schemas import HOSPITAL, METRICS, QUALITY, WEEKLY_INFO
 from carelens.sources.feeds import Delivery
 from carelens.sources.files import Location
@@ -109,7 +109,7 @@ class Report:
             partition_by = "run_id" if self.by_run else None
             content[name].write.parquet((staged / name).uri, partitionBy=partition_by)
 
-        side_by_side(self.spark, *(partial(write, name) for name in content))
+        run_concurrently(self.spark, *(partial(write, name) for name in content))
         staged.publish_as(self.folder / f"edition={self.edition() + 1}")
 
     def read(self) -> dict[str, DataFrame]:
@@ -136,7 +136,7 @@ class Report:
 
 def build_report(window: DataFrame, hospital: DataFrame, quality: DataFrame) -> dict[str, DataFrame]:
     """All datasets of a window by name, each with its `end_date`; none if the window is empty."""
-    totals = hold(datasets.week_totals(window)).coalesce(1)
+    totals = collect_summary(datasets.week_totals(window)).coalesce(1)
     if totals.isEmpty():
         return {}
     return {
@@ -192,7 +192,7 @@ def files_to_report(
 ) -> Report:
     """Start from nothing: set up a store, load both feeds' files into it, and publish the report."""
     store = set_up_store(spark, location)
-    side_by_side(
+    run_concurrently(
         spark,
         partial(load_weekly_files, spark, weekly_files, location),
         partial(load_quality_files, spark, quality_files, location),

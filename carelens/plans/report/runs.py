@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.functions.dates import DEFAULT_END_DATE
 from carelens.plans.ingest.replays import restore_files
 from carelens.plans.report.publishing import Report, files_to_report, publish, publish_requests
-from carelens.runtime import scratch_folder, side_by_side
+from carelens.runtime import scratch_folder, run_concurrently
 from carelens.schemas import HOSPITAL, QUALITY, REPORT_RUNS, WEEKLY_INFO
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
@@ -36,7 +36,7 @@ def feeds_to_report(
     spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
 ) -> DataFrame:
     """Rebuild a store from the feeds' CSV files alone, and list every figure of its report."""
-    weekly_files, quality_files = side_by_side(
+    weekly_files, quality_files = run_concurrently(
         spark,
         partial(restore_files, spark, data_dir, WEEKLY_CSV),
         partial(restore_files, spark, data_dir, QUALITY_CSV),

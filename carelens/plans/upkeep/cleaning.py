@@ -7,7 +7,7 @@ from carelens.functions.dates import is_one_of
 from carelens.functions.measures import all_present, disclosed
 from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import Groups
-from carelens.runtime import hold, materialize
+from carelens.runtime import collect_summary, materialize
 from carelens.schemas import METRICS, WEEKLY_INFO
 from carelens.sources.store import scratch_store
 from carelens.sources.table import Table
@@ -19,7 +19,7 @@ def clear_missing_markers(weekly: Table) -> DataFrame:
     Only the weeks that hold such a value are rewritten.
     """
     rows = weekly.read()
-    cleared = hold(
+    cleared = collect_summary(
         aggregate_per_column(
             rows,
             ["collection_week"],

@@ -10,7 +10,7 @@ from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import Groups, salted_join
 from carelens.plans import lines as feed_lines
 from carelens.plans.ingest.records import Quarantine, checksum
-from carelens.runtime import materialize, side_by_side
+from carelens.runtime import materialize, run_concurrently
 from carelens.schemas import (
     GEO,
     HOSPITAL,
@@ -46,7 +46,7 @@ def merge_weekly(store: Store, lines: DataFrame) -> DataFrame:
     def merge() -> DataFrame:
         return materialize(_latest_wins(stored.where(delivered), usable), "merged-weeks")
 
-    merged, _ = side_by_side(store.spark, merge, set_aside)
+    merged, _ = run_concurrently(store.spark, merge, set_aside)
     table.replace(merged, weeks)
     return merged.unionByName(stored.where(~delivered).withColumn("merge_action", F.lit("kept")))
 

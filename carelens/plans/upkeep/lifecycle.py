@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from carelens.functions.measures import present
 from carelens.operators.keys import union_all
-from carelens.runtime import scratch_folder, side_by_side, small_table
+from carelens.runtime import scratch_folder, run_concurrently, small_table
 from carelens.schemas import REPORT_RUNS, STORE_TABLES, TableSpec
 from carelens.sources.datasets import scan
 from carelens.sources.store import set_up_store, tear_down_store
@@ -44,7 +44,7 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
         store.table(spec).append(scan(spark, data_dir, spec))
         return rows_when_created
 
-    counts = side_by_side(spark, *(partial(count_and_fill, spec) for spec in STORE_TABLES))
+    counts = run_concurrently(spark, *(partial(count_and_fill, spec) for spec in STORE_TABLES))
     refused = _raises(FileExistsError, partial(set_up_store, spark, store.root.uri))
     described = union_all(
         describe_columns(store.table(spec)).withColumn("rows_when_created", F.lit(count))
@@ -72,7 +72,7 @@ def drop_store(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(scan(spark, data_dir, table.spec))
         return table.read().count()
 
-    before = side_by_side(spark, *(partial(fill_and_count, table) for table in tables))
+    before = run_concurrently(spark, *(partial(fill_and_count, table) for table in tables))
     tear_down_store(spark, store.root.uri)
     refused = _raises(FileNotFoundError, partial(tear_down_store, spark, store.root.uri))
     outcomes = []

@@ -1,4 +1,4 @@
-"""What jobs need from the running application: scratch space and side-by-side actions."""
+"""What jobs need from the running application: scratch space and concurrent actions."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carelens-"))
     return context.getCheckpointDir()
@@ -74,7 +74,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
-def hold(summary: DataFrame) -> DataFrame:
+def collect_summary(summary: DataFrame) -> DataFrame:
     """Compute a summary once and keep it in the plan. Its size must not grow with the data."""
     return summary.sparkSession.createDataFrame(summary.toArrow())
 
@@ -86,7 +86,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a few independent Spark actions at once, and return their results in order.
 
     One action's tail of slow tasks then does not leave the cluster idle. The threads inherit the

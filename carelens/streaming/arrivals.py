@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelens.operators.keys import distinct_dates
-from carelens.runtime import scratch_folder, side_by_side
+from carelens.runtime import scratch_folder, run_concurrently
 from carelens.schemas import TableSpec
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import Delivery, FeedError, FeedFormat, read_lines, require_dates
@@ -61,7 +61,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     archives = [Table(folder, feed).create() for feed in feeds]
     cuts = (partial(_cut, scan(spark, data_dir, feed), waves, folder) for feed in feeds)
-    pending = side_by_side(spark, *cuts)
+    pending = run_concurrently(spark, *cuts)
     for wave in range(waves):
         for archive, cut in zip(archives, pending, strict=True):
             if wave in cut.numbers("wave"):

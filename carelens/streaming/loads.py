@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from carelens.functions.measures import present, total
 from carelens.plans.ingest.loader import load_lines
 from carelens.plans.ingest.verdicts import QUALITY_FEED_RULES, WEEKLY_FEED_RULES, LoadRule
-from carelens.runtime import materialize
 from carelens.schemas import (
     COVID_BEDS,
     GEO,
@@ -75,7 +74,6 @@ def _keep_loaded(
     lines: DataFrame, store: Store, feed: FeedFormat, rules: Sequence[LoadRule]
 ) -> DataStreamWriter:
     def load(_: Batch, arrived: DataFrame) -> None:
-        # The load makes several narrow passes, and a batch itself can only be read in full.
-        load_lines(store, materialize(arrived, "arrived"), rules)
+        load_lines(store, arrived, rules)
 
     return each_batch(lines.drop(*feed.extra), store.root / f"streams/{feed.lines.name}", [], load)

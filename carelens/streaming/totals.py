@@ -12,7 +12,7 @@ from carelens.functions.measures import mean_parts, percent, total
 from carelens.operators.keys import distinct_dates
 from carelens.plans.lines import last_per_week, rating_candidates, usable_weeks, valid
 from carelens.plans.weeks import with_hospital
-from carelens.runtime import scratch_folder, side_by_side
+from carelens.runtime import scratch_folder, run_concurrently
 from carelens.schemas import (
     ADULT_BEDS,
     COVID_BEDS,
@@ -147,7 +147,7 @@ def keep_icu_by_rating(
         def unseen(spec: TableSpec, date: str) -> DataFrame:
             return batch.append_unseen(spec, arrived.where(F.isnotnull(date)), date)
 
-        weeks, ratings = side_by_side(
+        weeks, ratings = run_concurrently(
             folder.spark,
             partial(unseen, COUNTED_ICUS, "collection_week"),
             partial(unseen, COUNTED_RATINGS, "snapshot_date"),

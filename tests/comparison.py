@@ -1,7 +1,9 @@
 """Compare a job's result with DuckDB's, or with rows that a test has worked out."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def linked_groups(nodes: Iterable, links: Iterable[tuple]) -> list[tuple]:
     """Each node with the smallest node and the size of its connected group."""
     groups = {node: {node} for node in nodes}

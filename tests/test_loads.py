@@ -29,25 +29,29 @@ def load_weekly(store, path, lines, **options):
 
 
 def judge_file_by_file(candidates, stored_keys, rule):
-    """The rules as a loop over files and lines."""
+    """The rules as a loop over files and lines: each line's outcome and the repeats it hides."""
     in_order = sorted(candidates, key=attrgetter("file_date", "line_id"))
+    outcomes, hidden = {}, Counter()
     for _, lines in groupby(in_order, attrgetter("file_date")):
-        seen, inserted = set(), set()
+        first_lines, inserted = {}, set()
         for line in lines:
             key = tuple(line[name] for name in rule.table.key)
+            is_repeat = first_lines.setdefault(key, line.line_id) != line.line_id
             if None in key:
-                yield line.line_id, "rejected"
-            elif key in seen and rule.repeats is Repeats.IGNORED:
+                outcomes[line.line_id] = "rejected"
+            elif is_repeat and rule.repeats is Repeats.IGNORED:
                 continue
-            elif key in stored_keys or (key in seen and rule.repeats is Repeats.COUNTED):
-                yield line.line_id, "duplicate"
+            elif is_repeat and rule.repeats is Repeats.COUNTED:
+                hidden[first_lines[key]] += 1
+            elif key in stored_keys:
+                outcomes[line.line_id] = "duplicate"
             elif line.bad_column:
-                yield line.line_id, "rejected"
+                outcomes[line.line_id] = "rejected"
             else:
                 inserted.add(key)
-                yield line.line_id, "inserted"
-            seen.add(key)
+                outcomes[line.line_id] = "inserted"
         stored_keys |= inserted
+    return [(line_id, outcome, hidden[line_id]) for line_id, outcome in outcomes.items()]
 
 
 @pytest.mark.parametrize(
@@ -65,8 +69,9 @@ def test_judging_all_files_at_once_equals_a_loop_over_them(spark, awkward_data,
     stored_keys = set(map(tuple, stored.select(*rule.table.key).collect()))
     expected = list(judge_file_by_file(rule.candidates(lines).collect(), stored_keys, rule))
 
-    assert len(Counter(outcome for _, outcome in expected)) == 3
-    assert_same_rows(verdicts.judge(lines, stored, rule).select("line_id", "outcome"), expected)
+    assert len({outcome for _, outcome, _ in expected}) == 3
+    judged = verdicts.judge(lines, stored, rule)
+    assert_same_rows(judged.select("line_id", "outcome", "dropped_repeats"), expected)
 
 
 def test_bad_lines_are_set_aside_with_their_text_and_good_ones_load(store, tmp_path):

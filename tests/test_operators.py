@@ -8,11 +8,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import pruning
 from carelens.operators.components import group_by_links
 from carelens.operators.ordered import sum_of_steps
 from carelens.operators.skew import Groups, HotKeys, salted_join
 from carelens.runtime import small_table
-from tests.comparison import assert_same_rows, linked_groups
+from tests.comparison import assert_same_rows, linked_groups, plan_of
+from tests.made_up import friday
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -37,10 +39,10 @@ def largest_share_of_a_task(rows):
 
 
 def test_only_hot_keys_are_found(skewed_table):
-    hot = HotKeys.of(skewed_table, ["key"])
+    hot = HotKeys(skewed_table, ["key"])
     found = skewed_table.where(hot.include(["key"])).select("key").distinct()
     assert_same_rows(found, [("hot",), (None,)])
-    assert not HotKeys.of(skewed_table.where("key LIKE 'k%'"), ["key"]).hashes
+    assert not HotKeys(skewed_table.where("key LIKE 'k%'"), ["key"]).hashes
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -56,6 +58,28 @@ def test_a_salted_join_spreads_identical_rows(spark):
     assert largest_share_of_a_task(salted_join(copies, lookup, ["key"])) <= 0.5
 
 
+def test_a_join_is_salted_only_if_its_lookup_is_too_large_to_broadcast(spark):
+    copies = spark.range(8_000).selectExpr("id div 8000 AS key")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    for size, is_salted in ((10, False), (1_000, True)):
+        joined = salted_join(copies, spark.range(size).toDF("key"), ["key"])
+        assert ("_salt" in plan_of(joined)) == is_salted
+        assert ("BroadcastHashJoin" in plan_of(joined)) != is_salted
+
+
+@pytest.mark.parametrize(("bound", "kept"), [(99, [3, 15, 100]), (17, [3, 100, 100]), (0, [100] * 3)])
+def test_late_rows_bring_in_only_their_own_history_within_the_bound(spark, monkeypatch, bound, kept):
+    monkeypatch.setattr(pruning, "MOST_BROADCAST_KEYS", bound)
+
+    def rows(*sizes):
+        keys = [(key, friday(week)) for week, size in enumerate(sizes) for key in range(size)]
+        return small_table(spark, [*keys, (0, None)], "key int, day date")
+
+    history, batch = rows(100, 100, 100, 100), rows(3, 15, 90)
+    pruned = pruning.prune_to_batch(history, batch, ["key", "day"], "day")
+    assert_same_rows(pruned, rows(*kept).dropna().collect())
+
+
 def test_group_figures_are_exact_and_no_task_gets_a_hot_group(skewed, skewed_table):
     values = defaultdict(list)
     for key, value in skewed:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.runtime import materialize, scratch_folder, scratch_scope, shared_folder, side_by_side
+from carelens.runtime import materialize, scratch_folder, scratch_scope, shared_folder, run_concurrently
 from carelens.schemas import GEO, QUALITY, STORE_TABLES
 from carelens.sources import files
 from carelens.sources.datasets import scan
@@ -113,7 +113,7 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
 def test_a_scope_removes_the_scratch_folders_of_its_threads_only(spark):
     outside = scratch_folder(spark, "test")
     with scratch_scope():
-        (inside,) = side_by_side(spark, lambda: scratch_folder(spark, "test"))
+        (inside,) = run_concurrently(spark, lambda: scratch_folder(spark, "test"))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
 
