@@ -7,17 +7,26 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelens.catalog import jobs
 from carelens.plans.history.mart import publish_mart
 from carelens.plans.ingest.loader import load_quality_files, load_weekly_files
-from carelens.plans.report.publishing import Report, publish, publish_requests
+from carelens.plans.ingest.repairs import repair_rejects
+from carelens.plans.report.publishing import Report, publish, publish_requests, revised_figures
 from carelens.plans.upkeep import cleaning, corrections
-from carelens.schemas import HOSPITAL, QUALITY_FEED, REPORT_RUNS, WEEKLY_FEED, WEEKLY_INFO
+from carelens.schemas import (
+    HOSPITAL,
+    QUALITY_FEED,
+    REPORT_RUNS,
+    STORE_TABLES,
+    WEEKLY_FEED,
+    WEEKLY_INFO,
+)
 from carelens.session import cluster_session, local_session
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, FeedError, read_lines
 from carelens.sources.store import Store, set_up_store, tear_down_store
-from carelens.streaming import arrivals, loads, monitors, totals
+from carelens.streaming import arrivals, intake, loads, monitors, totals
 
 Arguments = argparse.Namespace
 
@@ -37,8 +46,11 @@ STREAMS = {
     ),
     "icu-alerts": lambda store, weekly, quality, own: monitors.keep_alerts(weekly, own),
     "status-board": lambda store, weekly, quality, own: monitors.keep_board(weekly, own),
+    "feed-health": lambda store, weekly, quality, own: intake.keep_feed_health(weekly, own),
 }
 
+FEEDS = {"weekly": WEEKLY_CSV, "quality": QUALITY_CSV}
+
 
 def setup(store: Store, args: Arguments) -> None:
     """Create the four tables."""
@@ -61,6 +73,11 @@ def load_quality(store: Store, args: Arguments) -> None:
     _show(load_quality_files(store.spark, _deliveries(args), args.store))
 
 
+def repair(store: Store, args: Arguments) -> None:
+    """Load the rejected capacity lines whose bad cells have one sensible reading."""
+    _show(repair_rejects(store).orderBy("file_date"))
+
+
 def correct_weekly(store: Store, args: Arguments) -> None:
     """Merge capacity files so that their figures win, and fill gaps in locations from them."""
     lines = read_lines(store.spark, _deliveries(args), WEEKLY_CSV)
@@ -80,13 +97,26 @@ def clean(store: Store, args: Arguments) -> None:
     cleaning.remove_repeats(store.table(WEEKLY_INFO))
 
 
+def compact(store: Store, args: Arguments) -> None:
+    """Rewrite each table in one piece, and name the folders that can then be deleted."""
+    for table in map(store.table, STORE_TABLES):
+        table.compact()
+        for folder in table.replaced_writes():
+            print(f"no longer read: {folder}")
+
+
 def report(store: Store, args: Arguments) -> None:
-    """Publish the report for the 30 days up to a date."""
-    if publish(store, args.name, args.end_date):
-        published = Report.named(store, args.name)
-        print(f"published edition {published.edition()} in {published.folder}")
-    else:
+    """Publish the report for the 30 days up to a date, and show what a new edition revises."""
+    published = Report.named(store, args.name)
+    earlier_cells = published.cells()
+    if not publish(store, args.name, args.end_date):
         print(f"the 30 days up to {args.end_date} hold no data; nothing was published")
+        return
+    print(f"published edition {published.edition()} in {published.folder}")
+    if published.edition() > 1:
+        _show(revised_figures(earlier_cells, published.cells()).orderBy("dataset", "row_key"))
+    if args.csv is not None:
+        published.export_csv(args.csv)
 
 
 def reports(store: Store, args: Arguments) -> None:
@@ -107,14 +137,16 @@ def receive(store: Store, args: Arguments) -> None:
         print(f"archived {delivery.path}")
 
 
+def watch(store: Store, args: Arguments) -> None:
+    """Archive the files that are moved into a folder, as `receive` does by hand."""
+    _run_stream(arrivals.watch_inbox(store, args.inbox, FEEDS[args.feed]), args.every)
+
+
 def follow(store: Store, args: Arguments) -> None:
     """Run a stream over the archived files; it keeps its results in streams/<name>."""
     feeds = (store.table(spec).create_if_absent().stream() for spec in (WEEKLY_FEED, QUALITY_FEED))
-    job = STREAMS[args.stream](store, *feeds, store.root / f"streams/{args.stream}")
-    if args.every is None:
-        arrivals.catch_up(job)
-    else:
-        job.trigger(processingTime=args.every).start().awaitTermination()
+    own_folder = store.root / f"streams/{args.stream}"
+    _run_stream(STREAMS[args.stream](store, *feeds, own_folder), args.every)
 
 
 def run(store: Store, args: Arguments) -> None:
@@ -150,17 +182,21 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_weekly).add_argument(
         "--first-per-key", action="store_true", help="load a hospital week once per file"
     )
-    for action in (load_quality, correct_weekly, correct_hospitals, clean):
+    for action in (load_quality, repair, correct_weekly, correct_hospitals, clean, compact):
         command(action)
     one_report = command(report)
     one_report.add_argument("name")
     one_report.add_argument("end_date", type=date)
+    one_report.add_argument("--csv", metavar="FOLDER", help="a new folder for a copy as CSV")
     command(reports).add_argument("requests")
     command(mart)
     command(receive).add_argument("--snapshot-date", type=date)
-    stream = command(follow)
+    inbox, stream = command(watch), command(follow)
+    inbox.add_argument("feed", choices=FEEDS)
+    inbox.add_argument("inbox", help="information files go into its subfolders snapshot_date=<day>")
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
+    for endless in (inbox, stream):
+        endless.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
     job = command(run)
     job.add_argument("job", choices=jobs(), metavar="job")
     job.add_argument("--end-date", type=date, help="for jobs over a report window")
@@ -192,5 +228,12 @@ def _deliveries(args: Arguments) -> list[Delivery]:
     return [Delivery.of(path, args.snapshot_date) for path in args.files]
 
 
+def _run_stream(job: DataStreamWriter, every: str | None) -> None:
+    if every is None:
+        arrivals.catch_up(job)
+    else:
+        job.trigger(processingTime=every).start().awaitTermination()
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)

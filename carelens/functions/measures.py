@@ -3,10 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carelens.schemas import METRICS
+
 COMPARED_DECIMALS = 6
 STRAINED_PERCENT = 90
 
 
+def metric_name(place: str) -> Column:
+    """The name, as `metric`, of the metric at a column's place. Rows carry the shorter number."""
+    return F.get(F.lit(list(METRICS)), place).alias("metric")
+
+
 def present(name: str) -> Column:
     """A stored double with NaN read as null, so that aggregates skip it."""
     return F.expr(f"nanvl({name}, NULL)")

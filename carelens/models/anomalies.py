@@ -1,9 +1,9 @@
 """Find the weekly reports that break their hospital's own pattern."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.measures import comparable
+from carelens.functions.measures import comparable, metric_name
 from carelens.operators.keys import ranked
 from carelens.plans.weeks import hospital_weeks
 from carelens.schemas import HOSPITAL, METRICS, WEEKLY_INFO
@@ -12,47 +12,61 @@ from carelens.sources.datasets import scan
 # How many reports each state's queue for checking holds.
 QUEUE_LENGTH = 25
 
-# When a hospital's usual deviation in log beds is learned, single deviations are cut off here, so
-# that the errors to be found do not pass for its usual noise.
-LARGEST_USUAL_DEVIATION = 0.5
+# A figure is compared with this many of the same hospital's figures, the nearest in time.
+NEIGHBOURS = 4
 
 # Every figure may deviate by this much, and a small one by this many times its counting noise.
 SMALLEST_SPREAD = 0.05
 COUNTING_NOISE = 0.5
 
 
-def surprises(weekly: DataFrame) -> DataFrame:
-    """Each figure of each hospital week, by its metric's `place`, with how much of a `surprise` it is.
+def metric_series(weekly: DataFrame) -> DataFrame:
+    """Per hospital and metric's `place`, the `weeks` that have a figure and those `figures`.
 
-    A figure is `expected` to be the median of the hospital's two figures before and two after it.
-    That follows a COVID wave or a new ward, and one wrong neighbour does not move it. The deviation
-    from it, on a log scale, is measured in the hospital's own usual deviations for that metric.
-    A metric that a hospital gave in fewer than four weeks has no pattern yet and is left out.
+    `usual_step` is the median change from figure to figure on a log scale, which the errors to be
+    found hardly move. The arrays have one element per week, so the calendar bounds them.
     """
-    # One shuffle of the wide rows serves all the windows and the later grouping by week.
-    figures = (
-        hospital_weeks(weekly, *METRICS)
-        .repartition("hospital_pk")
-        .select("hospital_pk", "report_week", F.posexplode(F.array(*METRICS)).alias("place", "value"))
-        .where("value IS NOT NULL")
+    report = F.struct("report_week", F.array(*METRICS).alias("metrics"))
+    histories = hospital_weeks(weekly, *METRICS).groupBy("hospital_pk")
+    given = F.filter("reports", lambda one: F.get(one["metrics"], "place").isNotNull())
+    figures = F.transform("given", lambda one: F.get(one["metrics"], "place"))
+    steps = F.transform("figures", lambda x, n: F.abs(_log_ratio(x, F.get("figures", n - 1))))
+    return (
+        histories.agg(F.sort_array(F.collect_list(report)).alias("reports"))
+        .withColumn("place", F.explode(F.lit(list(range(len(METRICS))))))
+        .withColumn("given", given)
+        .withColumns({"weeks": F.col("given.report_week"), "figures": figures})
+        .withColumn("usual_step", F.get(F.sort_array(steps), F.expr("int(size(figures) / 2)")))
+        .drop("reports", "given")
     )
-    series = Window.partitionBy("hospital_pk", "place")
 
-    def neighbour(steps: int) -> Column:
-        return F.lead("value", steps).over(series.orderBy("report_week"))
 
-    # The first and the latest figure borrow a third neighbour from their other side.
-    nearest = (F.coalesce(neighbour(side), neighbour(-3 * side)) for side in (-1, 1))
-    largest_first = F.sort_array(F.array(*nearest, neighbour(-2), neighbour(2)), asc=False)
-    median = F.expr("if(around[3] IS NULL, around[1], (around[1] + around[2]) / 2)")
-    usual = F.avg(F.least("deviation", F.lit(LARGEST_USUAL_DEVIATION))).over(series)
-    spread = usual + SMALLEST_SPREAD + COUNTING_NOISE / F.sqrt(F.col("expected") + 1)
+def surprises(weekly: DataFrame) -> DataFrame:
+    """Each figure of each hospital week, by its metric's `place`, and how much of a `surprise`.
+
+    A figure is `expected` to be the median of the hospital's two figures before and two after it;
+    at either end, the other side makes up the number. That follows a COVID wave or a new ward, and
+    one wrong neighbour does not move it. The deviation from it, on a log scale, is measured in the
+    hospital's usual steps. A metric with fewer than five figures has no pattern and is left out.
+    """
+    first = F.expr(f"least(greatest(nth - {NEIGHBOURS // 2}, 0), size(figures) - {NEIGHBOURS + 1})")
+    a, b, c, d = (
+        F.expr(f"get(figures, first + {step} + int(first + {step} >= nth))")
+        for step in range(NEIGHBOURS)
+    )
+    middle_two = F.greatest(F.least(a, b), F.least(c, d)) + F.least(
+        F.greatest(a, b), F.greatest(c, d)
+    )
+    value, expected = F.col("value"), F.col("expected")
+    spread = F.col("usual_step") + SMALLEST_SPREAD + COUNTING_NOISE / F.sqrt(expected + 1)
     return (
-        figures.withColumn("around", largest_first)
-        .withColumn("expected", F.when(F.col("around")[2].isNotNull(), median))
-        .withColumn("deviation", F.abs(F.log1p("value") - F.log1p("expected")))
-        .withColumn("surprise", F.col("deviation") / spread)
-        .where("surprise IS NOT NULL")
+        metric_series(weekly)
+        .select("*", F.posexplode_outer("figures").alias("nth", "value"))
+        .withColumn("first", first)
+        .where("first >= 0")
+        .withColumns({"report_week": F.get("weeks", "nth"), "expected": middle_two / 2})
+        .withColumn("surprise", F.abs(_log_ratio(value, expected)) / spread)
+        .select("hospital_pk", "report_week", "place", "value", "expected", "surprise")
     )
 
 
@@ -71,7 +85,7 @@ def score_reports(weekly: DataFrame) -> DataFrame:
             F.max_by("expected", "surprise").alias("expected_value"),
         )
     )
-    return scored.withColumn("metric", F.get(F.lit(list(METRICS)), "metric"))
+    return scored.withColumn("metric", metric_name("metric"))
 
 
 def check_queues(weekly: DataFrame, hospital: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
@@ -95,3 +109,7 @@ def check_queues(weekly: DataFrame, hospital: DataFrame, length: int = QUEUE_LEN
 def detect_unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each state's least plausible weekly reports, with the figure to look at first."""
     return check_queues(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL))
+
+
+def _log_ratio(figure: Column, other: Column) -> Column:
+    return F.log((figure + 1) / (other + 1))

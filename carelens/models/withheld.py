@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.measures import disclosed, total
+from carelens.functions.measures import disclosed, metric_name, total
 from carelens.operators.keys import last_per_key
 from carelens.operators.skew import salted_join
 from carelens.plans.lines import delivered_weeks, valid
@@ -35,8 +35,8 @@ MOST_LINES_OF_ONE_SITE = 3
 FITTING_PASSES = 500
 
 
-def metric_cells(usable: DataFrame) -> DataFrame:
-    """Each number of the usable lines, withheld ones as negatives, with its `context` and its class."""
+def with_contexts(usable: DataFrame) -> DataFrame:
+    """The usable lines with each metric's context, `around_<metric>`, and with `is_pooled`."""
     key = list(WEEKLY_INFO.key)
     in_order = "IGNORE NULLS OVER (PARTITION BY hospital_pk ORDER BY collection_week)"
 
@@ -51,12 +51,15 @@ def metric_cells(usable: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), *(F.avg(disclosed(m)).alias(m) for m in METRICS))
         .selectExpr(*key, f"lines > {MOST_LINES_OF_ONE_SITE} AS is_pooled", *map(context, METRICS))
     )
+    return salted_join(usable, contexts, key)
+
+
+def metric_cells(lines: DataFrame) -> DataFrame:
+    """Each number of lines `with_contexts`, negative if withheld, with its context and its class."""
     triples = ", ".join(f"{place}, {m}, around_{m}" for place, m in enumerate(METRICS))
+    one_per_metric = f"stack({len(METRICS)}, {triples}) AS (place, value, context)"
     return (
-        salted_join(usable, contexts, key)
-        .selectExpr(
-            *LOAD_ORDER, *key, "is_pooled", f"stack({len(METRICS)}, {triples}) AS (place, value, context)"
-        )
+        lines.selectExpr(*LOAD_ORDER, *WEEKLY_INFO.key, "is_pooled", one_per_metric)
         .where("value IS NOT NULL")
         .withColumn("context_class", F.expr(_size_class("context")))
     )
@@ -95,12 +98,12 @@ def learn_ratios(cells: DataFrame) -> DataFrame:
 
 def with_estimates(usable: DataFrame) -> DataFrame:
     """`metric_cells` with the name of each cell's `metric` and, if it is withheld, `imputed_value`."""
-    cells = materialize(metric_cells(materialize(usable, "usable")), "metric-cells")
+    cells = metric_cells(materialize(with_contexts(materialize(usable, "usable")), "contexts"))
     ratios = F.broadcast(learn_ratios(cells))
     estimate = "greatest((coalesce(context, 0) + 1) * coalesce(ratio, 1) - 1, 0)"
     return cells.join(ratios, ["place", "is_pooled", "context_class"], "left").withColumns(
         {
-            "metric": F.get(F.lit(list(METRICS)), "place"),
+            "metric": metric_name("place"),
             "imputed_value": F.expr(f"CASE WHEN value < 0 THEN {estimate} END"),
         }
     )

@@ -1,11 +1,11 @@
 """Key checks. Parquet enforces neither unique nor foreign keys, so they are audited."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import cells
 from carelens.operators.keys import repeated_keys, union_all
-from carelens.schemas import GEO, HOSPITAL, QUALITY, QUALITY_FEED, WEEKLY_INFO
+from carelens.schemas import GEO, HOSPITAL, QUALITY, QUALITY_FEED, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
 
@@ -46,6 +46,42 @@ def orphans(
     return per_id.join(hospital, "hospital_pk", "left_anti")
 
 
+def near_miss_ids(
+    weekly_lines: DataFrame, quality_lines: DataFrame, hospital: DataFrame
+) -> DataFrame:
+    """Each unknown id in a feed that differs from known ones only in outer spaces or leading zeros.
+
+    `matches` counts those hospitals, and `hospital_pk` names the one meant if there is just one.
+    """
+
+    def stem(name: str) -> Column:
+        return F.regexp_replace(F.trim(name), "^0+", "")
+
+    delivered = union_all(
+        lines.select(F.lit(spec.name), cells.text(name), "file_date").toDF(
+            "feed_name", "delivered_pk", "file_date"
+        )
+        for spec, lines, name in (
+            (WEEKLY_FEED, weekly_lines, "hospital_pk"),
+            (QUALITY_FEED, quality_lines, "facility_id"),
+        )
+    )
+    unknown = (
+        delivered.groupBy("feed_name", "delivered_pk")
+        .agg(F.count("*").alias("line_count"), F.max("file_date").alias("last_file"))
+        .join(hospital, F.col("delivered_pk") == F.col("hospital_pk"), "left_anti")
+    )
+    known = (
+        hospital.where(F.col("hospital_pk").rlike("[^ 0]"))
+        .groupBy(stem("hospital_pk").alias("stem"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.when(F.count("*") == 1, F.min("hospital_pk")).alias("hospital_pk"),
+        )
+    )
+    return unknown.withColumn("stem", stem("delivered_pk")).join(known, "stem").drop("stem")
+
+
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the keys that should be unique, and count the rows of each that is not."""
     specs = (HOSPITAL, WEEKLY_INFO, QUALITY_FEED)
@@ -56,3 +92,9 @@ def orphan_hospital_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that reports by state or type lose because the hospital table lacks them."""
     specs = (WEEKLY_INFO, HOSPITAL, QUALITY, GEO)
     return orphans(*(scan(spark, data_dir, spec) for spec in specs))
+
+
+def mistyped_hospital_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace padded and zero-stripped ids, which would load as new hospitals, to the ones meant."""
+    specs = (WEEKLY_FEED, QUALITY_FEED, HOSPITAL)
+    return near_miss_ids(*(scan(spark, data_dir, spec) for spec in specs))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions import cells
 from carelens.functions.dates import WEEK_DAYS
-from carelens.functions.measures import all_present, exceeds, present
+from carelens.functions.measures import all_present, exceeds, metric_name, present
 from carelens.operators.skew import Groups
+from carelens.plans.lines import metric_values
 from carelens.schemas import (
     ADULT_BEDS,
     ADULT_COVERAGE,
@@ -37,11 +38,10 @@ OUTLIER_SHARE = 0.5
 
 def profile_metrics(lines: DataFrame) -> DataFrame:
     """Per file and metric, how many cells are of each kind, and the range and mean of valid ones."""
-    metric_cells = lines.selectExpr(
-        "file_date", f"posexplode(array({', '.join(METRICS)})) AS (place, cell)"
-    ).withColumn("value", cells.marked_number("cell"))
-    kinds = metric_cells.withColumn("is_unreadable", cells.is_marked("value")).withColumn(
-        "valid", F.expr("CASE WHEN value >= 0 AND NOT is_unreadable THEN value END")
+    kinds = (
+        metric_values(lines)
+        .withColumn("is_unreadable", cells.is_marked("value"))
+        .withColumn("valid", F.expr("CASE WHEN value >= 0 AND NOT is_unreadable THEN value END"))
     )
     figures = {
         "line_count": "count(*)",
@@ -56,8 +56,7 @@ def profile_metrics(lines: DataFrame) -> DataFrame:
     profile = kinds.groupBy("file_date", "place").agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())
     )
-    metric = F.get(F.lit(list(METRICS)), "place").alias("metric")
-    return profile.select("file_date", metric, *figures)
+    return profile.select("file_date", metric_name("place"), *figures)
 
 
 def broken_limits(weekly: DataFrame) -> DataFrame:

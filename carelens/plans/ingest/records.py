@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from carelens.functions import cells
 from carelens.operators.skew import shuffle_partitions
 from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, REJECTED
+from carelens.plans.lines import FEED_FIELDS
 from carelens.runtime import small_table
 from carelens.schemas import TableSpec, struct_of
 from carelens.sources.feeds import CSV_OPTIONS
@@ -74,20 +75,20 @@ def record_audit(store: Store, table_name: str, audit: DataFrame) -> DataFrame:
 
 
 class Quarantine:
-    """The lines refused for one table: `rejects/<name>/file_date=<day>/checksum=<sum>/*.csv`."""
+    """The lines refused for a table: `<area>/<table>/file_date=<day>/checksum=<sum>/*.csv`."""
 
-    def __init__(self, store: Store, name: str):
+    def __init__(self, store: Store, table_name: str, area: str = "rejects"):
         self.spark = store.spark
-        self.name = name
+        self.table_name = table_name
+        self.fields = FEED_FIELDS[table_name]
         self.root = store.root
-        self.folder = store.root / f"rejects/{name}"
+        self.folder = store.root / f"{area}/{table_name}"
 
     def stage(self, rejected: DataFrame) -> Location:
         """Write rejected candidates, with their cells as delivered, where no reader looks."""
         staged = self.root.new_staging_folder()
-        fields = rejected.schema["raw"].dataType.fieldNames()
         delivered = rejected.selectExpr("file_date", "line_id", "raw.*", "bad_column")
-        fault = F.when(_bad_value(fields).isNull(), " is missing").otherwise(" is not valid")
+        fault = F.when(self._bad_value().isNull(), " is missing").otherwise(" is not valid")
         stretch = F.expr(f"line_id div {LINES_PER_PART}")
         (
             delivered.withColumn("reject_reason", F.concat("bad_column", fault))
@@ -109,30 +110,27 @@ class Quarantine:
                 (staged / name).publish_as(target)
         staged.remove()
 
+    def lines(self) -> DataFrame:
+        """The rejected lines as they were delivered, with `bad_column` and `reject_reason`."""
+        texts = dict.fromkeys([*self.fields, "bad_column", "reject_reason"], StringType())
+        schema = struct_of(line_id=LongType(), **texts, file_date=DateType(), checksum=StringType())
+        if self.folder.exists():
+            kept = self.spark.read.csv(self.folder.pattern, schema, multiLine=True, **CSV_OPTIONS)
+        else:
+            kept = small_table(self.spark, [], schema)
+        return kept.drop("checksum")
+
     def read(self) -> DataFrame:
         """Each rejected line with its id, its first bad column and the text in that column."""
-        summary = struct_of(
-            table_name=StringType(),
-            line_id=LongType(),
-            file_date=DateType(),
-            hospital_pk=StringType(),
-            bad_column=StringType(),
-            bad_value=StringType(),
-        )
-        if not self.folder.exists():
-            return small_table(self.spark, [], summary)
-        written = self.spark.read.options(**CSV_OPTIONS, multiLine=True).csv(self.folder.pattern)
-        fields = written.columns[1 : written.columns.index("bad_column")]
-        return written.select(
-            F.lit(self.name),
-            F.col("line_id").cast("long"),
-            F.col("file_date").cast("date"),
-            cells.text(fields[0]),
+        return self.lines().select(
+            F.lit(self.table_name).alias("table_name"),
+            "line_id",
+            "file_date",
+            cells.text(self.fields[0]).alias("hospital_pk"),
             "bad_column",
-            _bad_value(fields),
-        ).toDF(*summary.fieldNames())
-
+            self._bad_value().alias("bad_value"),
+        )
 
-def _bad_value(fields: list[str]) -> Column:
-    choices = " ".join(f"WHEN '{name}' THEN string({name})" for name in fields)
-    return cells.text(f"CASE bad_column {choices} END")
+    def _bad_value(self) -> Column:
+        choices = " ".join(f"WHEN '{name}' THEN string({name})" for name in self.fields)
+        return cells.text(f"CASE bad_column {choices} END")

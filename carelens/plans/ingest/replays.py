@@ -13,7 +13,7 @@ from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.loader import load_lines, load_quality_files, load_weekly_files
 from carelens.plans.ingest.records import Quarantine
 from carelens.plans.ingest.verdicts import LoadRule
-from carelens.runtime import scratch_folder, run_concurrently
+from carelens.runtime import scratch_folder
 from carelens.schemas import (
     GEO,
     HOSPITAL,
@@ -100,5 +100,4 @@ def _rejects_after_load(
 ) -> DataFrame:
     store = scratch_store(spark, data_dir, *(rule.table for rule in rules))
     load_lines(store, scan(spark, data_dir, feed), rules)
-    readers = (Quarantine(store, rule.table.name).read for rule in rules)
-    return union_all(run_concurrently(spark, *readers))
+    return union_all(Quarantine(store, rule.table.name).read() for rule in rules)

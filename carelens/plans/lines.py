@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.functions import cells
 from carelens.functions.measures import finite
 from carelens.operators.keys import first_per_key, last_per_key
-from carelens.schemas import HOSPITAL, LOAD_ORDER, METRICS, WEEKLY_INFO
+from carelens.schemas import GEO, HOSPITAL, LOAD_ORDER, METRICS, QUALITY, WEEKLY_INFO
 
 # The text columns of `hospital`, and the feed column that each comes from.
 HOSPITAL_TEXT = {
@@ -25,6 +25,14 @@ HOSPITAL_TEXT = {
     "hospital_type": "hospital_type",
 }
 
+# The feed columns that each table is loaded from, the id first. A reject keeps these as delivered.
+FEED_FIELDS = {
+    WEEKLY_INFO.name: WEEKLY_INFO.columns,
+    GEO.name: ["hospital_pk", "fips_code", "geocoded_hospital_address"],
+    HOSPITAL.name: [*HOSPITAL_TEXT.values(), "zip_code", "emergency_services"],
+    QUALITY.name: ["facility_id", "snapshot_date", "hospital_overall_rating"],
+}
+
 
 def weekly_candidates(lines: DataFrame) -> DataFrame:
     """Capacity lines as rows for `weekly_info`, with withheld figures as null."""
@@ -36,7 +44,7 @@ def delivered_weeks(lines: DataFrame) -> DataFrame:
     """As `weekly_candidates`, but a withheld figure keeps its negative number."""
     return _candidates(
         lines,
-        fields=WEEKLY_INFO.columns,
+        fields=FEED_FIELDS[WEEKLY_INFO.name],
         columns={
             "hospital_pk": cells.text("raw_hospital_pk"),
             "collection_week": cells.date("raw_collection_week"),
@@ -54,7 +62,7 @@ def geo_candidates(lines: DataFrame) -> DataFrame:
     """Capacity lines as rows for `geo`, whatever their week and metrics."""
     return _candidates(
         lines,
-        fields=["hospital_pk", "fips_code", "geocoded_hospital_address"],
+        fields=FEED_FIELDS[GEO.name],
         columns={
             "hospital_pk": cells.text("raw_hospital_pk"),
             "fips_code": cells.number("raw_fips_code"),
@@ -71,7 +79,7 @@ def hospital_candidates(lines: DataFrame) -> DataFrame:
     """Information lines as rows for `hospital`, whatever their rating, with `snapshot_date`."""
     return _candidates(
         lines,
-        fields=[*HOSPITAL_TEXT.values(), "zip_code", "emergency_services"],
+        fields=FEED_FIELDS[HOSPITAL.name],
         columns={"snapshot_date": F.col("snapshot_date"), **_hospital_columns("raw_")},
         faults={
             "facility_id": F.isnull("hospital_pk"),
@@ -84,7 +92,7 @@ def rating_candidates(lines: DataFrame) -> DataFrame:
     """Information lines as rows for `quality`, stamped with their file's snapshot date."""
     coded = _candidates(
         lines,
-        fields=["facility_id", "snapshot_date", "hospital_overall_rating"],
+        fields=FEED_FIELDS[QUALITY.name],
         columns={
             "hospital_pk": cells.text("raw_facility_id"),
             "snapshot_date": F.col("raw_snapshot_date"),
@@ -116,6 +124,13 @@ def weekly_keys(lines: DataFrame) -> DataFrame:
     ).dropna()
 
 
+def metric_values(lines: DataFrame) -> DataFrame:
+    """Every metric cell's `file_date`, its metric's `place`, and its `value` as a marked number."""
+    one_per_metric = F.posexplode(F.array(*METRICS)).alias("place", "cell")
+    metric_cells = lines.select("file_date", one_per_metric)
+    return metric_cells.withColumn("value", cells.marked_number("cell")).drop("cell")
+
+
 def usable_weeks(lines: DataFrame) -> DataFrame:
     """The capacity lines that have an id, a readable week and no unreadable metric."""
     return valid(weekly_candidates(lines))

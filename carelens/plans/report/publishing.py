@@ -17,7 +17,7 @@ from carelens.plans.ingest.loader import load_quality_files, load_weekly_files
 from carelens.plans.report import datasets
 from carelens.runtime import collect_summary, run_concurrently, small_table
 from carelens.schemas import HOSPITAL, METRICS, QUALITY, WEEKLY_INFO
-from carelens.sources.feeds import Delivery
+from carelens.sources.feeds import CSV_OPTIONS, Delivery
 from carelens.sources.files import Location
 from carelens.sources.store import Store, set_up_store
 
@@ -30,6 +30,11 @@ class Section:
     key: tuple[str, ...]
     schema: str
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which its rows are shown."""
+        return ("state_rank",) if "state_rank" in self.schema else self.key
+
 
 # The report's sections, in the order in which it is read.
 SECTIONS = (
@@ -76,6 +81,9 @@ CELL_SCHEMA = (
     " measure_value double"
 )
 
+# Two editions' figures that differ by a smaller share were only summed in another order.
+SUMMING_TOLERANCE = 1e-9
+
 
 class Report:
     """A published report: `<folder>/edition=<number>/<dataset>`, of which the latest edition counts.
@@ -133,6 +141,26 @@ class Report:
             for number, section in enumerate(SECTIONS, start=1)
         )
 
+    def export_csv(self, folder: str) -> None:
+        """Write each dataset as one ordered CSV file, for spreadsheets and charting tools."""
+        content = self.read()
+        for section in SECTIONS if content else ():
+            # A dataset has a row per state, rating or date and type, whatever the store's size.
+            rows = content[section.name].coalesce(1).sortWithinPartitions(*section.order)
+            rows.write.options(**CSV_OPTIONS).csv(f"{folder}/{section.name}")
+
+
+def revised_figures(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """The figures that differ between the `cells` of two editions, or that only one of them has."""
+    key = ["dataset", "row_key", "measure"]
+    old, new = F.col("old_value"), F.col("new_value")
+    has_moved = F.abs(new - old) > SUMMING_TOLERANCE * F.greatest(F.abs(old), F.lit(1.0))
+    return (
+        old_cells.selectExpr(*key, "measure_value AS old_value")
+        .join(new_cells.selectExpr(*key, "measure_value AS new_value"), key, "full")
+        .where(has_moved | (old.isNull() != new.isNull()))
+    )
+
 
 def build_report(window: DataFrame, hospital: DataFrame, quality: DataFrame) -> dict[str, DataFrame]:
     """All datasets of a window by name, each with its `end_date`; none if the window is empty."""
@@ -202,10 +230,9 @@ def files_to_report(
 
 
 def _cells(dataset: DataFrame, section: Section, number: int) -> DataFrame:
-    order = ["state_rank"] if "state_rank" in dataset.columns else section.key
     measures = [name for name in dataset.columns if name not in (*section.key, "state_rank")]
     pairs = ", ".join(f"'{name}', double({name})" for name in measures)
-    return ranked(dataset, [], order, "row_no").selectExpr(
+    return ranked(dataset, [], section.order, "row_no").selectExpr(
         f"{number} AS section_no",
         f"'{section.name}' AS dataset",
         "row_no",

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions.dates import DEFAULT_END_DATE
 from carelens.plans.ingest.replays import restore_files
-from carelens.plans.report.publishing import Report, files_to_report, publish, publish_requests
-from carelens.runtime import scratch_folder, run_concurrently
-from carelens.schemas import HOSPITAL, QUALITY, REPORT_RUNS, WEEKLY_INFO
+from carelens.plans.report.publishing import (
+    Report,
+    files_to_report,
+    publish,
+    publish_requests,
+    revised_figures,
+)
+from carelens.plans.upkeep.corrections import merge_hospitals, merge_weekly
+from carelens.runtime import run_concurrently, scratch_folder
+from carelens.schemas import HOSPITAL, QUALITY, QUALITY_FEED, REPORT_RUNS, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import scratch_store
@@ -44,3 +51,17 @@ def feeds_to_report(
     location = scratch_folder(spark, "store").uri
     report = files_to_report(spark, weekly_files, quality_files, location, REPORT_NAME, end_date)
     return report.cells()
+
+
+def report_after_corrections(
+    spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
+) -> DataFrame:
+    """List the published figures that would change if both feeds' corrections were merged in."""
+    store = scratch_store(spark, data_dir, WEEKLY_INFO, HOSPITAL, QUALITY)
+    as_stored, *_ = run_concurrently(
+        spark,
+        partial(publish_report, spark, data_dir, end_date),
+        partial(merge_weekly, store, scan(spark, data_dir, WEEKLY_FEED)),
+        partial(merge_hospitals, store, scan(spark, data_dir, QUALITY_FEED)),
+    )
+    return revised_figures(as_stored, publish_report(spark, store.root.uri, end_date))

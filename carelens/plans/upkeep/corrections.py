@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions import cells
 from carelens.functions.dates import is_one_of
 from carelens.functions.measures import all_present, present
 from carelens.operators.keys import distinct_dates, last_per_key
+from carelens.operators.pruning import prune_to_batch
 from carelens.operators.reshape import aggregate_per_column
-from carelens.operators.skew import Groups, salted_join
+from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
 from carelens.plans.ingest.records import Quarantine, checksum
 from carelens.runtime import materialize, run_concurrently
@@ -23,44 +25,60 @@ from carelens.schemas import (
 from carelens.sources.datasets import scan
 from carelens.sources.store import Store, scratch_store
 
-CORRECTION_REJECTS = "weekly_corrections"
+# Where in the store the lines go that a merge cannot use.
+CORRECTION_REJECTS = "correction_rejects"
 
 
 def merge_weekly(store: Store, lines: DataFrame) -> DataFrame:
     """Merge capacity lines into `weekly_info`, and return all its rows with their `merge_action`.
 
     A hospital week's last usable line takes the place of all stored rows of that week, nulls
-    included. Unusable lines go to quarantine. Only the delivered weeks are read and rewritten.
+    included. Unusable lines go to quarantine. Only the weeks that lose a stored row are rewritten;
+    to the others, new rows are just added.
     """
-    table, quarantine = store.table(WEEKLY_INFO), Quarantine(store, CORRECTION_REJECTS)
-    stored = table.read()
+    table = store.table(WEEKLY_INFO)
+    quarantine = Quarantine(store, WEEKLY_INFO.name, CORRECTION_REJECTS)
     candidates = materialize(feed_lines.weekly_candidates(lines), "corrections")
-    usable = candidates.where("bad_column IS NULL").drop("bad_column", "raw")
-    weeks = distinct_dates(usable, "collection_week")
-    delivered = is_one_of("collection_week", weeks)
 
     def set_aside() -> None:
         staged = quarantine.stage(candidates.where("bad_column IS NOT NULL"))
         quarantine.commit(staged, candidates.groupBy("file_date").agg(checksum(candidates)))
 
-    def merge() -> DataFrame:
-        return materialize(_latest_wins(stored.where(delivered), usable), "merged-weeks")
+    def pick_latest() -> DataFrame:
+        usable = candidates.where("bad_column IS NULL")
+        return materialize(feed_lines.last_per_week(usable).select(WEEKLY_INFO.columns), "latest")
 
-    merged, _ = run_concurrently(store.spark, merge, set_aside)
-    table.replace(merged, weeks)
-    return merged.unionByName(stored.where(~delivered).withColumn("merge_action", F.lit("kept")))
+    latest, _ = run_concurrently(store.spark, pick_latest, set_aside)
+    stored, key = table.read(), list(WEEKLY_INFO.key)
+    stored_keys = prune_to_batch(stored, latest, key, "collection_week").select(key).distinct()
+    replaced = materialize(stored_keys.join(latest, key, "left_semi"), "replaced-keys")
+
+    weeks = distinct_dates(replaced, "collection_week")
+    is_rewritten = is_one_of("collection_week", weeks)
+    survivors = salted_join(stored.where(is_rewritten), replaced, key, "left_anti")
+    table.replace(survivors.unionByName(latest), weeks)
+
+    kept = survivors.unionByName(stored.where(~is_rewritten))
+    merged = latest.join(replaced.withColumn("merge_action", F.lit("replaced")), key, "left")
+    return merged.fillna({"merge_action": "inserted"}).unionByName(
+        kept.withColumn("merge_action", F.lit("kept"))
+    )
 
 
 def unapplied_corrections(lines: DataFrame, weekly: DataFrame) -> DataFrame:
     """Each last delivered figure of a stored hospital week that none of its stored rows has."""
     key = list(WEEKLY_INFO.key)
-    latest = feed_lines.last_per_week(feed_lines.usable_weeks(lines)).selectExpr(
+    # Lines of weeks that the table lacks are left out before their metrics are parsed.
+    stored_weeks = distinct_dates(weekly, "collection_week")
+    dated = lines.withColumn("week", cells.date("collection_week"))
+    usable = feed_lines.usable_weeks(dated.where(is_one_of("week", stored_weeks)))
+    delivered = feed_lines.last_per_week(usable).selectExpr(
         *key, "line_id", *(f"{metric} AS new_{metric}" for metric in METRICS)
     )
-    weeks = distinct_dates(feed_lines.weekly_keys(lines), "collection_week")
-    stored = weekly.where(is_one_of("collection_week", weeks)).select(*key, *all_present(*METRICS))
+    latest = materialize(delivered, "latest")
+    stored = prune_to_batch(weekly, latest, key, "collection_week")
     compared = aggregate_per_column(
-        salted_join(stored, latest, key),
+        salted_join(stored.select(*key, *all_present(*METRICS)), latest, key),
         [*key, "line_id"],
         METRICS,
         "metric",
@@ -148,17 +166,3 @@ def upsert_hospital_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table after its gaps have been filled from the capacity files."""
     return fill_locations(scratch_store(spark, data_dir, GEO), scan(spark, data_dir, WEEKLY_FEED))
-
-
-def _latest_wins(stored: DataFrame, usable: DataFrame) -> DataFrame:
-    # A stored row has no place in load order, so it is the last of its key only if no line is.
-    place = F.struct(*LOAD_ORDER)
-    contenders = (
-        Groups.of(usable.unionByName(stored, allowMissingColumns=True), WEEKLY_INFO.key)
-        .with_aggregate("last_place", F.max(place))
-        .with_aggregate("was_stored", F.bool_or(F.isnull("line_id")))
-        .rows()
-    )
-    action = "CASE WHEN line_id IS NULL THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END"
-    winners = contenders.where(place.eqNullSafe(F.col("last_place")))
-    return winners.selectExpr(*WEEKLY_INFO.columns, f"{action} AS merge_action")

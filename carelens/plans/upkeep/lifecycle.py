@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from carelens.functions.measures import present
 from carelens.operators.keys import union_all
-from carelens.runtime import scratch_folder, run_concurrently, small_table
+from carelens.runtime import run_concurrently, scratch_folder, small_table
 from carelens.schemas import REPORT_RUNS, STORE_TABLES, TableSpec
 from carelens.sources.datasets import scan
 from carelens.sources.store import set_up_store, tear_down_store

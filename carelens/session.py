@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,20 +12,28 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Loops and streams run the same plans again and again, so their compiled code is kept.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets longer methods, so Spark should split such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No job ships classes of its own, and looking for them slows down every compilation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording each expression's Python call site costs ten calls into the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # Without its native library, Hadoop starts a process for every local file that it writes.
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
-    ),
+    # Other systems' JVMs refuse some of these options.
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS) if sys.platform == "linux" else "",
     # A local disk lists a year of partitions faster than a Spark job can be started to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }

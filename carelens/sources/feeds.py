@@ -35,6 +35,9 @@ CSV_OPTIONS = {
 # A single file larger than this is read by many tasks.
 LARGE_FILE_BYTES = 256 * 2**20
 
+# An archived file that spans several snapshots is written with each line's date in this column.
+LINE_SNAPSHOT_HEADER = "Archived Snapshot Date"
+
 
 class FeedError(ValueError):
     """A delivery that cannot be loaded at all, as opposed to one with some bad lines."""
@@ -148,6 +151,9 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFo
         .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
     )
     numbered = records.join(materialize(splits, "splits"), ["_file", "_split"])
+    if "snapshot_date" in feed.dates:
+        snapshot = F.coalesce(F.col("_snapshot").try_cast("date"), "snapshot_date")
+        numbered = numbered.withColumn("snapshot_date", snapshot)
     return numbered.withColumn("line_id", F.expr("_row + _shift")).selectExpr(*columns)
 
 
@@ -161,22 +167,23 @@ def write_deliveries(
     """
     headers = feed.required | feed.extra
     columns = columns or [name for name in feed.lines.columns if name in headers]
+    cells = [f"{name} AS `{headers[name]}`" for name in columns]
+    snapshots = {}
+    if "snapshot_date" in feed.dates:
+        pairs = sorted(map(tuple, lines.select(*feed.dates).distinct().collect()))
+        snapshots = dict(pairs)
+        if len(snapshots) < len(pairs):
+            cells.append(f"snapshot_date AS `{LINE_SNAPSHOT_HEADER}`")
     (
         lines.repartitionByRange(*LOAD_ORDER)
         .sortWithinPartitions(*LOAD_ORDER)
-        .selectExpr("file_date", *(f"{name} AS `{headers[name]}`" for name in columns))
+        .selectExpr("file_date", *cells)
         .write.mode("append")
         .partitionBy("file_date")
         .options(**CSV_OPTIONS)
         .csv(folder)
     )
     deliveries = find_deliveries(lines.sparkSession, folder)
-    if "snapshot_date" not in feed.dates:
-        return deliveries
-    pairs = lines.select(*feed.dates).distinct().collect()
-    snapshots = dict(map(tuple, pairs))
-    if len(snapshots) < len(pairs):
-        raise FeedError("the lines of one file have different snapshot dates")
     return [replace(found, snapshot_date=snapshots.get(found.file_date)) for found in deliveries]
 
 
@@ -216,25 +223,28 @@ class _Layout:
             for place, name in enumerate(self.header)
         ]
         schema = struct_of(**dict.fromkeys(names, StringType()))
-        cells = [
-            f"`{names[self.header.index(title)]}` AS {name}" for name, title in feed.required.items()
-        ]
-        if self.is_large:
-            lines = large_csv.text_lines(spark, paths)
-            if large_csv.has_line_breaks_in_cells(lines):
-                records = large_csv.whole_records(lines).where("number > 0")
-                parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), CSV_OPTIONS))
-                places = ["file AS _file", "number div 1000000 AS _split", "number AS _row"]
-                return parsed.selectExpr(*places, *(f"cells.{cell}" for cell in cells))
-
-        # Only a folder's first header has been seen, so Spark checks those of its other parts.
-        options = {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
-        return spark.read.csv(paths, schema, **CSV_OPTIONS, **options).selectExpr(
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _row",
-            *cells,
-        )
+        if self.is_large and large_csv.has_line_breaks_in_cells(spark, paths):
+            records = large_csv.whole_records(spark, paths).where("number > 0")
+            parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), CSV_OPTIONS))
+            rows = parsed.selectExpr(
+                "file AS _file", "number div 1000000 AS _split", "number AS _row", "cells.*"
+            )
+        else:
+            # Only a folder's first header has been seen, so Spark checks those of its other parts.
+            options = {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
+            rows = spark.read.csv(paths, schema, **CSV_OPTIONS, **options).selectExpr(
+                "_metadata.file_path AS _file",
+                "_metadata.file_block_start AS _split",
+                "monotonically_increasing_id() AS _row",
+                "*",
+            )
+
+        def cell(title: str) -> str:
+            return f"`{names[self.header.index(title)]}`" if title in self.header else "string(NULL)"
+
+        wanted = feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}
+        cells = (f"{cell(title)} AS {name}" for name, title in wanted.items())
+        return rows.selectExpr("_file", "_split", "_row", *cells)
 
 
 def _date_of_file(by_url: dict[str, Delivery], name: str) -> Column:

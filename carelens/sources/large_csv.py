@@ -20,29 +20,16 @@ _WHOLE_RECORD = rf"^{_CELL}(?:,{_CELL})*+\z"
 _CASES = {"outside": False, "inside": True}
 
 
-def text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' lines, with whether each ends within a quoted cell if it starts outside or inside one."""
-    has_quote = F.col("value").contains('"')
-    reopened = F.concat(F.lit('"'), "value")
-    return spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        "value",
-        (has_quote & ~F.col("value").rlike(_WHOLE_RECORD)).alias("open_from_outside"),
-        (~has_quote | ~reopened.rlike(_WHOLE_RECORD)).alias("open_from_inside"),
-    )
-
-
-def has_line_breaks_in_cells(lines: DataFrame) -> bool:
+def has_line_breaks_in_cells(spark: SparkSession, paths: Sequence[str]) -> bool:
     """Whether any record spans lines. If none does, Spark's own reader can split the files."""
-    return not lines.where("open_from_outside").isEmpty()
+    return not _text_lines(spark, paths).where("open_from_outside").isEmpty()
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
+def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each record's `file`, its `number` in it, with the header as 0, and its `text`."""
     in_split = Window.partitionBy("file", "split").orderBy("row")
-    traced = _chain(lines, in_split).withColumn("is_blank", F.col("value").rlike(r"^\s*+\z"))
+    lines = _text_lines(spark, paths).withColumn("is_blank", F.col("value").rlike(r"^\s*+\z"))
+    traced = _chain(lines, in_split)
     for case, starts_open in _CASES.items():
         ends_record = F.expr(f"int(NOT open_from_{case} AND NOT is_blank)")
         traced = traced.withColumns(
@@ -70,6 +57,20 @@ def whole_records(lines: DataFrame) -> DataFrame:
     return single.unionByName(joined).select("file", "number", text)
 
 
+def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines, and whether each ends in a quoted cell if it starts outside or in one."""
+    has_quote = F.col("value").contains('"')
+    reopened = F.concat(F.lit('"'), "value")
+    return spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+        (has_quote & ~F.col("value").rlike(_WHOLE_RECORD)).alias("open_from_outside"),
+        (~has_quote | ~reopened.rlike(_WHOLE_RECORD)).alias("open_from_inside"),
+    )
+
+
 def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Turn what each step does to the state into what all steps up to it do together.
 

@@ -113,7 +113,10 @@ class Table:
         dates: Collection[datetime.date] | None = None,
         number: int | None = None,
     ) -> None:
-        """Put the rows in the place of the whole table, or of the given dates' partitions."""
+        """Put the rows in the place of the whole table, or of the given dates' partitions.
+
+        Rows of other dates than the given ones are added to theirs, in the same step.
+        """
         staged = self.stage(rows)
         replaced = _ALL_DATES if dates is None else " ".join(map(str, sorted(dates)))
         (staged / _REPLACES).write_line(replaced)
@@ -134,13 +137,15 @@ class Table:
         """Make a staged write part of the table, under the given number or the next one."""
         staged.publish_as(self._write(self.last_write() + 1 if number is None else number))
 
-    def remove_replaced(self, keep: int) -> None:
-        """Remove this run's writes that precede the table's last `keep` whole replacements."""
+    def compact(self) -> None:
+        """Rewrite the table in one piece. Every load adds a folder, and late rows small files."""
+        self.replace(self.read())
+
+    def replaced_writes(self, keep: int = 1) -> list[Location]:
+        """The writes before the last `keep` whole replacements, which new readers do not need."""
         numbers = self.folder.numbers(WRITE)
         fresh_starts = [n for n in numbers if self._marker(n, _REPLACES) == _ALL_DATES][-keep:]
-        for write in (self._write(number) for number in numbers if number < fresh_starts[0]):
-            if write.made_in_this_run:
-                write.remove()
+        return [self._write(number) for number in numbers if number < fresh_starts[0]]
 
     def _scan(self, writes: list[int]) -> DataFrame:
         schema = StructType([*self.spec.schema, StructField(WRITE, IntegerType())])

@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelens.operators.keys import distinct_dates
-from carelens.runtime import scratch_folder, run_concurrently
+from carelens.runtime import run_concurrently, scratch_folder, scratch_scope
 from carelens.schemas import TableSpec
 from carelens.sources.datasets import scan
-from carelens.sources.feeds import Delivery, FeedError, FeedFormat, read_lines, require_dates
+from carelens.sources.feeds import (
+    QUALITY_CSV,
+    WEEKLY_CSV,
+    Delivery,
+    FeedError,
+    FeedFormat,
+    read_lines,
+    require_dates,
+)
 from carelens.sources.files import Location
 from carelens.sources.store import Store
 from carelens.sources.table import Table
 
 REPLAY_WAVES = 3
+FEWEST_LINES_PER_PART = 20_000
 
 
 def receive(store: Store, deliveries: Sequence[Delivery], feed: FeedFormat) -> list[Delivery]:
@@ -36,11 +45,34 @@ def receive(store: Store, deliveries: Sequence[Delivery], feed: FeedFormat) -> l
         if known and delivery.file_date < known[-1]:
             raise FeedError(f"{delivery.path} is older than the archived file of {known[-1]}")
     if new:
-        lines = read_lines(store.spark, new, feed)
-        archive.append(lines.withColumns(dict.fromkeys(feed.extra, F.lit(None))))
+        with scratch_scope():
+            lines = read_lines(store.spark, new, feed)
+            archive.append(lines.withColumns(dict.fromkeys(feed.extra, F.lit(None))))
     return new
 
 
+def watch_inbox(store: Store, inbox: str, feed: FeedFormat) -> DataStreamWriter:
+    """A stream, ready to start, that receives every CSV file that is moved into a folder.
+
+    Information files go into a subfolder `snapshot_date=<day>`. The stream carries the files'
+    names only, since a stream of their rows would lose each file's header and line order.
+    """
+    listing = (
+        store.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(Location(store.spark, inbox).pattern)
+    )
+    snapshot = F.regexp_substr("path", F.lit(r"(?<=/snapshot_date=)[^/]+"))
+
+    def archive(files: DataFrame, _: int) -> None:
+        receive(store, [Delivery.of(*file) for file in files.collect()], feed)
+
+    checkpoint = store.root / f"streams/{feed.lines.name}_inbox"
+    writer = listing.select("path", snapshot).writeStream.foreachBatch(archive)
+    return writer.option("checkpointLocation", checkpoint.uri)
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, let it work off all that has arrived, and stop it."""
     job.trigger(availableNow=True).start().awaitTermination()
@@ -70,10 +102,20 @@ def replay(
 
 
 def _cut(lines: DataFrame, waves: int, folder: Location) -> Location:
-    """Write the lines to a folder per wave, each with about the same number of files."""
-    files = distinct_dates(lines, "file_date")
+    """Write the lines to a folder per wave, each with about the same number of delivered files."""
+    sizes = dict(map(tuple, lines.groupBy("file_date").count().collect()))
+    files = sorted(sizes)
     starts = [files[len(files) * wave // waves] for wave in range(1, waves)] if files else []
     wave = sum(((F.col("file_date") >= start).cast("int") for start in starts), F.lit(0))
+    # A wave gets enough parts to keep all cores busy, however few tasks write it.
+    parts = waves * folder.spark.sparkContext.defaultParallelism
     cut = folder.new_staging_folder()
-    lines.withColumn("wave", wave).write.mode("append").partitionBy("wave").parquet(cut.uri)
+    (
+        lines.drop(*WEEKLY_CSV.extra, *QUALITY_CSV.extra)
+        .withColumn("wave", wave)
+        .write.mode("append")
+        .option("maxRecordsPerFile", max(sum(sizes.values()) // parts, FEWEST_LINES_PER_PART))
+        .partitionBy("wave")
+        .parquet(cut.uri)
+    )
     return cut

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carelens.functions.dates import is_one_of
-from carelens.operators.keys import distinct_dates, first_per_key
+from carelens.operators.keys import first_per_key
+from carelens.operators.pruning import prune_to_batch
 from carelens.runtime import materialize, scratch_scope
 from carelens.schemas import LOAD_ORDER, TableSpec
 from carelens.sources.files import Location
@@ -47,7 +47,7 @@ class Batch:
         """
         firsts = first_per_key(lines, spec.key, LOAD_ORDER).select(*spec.columns)
         firsts = materialize(firsts, spec.name)
-        seen = self.before(spec).where(is_one_of(date, distinct_dates(firsts, date)))
+        seen = prune_to_batch(self.before(spec), firsts, spec.key, date)
         unseen = firsts.join(seen, list(spec.key), "left_anti")
         return self.append(spec, unseen.sortWithinPartitions(date))
 
@@ -56,7 +56,9 @@ class Batch:
         table = Table(self.folder, spec)
         if table.last_write() < self.write:
             table.replace(rows, number=self.write)
-        table.remove_replaced(keep=VERSIONS_KEPT)
+        for write in table.replaced_writes(keep=VERSIONS_KEPT):
+            if write.made_in_this_run:
+                write.remove()
 
 
 def each_batch(

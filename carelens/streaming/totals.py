@@ -10,9 +10,10 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from carelens.functions.dates import LOOKBACK_DAYS, fridays_between, is_one_of
 from carelens.functions.measures import mean_parts, percent, total
 from carelens.operators.keys import distinct_dates
+from carelens.operators.pruning import prune_to_batch
 from carelens.plans.lines import last_per_week, rating_candidates, usable_weeks, valid
 from carelens.plans.weeks import with_hospital
-from carelens.runtime import scratch_folder, run_concurrently
+from carelens.runtime import run_concurrently, scratch_folder
 from carelens.schemas import (
     ADULT_BEDS,
     COVID_BEDS,
@@ -30,8 +31,8 @@ from carelens.schemas import (
 from carelens.sources.datasets import scan
 from carelens.sources.files import Location
 from carelens.sources.table import Table
-from carelens.streaming.batches import Batch, each_batch
 from carelens.streaming.arrivals import replay
+from carelens.streaming.batches import Batch, each_batch
 
 _WEEK_KEY = {"hospital_pk": StringType(), "collection_week": DateType()}
 _ALL_METRICS = dict.fromkeys(METRICS, DoubleType())
@@ -94,19 +95,23 @@ ICU_BY_RATING = TableSpec(
 def keep_bed_totals(lines: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep `BED_TOTALS`: per week, the sums over each hospital's last usable line, in any order.
 
-    The weeks that a batch touches are summed anew. Subtracting a corrected figure instead would
-    leave its rounding error in the total for good.
+    Lines for new hospital weeks are added on. A week that a batch may correct is summed anew, since
+    subtracting the corrected figure would leave its rounding error in the total for good.
     """
 
     def update(batch: Batch, usable: DataFrame) -> None:
         newest = last_per_week(usable).sortWithinPartitions("collection_week")
-        arrived = batch.append(DELIVERED_WEEKS, newest)
-        touched = is_one_of("collection_week", distinct_dates(arrived, "collection_week"))
-        current = last_per_week(batch.before(DELIVERED_WEEKS).where(touched).unionByName(arrived))
-        totals = current.groupBy("collection_week").agg(
-            F.count("*").alias("hospitals"), *(total(metric).alias(metric) for metric in METRICS)
+        earlier, arrived = batch.before(DELIVERED_WEEKS), batch.append(DELIVERED_WEEKS, newest)
+        rivals = prune_to_batch(earlier, arrived, WEEKLY_INFO.key, "collection_week")
+        is_revised = is_one_of("collection_week", distinct_dates(rivals, "collection_week"))
+        sums = (
+            last_per_week(earlier.unionByName(arrived).where(is_revised))
+            .unionByName(arrived.where(~is_revised))
+            .groupBy("collection_week")
+            .agg(F.count("*").alias("hospitals"), *(total(name).alias(name) for name in METRICS))
         )
-        batch.replace(BED_TOTALS, totals.unionByName(batch.before(BED_TOTALS).where(~touched)))
+        standing = batch.before(BED_TOTALS).where(~is_revised)
+        batch.replace(BED_TOTALS, _add_up(standing, sums, BED_TOTALS.key))
 
     return each_batch(usable_weeks(lines), folder, [DELIVERED_WEEKS, BED_TOTALS], update)
 
@@ -127,7 +132,7 @@ def keep_covid_shares(lines: DataFrame, hospital: DataFrame, folder: Location) -
             )
             .withColumn("end_date", F.explode(fridays_between("collection_week", last_day)))
         )
-        sums = _add_up(batch, COVID_SHARES, gains)
+        sums = _add_up(batch.before(COVID_SHARES), gains, COVID_SHARES.key)
         share = percent("total_covid_cases", "total_beds")
         batch.replace(COVID_SHARES, sums.withColumn("percent_beds_used_for_covid", share))
 
@@ -162,7 +167,8 @@ def keep_icu_by_rating(
             name: F.try_divide(f"{metric}_sum", f"{metric}_count")
             for name, metric in (("avg_total_icu_beds", ICU_BEDS), ("avg_used_icu_beds", ICU_USED))
         }
-        batch.replace(ICU_BY_RATING, _add_up(batch, ICU_BY_RATING, gains).withColumns(means))
+        sums = _add_up(batch.before(ICU_BY_RATING), gains, ICU_BY_RATING.key)
+        batch.replace(ICU_BY_RATING, sums.withColumns(means))
 
     rated = valid(rating_candidates(quality_lines)).where("rating IS NOT NULL")
     both = usable_weeks(weekly_lines).unionByName(rated, allowMissingColumns=True)
@@ -191,8 +197,8 @@ def stream_icu_beds_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(folder, ICU_BY_RATING).read().drop(*_ICU_PARTS)
 
 
-def _add_up(batch: Batch, result: TableSpec, gains: DataFrame) -> DataFrame:
-    """The result's earlier sums plus this batch's, for each figure that the two have in common."""
-    figures = [name for name in result.columns if name in gains.columns and name not in result.key]
-    both = batch.before(result).unionByName(gains, allowMissingColumns=True)
-    return both.groupBy(*result.key).agg(*(F.sum(name).alias(name) for name in figures))
+def _add_up(earlier: DataFrame, gains: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """A result's earlier sums plus a batch's, for each figure that the two have in common."""
+    figures = [name for name in earlier.columns if name in gains.columns and name not in key]
+    both = earlier.unionByName(gains, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in figures))

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report and a live table. The files are made up."""
 
+import re
+
 import pytest
 
 from carelens.cli import STREAMS, main
@@ -35,11 +37,14 @@ def test_load_correct_report_and_analyse(spark, carelens, tmp_path, capsys):
         ["setup"],
         ["load-weekly", weekly_file(tmp_path, "2022-10-28", 30)],
         ["load-quality", "2022-10-01", quality_file(tmp_path, "AA")],
+        ["repair"],
+        ["report", "board", "2022-10-21"],
         ["correct-weekly", weekly_file(tmp_path, "2022-11-04", 50)],
         ["correct-hospitals", "2022-11-01", quality_file(tmp_path, "BB")],
         ["clean"],
+        ["compact"],
         ["mart"],
-        ["report", "board", "2022-10-21"],
+        ["report", "board", "2022-10-21", "--csv", tmp_path / "board"],
         ["report", "board", "2020-01-01"],
         ["run", "state_covid_share", "--end-date", "2022-11-01", "--output", tmp_path / "shares"],
         ["teardown"],
@@ -48,13 +53,18 @@ def test_load_correct_report_and_analyse(spark, carelens, tmp_path, capsys):
 
     printed = capsys.readouterr().out
     assert "published edition 1" in printed and "nothing was published" in printed
+    assert re.search(r"covid_beds_used *\|30.0 *\|50.0", printed)
+    (counts,) = (tmp_path / "board/weekly_record_counts").glob("*.csv")
+    assert counts.read_text() == "collection_week,record_count\n2022-10-21,1\n"
     shares = spark.read.parquet(str(tmp_path / "shares"))
     assert_same_rows(shares.select("state", "percent_beds_used_for_covid"), [("BB", 25)])
 
 
 def test_receive_and_follow(spark, carelens, tmp_path):
     assert carelens("setup") == 0
-    assert carelens("receive", weekly_file(tmp_path, "2022-10-28", 30)) == 0
+    (tmp_path / "inbox").mkdir()
+    weekly_file(tmp_path / "inbox", "2022-10-28", 30)
+    assert carelens("watch", "weekly", tmp_path / "inbox") == 0
     assert carelens("receive", quality_file(tmp_path, "AA"), "--snapshot-date", "2022-10-01") == 0
     for stream in STREAMS:
         assert carelens("follow", stream) == 0

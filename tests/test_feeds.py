@@ -8,7 +8,7 @@ from datetime import date
 
 import pytest
 
-from carelens.schemas import WEEKLY_FEED
+from carelens.schemas import QUALITY_FEED, WEEKLY_FEED
 from carelens.sources import feeds
 from carelens.sources.feeds import (
     QUALITY_CSV,
@@ -109,6 +109,15 @@ def test_written_deliveries_read_back_in_line_order(spark, tmp_path):
     assert ids_in_order(read_lines(spark, deliveries, WEEKLY_CSV)) == ids
 
 
+def test_an_archived_file_that_spans_snapshots_keeps_each_lines_date(spark, tmp_path):
+    dates = [(friday(0), 1, friday(-9)), (friday(0), 2, friday(-5)), (friday(1), 1, friday(-5))]
+    columns = ["file_date", "line_id", "snapshot_date"]
+    archived = table(spark, QUALITY_FEED, [dict(zip(columns, row, strict=True)) for row in dates])
+
+    deliveries = write_deliveries(archived, QUALITY_CSV, str(tmp_path))
+    assert_same_rows(read_lines(spark, deliveries, QUALITY_CSV).select(columns), dates)
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     columns = [name for name in WEEKLY_CSV.required if name != "fips_code"]
     delivery = write_csv(tmp_path / "2022-10-21.csv", WEEKLY_CSV, [], columns=columns)

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators.proximity import Grid
-from carelens.plans.geography import backup, networks
+from carelens.plans.geography import backup, hotspots, networks
 from carelens.plans.geography.places import located
-from carelens.schemas import GEO, ICU_BEDS, ICU_USED, WEEKLY_INFO
+from carelens.schemas import ADULT_BEDS, COVID_BEDS, GEO, ICU_BEDS, ICU_USED, WEEKLY_INFO
 from tests.comparison import assert_same_rows, linked_groups
 from tests.made_up import FRIDAY, table
 
@@ -106,6 +106,22 @@ def test_hops_to_a_hub(spark, world):
     assert_same_rows(networks.hops_to_hub(world.weekly(spark), world.geo(spark)), expected)
 
 
+def test_an_outbreak_in_one_town_is_a_hotspot_and_one_full_hospital_is_not(spark):
+    rng = np.random.default_rng(9)
+    covid_beds = rng.normal(10, 2, (20, 12))
+    covid_beds[3] += 6
+    covid_beds[7, 0] += 12
+    weekly, geo = [], []
+    for (town, place), beds in np.ndenumerate(covid_beds):
+        hospital = {"hospital_pk": f"{town}-{place}"}
+        weekly.append({**hospital, "collection_week": FRIDAY, ADULT_BEDS: 100.0, COVID_BEDS: beds})
+        geo.append({**hospital, "hospital_geocode": f"POINT ({town * 5} {10 + place / 100})"})
+
+    scored = hotspots.local_excess(table(spark, WEEKLY_INFO, weekly), table(spark, GEO, geo))
+    found = scored.where("is_hotspot").select("hospital_pk", "hospitals")
+    assert_same_rows(found, [(f"3-{place}", 12) for place in range(12)])
+
+
 def test_a_crowded_map_is_not_searched_pair_by_pair(spark, world):
     places = located(world.geo(spark))
     grid = Grid.fit(places, places, 25)

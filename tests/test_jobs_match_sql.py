@@ -1,10 +1,12 @@
 """Every job that plain SQL can state gives the same columns and rows as DuckDB does."""
 
+import re
+
 import pytest
 
 from carelens.catalog import jobs
 from carelens.sqltext import statements
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 JOBS = jobs()
 STATEMENTS = statements()
@@ -18,7 +20,9 @@ def test_on_usual_data(spark, usual_data, name):
 @pytest.mark.usefixtures("large_plans")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), STATEMENTS[name], awkward_data)
+    result = JOBS[name](spark, awkward_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], awkward_data)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -6,15 +6,27 @@ from itertools import groupby
 from operator import attrgetter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.drills import LoadStopped, load_and_stop_halfway
 from carelens.plans.ingest.loader import load_lines, load_quality_files, load_weekly_files
 from carelens.plans.ingest.records import COUNTERS, Quarantine, audit_table
+from carelens.plans.ingest.repairs import repair_rejects
 from carelens.plans.ingest.verdicts import Repeats
-from carelens.schemas import ADULT_BEDS, GEO, HOSPITAL, QUALITY, QUALITY_FEED, WEEKLY_FEED, WEEKLY_INFO
+from carelens.schemas import (
+    ADULT_BEDS,
+    GEO,
+    HOSPITAL,
+    QUALITY,
+    QUALITY_FEED,
+    WEEKLY_FEED,
+    WEEKLY_INFO,
+)
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedError
+from carelens.sources.store import scratch_store
 from tests.comparison import assert_same_rows
 from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
 
@@ -67,7 +79,7 @@ def judge_file_by_file(candidates, stored_keys, rule):
 def test_judging_all_files_at_once_equals_a_loop_over_them(spark, awkward_data, feed, rule):
     lines, stored = scan(spark, awkward_data, feed), scan(spark, awkward_data, rule.table)
     stored_keys = set(map(tuple, stored.select(*rule.table.key).collect()))
-    expected = list(judge_file_by_file(rule.candidates(lines).collect(), stored_keys, rule))
+    expected = judge_file_by_file(rule.candidates(lines).collect(), stored_keys, rule)
 
     assert len({outcome for _, outcome, _ in expected}) == 3
     judged = verdicts.judge(lines, stored, rule)
@@ -118,6 +130,55 @@ def test_a_repaired_file_adds_its_lines_and_keeps_the_earlier_rejects(store, tmp
     assert audit_table(store, "weekly_info").read().count() == 2
 
 
+def test_rejects_with_one_sensible_reading_are_repaired_and_loaded_once(store, tmp_path):
+    lines = [
+        weekly_line("comma", FRIDAY, "12,5"),
+        weekly_line("unit", "21.10.2022", "14 beds"),
+        weekly_line("serial", " 44855", 1),
+        weekly_line("unclear", FRIDAY, "1,234"),
+        weekly_line("no such day", "30.02.2022", 1),
+        weekly_line("supplied", FRIDAY, "1,5"),
+        weekly_line("supplied", FRIDAY, 2),
+    ]
+    load_weekly(store, tmp_path / "2022-10-28.csv", lines)
+
+    assert counters(repair_rejects(store)) == {"weekly_info": (4, 1, 3, 0)}
+    assert counters(repair_rejects(store)) == {"weekly_info": (4, 4, 0, 0)}
+    beds = {"comma": 12.5, "unit": 14, "serial": 1, "supplied": 2}
+    stored = store.read(WEEKLY_INFO).select("collection_week", "hospital_pk", ADULT_BEDS)
+    assert_same_rows(stored, [(FRIDAY, *row) for row in beds.items()])
+    assert Quarantine(store, "weekly_info").read().count() == 6
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", "NA"]),
+            st.sampled_from([FRIDAY, "2022/10/21", friday(1), "2022"]),
+            st.sampled_from(["1", "0", "-999", "NaN", "x"]),
+            st.integers(1, 3),
+        ),
+        min_size=12,
+    )
+)
+def test_counters_add_up_and_a_second_load_inserts_nothing(spark, empty_data, drawn):
+    store = scratch_store(spark, empty_data, WEEKLY_INFO)
+    records = [
+        weekly_line(*cells, file_date=friday(file), line_id=line_id)
+        for line_id, (*cells, file) in enumerate(drawn)
+    ]
+    lines = table(spark, WEEKLY_FEED, records)
+    first, second = (load_lines(store, lines, [verdicts.WEEKLY_RULE]).collect() for _ in range(2))
+
+    for audit in (first, second):
+        assert sum(row.candidates for row in audit) == len(drawn)
+        assert all(row.candidates == sum(row[name] for name in COUNTERS[1:]) for row in audit)
+    stored = [row[ADULT_BEDS] for row in store.read(WEEKLY_INFO).collect()]
+    assert len(stored) == sum(row.inserted for row in first) and set(stored) <= {None, 0, 1}
+    assert not any(row.inserted for row in second)
+
+
 def test_a_file_with_only_a_header_is_audited_as_empty(store, tmp_path):
     audit = load_weekly(store, tmp_path / "2022-10-28.csv", [])
     assert audit == {"weekly_info": (0, 0, 0, 0), "geo": (0, 0, 0, 0)}

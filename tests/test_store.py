@@ -6,7 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.runtime import materialize, scratch_folder, scratch_scope, shared_folder, run_concurrently
+from carelens.runtime import (
+    materialize,
+    run_concurrently,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from carelens.schemas import GEO, QUALITY, STORE_TABLES
 from carelens.sources import files
 from carelens.sources.datasets import scan
@@ -86,6 +92,18 @@ def test_a_rewrite_that_fails_halfway_loses_nothing(spark, store):
     assert_same_rows(quality.read(), rows)
 
 
+def test_compacting_keeps_the_rows_in_one_file_per_small_date(spark, store):
+    quality = store.table(QUALITY)
+    rows = [("a", friday(0), 1), ("b", friday(0), 2)]
+    for row in rows:
+        quality.append(ratings(spark, row))
+    quality.compact()
+
+    assert_same_rows(quality.read(), rows)
+    assert len(quality.read().inputFiles()) == 1
+    assert [write.name for write in quality.replaced_writes()] == ["write=0", "write=1", "write=2"]
+
+
 def test_a_write_number_cannot_be_used_twice(spark, store):
     quality = store.table(QUALITY)
     quality.append(ratings(spark, ("a", friday(0), 1)), number=1)

@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from carelens.plans.ingest.records import Quarantine, audit_table
 from carelens.schemas import ADULT_BEDS, GEO, QUALITY_FEED, WEEKLY_FEED, WEEKLY_INFO
-from carelens.sources.feeds import WEEKLY_CSV, FeedError
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedError
 from carelens.sources.table import Table
 from carelens.sqltext import statements
-from carelens.streaming import loads, monitors, totals
-from carelens.streaming.arrivals import catch_up, receive, replay
+from carelens.streaming import intake, loads, monitors, totals
+from carelens.streaming.arrivals import catch_up, receive, replay, watch_inbox
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
 
@@ -81,6 +81,28 @@ def test_a_correction_wins_even_if_it_arrives_first_and_leaves_no_trace(folder,
         assert_same_rows(live.select("hospitals", ADULT_BEDS), [(2, expected)])
 
 
+def test_a_few_late_lines_add_to_or_correct_their_old_weeks(folder, archive):
+    deliver(archive, 1, weekly_line("a", friday(-1), 1), weekly_line("a", FRIDAY, 1))
+    catch_up(totals.keep_bed_totals(archive.stream(), folder))
+    punctual = (weekly_line(f"h{number}", friday(1), 1) for number in range(20))
+    deliver(archive, 2, *punctual, weekly_line("b", friday(-1), 5), weekly_line("a", FRIDAY, 7))
+    catch_up(totals.keep_bed_totals(archive.stream(), folder))
+
+    live = Table(folder, totals.BED_TOTALS).read().select("collection_week", "hospitals", ADULT_BEDS)
+    assert_same_rows(live, [(friday(-1), 2, 6), (FRIDAY, 1, 7), (friday(1), 20, 20)])
+
+
+def test_closed_windows_leave_the_state_but_stay_in_the_table(folder, archive):
+    for file in (0, 20):
+        deliver(archive, file, icu("a", -1, 1))
+    query = intake.keep_feed_health(archive.stream(), folder).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    live = Table(folder, intake.FEED_HEALTH).read().select("end_date", "late_lines")
+    assert_same_rows(live, [(friday(n), n // 20) for n in (0, 1, 2, 3, 20, 21, 22, 23)])
+
+
 def test_either_feed_alone_updates_the_means_per_rating(folder, archive):
     ratings = Table(folder, QUALITY_FEED).create()
 
@@ -113,3 +135,15 @@ def test_a_file_is_archived_once_and_in_order(store, tmp_path):
     with pytest.raises(FeedError, match="older"):
         receive(store, [older], WEEKLY_CSV)
     assert store.read(WEEKLY_FEED).count() == 1
+
+
+def test_files_moved_into_an_inbox_are_archived_with_their_snapshot(store, tmp_path):
+    inbox = tmp_path / "in box"
+    for file in (1, 2):
+        subfolder = inbox / f"snapshot_date={friday(-file)}"
+        subfolder.mkdir(parents=True)
+        write_csv(subfolder / f"{friday(file)}.csv", QUALITY_CSV, [quality_line("a", file)])
+        catch_up(watch_inbox(store, str(inbox), QUALITY_CSV))
+
+    archived = store.read(QUALITY_FEED).select("file_date", "snapshot_date")
+    assert_same_rows(archived, [(friday(1), friday(-1)), (friday(2), friday(-2))])

@@ -18,7 +18,7 @@ from carelens.schemas import (
 from carelens.sources.datasets import scan
 from carelens.sources.store import scratch_store
 from tests.comparison import assert_same_rows
-from tests.made_up import NAN, friday, table
+from tests.made_up import FRIDAY, NAN, friday, table, weekly_line
 
 
 def test_cleaning_rewrites_only_the_weeks_that_need_it(spark, store):
@@ -52,10 +52,23 @@ def test_merging_weekly_corrections(spark, awkward_data):
 
     assert corrections.merge_weekly(store, lines).where("merge_action = 'inserted'").isEmpty()
     assert_same_rows(store.read(WEEKLY_INFO).select(columns), merged)
-    set_aside = Quarantine(store, corrections.CORRECTION_REJECTS).read()
+    set_aside = Quarantine(store, WEEKLY_INFO.name, corrections.CORRECTION_REJECTS).read()
     assert set_aside.count() == lines.count() - usable_weeks(lines).count()
 
 
+def test_a_merge_rewrites_only_the_weeks_that_lose_a_row(spark, store):
+    weekly = store.table(WEEKLY_INFO)
+    rows = [{"hospital_pk": pk, "collection_week": friday(n)} for pk in "ab" for n in (0, 1)]
+    weekly.append(table(spark, WEEKLY_INFO, rows))
+    lines = [weekly_line(pk, friday(n), file_date=FRIDAY, line_id=n) for n, pk in enumerate("ca")]
+    corrections.merge_weekly(store, table(spark, WEEKLY_FEED, lines))
+
+    stored = weekly.read_with_write()
+    untouched = stored.where("write = 1").select(*WEEKLY_INFO.key)
+    assert_same_rows(untouched, [("a", friday(0)), ("b", friday(0))])
+    assert stored.count() == 5
+
+
 def test_merging_hospital_details(spark, awkward_data):
     store = scratch_store(spark, awkward_data, HOSPITAL)
     lines = scan(spark, awkward_data, QUALITY_FEED)
