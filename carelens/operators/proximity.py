@@ -47,6 +47,8 @@ _FAR = """sqrt(pow(greatest(x - x0, x1 - x), 2)
              + pow(greatest(z - z0, z1 - z), 2))"""
 _BOX = ("min(x0) x0", "max(x1) x1", "min(y0) y0", "max(y1) y1", "min(z0) z0", "max(z1) z1")
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -91,14 +93,16 @@ class Grid:
         the nearest site is very near, so the search starts with the reach of the smallest cells,
         and only the seekers that find nothing go on to a wider one.
         """
+        levels = self._contents(sites, {value: F.min(value)})
         answered = []
         for depth in range(self.depth):
+            # The cells of a shorter reach are this grid's own, from a lower level down.
             close = Grid(self.reach / SPLIT ** (self.depth - depth), depth, self.by)
-            tried = materialize(close._nearest(seekers, sites, value), "nearest")
+            tried = materialize(close._nearest(seekers, levels[-depth - 1 :], value), "nearest")
             is_sure = (F.col("distance_km") < close.reach - TIE_KM).eqNullSafe(True)
             answered.append(tried.where(is_sure))
             seekers = tried.where(~is_sure).select(*seekers.columns)
-        return union_all([*answered, self._nearest(seekers, sites, value)])
+        return union_all([*answered, self._nearest(seekers, levels, value)])
 
     def neighbourhood(self, suffix: str = "") -> Column:
         """The name of a position's cell on level 1, whose points are all in range of each other."""
@@ -125,20 +129,29 @@ class Grid:
         seekers: DataFrame,
         sites: DataFrame,
         merge: dict[str, Column],
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-        is_settled: Column | None = None,
+        narrow: Narrowing | None = None,
     ) -> DataFrame:
         """Pair each seeker with disjoint cells and sites in range, and with their merged values.
 
-        A cell needs no opening once `is_settled`: by default, when it lies wholly in range.
-        `narrow` may drop further cells that cannot change the caller's answer.
+        `narrow` may drop further cells that cannot change the caller's answer. It finds those that
+        lie wholly in range marked as `_settled`.
         """
-        is_settled = F.col("_far") < self.reach if is_settled is None else is_settled
+        levels = self._contents(sites, merge)
+        return self._descend(seekers, levels, F.col("_far") < self.reach, narrow)
+
+    def _descend(
+        self,
+        seekers: DataFrame,
+        levels: list[DataFrame],
+        is_settled: Column,
+        narrow: Narrowing | None,
+    ) -> DataFrame:
+        """Meet the cells in range level by level, and open those that are not settled yet."""
         if self.depth:
             # Each seeker will meet many cells, which Spark cannot tell from the size of its row.
             seekers = seekers.repartition(shuffle_partitions(seekers), *seekers.columns)
         opened, hot, found = _with_top_cells(seekers, self.reach), self.hot_cells, []
-        for level, contents in enumerate(self._contents(sites, merge)):
+        for level, contents in enumerate(levels):
             met = (
                 salted_join(opened, contents, [*self.by, *_CELL], hot=hot)
                 .withColumns({"_near": F.expr(_NEAR), "_far": F.expr(_FAR)})
@@ -157,7 +170,7 @@ class Grid:
                 break
         return union_all(found)
 
-    def _nearest(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
+    def _nearest(self, seekers: DataFrame, levels: list[DataFrame], value: str) -> DataFrame:
         same_seeker = Window.partitionBy(*seekers.columns)
 
         def could_be_nearest(met: DataFrame) -> DataFrame:
@@ -165,7 +178,7 @@ class Grid:
             return bounded.where(F.col("_near") <= F.col("_bound") + TIE_KM).drop("_bound")
 
         is_one_site = F.expr("x0 = x1 AND y0 = y1 AND z0 = z1")
-        found = self.search(seekers, sites, {value: F.min(value)}, could_be_nearest, is_one_site)
+        found = self._descend(seekers, levels, is_one_site, could_be_nearest)
         rounded = f"floor(distance_km * {10**COMPARED_DECIMALS} + 0.5)"
         offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
             "_offer", F.expr(f"struct({rounded} AS rounded, {value}, distance_km)")
@@ -175,17 +188,21 @@ class Grid:
 
     def _contents(self, sites: DataFrame, merge: dict[str, Column]) -> list[DataFrame]:
         """What the cells of each level hold: inner cells, or on the last level distinct sites."""
-        summary = [*map(F.expr, _BOX), *(merged.alias(name) for name, merged in merge.items())]
-        corners = (f"{axis} AS {axis}{end}" for axis in AXES for end in (0, 1))
-        points = sites.selectExpr("*", *corners).groupBy(*self.by, *AXES).agg(*summary)
+        merged = [how.alias(name) for name, how in merge.items()]
+        position = [*self.by, *AXES]
+        points = sites.groupBy(position).agg(*merged) if merge else sites[position].distinct()
+        if self.depth:
+            points = materialize(points, "sites")
         side = _side(self.reach, self.depth + 1)
+        corners = {f"{axis}{end}": F.col(axis) for axis in AXES for end in (0, 1)}
         own_cell = {f"inner_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
         outer_cell = {f"cell_{axis}": F.shiftright(f"inner_{axis}", SPLIT_BITS) for axis in AXES}
 
-        levels = [points.withColumns(own_cell).drop(*AXES).withColumns(outer_cell)]
-        for _ in range(self.depth):
-            levels[0] = materialize(levels[0], "cells")
-            cells = levels[0].groupBy(*self.by, *_CELL).agg(*summary)
+        levels = [points.withColumns(corners | own_cell).drop(*AXES).withColumns(outer_cell)]
+        for level in reversed(range(self.depth)):
+            cells = levels[0].groupBy(*self.by, *_CELL).agg(*map(F.expr, _BOX), *merged)
+            if level:
+                cells = materialize(cells, "cells")
             as_inner = cells.withColumnsRenamed({f"cell_{axis}": f"inner_{axis}" for axis in AXES})
             levels.insert(0, as_inner.withColumns(outer_cell))
         return levels

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,17 @@ from carelens.sources.feeds import (
 )
 from carelens.sources.files import Location
 from carelens.sources.store import Store
+from carelens.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
+class _StagedLoad(NamedTuple):
+    table: Table
+    new_rows: Location
+    audit: DataFrame
+
+
 def load_weekly_files(
     spark: SparkSession, deliveries: Sequence[Delivery], location: str, first_per_key: bool = False
 ) -> DataFrame:
@@ -64,10 +72,10 @@ def load_lines(
     with scratch_scope():
         stagings = (partial(_stage, store, lines, rule) for rule in rules)
         staged = run_concurrently(store.spark, *stagings)
-    for rule, (rows, _) in zip(rules, staged, strict=True):
-        store.table(rule.table).commit(rows)
-        after_commit(rule.table.name)
-    return union_all(audit for _, audit in staged).drop("checksum")
+    for load in staged:
+        load.table.commit(load.new_rows)
+        after_commit(load.table.spec.name)
+    return union_all(load.audit for load in staged).drop("checksum")
 
 
 def _load_files(
@@ -86,22 +94,17 @@ def _load_files(
     return small_table(store.spark, rows, audit.schema)
 
 
-def _stage(store: Store, lines: DataFrame, rule: LoadRule) -> tuple[Location, DataFrame]:
-    """Stage one table's new rows and record its rejects and counters; return rows and counters."""
+def _stage(store: Store, lines: DataFrame, rule: LoadRule) -> _StagedLoad:
+    """Stage one table's new rows, and record its rejects and counters."""
     name, table = rule.table.name, store.table(rule.table)
     quarantine = Quarantine(store, name)
     judged = verdicts.judge(lines, table.read(), rule)
-
-    def record() -> DataFrame:
-        rejects, audit = run_concurrently(
-            store.spark,
-            lambda: quarantine.stage(verdicts.rejected(judged)),
-            lambda: record_audit(store, name, collect_summary(count_outcomes(judged, name))),
-        )
-        quarantine.commit(rejects, audit)
-        return audit
-
-    rows, audit = run_concurrently(
-        store.spark, lambda: table.stage(verdicts.inserted(judged)), record
+    # Few lines may be new, and every task that finds some would otherwise write a tiny file.
+    new_rows, rejects, audit = run_concurrently(
+        store.spark,
+        lambda: table.stage(verdicts.inserted(judged).hint("rebalance")),
+        lambda: quarantine.stage(verdicts.rejected(judged)),
+        lambda: record_audit(store, name, collect_summary(count_outcomes(judged, name))),
     )
-    return rows, audit
+    quarantine.commit(rejects, audit)
+    return _StagedLoad(table, new_rows, audit)

@@ -101,7 +101,8 @@ def merge_hospitals(store: Store, lines: DataFrame) -> DataFrame:
     listings = feed_lines.valid(feed_lines.hospital_candidates(lines))
     newest = last_per_key(listings, HOSPITAL.key, ["snapshot_date", *LOAD_ORDER])
     details = f"struct({', '.join(HOSPITAL.columns[1:])})"
-    stored = store.read(HOSPITAL).selectExpr("hospital_pk", f"{details} AS old")
+    table = store.table(HOSPITAL)
+    stored = table.read().selectExpr("hospital_pk", f"{details} AS old")
     both = stored.join(newest.selectExpr("hospital_pk", f"{details} AS new"), "hospital_pk", "full")
     action = (
         F.when(F.isnull("old"), "inserted")
@@ -110,7 +111,7 @@ def merge_hospitals(store: Store, lines: DataFrame) -> DataFrame:
     )
     decided = both.withColumns({"details": F.coalesce("new", "old"), "merge_action": action})
     merged = materialize(decided.select("hospital_pk", "details.*", "merge_action"), "hospitals")
-    store.table(HOSPITAL).replace(merged)
+    table.replace(merged)
     return merged
 
 
@@ -131,7 +132,8 @@ def fill_locations(store: Store, lines: DataFrame) -> DataFrame:
             last_delivered("hospital_geocode").alias("new_geocode"),
         )
     )
-    stored = store.read(GEO).withColumn("fips_code", present("fips_code"))
+    table = store.table(GEO)
+    stored = table.read().withColumn("fips_code", present("fips_code"))
     filled = stored.join(delivered, "hospital_pk", "left").selectExpr(
         "hospital_pk",
         "coalesce(fips_code, new_fips) AS fips_code",
@@ -140,7 +142,7 @@ def fill_locations(store: Store, lines: DataFrame) -> DataFrame:
         "hospital_geocode IS NULL AND new_geocode IS NOT NULL AS geocode_filled",
     )
     updated = materialize(filled, "locations")
-    store.table(GEO).replace(updated)
+    table.replace(updated)
     return updated
 
 

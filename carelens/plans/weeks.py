@@ -10,9 +10,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import WEEK_DAYS, in_window, nearest_friday
+from carelens.functions.dates import LOOKBACK_DAYS, WEEK_DAYS, in_window, nearest_friday
 from carelens.functions.measures import percent, present
-from carelens.operators.keys import date_list
 from carelens.schemas import ICU_BEDS, ICU_USED
 
 
@@ -24,11 +23,15 @@ def trailing_window(weekly: DataFrame, end_date: datetime.date) -> DataFrame:
 def per_end_date(sums: DataFrame, weekly: DataFrame) -> DataFrame:
     """Repeat sums by `collection_week` for each `end_date` whose report window holds their date.
 
-    The end dates are those that occur in the weekly table.
+    The end dates are those that occur in the weekly table, so the calendar bounds their number.
     """
-    calendar = sums.withColumn("_dates", date_list(weekly, "collection_week"))
-    repeated = calendar.withColumn("end_date", F.explode("_dates")).drop("_dates")
-    return repeated.where(in_window("collection_week", F.col("end_date")))
+    end_dates = weekly.select(F.col("collection_week").alias("end_date")).distinct()
+    return (
+        sums.withColumn("_days", F.explode(F.sequence(F.lit(0), F.lit(LOOKBACK_DAYS))))
+        .withColumn("end_date", F.date_add("collection_week", "_days"))
+        .join(F.broadcast(end_dates), "end_date", "left_semi")
+        .drop("_days")
+    )
 
 
 def with_icu_figures(weekly: DataFrame) -> DataFrame:

@@ -8,7 +8,11 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Classes are looked up by their whole name, since each step of a dotted path searches every jar.
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+_TEXT_READER = "java.io.InputStreamReader"
+_LINE_READER = "java.io.BufferedReader"
 
 _folders_made_in_this_run: set[str] = set()
 
@@ -75,12 +79,11 @@ class Location:
     def first_line(self) -> str:
         """The first line of this UTF-8 file, uncompressed if its name says that it is packed."""
         jvm = self.spark._jvm
-        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
-        codec = codecs.getCodec(self._path)
+        codec = getattr(jvm, _CODEC_FACTORY)(self._files.getConf()).getCodec(self._path)
         with closing(self._files.open(self._path)) as stream:
             plain = stream if codec is None else codec.createInputStream(stream)
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8"))
-            return reader.readLine() or ""
+            text = getattr(jvm, _TEXT_READER)(plain, "UTF-8")
+            return getattr(jvm, _LINE_READER)(text).readLine() or ""
 
     def write_line(self, line: str) -> None:
         """Write a new one-line file; fail if there is one already."""
@@ -96,16 +99,23 @@ class Location:
         return self
 
     def new_staging_folder(self) -> Location:
-        """Make a folder in this one that readers skip until it is published under another name."""
-        return (self / f"_staging-{uuid.uuid4().hex}").create()
+        """Make a folder in this one that readers skip. Unless it is published, it goes at exit."""
+        staged = (self / f"_staging-{uuid.uuid4().hex}").create()
+        staged.remove_at_exit()
+        return staged
 
     def publish_as(self, target: Location) -> None:
         """Give a finished folder its final name in one step; fail if that name is taken."""
+        taken = FileExistsError(f"another writer has made {target}; run the job again")
         if target.exists():
-            raise FileExistsError(f"{target} exists already")
+            raise taken
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+        # If the name was taken at the last moment, Hadoop moves this folder into the other one.
+        if (target / self.name).exists():
+            raise taken
+        self._files.cancelDeleteOnExit(self._path)
         if self.made_in_this_run:
             _folders_made_in_this_run.remove(self.uri)
             _folders_made_in_this_run.add(target.uri)
@@ -114,6 +124,7 @@ class Location:
         """Remove a folder that this run made, with its content."""
         self._require_own()
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
         inside = [uri for uri in list(_folders_made_in_this_run) if uri.startswith(f"{self}/")]
         _folders_made_in_this_run.difference_update([self.uri, *inside])
 

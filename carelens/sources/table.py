@@ -6,7 +6,9 @@ Each write goes to a hidden folder and becomes visible in one rename, to `write=
     weekly_info/write=2/collection_week=2022-10-21/part-....parquet
 
 Written files never change. A write that replaces rows says so in a marker file, and readers skip
-what it replaced, so DataFrames read before it stay valid. A table has one writer at a time.
+what it replaced, so DataFrames read before it stay valid. A write that follows a read takes the
+number after the one that was read. It fails if another writer got there first, and so can neither
+double nor hide that writer's rows.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ class Table:
         self.spark = parent.spark
         self.folder = parent / spec.name
         self.spec = spec
+        self._last_read: int | None = None
 
     def exists(self) -> bool:
         last = self.last_write()
@@ -49,7 +52,7 @@ class Table:
         return max(self.folder.numbers(WRITE), default=-1)
 
     def create(self, data_dir: str | None = None) -> Table:
-        """Create the table: empty, or with the rows that it has in a data folder, which is only read."""
+        """Create the table: empty, or with its rows in a data folder, which is only read."""
         if self.exists():
             raise FileExistsError(f"table {self.folder} exists already")
         if not self.folder.exists():
@@ -96,6 +99,7 @@ class Table:
             if replaced:
                 dates = [datetime.date.fromisoformat(day) for day in replaced.split()]
                 current &= (F.col(WRITE) >= number) | ~is_one_of(self.spec.partition_by, dates)
+        self._last_read = max(writes)
         return self._scan(writes).where(current)
 
     def stream(self) -> DataFrame:
@@ -135,7 +139,10 @@ class Table:
 
     def commit(self, staged: Location, number: int | None = None) -> None:
         """Make a staged write part of the table, under the given number or the next one."""
-        staged.publish_as(self._write(self.last_write() + 1 if number is None else number))
+        if number is None:
+            number = 1 + (self.last_write() if self._last_read is None else self._last_read)
+        staged.publish_as(self._write(number))
+        self._last_read = None
 
     def compact(self) -> None:
         """Rewrite the table in one piece. Every load adds a folder, and late rows small files."""

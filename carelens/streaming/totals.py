@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from carelens.functions.dates import LOOKBACK_DAYS, fridays_between, is_one_of
-from carelens.functions.measures import mean_parts, percent, total
+from carelens.functions.measures import percent, total
 from carelens.operators.keys import distinct_dates
 from carelens.operators.pruning import prune_to_batch
 from carelens.plans.lines import last_per_week, rating_candidates, usable_weeks, valid
@@ -157,12 +157,9 @@ def keep_icu_by_rating(
             partial(unseen, COUNTED_ICUS, "collection_week"),
             partial(unseen, COUNTED_RATINGS, "snapshot_date"),
         )
-        of_new_weeks = weeks.join(batch.before(COUNTED_RATINGS).unionByName(ratings), "hospital_pk")
-        gains = (
-            of_new_weeks.unionByName(batch.before(COUNTED_ICUS).join(ratings, "hospital_pk"))
-            .groupBy(*ICU_BY_RATING.key)
-            .agg(F.count("*").alias("pairs"), *mean_parts(ICU_BEDS, ICU_USED))
-        )
+        all_ratings = batch.before(COUNTED_RATINGS).unionByName(ratings)
+        of_old_weeks = _pair_sums(batch.before(COUNTED_ICUS), ratings)
+        gains = _pair_sums(weeks, all_ratings).unionByName(of_old_weeks)
         means = {
             name: F.try_divide(f"{metric}_sum", f"{metric}_count")
             for name, metric in (("avg_total_icu_beds", ICU_BEDS), ("avg_used_icu_beds", ICU_USED))
@@ -197,6 +194,16 @@ def stream_icu_beds_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(folder, ICU_BY_RATING).read().drop(*_ICU_PARTS)
 
 
+def _pair_sums(weeks: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Sums over each hospital's pairs of week and snapshot, by weighting and without the pairs."""
+    snapshots = ratings.groupBy("hospital_pk", "rating").agg(F.count("*").alias("snapshots"))
+    sums = [F.sum("snapshots").alias("pairs")]
+    for metric in (ICU_BEDS, ICU_USED):
+        sums.append(F.expr(f"sum({metric} * snapshots) AS {metric}_sum"))
+        sums.append(F.expr(f"sum(if({metric} IS NULL, 0, snapshots)) AS {metric}_count"))
+    return weeks.join(snapshots, "hospital_pk").groupBy(*ICU_BY_RATING.key).agg(*sums)
+
+
 def _add_up(earlier: DataFrame, gains: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """A result's earlier sums plus a batch's, for each figure that the two have in common."""
     figures = [name for name in earlier.columns if name in gains.columns and name not in key]

@@ -112,6 +112,17 @@ def test_a_write_number_cannot_be_used_twice(spark, store):
     assert quality.read().count() == 1
 
 
+def test_a_rewrite_cannot_hide_rows_that_were_added_since_it_read(spark, store):
+    rewriter, loader = store.table(QUALITY), store.table(QUALITY)
+    stale = rewriter.read()
+    loader.append(ratings(spark, ("a", friday(0), 1)))
+    with pytest.raises(FileExistsError, match="another writer"):
+        rewriter.replace(stale)
+
+    rewriter.compact()
+    assert store.read(QUALITY).count() == 1
+
+
 def test_a_scratch_store_leaves_its_origin_untouched(spark, store):
     store.table(QUALITY).append(ratings(spark, ("a", friday(0), 1), ("a", friday(1), 1)))
     trial = scratch_store(spark, store.root.uri, QUALITY).table(QUALITY)
