@@ -32,7 +32,7 @@ def window_start(end_date: Column | str) -> Column:
 
 
 def in_window(name: str, end_date: Column) -> Column:
-    """Whether a date column lies in the report window that ends on `end_date`, both ends included."""
+    """Whether a date column lies in the report window up to `end_date`, both ends included."""
     return F.col(name).between(window_start(end_date), end_date)
 
 

@@ -51,12 +51,12 @@ def adjusted_totals(weekly: DataFrame, passes: int = FITTING_PASSES) -> DataFram
 
 
 def coverage_adjusted_covid_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each week's national COVID bed total, as reported and with absent hospitals filled in."""
+    """Give each week's national COVID bed total, as reported and with absent hospitals added."""
     return adjusted_totals(scan(spark, data_dir, WEEKLY_INFO))
 
 
 def _sum_levels(patterns: DataFrame, factors: list[float]) -> tuple[dict[int, float], float]:
-    """The sum of the hospitals' levels in each week, by the week's place, and over all hospitals."""
+    """The sum of the hospitals' levels in each week, by the week's place, and in all."""
     listed = ", ".join(f"{factor!r}d" for factor in factors)
     exposure = f"aggregate(places, 0d, (total, place) -> total + array({listed})[place])"
     sums = (

@@ -35,7 +35,9 @@ def predict_linear(
     return regression.fit(learn_from).transform(rows)
 
 
-def predict_chance(learn_from: DataFrame, rows: DataFrame, ridge: float, fallback: Column) -> DataFrame:
+def predict_chance(
+    learn_from: DataFrame, rows: DataFrame, ridge: float, fallback: Column
+) -> DataFrame:
     """Add the `probability` that `label` is 1, by logistic regression.
 
     With nothing to learn from, the probability is `fallback`.

@@ -95,7 +95,8 @@ def forecast_covid_beds(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Backtest next week's COVID beds per hospital, beside the actual and the previous figure."""
-    return covid_forecasts(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL), cutoff)
+    weekly, hospital = scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL)
+    return covid_forecasts(weekly, hospital, cutoff)
 
 
 def predict_icu_strain(

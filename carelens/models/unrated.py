@@ -37,7 +37,7 @@ TEST_ENDINGS = ("0", "5")
 
 
 def rating_estimates(weekly: DataFrame, hospital: DataFrame, quality: DataFrame) -> DataFrame:
-    """Each reporting hospital's latest rating, its `data_role`, and the rating that its figures suggest."""
+    """Each reporting hospital's latest rating, its `data_role`, and its `estimated_rating`."""
 
     def load(used: str, beds: str) -> Column:
         return clamp(F.try_divide(present(used), present(beds)), 0, HIGHEST_LOAD)
@@ -59,14 +59,16 @@ def rating_estimates(weekly: DataFrame, hospital: DataFrame, quality: DataFrame)
     # An absent load counts as 0, and a flag beside it lets the model learn what absence means.
     flags = {f"has_{name}": F.isnotnull(name) for name in LOADS}
     described = materialize(
-        hospital.selectExpr("hospital_pk", "lower(trim(hospital_type)) AS kind", "emergency_services")
+        hospital.withColumn("kind", F.lower(F.trim("hospital_type")))
+        .select("hospital_pk", "kind", "emergency_services")
         .join(profiles, "hospital_pk")
         .join(ratings, "hospital_pk", "left")
         .withColumns({**flags, "data_role": role, "label": F.col("rating").cast("double")})
         .fillna(0.0, [*SIZES, *LOADS]),
         "hospital-profiles",
     )
-    typed = FeatureHasher(inputCols=["kind"], outputCol="kinds", numFeatures=256).transform(described)
+    hasher = FeatureHasher(inputCols=["kind"], outputCol="kinds", numFeatures=256)
+    typed = hasher.transform(described)
     examples = with_features(typed, [*SIZES, *LOADS, *flags, "emergency_services", "kinds"])
     learn_from = examples.where("data_role = 'train'")
     scored = predict_linear(learn_from, examples, ridge=1e-3, fallback=BEST_RATING / 2)

@@ -55,7 +55,7 @@ def with_contexts(usable: DataFrame) -> DataFrame:
 
 
 def metric_cells(lines: DataFrame) -> DataFrame:
-    """Each number of lines `with_contexts`, negative if withheld, with its context and its class."""
+    """Each number of lines `with_contexts`, negative if withheld, with its context and class."""
     triples = ", ".join(f"{place}, {m}, around_{m}" for place, m in enumerate(METRICS))
     one_per_metric = f"stack({len(METRICS)}, {triples}) AS (place, value, context)"
     return (
@@ -90,14 +90,16 @@ def learn_ratios(cells: DataFrame) -> DataFrame:
         withheld = of_metric[of_metric.size_class < 0].set_index(kind).cells
         odds = _fit_odds(table.to_numpy(), withheld.reindex(table.index, fill_value=0).to_numpy())
         weights = shown.size_class.map(pd.Series(odds, table.columns))
-        sums = shown[["figures", "contexts"]].mul(weights, axis=0).groupby([shown[k] for k in kind]).sum()
-        ratios += [(*index, ratio) for index, ratio in (sums.figures / sums.contexts).dropna().items()]
+        weighted = shown.assign(figures=shown.figures * weights, contexts=shown.contexts * weights)
+        sums = weighted.groupby(kind).sum()
+        expected = (sums.figures / sums.contexts).dropna()
+        ratios += [(*index, ratio) for index, ratio in expected.items()]
     schema = "place int, is_pooled boolean, context_class int, ratio double"
     return small_table(cells.sparkSession, ratios, schema)
 
 
 def with_estimates(usable: DataFrame) -> DataFrame:
-    """`metric_cells` with the name of each cell's `metric` and, if it is withheld, `imputed_value`."""
+    """`metric_cells` with each cell's `metric` and, if it is withheld, its `imputed_value`."""
     cells = metric_cells(materialize(with_contexts(materialize(usable, "usable")), "contexts"))
     ratios = F.broadcast(learn_ratios(cells))
     estimate = "greatest((coalesce(context, 0) + 1) * coalesce(ratio, 1) - 1, 0)"
@@ -114,12 +116,13 @@ def withheld_estimates(lines: DataFrame) -> DataFrame:
     return (
         with_estimates(valid(delivered_weeks(lines)))
         .where("value < 0")
-        .selectExpr(*LOAD_ORDER, *WEEKLY_INFO.key, "metric", "context AS nearby_value", "imputed_value")
+        .withColumnRenamed("context", "nearby_value")
+        .select(*LOAD_ORDER, *WEEKLY_INFO.key, "metric", "nearby_value", "imputed_value")
     )
 
 
 def totals_with_withheld(lines: DataFrame) -> DataFrame:
-    """Per week and metric, the total of each hospital's last usable line, without and with estimates."""
+    """Per week and metric, the total of hospitals' last lines, without and with estimates."""
     latest = last_per_key(valid(delivered_weeks(lines)), WEEKLY_INFO.key, LOAD_ORDER)
     return (
         with_estimates(latest)

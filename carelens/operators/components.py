@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def group_by_links(
     members: DataFrame, edges: DataFrame, member: str, smallest: str, size: str
 ) -> DataFrame:
-    """Give each member the smallest member and the size of the group that its `node` is linked into."""
+    """Give each member the smallest member and the size of the group that its `node` is in."""
     placed = salted_join(members, connected_components(edges), ["node"], "left")
     grouped = placed.select(member, F.coalesce("component", "node").alias("component"))
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import is_one_of
+from carelens.operators.skew import fits_broadcast
 
 # The most key hashes, of eight bytes each, that are ever broadcast.
 MOST_BROADCAST_KEYS = 2_000_000
@@ -22,7 +23,10 @@ def prune_to_batch(
     Dates that the batch lacks are not read. But a batch has a few late rows for nearly every past
     date, which would bring the whole history into the shuffle. So the keys of its thin dates are
     counted and broadcast, thinnest first and as many as fit, and filter the history in the scan.
+    A small history is not worth that, and is returned whole.
     """
+    if fits_broadcast(history):
+        return history
     sizes = sorted((size, day) for day, size in batch.groupBy(date).count().dropna().collect())
     thin, full, room = [], [], MOST_BROADCAST_KEYS
     for size, day in sizes:

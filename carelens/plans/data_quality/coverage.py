@@ -23,7 +23,8 @@ CARRY_DAYS = 28
 
 def missed_stretches(weekly: DataFrame) -> DataFrame:
     """Each run of Fridays that a hospital missed after its first report, up to the latest week."""
-    reports = hospital_weeks(weekly).withColumn("next_report", F.lead("report_week").over(by_week()))
+    next_report = F.lead("report_week").over(by_week())
+    reports = hospital_weeks(weekly).withColumn("next_report", next_report)
     gaps = reports.withColumns(
         {
             "gap_start": F.date_add("report_week", WEEK_DAYS),
@@ -99,9 +100,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each state's hospitals behind each week's totals."""
-    return completeness_by_state(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL))
+    weekly, hospital = scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL)
+    return completeness_by_state(weekly, hospital)
 
 
 def fill_weekly_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry bed counts over short gaps, so that a missed report does not look like lost capacity."""
+    """Carry bed counts over short gaps, so that a missed report does not look like lost beds."""
     return carry_capacity_forward(scan(spark, data_dir, WEEKLY_INFO))

@@ -23,11 +23,9 @@ def same_facility(hospital: DataFrame) -> DataFrame:
     Ids that share a name or an address within a ZIP code are each linked to the smallest among
     them. That connects them as all pairs would, with one link per id.
     """
-    traits = hospital.select(
-        "hospital_pk",
-        "zip_code",
-        F.posexplode(F.array(simplified("hospital_name"), simplified("address"))).alias("kind", "text"),
-    ).where("zip_code IS NOT NULL AND text != ''")
+    texts = F.array(simplified("hospital_name"), simplified("address"))
+    listed = hospital.select("hospital_pk", "zip_code", F.posexplode(texts).alias("kind", "text"))
+    traits = listed.where("zip_code IS NOT NULL AND text != ''")
     links = (
         Groups.of(traits, ["zip_code", "kind", "text"])
         .with_aggregate("b", F.min("hospital_pk"))

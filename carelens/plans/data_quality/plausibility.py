@@ -37,7 +37,7 @@ OUTLIER_SHARE = 0.5
 
 
 def profile_metrics(lines: DataFrame) -> DataFrame:
-    """Per file and metric, how many cells are of each kind, and the range and mean of valid ones."""
+    """Per file and metric, the cells of each kind, and the range and mean of the valid ones."""
     kinds = (
         metric_values(lines)
         .withColumn("is_unreadable", cells.is_marked("value"))
@@ -62,19 +62,18 @@ def profile_metrics(lines: DataFrame) -> DataFrame:
 def broken_limits(weekly: DataFrame) -> DataFrame:
     """One row per weekly row and rule that it breaks. A rule with a missing side is not broken."""
     breaks_any = " OR ".join(f"{figure} > {limit}" for figure, limit in LIMITS.values())
-    rules = ", ".join(f"'{name}', {found}, double({most})" for name, (found, most) in LIMITS.items())
+    rules = (f"'{name}', {found}, double({most})" for name, (found, most) in LIMITS.items())
+    per_rule = f"stack({len(LIMITS)}, {', '.join(rules)}) AS (rule_name, found_value, limit_value)"
     return (
         weekly.select(*WEEKLY_INFO.key, *all_present(*METRICS))
         .where(breaks_any)
-        .selectExpr(
-            *WEEKLY_INFO.key, f"stack({len(LIMITS)}, {rules}) AS (rule_name, found_value, limit_value)"
-        )
+        .selectExpr(*WEEKLY_INFO.key, per_rule)
         .where("found_value > limit_value")
     )
 
 
 def outlying_bed_counts(weekly: DataFrame) -> DataFrame:
-    """The rows whose adult beds are outliers by their hospital's exact median and median distance."""
+    """The rows whose adult beds are outliers by their hospital's exact median and spread."""
     counts = weekly.select(*WEEKLY_INFO.key, present(ADULT_BEDS).alias("adult_beds"))
     distance = F.expr("abs(adult_beds - median_beds)")
     measured = (

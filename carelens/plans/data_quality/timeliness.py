@@ -27,7 +27,10 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     )
     week = Window.partitionBy("collection_week")
     running = histogram.withColumns(
-        {"so_far": F.sum("arrived").over(week.orderBy("delay")), "in_all": F.sum("arrived").over(week)}
+        {
+            "so_far": F.sum("arrived").over(week.orderBy("delay")),
+            "in_all": F.sum("arrived").over(week),
+        }
     )
 
     def percentile(share: int) -> Column:
@@ -56,8 +59,9 @@ def totals_as_delivered(lines: DataFrame) -> DataFrame:
         .groupBy("collection_week", F.col("file_date").alias("since"), "until")
         .agg(F.count("*").alias("hospitals"), F.sum(COVID_BEDS).alias("covid_beds"))
     )
+    week = Window.partitionBy("collection_week")
     return (
-        spans.withColumn("files", F.collect_set("since").over(Window.partitionBy("collection_week")))
+        spans.withColumn("files", F.collect_set("since").over(week))
         .withColumn("file_date", F.explode("files"))
         .where("since <= file_date AND (until IS NULL OR file_date < until)")
         .groupBy("collection_week", "file_date")

@@ -24,7 +24,8 @@ def nearest_with_room(weekly: DataFrame, geo: DataFrame, km: float = DIVERSION_K
     weeks = (
         icu_weeks(weekly)
         .withColumn("free_icu_beds", F.col(ICU_BEDS) - F.col(ICU_USED))
-        .select("hospital_pk", "report_week", "free_icu_beds", is_strained("occupancy").alias("full"))
+        .withColumn("full", is_strained("occupancy"))
+        .select("hospital_pk", "report_week", "free_icu_beds", "full")
         .where(F.col("full") | reaches("free_icu_beds", 1))
     )
     placed = materialize(weeks.join(located(geo), "hospital_pk"), "icu-weeks")

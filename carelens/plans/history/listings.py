@@ -21,7 +21,7 @@ def detail_versions(lines: DataFrame) -> DataFrame:
 
 
 def listing_changes(lines: DataFrame) -> DataFrame:
-    """Each hospital that is in just one of two successive snapshots, and what kind of change it is."""
+    """Each hospital that is in just one of two successive snapshots, with its `change_type`."""
     # A hospital's set of dates is no larger than the calendar of snapshots.
     rosters = (
         lines.groupBy(cells.text("facility_id").alias("hospital_pk"))

@@ -14,7 +14,7 @@ def periods_of_rating(quality: DataFrame) -> DataFrame:
 
 
 def moves_between_ratings(quality: DataFrame) -> DataFrame:
-    """Per snapshot, how many hospitals came from each rating to each, and their share of the first."""
+    """Per snapshot, how many hospitals went from each rating to each, and what share that is."""
     history = Window.partitionBy("hospital_pk").orderBy("snapshot_date")
     moves = (
         quality.withColumn("to_rating", F.expr("coalesce(string(rating), 'unrated')"))

@@ -54,7 +54,7 @@ def load_weekly_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_weekly_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital weeks that the capacity files add when only a file's first line for each counts."""
+    """The hospital weeks that the capacity files add if only a file's first line for each loads."""
     after = _table_after_load(spark, data_dir, WEEKLY_FEED, verdicts.WEEKLY_FIRST_PER_KEY_RULE)
     return after.where("is_new").drop("is_new")
 

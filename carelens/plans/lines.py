@@ -185,7 +185,7 @@ def _hospital_columns(prefix: str = "") -> dict[str, Column]:
 def _candidates(
     lines: DataFrame, fields: list[str], columns: dict[str, Column], faults: dict[str, Column]
 ) -> DataFrame:
-    """Parse `columns` from the feed's `fields`, which they know as `raw_<field>`, and check them."""
+    """Parse `columns` from the feed's `fields`, which they call `raw_<field>`, and check them."""
     delivered = lines.withColumnsRenamed({name: f"raw_{name}" for name in fields})
     first_fault = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     checked = delivered.withColumns(columns).withColumn("bad_column", first_fault)

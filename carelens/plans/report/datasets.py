@@ -94,7 +94,7 @@ def bed_summary(totals: DataFrame, weeks: int = SUMMARY_WEEKS) -> DataFrame:
 
 
 def beds_used(totals: DataFrame) -> DataFrame:
-    """All beds used against beds used for COVID. The report takes the coverage column as the first."""
+    """All beds used, for which the report takes the coverage column, against those for COVID."""
     return totals.selectExpr(
         "end_date",
         "collection_week",

@@ -86,7 +86,7 @@ SUMMING_TOLERANCE = 1e-9
 
 
 class Report:
-    """A published report: `<folder>/edition=<number>/<dataset>`, of which the latest edition counts.
+    """A published report: `<folder>/edition=<number>/<dataset>`. The latest edition counts.
 
     All datasets of an edition appear in one rename, so no reader sees a mix of two editions.
     A report `by_run` holds the datasets of many runs, partitioned by `run_id`.
@@ -162,7 +162,9 @@ def revised_figures(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     )
 
 
-def build_report(window: DataFrame, hospital: DataFrame, quality: DataFrame) -> dict[str, DataFrame]:
+def build_report(
+    window: DataFrame, hospital: DataFrame, quality: DataFrame
+) -> dict[str, DataFrame]:
     """All datasets of a window by name, each with its `end_date`; none if the window is empty."""
     totals = collect_summary(datasets.week_totals(window)).coalesce(1)
     if totals.isEmpty():
@@ -218,7 +220,7 @@ def files_to_report(
     name: str,
     end_date: datetime.date,
 ) -> Report:
-    """Start from nothing: set up a store, load both feeds' files into it, and publish the report."""
+    """Start from nothing: set up a store, load both feeds' files, and publish the report."""
     store = set_up_store(spark, location)
     run_concurrently(
         spark,

@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and frequent ids. A sketch has a fixed size however large its group."""
+"""Distinct counts, quantiles and frequent ids. A sketch stays small however large its group."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def occupancy_quantiles(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
 
 
 def flooding_ids(lines: DataFrame) -> DataFrame:
-    """The ids with about a twentieth or more of a file's lines, with their estimated `line_count`."""
+    """The ids with about a twentieth or more of a file's lines, with an estimated `line_count`."""
     most_ids = int(1 / FLOODING_SHARE) + 2
     return (
         lines.select("file_date", cells.text("hospital_pk").alias("id"))

@@ -51,7 +51,8 @@ def peaks_by_state(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
         .groupBy("state", "report_week")
         .agg(F.sum(COVID_BEDS).alias("covid_beds"), F.count("*").alias("hospitals"))
     )
-    worst_first = Window.partitionBy("state").orderBy(comparable("covid_beds").desc(), "report_week")
+    order = [comparable("covid_beds").desc(), "report_week"]
+    worst_first = Window.partitionBy("state").orderBy(*order)
     peak = {
         "peak_week": F.first("report_week").over(worst_first),
         "peak_covid_beds": F.first("covid_beds").over(worst_first),
@@ -60,7 +61,9 @@ def peaks_by_state(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
     has_halved = ~exceeds(F.col("covid_beds"), F.col("peak_covid_beds") / 2)
     halved_week = F.when(F.expr("report_week > peak_week") & has_halved, F.col("report_week"))
     return (
-        totals.withColumns(peak).groupBy("state", *peak).agg(F.min(halved_week).alias("halved_week"))
+        totals.withColumns(peak)
+        .groupBy("state", *peak)
+        .agg(F.min(halved_week).alias("halved_week"))
     )
 
 
@@ -87,7 +90,7 @@ def rolling_shares(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
 
 
 def lagged_correlations(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
-    """Per state and lag, the correlation of hospitals' COVID beds with their later COVID ICU use."""
+    """Per state and lag, how hospitals' COVID beds correlate with their later COVID ICU use."""
     lags = (weeks * WEEK_DAYS for weeks in range(1, LONGEST_LAG_WEEKS + 1))
     later = [over_days(f"max({COVID_ICU})", days, days) for days in lags]
     weeks = hospital_weeks(weekly, COVID_BEDS, COVID_ICU).select(

@@ -111,7 +111,8 @@ def fullest_icus_per_state(
 
 def icu_beds_by_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ICUs across ratings for every week, without letting later ratings leak back."""
-    return icu_by_rating_in_force(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, QUALITY))
+    weekly, quality = scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, QUALITY)
+    return icu_by_rating_in_force(weekly, quality)
 
 
 def county_icu_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,6 @@ def clean_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rid the weekly table of exact repeats; `key_versions` above 1 marks keys that still conflict."""
+    """Rid the weekly table of exact repeats; `key_versions` above 1 marks keys that conflict."""
     kept = remove_repeats(scratch_store(spark, data_dir, WEEKLY_INFO).table(WEEKLY_INFO))
     return Groups.of(kept, WEEKLY_INFO.key).with_aggregate("key_versions", F.count("*")).rows()

@@ -79,7 +79,9 @@ def collect_summary(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow())
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a table. Passing them as Arrow spares every scan a Python worker."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(declared.fieldNames(), row, strict=True)) for row in rows]

@@ -238,12 +238,12 @@ class _Layout:
                 "monotonically_increasing_id() AS _row",
                 "*",
             )
-
-        def cell(title: str) -> str:
-            return f"`{names[self.header.index(title)]}`" if title in self.header else "string(NULL)"
-
-        wanted = feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}
-        cells = (f"{cell(title)} AS {name}" for name, title in wanted.items())
+        cells = (
+            f"`{names[self.header.index(title)]}` AS {name}"
+            if title in self.header
+            else f"string(NULL) AS {name}"
+            for name, title in (feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}).items()
+        )
         return rows.selectExpr("_file", "_split", "_row", *cells)
 
 

@@ -51,7 +51,7 @@ def current_ratings(quality: DataFrame, hospital: DataFrame) -> DataFrame:
 
 
 def stream_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the capacity files into a scratch store, with restarts, and sum up each stored week."""
+    """Stream the capacity files into a scratch store, with restarts, and sum up each week."""
     store = scratch_store(spark, data_dir, WEEKLY_INFO, GEO)
     replay(spark, data_dir, [WEEKLY_FEED], partial(keep_weekly_loaded, store=store))
     weekly = store.table(WEEKLY_INFO).read_with_write()
@@ -64,7 +64,7 @@ def stream_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the information files into a scratch store, with restarts, and give current ratings."""
+    """Stream the information files into a scratch store, with restarts; give current ratings."""
     store = scratch_store(spark, data_dir, HOSPITAL, QUALITY)
     replay(spark, data_dir, [QUALITY_FEED], partial(keep_quality_loaded, store=store))
     return current_ratings(store.read(QUALITY), store.read(HOSPITAL))

@@ -66,7 +66,7 @@ BOARD = TableSpec(
 
 
 def follow_alerts(state: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each hospital's state, then its accepted readings, with `is_open` after and `was_open` before.
+    """Each hospital's state, then its accepted readings, with `was_open` and `is_open`.
 
     A reading is accepted if its week is later than all before it. Only a week's first line can be,
     so the others are dropped before the shuffle and a hospital brings at most one row per week.
@@ -101,7 +101,8 @@ def keep_alerts(lines: DataFrame, folder: Location) -> DataStreamWriter:
     def update(batch: Batch, readings: DataFrame) -> None:
         steps = materialize(follow_alerts(batch.before(ALERT_STATE), readings), "alert-steps")
         changes = steps.where("line_id IS NOT NULL AND is_open != was_open")
-        batch.append(ALERTS, changes.withColumn("alert", F.expr("if(is_open, 'raised', 'cleared')")))
+        alert = F.when(F.col("is_open"), "raised").otherwise("cleared")
+        batch.append(ALERTS, changes.withColumn("alert", alert))
         batch.replace(ALERT_STATE, steps.where("is_last"))
 
     occupancy = percent(ICU_USED, ICU_BEDS).alias("icu_occupancy")

@@ -117,7 +117,7 @@ def keep_bed_totals(lines: DataFrame, folder: Location) -> DataStreamWriter:
 
 
 def keep_covid_shares(lines: DataFrame, hospital: DataFrame, folder: Location) -> DataStreamWriter:
-    """Keep `COVID_SHARES` for the 30 days up to every Friday. A hospital week's first line counts."""
+    """Keep `COVID_SHARES` for the 30 days up to every Friday, from each key's first line."""
 
     def update(batch: Batch, usable: DataFrame) -> None:
         fresh = batch.append_unseen(COUNTED_BEDS, usable, "collection_week")

@@ -76,7 +76,8 @@ def write_data_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables drawn from few values, so that keys collide and figures tie. One id floods them."""
     rng = random.Random(seed)
-    ids = ["010", "10", " 010", "010 ", "a5", "A5", "\xe90", "e\u03010", "\U0001f3e5", "\uff21", "#1"]
+    ids = ["010", "10", " 010", "010 ", "a5", "A5"]
+    ids += ["\xe90", "e\u03010", "\U0001f3e5", "\uff21", "#1"]
     ids += [f"h{number}" for number in range(25)]
     return {
         "weekly_info": _weekly_info(rng, ids),
@@ -115,7 +116,8 @@ def _weekly_info(rng: random.Random, ids: list[str]) -> list[dict]:
 
 
 def _weekly_feed(rng: random.Random, ids: list[str]) -> list[dict]:
-    readable = ["10", "10", "9", "7.99", "8", " 12. ", ".5", "+1.2E1", "0", "-0", "-999", "NA", "", None]
+    readable = ["10", "10", "9", "7.99", "8", " 12. ", ".5", "+1.2E1", "0", "-0", "-999"]
+    readable += ["NA", "", None]
     unreadable = ["12d", "0x1p3", "1e999", "inf", "1,5", "7\n", "٣", " ", '"']
     weeks = [str(friday(number)) for number in range(-3, 9)] * 4
     weeks += ["2022/10/21", "2022-10-19", "2031-01-03", "1500-01-05"]

@@ -14,7 +14,8 @@ def test_swapped_columns_are_major_drift_and_sampling_noise_is_not(spark):
 
     def line(file):
         beds = [rng.lognormvariate(5, 1), rng.lognormvariate(2, 1)]
-        return weekly_line("a", FRIDAY, *(beds[::-1] if file == 2 else beds), file_date=friday(file))
+        in_columns = beds[::-1] if file == 2 else beds
+        return weekly_line("a", FRIDAY, *in_columns, file_date=friday(file))
 
     lines = table(spark, WEEKLY_FEED, [line(file) for file in range(3) for _ in range(1_000)])
     major = drift_between_files(lines).where("is_major").select("file_date", "metric")

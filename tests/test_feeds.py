@@ -84,7 +84,8 @@ def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_is_split_even_within_quoted_cells(spark, tmp_path, line_end):
     rng = random.Random(6)
-    written = ["plain", '5" pipe', '"a\nb"', '"""\n"""', '",\n,"', '"\n\n"', '"a\r\nb"', '"x,""y"""']
+    written = ["plain", '5" pipe', '"a\nb"', '"""\n"""']
+    written += ['",\n,"', '"\n\n"', '"a\r\nb"', '"x,""y"""']
     records = [f"{rng.choice(written)},{FRIDAY},{rng.choice(written)}" for _ in range(800)]
     records[400:400] = ["", '"' + "longer than a split\n" * 200 + '"']
     text = line_end.join([HEADER, *records])

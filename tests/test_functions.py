@@ -53,7 +53,8 @@ def test_whole_numbers(spark):
 
 def test_dates(spark):
     readable = {"2022-10-21": FRIDAY, "2022/10/21": FRIDAY, "2024-02-29": date(2024, 2, 29)}
-    refused = ["2022", "2022-10", "2022-1-5", "2023-02-29", "2022-10/21", "2022-10-21 ", "0000-01-01"]
+    refused = ["2022", "2022-10", "2022-1-5", "2023-02-29", "2022-10/21"]
+    refused += ["2022-10-21 ", "0000-01-01"]
     assert_maps(spark, cells.date("cell"), readable | dict.fromkeys(refused))
 
 

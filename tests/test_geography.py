@@ -13,7 +13,7 @@ from tests.made_up import FRIDAY, table
 
 
 class Map:
-    """A town astride longitude 180 with a dense core, one shared point, the pole and a long road."""
+    """A town astride longitude 180 with a dense core, one shared point, the pole and a road."""
 
     def __init__(self):
         rng = np.random.default_rng(4)

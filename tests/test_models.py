@@ -79,7 +79,8 @@ def test_every_case_gets_a_chance_of_strain(spark, data_dir):
     cases = successive_weeks(data_dir, "round(occupancy, 6) >= 90")
     result = frame(outlook.predict_icu_strain(spark, data_dir))
 
-    assert_same_rows(result.iloc[:, :3].values, cases[cases.report_week >= CUTOFF].iloc[:, :3].values)
+    expected = cases[cases.report_week >= CUTOFF]
+    assert_same_rows(result.iloc[:, :3].values, expected.iloc[:, :3].values)
     assert result.probability.between(0, 1).all()
 
 
@@ -111,7 +112,8 @@ def test_every_reporting_hospital_gets_a_role_and_a_rating_estimate(spark, data_
         SELECT hospital_pk, arg_max(rating, snapshot_date) AS latest,
             CASE WHEN latest IS NULL THEN 'unrated'
                  WHEN hospital_pk[-1] IN ('0', '5') THEN 'test' ELSE 'train' END
-        FROM hospital SEMI JOIN weekly_info USING (hospital_pk) LEFT JOIN quality USING (hospital_pk)
+        FROM hospital SEMI JOIN weekly_info USING (hospital_pk)
+        LEFT JOIN quality USING (hospital_pk)
         GROUP BY hospital_pk
     """
     result = unrated.estimate_ratings(spark, data_dir)
@@ -122,10 +124,12 @@ def test_every_reporting_hospital_gets_a_role_and_a_rating_estimate(spark, data_
 
 
 def test_rating_estimates_beat_the_mean_and_never_see_a_test_rating(spark, usual_data):
-    weekly, hospital, quality = (scan(spark, usual_data, s) for s in (WEEKLY_INFO, HOSPITAL, QUALITY))
+    specs = (WEEKLY_INFO, HOSPITAL, QUALITY)
+    weekly, hospital, quality = (scan(spark, usual_data, spec) for spec in specs)
     result = frame(unrated.rating_estimates(weekly, hospital, quality))
     train, test = (result[result.data_role == role] for role in ("train", "test"))
-    errors = [np.sqrt(((test.rating - g) ** 2).mean()) for g in (test.estimated_rating, train.rating.mean())]
+    guesses = (test.estimated_rating, train.rating.mean())
+    errors = [np.sqrt(((test.rating - guess) ** 2).mean()) for guess in guesses]
     assert len(test) >= 90 and errors[0] <= 0.97 * errors[1]
 
     flipped = F.expr("if(right(hospital_pk, 1) IN ('0', '5'), 5 - rating, rating)")
@@ -144,7 +148,10 @@ def peer_distances(result):
 
 
 def test_hospitals_lie_nearest_to_their_own_peers(spark, data_dir):
-    sql = "SELECT hospital_pk, avg(adult_beds), avg(icu_beds), avg(covid) FROM {{weekly_rows}} GROUP BY 1"
+    sql = """
+        SELECT hospital_pk, avg(adult_beds), avg(icu_beds), avg(covid)
+        FROM {{weekly_rows}} GROUP BY 1
+    """
     result = frame(peers.cluster_hospital_peers(spark, data_dir))
     to_all, to_own, _ = peer_distances(result)
 
@@ -186,9 +193,10 @@ def test_estimates_recover_figures_that_were_withheld_for_being_small(spark):
     rng = np.random.default_rng(5)
     truth = (rng.lognormal(1.5, 1, (400, 1)) * rng.lognormal(0, 0.4, (400, 20))).round(1)
     hidden = (truth < 4) & (rng.random(truth.shape) < 0.5)
+    delivered = np.where(hidden, -999, truth)
     lines = [
         weekly_line(f"h{row}", friday(week), value, file_date=friday(week), line_id=line_id)
-        for line_id, ((row, week), value) in enumerate(np.ndenumerate(np.where(hidden, -999, truth)))
+        for line_id, ((row, week), value) in enumerate(np.ndenumerate(delivered))
     ]
     feed = table(spark, WEEKLY_FEED, lines)
 
@@ -202,6 +210,25 @@ def test_estimates_recover_figures_that_were_withheld_for_being_small(spark):
     assert totals.estimated_total.sum() == pytest.approx(truth.sum(), rel=0.005)
 
 
+def test_surprises_equal_a_loop_over_each_hospitals_figures(spark, awkward_data):
+    sql = "SELECT hospital_pk, report_week, covid FROM {{hospital_weeks}} ORDER BY report_week"
+    expected = []
+    for hospital_pk, weeks in query(awkward_data, sql).dropna().groupby("hospital_pk"):
+        figures = weeks.covid.to_numpy()
+        for nth, week in enumerate(weeks.report_week if len(figures) >= 5 else []):
+            nearest = sorted(range(len(figures)), key=lambda other, nth=nth: abs(other - nth))[1:5]
+            median = np.median(figures[nearest])
+            usual_step = np.quantile(abs(np.diff(np.log1p(figures))), 0.5, method="lower")
+            spread = usual_step + 0.05 + 0.5 / np.sqrt(median + 1)
+            surprise = abs(np.log1p(figures[nth]) - np.log1p(median)) / spread
+            expected.append((hospital_pk, week, median, surprise))
+
+    found = anomalies.surprises(scan(spark, awkward_data, WEEKLY_INFO))
+    of_covid = found.where(F.col("place") == METRICS.index(COVID_BEDS)).drop("place", "value")
+    assert len(expected) > 100
+    assert_same_rows(of_covid, expected)
+
+
 def test_typing_errors_head_the_queue(spark, usual_data):
     # Made-up errors: one hospital week in two hundred gets twenty times its adult beds.
     weekly = scan(spark, usual_data, WEEKLY_INFO).withColumn(ADULT_BEDS, F.lit(80.0))
@@ -218,14 +245,16 @@ def test_typing_errors_head_the_queue(spark, usual_data):
 
 def test_a_wave_is_usual_and_a_spike_is_not_even_in_the_latest_week(spark):
     wave = [round(200 * np.exp(-(((week - 15) / 6) ** 2)), 1) for week in range(30)]
-    series = {"wave": wave, "spike": [20.0] * 15 + [120.0] + [20.0] * 14, "late": [20.0] * 29 + [200.0]}
+    spike, late = [20.0] * 15 + [120.0] + [20.0] * 14, [20.0] * 29 + [200.0]
+    series = {"wave": wave, "spike": spike, "late": late}
     rows = [
         {"hospital_pk": name, "collection_week": friday(week), COVID_BEDS: beds}
         for name, figures in series.items()
         for week, beds in enumerate(figures)
     ]
     queue = anomalies.check_queues(table(spark, WEEKLY_INFO, rows), table(spark, HOSPITAL, []), 2)
+    figures = ["reported_value", "expected_value"]
     assert_same_rows(
-        queue.select("check_rank", "hospital_pk", "report_week", "reported_value", "expected_value"),
+        queue.select("check_rank", "hospital_pk", "report_week", *figures),
         [(1, "late", friday(29), 200, 20), (2, "spike", friday(15), 120, 20)],
     )

@@ -67,8 +67,10 @@ def test_a_join_is_salted_only_if_its_lookup_is_too_large_to_broadcast(spark):
         assert ("BroadcastHashJoin" in plan_of(joined)) != is_salted
 
 
-@pytest.mark.parametrize(("bound", "kept"), [(99, [3, 15, 100]), (17, [3, 100, 100]), (0, [100] * 3)])
-def test_late_rows_bring_in_only_their_own_history_within_the_bound(spark, monkeypatch, bound, kept):
+@pytest.mark.parametrize(
+    ("bound", "kept"), [(99, [3, 15, 100]), (17, [3, 100, 100]), (0, [100, 100, 100])]
+)
+def test_late_rows_bring_in_only_their_own_history(spark, monkeypatch, bound, kept):
     monkeypatch.setattr(pruning, "MOST_BROADCAST_KEYS", bound)
 
     def rows(*sizes):
@@ -120,5 +122,6 @@ def test_components_of_a_long_chain_a_large_star_and_loose_ends(spark):
     edges = chain + star + loose + [(7, 7), (1, 0)]
 
     members = spark.range(3_010).selectExpr("id", "id AS node")
-    found = group_by_links(members, small_table(spark, edges, "a long, b long"), "id", "min", "size")
+    links = small_table(spark, edges, "a long, b long")
+    found = group_by_links(members, links, "id", "min", "size")
     assert_same_rows(found, linked_groups(range(3_010), edges))

@@ -32,7 +32,7 @@ def test_a_report_window_is_pushed_into_an_unpartitioned_scan(spark, usual_data)
 
 
 def test_the_lines_of_a_fresh_file_are_judged_without_a_shuffle(spark, weekly):
-    lines = [weekly_line("a", friday(week), 1, file_date=friday(2), line_id=week) for week in (0, 1)]
+    lines = [weekly_line("a", friday(n), 1, file_date=friday(2), line_id=n) for n in (0, 1)]
     judged = verdicts.judge(table(spark, WEEKLY_FEED, lines), weekly, verdicts.WEEKLY_RULE)
     assert "hashpartitioning" not in plan_of(judged)
     assert "IsNotNull(bad_column)" in plan_of(verdicts.rejected(judged))

@@ -27,7 +27,9 @@ def listed(facility_id, rating, name, state, zip_code, kind, emergency):
 
 WEEKLY_FILES = {
     "2022-09-30.csv": [
-        weekly_line("010001", friday(-5), 100, 10, 7, 4, 20, 10, 99, 2, **at(1069, "POINT (-85 31)")),
+        weekly_line(
+            "010001", friday(-5), 100, 10, 7, 4, 20, 10, 99, 2, **at(1069, "POINT (-85 31)")
+        ),
         weekly_line("010001", EARLY, 100, 10, 7, 4, 20, 10, 10, 2, **at(1069, "POINT (0 0)")),
         weekly_line("01002F", EARLY, 50, -999999, 7, "", 10, 5, 12.5, -999, **at("", "NA")),
         weekly_line("390001", EARLY, 0, 0, 7, 0, 4, 2, 3, 1, **at(42003, "POINT (-79 40)")),

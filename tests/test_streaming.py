@@ -81,6 +81,7 @@ def test_a_correction_wins_even_if_it_arrives_first_and_leaves_no_trace(folder,
         assert_same_rows(live.select("hospitals", ADULT_BEDS), [(2, expected)])
 
 
+@pytest.mark.usefixtures("large_plans")
 def test_a_few_late_lines_add_to_or_correct_their_old_weeks(folder, archive):
     deliver(archive, 1, weekly_line("a", friday(-1), 1), weekly_line("a", FRIDAY, 1))
     catch_up(totals.keep_bed_totals(archive.stream(), folder))
@@ -88,7 +89,7 @@ def test_a_few_late_lines_add_to_or_correct_their_old_weeks(folder, archive):
     deliver(archive, 2, *punctual, weekly_line("b", friday(-1), 5), weekly_line("a", FRIDAY, 7))
     catch_up(totals.keep_bed_totals(archive.stream(), folder))
 
-    live = Table(folder, totals.BED_TOTALS).read().select("collection_week", "hospitals", ADULT_BEDS)
+    live = Table(folder, totals.BED_TOTALS).read()[["collection_week", "hospitals", ADULT_BEDS]]
     assert_same_rows(live, [(friday(-1), 2, 6), (FRIDAY, 1, 7), (friday(1), 20, 20)])
 
 
