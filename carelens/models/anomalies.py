@@ -9,8 +9,10 @@ from carelens.plans.weeks import hospital_weeks
 from carelens.schemas import HOSPITAL, METRICS, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
-# How many reports each state's queue for checking holds.
+# How many reports each state's queue for checking holds, and the score that a report needs to be
+# worth a look. Eight figures that are each off by one usual step score less than half of it.
 QUEUE_LENGTH = 25
+LOWEST_SCORE = 6
 
 # A figure is compared with this many of the same hospital's figures, the nearest in time.
 NEIGHBOURS = 4
@@ -89,9 +91,10 @@ def score_reports(weekly: DataFrame) -> DataFrame:
 
 
 def check_queues(weekly: DataFrame, hospital: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
-    """Each state's highest scoring reports. Hospitals without a known state share one queue."""
+    """Each state's most unusual reports. Hospitals without a known state share one queue."""
     names = hospital.select("hospital_pk", "hospital_name", "state")
-    scored = score_reports(weekly).where("anomaly_score > 0").join(names, "hospital_pk", "left")
+    unusual = score_reports(weekly).where(F.col("anomaly_score") >= LOWEST_SCORE)
+    scored = unusual.join(names, "hospital_pk", "left")
     order = [comparable("anomaly_score").desc(), "hospital_pk", "report_week"]
     return ranked(scored, ["state"], order, "check_rank", top=length).select(
         "state",

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.operators.skew import shuffle_partitions
+
 
 def sum_of_steps(
     rows: DataFrame,
@@ -21,11 +23,13 @@ def sum_of_steps(
     steps between stretches come from their first and last values. `step` must give null for a
     previous value of null, and rows that tie in `order` must agree in `value`.
     """
-    # Ranging by the input partition last lets even a flood of identical rows be cut.
+    # Ranging by the input partition last lets even a flood of identical rows be cut. The window
+    # gets the stretches by their number, since hashing would put several into one task.
     stretches = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
         .withColumn("_stretch", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_stretch")
     )
     within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     marked = stretches.withColumns(

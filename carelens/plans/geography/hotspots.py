@@ -27,11 +27,12 @@ def local_excess(window: DataFrame, geo: DataFrame, km: float = OUTBREAK_KM) ->
 
     `z_score` is the statistic Gi* of Getis and Ord: by how many standard errors the hospitals
     within the distance, itself included, lie above as many drawn from the whole map. It is null if
-    all shares are equal or the area takes in every hospital.
+    all shares are equal or the area takes in every hospital. A row with more COVID beds than beds
+    does not count, since one such error would swell the standard error and hide every outbreak.
     """
     shares = (
         with_reported_capacity(window)
-        .where(present(COVID_BEDS).isNotNull())
+        .where(present(COVID_BEDS) <= F.col(ADULT_BEDS))
         .groupBy("hospital_pk")
         .agg(percent(F.sum(COVID_BEDS), F.sum(ADULT_BEDS)).alias("covid_share"))
     )

@@ -2,7 +2,7 @@ WITH pairs AS {{nearby_pairs}},
 shares AS (
     SELECT hospital_pk, sum(covid) / sum(adult_beds) * 100 AS share
     FROM {{window_rows}} SEMI JOIN pairs USING (hospital_pk)
-    WHERE adult_beds != 0 AND covid IS NOT NULL
+    WHERE adult_beds != 0 AND covid <= adult_beds
     GROUP BY hospital_pk
 ),
 overall AS (SELECT count(*) AS n, avg(share) AS mean, stddev_pop(share) AS spread FROM shares),

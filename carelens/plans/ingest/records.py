@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from carelens.functions import cells
-from carelens.operators.skew import shuffle_partitions
 from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, REJECTED
 from carelens.plans.lines import FEED_FIELDS
 from carelens.runtime import small_table
@@ -41,16 +40,15 @@ LOAD_AUDIT = TableSpec(
 )
 
 
-def checksum(candidates: DataFrame) -> Column:
-    """An aggregate that fingerprints a file's candidates, in whatever order they come."""
-    content = ", ".join(name for name in candidates.columns if name != "outcome")
-    return F.expr(f"lpad(hex(bit_xor(xxhash64({content}))), 16, '0') AS checksum")
+def checksum(fingerprint: Column | str) -> Column:
+    """An aggregate of the fingerprints of a file's candidates, in whatever order they come."""
+    return F.lpad(F.hex(F.bit_xor(fingerprint)), 16, "0").alias("checksum")
 
 
 def count_outcomes(judged: DataFrame, table_name: str) -> DataFrame:
     """One audit row per file: its candidates, and how many of them had each outcome."""
     return judged.groupBy("file_date", F.lit(table_name).alias("table_name")).agg(
-        checksum(judged),
+        checksum("fingerprint"),
         F.expr("count(*) + sum(dropped_repeats) AS candidates"),
         F.expr(f"count_if(outcome = '{DUPLICATE}') + sum(dropped_repeats) AS duplicates_dropped"),
         F.expr(f"count_if(outcome = '{INSERTED}') AS inserted"),
@@ -92,7 +90,7 @@ class Quarantine:
         stretch = F.expr(f"line_id div {LINES_PER_PART}")
         (
             delivered.withColumn("reject_reason", F.concat("bad_column", fault))
-            .repartition(shuffle_partitions(rejected), "file_date", stretch)
+            .repartition(self.spark.sparkContext.defaultParallelism, "file_date", stretch)
             .sortWithinPartitions("file_date", "line_id")
             .write.mode("append")
             .partitionBy("file_date")

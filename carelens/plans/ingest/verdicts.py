@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.pruning import prune_to_batch
+from carelens.operators.dated import join_by_date, prune_to_batch
 from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
 from carelens.runtime import materialize
@@ -57,7 +57,7 @@ QUALITY_FEED_RULES = (HOSPITAL_RULE, RATING_RULE)
 
 
 def judge(lines: DataFrame, stored: DataFrame, rule: LoadRule) -> DataFrame:
-    """The table's candidates, each with its `outcome`. The first of these that applies decides:
+    """The table's candidates, with `fingerprint` and `outcome`. The first rule to apply decides:
 
     1. A line without a whole key is rejected.
     2. A repeat within its file goes as the rule's `repeats` says, even after a bad first line.
@@ -76,7 +76,11 @@ def judge(lines: DataFrame, stored: DataFrame, rule: LoadRule) -> DataFrame:
         .when(F.isnotnull("bad_column"), REJECTED)
         .otherwise(INSERTED)
     )
-    matched = salted_join(candidates, known, spec.key, "left")
+    marked = candidates.withColumn("fingerprint", feed_lines.fingerprint(candidates))
+    if spec.partition_by:
+        matched = join_by_date(marked, known, spec.key, spec.partition_by, "left")
+    else:
+        matched = salted_join(marked, known, spec.key, "left")
     return matched.withColumn("outcome", outcome).drop("stored_since")
 
 

@@ -115,6 +115,11 @@ def valid(candidates: DataFrame) -> DataFrame:
     return once.where("bad_column IS NULL").drop("bad_column")
 
 
+def fingerprint(candidates: DataFrame) -> Column:
+    """A hash of all that a candidate holds, its place in its file included."""
+    return F.xxhash64(*candidates.columns)
+
+
 def weekly_keys(lines: DataFrame) -> DataFrame:
     """The file, id and week of every capacity line that has the last two, whatever its metrics."""
     return lines.select(

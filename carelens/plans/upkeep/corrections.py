@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from carelens.functions import cells
 from carelens.functions.dates import is_one_of
 from carelens.functions.measures import all_present, present
+from carelens.operators.dated import join_by_date, prune_to_batch
 from carelens.operators.keys import distinct_dates, last_per_key
-from carelens.operators.pruning import prune_to_batch
 from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
@@ -42,20 +42,21 @@ def merge_weekly(store: Store, lines: DataFrame) -> DataFrame:
 
     def set_aside() -> None:
         staged = quarantine.stage(candidates.where("bad_column IS NOT NULL"))
-        quarantine.commit(staged, candidates.groupBy("file_date").agg(checksum(candidates)))
+        files = candidates.groupBy("file_date").agg(checksum(feed_lines.fingerprint(candidates)))
+        quarantine.commit(staged, files)
 
     def pick_latest() -> DataFrame:
         usable = candidates.where("bad_column IS NULL")
         return materialize(feed_lines.last_per_week(usable).select(WEEKLY_INFO.columns), "latest")
 
     latest, _ = run_concurrently(store.spark, pick_latest, set_aside)
-    stored, key = table.read(), list(WEEKLY_INFO.key)
-    stored_keys = prune_to_batch(stored, latest, key, "collection_week").select(key).distinct()
+    stored, key, week = table.read(), list(WEEKLY_INFO.key), WEEKLY_INFO.partition_by
+    stored_keys = prune_to_batch(stored, latest, key, week).select(key).distinct()
     replaced = materialize(stored_keys.join(latest, key, "left_semi"), "replaced-keys")
 
-    weeks = distinct_dates(replaced, "collection_week")
-    is_rewritten = is_one_of("collection_week", weeks)
-    survivors = salted_join(stored.where(is_rewritten), replaced, key, "left_anti")
+    weeks = distinct_dates(replaced, week)
+    is_rewritten = is_one_of(week, weeks)
+    survivors = join_by_date(stored.where(is_rewritten), replaced, key, week, "left_anti")
     table.replace(survivors.unionByName(latest), weeks)
 
     kept = survivors.unionByName(stored.where(~is_rewritten))

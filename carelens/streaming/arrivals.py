@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from carelens.functions.dates import is_one_of
 from carelens.operators.keys import distinct_dates
 from carelens.runtime import run_concurrently, scratch_folder, scratch_scope
 from carelens.schemas import TableSpec
@@ -29,7 +30,9 @@ from carelens.sources.store import Store
 from carelens.sources.table import Table
 
 REPLAY_WAVES = 3
-FEWEST_LINES_PER_PART = 20_000
+
+# Fewer lines than this are not worth a file of their own.
+SMALLEST_PART = 20_000
 
 
 def receive(store: Store, deliveries: Sequence[Delivery], feed: FeedFormat) -> list[Delivery]:
@@ -92,30 +95,26 @@ def replay(
     """
     folder = scratch_folder(spark, "replay")
     archives = [Table(folder, feed).create() for feed in feeds]
-    cuts = (partial(_cut, scan(spark, data_dir, feed), waves, folder) for feed in feeds)
-    pending = run_concurrently(spark, *cuts)
-    for wave in range(waves):
-        for archive, cut in zip(archives, pending, strict=True):
-            if wave in cut.numbers("wave"):
-                archive.commit(cut / f"wave={wave}")
+    cuts = (partial(_stage_waves, archive, data_dir, waves) for archive in archives)
+    for wave in zip(*run_concurrently(spark, *cuts), strict=True):
+        for archive, staged in zip(archives, wave, strict=True):
+            archive.commit(staged)
         catch_up(job(*(archive.stream() for archive in archives)))
 
 
-def _cut(lines: DataFrame, waves: int, folder: Location) -> Location:
-    """Write the lines to a folder per wave, each with about the same number of delivered files."""
-    sizes = dict(map(tuple, lines.groupBy("file_date").count().collect()))
-    files = sorted(sizes)
-    starts = [files[len(files) * wave // waves] for wave in range(1, waves)] if files else []
-    wave = sum(((F.col("file_date") >= start).cast("int") for start in starts), F.lit(0))
-    # A wave gets enough parts to keep all cores busy, however few tasks write it.
-    parts = waves * folder.spark.sparkContext.defaultParallelism
-    cut = folder.new_staging_folder()
-    (
-        lines.drop(*WEEKLY_CSV.extra, *QUALITY_CSV.extra)
-        .withColumn("wave", wave)
-        .write.mode("append")
-        .option("maxRecordsPerFile", max(sum(sizes.values()) // parts, FEWEST_LINES_PER_PART))
-        .partitionBy("wave")
-        .parquet(cut.uri)
-    )
-    return cut
+def _stage_waves(archive: Table, data_dir: str, waves: int) -> list[Location]:
+    """Stage a data folder's lines for an archive, in waves of about the same number of files."""
+    spark = archive.spark
+    lines = scan(spark, data_dir, archive.spec).drop(*WEEKLY_CSV.extra, *QUALITY_CSV.extra)
+    sizes = sorted(map(tuple, lines.groupBy("file_date").count().collect()))
+
+    def stage(wave: int) -> Location:
+        files = dict(sizes[len(sizes) * wave // waves : len(sizes) * (wave + 1) // waves])
+        # A wave gets enough parts to keep all cores busy, however few tasks write it.
+        part_size = sum(files.values()) // spark.sparkContext.defaultParallelism
+        staged = archive.folder.new_staging_folder()
+        writer = lines.where(is_one_of("file_date", files)).write.mode("append")
+        writer.option("maxRecordsPerFile", max(part_size, SMALLEST_PART)).parquet(staged.uri)
+        return staged
+
+    return run_concurrently(spark, *(partial(stage, wave) for wave in range(waves)))

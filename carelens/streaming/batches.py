@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from carelens.operators.dated import prune_to_batch
 from carelens.operators.keys import first_per_key
-from carelens.operators.pruning import prune_to_batch
 from carelens.runtime import materialize, scratch_scope
 from carelens.schemas import LOAD_ORDER, TableSpec
 from carelens.sources.files import Location

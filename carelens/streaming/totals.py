@@ -9,8 +9,8 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from carelens.functions.dates import LOOKBACK_DAYS, fridays_between, is_one_of
 from carelens.functions.measures import percent, total
+from carelens.operators.dated import prune_to_batch
 from carelens.operators.keys import distinct_dates
-from carelens.operators.pruning import prune_to_batch
 from carelens.plans.lines import last_per_week, rating_candidates, usable_weeks, valid
 from carelens.plans.weeks import with_hospital
 from carelens.runtime import run_concurrently, scratch_folder

@@ -106,11 +106,12 @@ def test_hops_to_a_hub(spark, world):
     assert_same_rows(networks.hops_to_hub(world.weekly(spark), world.geo(spark)), expected)
 
 
-def test_an_outbreak_in_one_town_is_a_hotspot_and_one_full_hospital_is_not(spark):
+def test_an_outbreak_in_one_town_is_a_hotspot_and_a_single_high_figure_is_not(spark):
     rng = np.random.default_rng(9)
     covid_beds = rng.normal(10, 2, (20, 12))
     covid_beds[3] += 6
     covid_beds[7, 0] += 12
+    covid_beds[9, 0] = 1_000
     weekly, geo = [], []
     for (town, place), beds in np.ndenumerate(covid_beds):
         hospital = {"hospital_pk": f"{town}-{place}"}

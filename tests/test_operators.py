@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators import pruning
+from carelens.operators import dated
 from carelens.operators.components import group_by_links
 from carelens.operators.ordered import sum_of_steps
 from carelens.operators.skew import Groups, HotKeys, salted_join
@@ -33,6 +33,11 @@ def skewed_table(spark, skewed):
     return small_table(spark, skewed, "key string, value double")
 
 
+def keys_per_week(spark, *sizes):
+    keys = [(key, friday(week)) for week, size in enumerate(sizes) for key in range(size)]
+    return small_table(spark, [*keys, (0, None)], "key int, day date")
+
+
 def largest_share_of_a_task(rows):
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
@@ -71,15 +76,18 @@ def test_a_join_is_salted_only_if_its_lookup_is_too_large_to_broadcast(spark):
     ("bound", "kept"), [(99, [3, 15, 100]), (17, [3, 100, 100]), (0, [100, 100, 100])]
 )
 def test_late_rows_bring_in_only_their_own_history(spark, monkeypatch, bound, kept):
-    monkeypatch.setattr(pruning, "MOST_BROADCAST_KEYS", bound)
+    monkeypatch.setattr(dated, "MOST_BROADCAST_KEYS", bound)
+    history, batch = keys_per_week(spark, 100, 100, 100, 100), keys_per_week(spark, 3, 15, 90)
+    pruned = dated.prune_to_batch(history, batch, ["key", "day"], "day")
+    assert_same_rows(pruned, keys_per_week(spark, *kept).dropna().collect())
 
-    def rows(*sizes):
-        keys = [(key, friday(week)) for week, size in enumerate(sizes) for key in range(size)]
-        return small_table(spark, [*keys, (0, None)], "key int, day date")
 
-    history, batch = rows(100, 100, 100, 100), rows(3, 15, 90)
-    pruned = pruning.prune_to_batch(history, batch, ["key", "day"], "day")
-    assert_same_rows(pruned, rows(*kept).dropna().collect())
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_by_date_equals_a_plain_one(spark, how):
+    rows = keys_per_week(spark, 50, 50, 50, 50)
+    lookup = keys_per_week(spark, 3, 0, 90).withColumn("found", F.lit(True))
+    expected = rows.join(lookup, ["key", "day"], how).collect()
+    assert_same_rows(dated.join_by_date(rows, lookup, ["key", "day"], "day", how), expected)
 
 
 def test_group_figures_are_exact_and_no_task_gets_a_hot_group(skewed, skewed_table):
