@@ -23,7 +23,7 @@ from carelens.schemas import (
     WEEKLY_FEED,
     WEEKLY_INFO,
 )
-from carelens.session import cluster_session, local_session
+from carelens.session import default_session, local_session
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, FeedError, read_lines
 from carelens.sources.store import Store, set_up_store, tear_down_store
 from carelens.streaming import arrivals, intake, loads, monitors, totals
@@ -161,7 +161,7 @@ def run(store: Store, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelens", description=__doc__)
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--cores", type=int, help="run on this many of this machine's cores")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
     date = datetime.date.fromisoformat
@@ -215,7 +215,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "run" and args.end_date is not None:
         if "end_date" not in inspect.signature(jobs()[args.job]).parameters:
             parser.error(f"{args.job} takes no end date")
-    spark = spark or (local_session(args.local) if args.local else cluster_session())
+    spark = spark or (local_session(args.cores) if args.cores else default_session())
     try:
         args.action(Store(spark, args.store), args)
     except (FeedError, FileExistsError, FileNotFoundError) as refusal:

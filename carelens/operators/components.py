@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node steps twice to the node of lowest hash around it, and merges into where it
-ends up. That shrinks the graph by a constant factor whatever its shape, so even a long chain takes
-a logarithmic number of passes, and finished components drop out at once.
+In each pass every node steps to its neighbour of lowest hash, and merges into the lowest of that
+neighbour and the nodes around it. A star collapses at once, and any graph shrinks by a constant
+factor, so even a long chain takes a logarithmic number of passes. Finished components drop out.
 """
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         # Only a node with many links can be hot in any join of this pass.
         hot = HotKeys(ends, ["node"])
-        lowest = _lowest_around(ends, seed=len(passes))
-        merged = materialize(_follow(lowest, lowest, hot), "merges")
+        merged = materialize(_merges(ends, hot, seed=len(passes)), "merges")
         passes.append(merged)
         for end in ("a", "b"):
             renamed = salted_join(links, merged.toDF(end, "component"), [end], hot=hot)
@@ -31,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes are smaller, so following the merges backwards keeps every join small.
     components = passes.pop() if passes else links.toDF("node", "component")
     for earlier in reversed(passes):
-        components = _follow(earlier, components)
+        components = materialize(_follow(earlier, components), "merges")
     return components
 
 
@@ -61,7 +60,8 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "links")
 
 
-def _lowest_around(ends: DataFrame, seed: int) -> DataFrame:
-    lower = F.expr(f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)")
-    lowest = F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
-    return ends.withColumn("lower", lower).groupBy("node").agg(lowest)
+def _merges(ends: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    node_hash, neighbour_hash = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
+    lowest = ends.groupBy("node").agg(F.min_by("neighbour", neighbour_hash).alias("neighbour"))
+    lower = F.when(node_hash < neighbour_hash, F.col("node")).otherwise(F.col("neighbour"))
+    return _follow(lowest.toDF("node", "component"), lowest.select("node", lower), hot)

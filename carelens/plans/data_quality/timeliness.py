@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.measures import total
-from carelens.operators.keys import last_per_key
 from carelens.plans.lines import usable_weeks, weekly_keys
 from carelens.schemas import COVID_BEDS, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
@@ -52,7 +51,8 @@ def totals_as_delivered(lines: DataFrame) -> DataFrame:
     and a total adds up the spans that are open. Nothing is subtracted, so a wild figure leaves no
     rounding error behind once it is corrected.
     """
-    per_file = last_per_key(usable_weeks(lines), [*WEEKLY_INFO.key, "file_date"], ["line_id"])
+    last_figure = F.max_by(COVID_BEDS, "line_id").alias(COVID_BEDS)
+    per_file = usable_weeks(lines).groupBy(*WEEKLY_INFO.key, "file_date").agg(last_figure)
     deliveries = Window.partitionBy(*WEEKLY_INFO.key).orderBy("file_date")
     spans = (
         per_file.withColumn("until", F.lead("file_date").over(deliveries))

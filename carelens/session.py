@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Mapping
 
@@ -39,9 +40,11 @@ LOCAL_SETTINGS = {
 }
 
 
-def cluster_session(name: str = "carelens") -> SparkSession:
-    """A session on whatever master `spark-submit` or Spark's own settings name."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+def default_session() -> SparkSession:
+    """The session that `spark-submit` has set up or, without it, one on all of this machine."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session(os.cpu_count() or 1)
+    return SparkSession.builder.appName("carelens").config(map=SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -4,6 +4,7 @@ Arriving files are appended, as lines of text, to the store's archive of their f
 `weekly_feed` and `quality_feed`. Any number of streams can follow an archive.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -29,6 +30,8 @@ from carelens.sources.files import Location
 from carelens.sources.store import Store
 from carelens.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 REPLAY_WAVES = 3
 
 # Fewer lines than this are not worth a file of their own.
@@ -43,10 +46,14 @@ def receive(store: Store, deliveries: Sequence[Delivery], feed: FeedFormat) -> l
     require_dates(deliveries, feed)
     archive = store.table(feed.lines).create_if_absent()
     known = distinct_dates(archive.read(), "file_date")
-    new = [delivery for delivery in deliveries if delivery.file_date not in known]
-    for delivery in new:
-        if known and delivery.file_date < known[-1]:
+    new = []
+    for delivery in deliveries:
+        if delivery.file_date in known:
+            log.warning("skipped %s: a file of that day is archived already", delivery.path)
+        elif known and delivery.file_date < known[-1]:
             raise FeedError(f"{delivery.path} is older than the archived file of {known[-1]}")
+        else:
+            new.append(delivery)
     if new:
         with scratch_scope():
             lines = read_lines(store.spark, new, feed)
@@ -110,11 +117,12 @@ def _stage_waves(archive: Table, data_dir: str, waves: int) -> list[Location]:
 
     def stage(wave: int) -> Location:
         files = dict(sizes[len(sizes) * wave // waves : len(sizes) * (wave + 1) // waves])
-        # A wave gets enough parts to keep all cores busy, however few tasks write it.
-        part_size = sum(files.values()) // spark.sparkContext.defaultParallelism
         staged = archive.folder.new_staging_folder()
-        writer = lines.where(is_one_of("file_date", files)).write.mode("append")
-        writer.option("maxRecordsPerFile", max(part_size, SMALLEST_PART)).parquet(staged.uri)
+        if files:
+            # A wave gets enough parts to keep all cores busy, however few tasks write it.
+            part_size = sum(files.values()) // spark.sparkContext.defaultParallelism
+            writer = lines.where(is_one_of("file_date", files)).write.mode("append")
+            writer.option("maxRecordsPerFile", max(part_size, SMALLEST_PART)).parquet(staged.uri)
         return staged
 
     return run_concurrently(spark, *(partial(stage, wave) for wave in range(waves)))

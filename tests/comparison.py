@@ -1,9 +1,7 @@
 """Compare a job's result with DuckDB's, or with rows that a test has worked out."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,9 +43,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def linked_groups(nodes: Iterable, links: Iterable[tuple]) -> list[tuple]:

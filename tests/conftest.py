@@ -12,11 +12,20 @@ from carelens.sources.files import Location
 from carelens.sources.store import Store, set_up_store
 from tests import made_up
 
+# Nothing is broadcast unasked and no partitions are merged.
+LARGE_PLAN_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    warehouse = tmp_path_factory.mktemp("warehouse")
-    session = local_session(8, {"spark.sql.warehouse.dir": str(warehouse)})
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(8, folders)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -24,15 +33,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def large_plans(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large tables: nothing is broadcast unasked and no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    """Plan as for large tables."""
+    for name, value in LARGE_PLAN_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LARGE_PLAN_SETTINGS:
         spark.conf.unset(name)
 
 

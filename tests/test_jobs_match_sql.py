@@ -1,34 +1,60 @@
 """Every job that plain SQL can state gives the same columns and rows as DuckDB does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carelens.catalog import jobs
+from carelens.runtime import scratch_scope
 from carelens.sqltext import statements
 from tests.comparison import assert_matches_sql, plan_of
+from tests.conftest import LARGE_PLAN_SETTINGS
 
 JOBS = jobs()
 STATEMENTS = statements()
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_usual_data(spark, usual_data, name):
-    assert_matches_sql(JOBS[name](spark, usual_data), STATEMENTS[name], usual_data)
-
-
-@pytest.mark.usefixtures("large_plans")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(spark, awkward_data, name):
-    result = JOBS[name](spark, awkward_data)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, STATEMENTS[name], awkward_data)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_data)
-    else:
-        assert result.collect() == []
+CASES = [
+    *((name, "usual_data") for name in STATEMENTS),
+    *((name, "awkward_data") for name in STATEMENTS),
+    *((name, "empty_data") for name in JOBS),
+]
+
+
+def check(spark, name, data_dir):
+    with scratch_scope():
+        result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], data_dir)
+        else:
+            assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time, since one small job leaves most cores idle.
+
+    Those on the awkward tables are planned as for large ones.
+    """
+    as_if_large = spark.newSession()
+    for setting, value in LARGE_PLAN_SETTINGS.items():
+        as_if_large.conf.set(setting, value)
+    # PySpark sets up its stream callbacks on first use, and not safely from two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+
+    started = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if item.path == request.path:
+                name, data = item.callspec.params["name"], item.callspec.params["data"]
+                session = as_if_large if data == "awkward_data" else spark
+                data_dir = request.getfixturevalue(data)
+                started[name, data] = pool.submit(check, session, name, data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job(checks, name, data):
+    checks[name, data].result()

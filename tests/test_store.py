@@ -1,5 +1,6 @@
 """Tables, the store's life cycle and scratch space."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -151,3 +152,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_makes_one_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[8]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    folders = {shared_folder(session), shared_folder(session)}
+    assert folders == {str(made) for made in tmp_path.iterdir()} and len(folders) == 1
