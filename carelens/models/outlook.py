@@ -155,6 +155,7 @@ def _with_trends(cases: DataFrame) -> DataFrame:
         of_state, of_country = f"state_trend_{weeks}", f"country_trend_{weeks}"
         earlier = trends.withColumn("report_week", F.date_add("report_week", weeks * WEEK_DAYS))
         by_state = earlier.selectExpr("state", "report_week", f"blended AS {of_state}")
+        # One row per week, and so small enough to broadcast at any size of data.
         overall = earlier.groupBy("report_week").agg(F.max("overall").alias(of_country))
         cases = (
             cases.join(by_state, ["state", "report_week"], "left")

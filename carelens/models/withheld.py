@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from carelens.functions.measures import disclosed, metric_name, total
 from carelens.operators.keys import last_per_key
 from carelens.operators.skew import salted_join
+from carelens.plans.data_quality.plausibility import LIMITS
 from carelens.plans.lines import delivered_weeks, valid
 from carelens.runtime import materialize, small_table
-from carelens.schemas import LOAD_ORDER, METRICS, WEEKLY_FEED, WEEKLY_INFO
+from carelens.schemas import ADULT_COVERAGE, LOAD_ORDER, METRICS, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
 # Figures are classed on a log scale, with zero in a class of its own and all giants in the last.
@@ -36,7 +37,11 @@ FITTING_PASSES = 500
 
 
 def with_contexts(usable: DataFrame) -> DataFrame:
-    """The usable lines with each metric's context, `around_<metric>`, and with `is_pooled`."""
+    """The usable lines with each metric's context, `around_<metric>`, and with `is_pooled`.
+
+    A pooled id's context is a mean over its sites. It is scaled to each line's own site, by how the
+    line's disclosed bed counts compare with theirs.
+    """
     key = list(WEEKLY_INFO.key)
     in_order = "IGNORE NULLS OVER (PARTITION BY hospital_pk ORDER BY collection_week)"
 
@@ -51,13 +56,30 @@ def with_contexts(usable: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), *(F.avg(disclosed(m)).alias(m) for m in METRICS))
         .selectExpr(*key, f"lines > {MOST_LINES_OF_ONE_SITE} AS is_pooled", *map(context, METRICS))
     )
-    return salted_join(usable, contexts, key)
+    beds = [metric for metric in METRICS if metric != ADULT_COVERAGE]
+    own, usual = (
+        " + ".join(f"if({m} >= 0 AND around_{m} >= 0, {prefix}{m}, 0)" for m in beds)
+        for prefix in ("", "around_")
+    )
+    return (
+        salted_join(usable, contexts, key)
+        .withColumn("site_size", F.expr(f"if(is_pooled, (1 + {own}) / (1 + {usual}), 1)"))
+        .withColumns({f"around_{m}": F.col(f"around_{m}") * F.col("site_size") for m in beds})
+        .drop("site_size")
+    )
 
 
 def metric_cells(lines: DataFrame) -> DataFrame:
-    """Each number of lines `with_contexts`, negative if withheld, with its context and class."""
-    triples = ", ".join(f"{place}, {m}, around_{m}" for place, m in enumerate(METRICS))
-    one_per_metric = f"stack({len(METRICS)}, {triples}) AS (place, value, context)"
+    """Each number of lines `with_contexts`, negative if withheld, with its context and class.
+
+    `ceiling` is the figure of the same line that it cannot exceed, if that one is disclosed.
+    """
+    ceilings = {metric: f"if({most} >= 0, {most}, NULL)" for metric, most in LIMITS.values()}
+    facts = ", ".join(
+        f"{place}, {metric}, around_{metric}, double({ceilings.get(metric, 'NULL')})"
+        for place, metric in enumerate(METRICS)
+    )
+    one_per_metric = f"stack({len(METRICS)}, {facts}) AS (place, value, context, ceiling)"
     return (
         lines.selectExpr(*LOAD_ORDER, *WEEKLY_INFO.key, "is_pooled", one_per_metric)
         .where("value IS NOT NULL")
@@ -101,8 +123,9 @@ def learn_ratios(cells: DataFrame) -> DataFrame:
 def with_estimates(usable: DataFrame) -> DataFrame:
     """`metric_cells` with each cell's `metric` and, if it is withheld, its `imputed_value`."""
     cells = metric_cells(materialize(with_contexts(materialize(usable, "usable")), "contexts"))
+    # There is a fixed number of classes, and so at most a few hundred ratios.
     ratios = F.broadcast(learn_ratios(cells))
-    estimate = "greatest((coalesce(context, 0) + 1) * coalesce(ratio, 1) - 1, 0)"
+    estimate = "least(greatest((coalesce(context, 0) + 1) * coalesce(ratio, 1) - 1, 0), ceiling)"
     return cells.join(ratios, ["place", "is_pooled", "context_class"], "left").withColumns(
         {
             "metric": metric_name("place"),

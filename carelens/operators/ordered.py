@@ -1,4 +1,9 @@
-"""Compare rows with their predecessors."""
+"""Compare rows with their predecessors.
+
+A plain `lag` sorts a whole key in one task. `with_previous` and `sum_of_steps` instead cut the
+order into *stretches* of even size, however uneven the keys are, and then settle each stretch's
+first row from the last row of the one before. Rows that tie in the order must agree in their value.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.skew import shuffle_partitions
+from carelens.runtime import materialize
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the value of the key's previous row in the given order; null for its first row."""
+    # Ranges come from a sample, so both uses of the stretches must read the same ones.
+    marked = materialize(_in_stretches(rows, keys, order, value), "stretches")
+    across = Window.partitionBy(*keys).orderBy("_stretch", "_is_last")
+    edges = marked.where("_is_first OR _is_last").withColumn("_previous", F.lag(value).over(across))
+    settled = marked.where("NOT _is_first").unionByName(edges.where("_is_first"))
+    return settled.select(*rows.columns, F.col("_previous").alias(name))
 
 
 def sum_of_steps(
@@ -18,31 +36,17 @@ def sum_of_steps(
 ) -> DataFrame:
     """Sum `step(previous value, value)` along each key's ordered rows; null if no step has one.
 
-    A plain `lag` would sort a whole key in one task. Here range partitioning cuts the order into
-    stretches of even size, however uneven the keys are. Each stretch sums its own steps, and the
-    steps between stretches come from their first and last values. `step` must give null for a
-    previous value of null, and rows that tie in `order` must agree in `value`.
+    `step` must give null for a previous value of null. A stretch is reduced to its sum and its two
+    outer values, so no rows have to be written in between.
     """
-    # Ranging by the input partition last lets even a flood of identical rows be cut. The window
-    # gets the stretches by their number, since hashing would put several into one task.
-    stretches = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_stretch", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows), "_stretch")
-    )
-    within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    marked = stretches.withColumns(
-        {
-            "_step": step(F.lag(value).over(within), F.col(value)),
-            "_first": F.when(F.lag("_stretch").over(within).isNull(), F.col(value)),
-            "_last": F.when(F.lead("_stretch").over(within).isNull(), F.col(value)),
-        }
-    )
-    summaries = marked.groupBy(*keys, "_stretch").agg(
-        F.sum("_step").alias("_inside"),
-        F.max("_first").alias("_first"),
-        F.max("_last").alias("_last"),
+    summaries = (
+        _in_stretches(rows, keys, order, value)
+        .groupBy(*keys, "_stretch")
+        .agg(
+            F.sum(step(F.col("_previous"), F.col(value))).alias("_inside"),
+            F.max(F.when(F.col("_is_first"), F.col(value))).alias("_first"),
+            F.max(F.when(F.col("_is_last"), F.col(value))).alias("_last"),
+        )
     )
     across = Window.partitionBy(*keys).orderBy("_stretch")
     entered = summaries.withColumn("_entry", step(F.lag("_last").over(across), F.col("_first")))
@@ -73,3 +77,24 @@ def versions(rows: DataFrame, keys: Sequence[str], date: str, values: Sequence[s
         *values,
         (F.coalesce(F.lead("_place").over(history), "_end") - F.col("_place")).alias("snapshots"),
     )
+
+
+def _in_stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    # Ranging by the input partition last lets even a flood of identical rows be cut. The window
+    # gets the stretches by their number, since hashing would put several into one task.
+    stretches = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_origin")
+        .withColumn("_stretch", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_stretch")
+    )
+    within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    return stretches.drop("_origin").withColumns(
+        {
+            "_previous": F.lag(value).over(within),
+            "_is_first": F.lag("_stretch").over(within).isNull(),
+            "_is_last": F.lead("_stretch").over(within).isNull(),
+        }
+    )

@@ -25,7 +25,7 @@ from carelens.functions.measures import (
     whole_beds,
 )
 from carelens.operators.keys import ranked
-from carelens.operators.ordered import sum_of_steps
+from carelens.operators.ordered import sum_of_steps, with_previous
 from carelens.operators.skew import salted_join
 from carelens.plans.weeks import trailing_window, with_hospital
 from carelens.runtime import small_table
@@ -54,6 +54,10 @@ SERIES_LABELS = {
     },
 }
 
+# The rows that are compared with each other, and their order.
+_STATE = ("end_date", "state")
+_ROW_ORDER = ("collection_week", "hospital_pk", "covid_beds")
+
 
 def report_window(weekly: DataFrame, end_date: datetime.date) -> DataFrame:
     """The window of one report."""
@@ -168,24 +172,26 @@ def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
     )
 
 
-def covid_increase_by_row(window: DataFrame, hospital: DataFrame) -> DataFrame:
-    """The states with the largest sum of row-to-row changes in COVID beds.
+def covid_changes(window: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Each weekly row of a known state with its change in COVID beds, rounded to whole beds.
 
     A state's rows are ordered by date, hospital and value, and each is compared with the one
-    before, even if that is another hospital's. This is the report's established figure;
-    `covid_increase_by_week` is the one that follows a state's total.
+    before, even if that is another hospital's. There is no change if either lacks the figure.
     """
-    values = window.select("end_date", *WEEKLY_INFO.key, present(COVID_BEDS).alias("covid_beds"))
-    states = hospital.select("hospital_pk", "state").where("state IS NOT NULL")
-    changes = sum_of_steps(
-        salted_join(values, states, ["hospital_pk"]),
-        keys=["end_date", "state"],
-        order=["collection_week", "hospital_pk", "covid_beds"],
-        value="covid_beds",
-        step=lambda previous, current: whole_beds(current - previous),
-        name="covid_cases_change",
+    rows = with_previous(_covid_rows(window, hospital), _STATE, _ROW_ORDER, "covid_beds", "before")
+    change = _rounded_change(F.col("before"), F.col("covid_beds"))
+    return rows.select(*_STATE, *_ROW_ORDER, change.alias("covid_cases_change"))
+
+
+def covid_increase_by_row(window: DataFrame, hospital: DataFrame) -> DataFrame:
+    """The states with the largest sum of `covid_changes`.
+
+    This is the report's established figure; `covid_increase_by_week` follows a state's total.
+    """
+    rows = _covid_rows(window, hospital)
+    return _top_states(
+        sum_of_steps(rows, _STATE, _ROW_ORDER, "covid_beds", _rounded_change, "covid_cases_change")
     )
-    return _top_states(changes)
 
 
 def covid_increase_by_week(window: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -224,6 +230,16 @@ def chart_series(by_rating: DataFrame, used: DataFrame) -> DataFrame:
     return ratings.unionByName(series("weekly_beds_used", used, dates.iso_text("collection_week")))
 
 
+def _covid_rows(window: DataFrame, hospital: DataFrame) -> DataFrame:
+    values = window.select("end_date", *WEEKLY_INFO.key, present(COVID_BEDS).alias("covid_beds"))
+    states = hospital.select("hospital_pk", "state").where("state IS NOT NULL")
+    return salted_join(values, states, ["hospital_pk"])
+
+
+def _rounded_change(previous: Column, current: Column) -> Column:
+    return whole_beds(current - previous)
+
+
 def _top_states(changes: DataFrame) -> DataFrame:
     with_change = changes.where("covid_cases_change IS NOT NULL")
     order = [F.desc("covid_cases_change"), "state"]

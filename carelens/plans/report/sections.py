@@ -68,6 +68,14 @@ def top_states_covid_increase(
     return _in_order(top, "state_rank")
 
 
+def covid_row_change(
+    spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
+) -> DataFrame:
+    """Every row-to-row change behind the report's ten states, to trace a surprising rise."""
+    window = _window(spark, data_dir, end_date)
+    return datasets.covid_changes(window, scan(spark, data_dir, HOSPITAL)).drop("end_date")
+
+
 def top_states_total_increase(
     spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
 ) -> DataFrame:

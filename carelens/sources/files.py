@@ -26,7 +26,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        path = getattr(spark._jvm, _HADOOP_PATH)(uri)
+        path = getattr(spark._jvm, _HADOOP_PATH)(str(uri))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()

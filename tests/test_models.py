@@ -210,6 +210,23 @@ def test_estimates_recover_figures_that_were_withheld_for_being_small(spark):
     assert totals.estimated_total.sum() == pytest.approx(truth.sum(), rel=0.005)
 
 
+def test_estimates_fit_each_site_of_a_health_system_and_its_capacity(spark):
+    # A made-up system files sites of very different sizes, with nearly full ICUs, under one id.
+    rng = np.random.default_rng(6)
+    icu_beds = rng.lognormal(3.5, 1, 1_500).round()
+    used = (icu_beds * rng.uniform(0.9, 1, icu_beds.shape)).round(1)
+    delivered = np.where(rng.random(used.shape) < 0.2, -999, used)
+    lines = [
+        weekly_line("all", friday(n % 10), 9 * beds, 0, 7, 0, beds, figure, line_id=n)
+        for n, (beds, figure) in enumerate(zip(icu_beds, delivered, strict=True))
+    ]
+
+    result = frame(withheld.withheld_estimates(table(spark, WEEKLY_FEED, lines)))
+    actual = used[result.line_id]
+    assert (result.imputed_value - actual).abs().mean() < 0.1 * abs(used.mean() - actual).mean()
+    assert (result.imputed_value <= icu_beds[result.line_id]).all()
+
+
 def test_surprises_equal_a_loop_over_each_hospitals_figures(spark, awkward_data):
     sql = "SELECT hospital_pk, report_week, covid FROM {{hospital_weeks}} ORDER BY report_week"
     expected = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import dated
 from carelens.operators.components import group_by_links
-from carelens.operators.ordered import sum_of_steps
+from carelens.operators.ordered import sum_of_steps, with_previous
 from carelens.operators.skew import Groups, HotKeys, salted_join
 from carelens.runtime import small_table
 from tests.comparison import assert_same_rows, linked_groups, plan_of
@@ -102,7 +102,7 @@ def test_group_figures_are_exact_and_no_task_gets_a_hot_group(skewed, skewed_tab
     assert largest_share_of_a_task(rows) < 0.15
 
 
-def test_steps_are_summed_across_stretches(spark):
+def test_previous_values_and_steps_carry_across_stretches(spark):
     rng = random.Random(2)
     series = {
         "long": [rng.choice([None, *range(9)]) for _ in range(3_000)],
@@ -121,6 +121,9 @@ def test_steps_are_summed_across_stretches(spark):
     sums = sum_of_steps(steps, ["key"], ["place"], "value", lambda a, b: (b - a) * b, "sum")
     assert_same_rows(sums, [(key, expected(values)) for key, values in series.items()])
 
+    lagged = [(key, at, value, series[key][at - 1] if at else None) for key, at, value in rows]
+    assert_same_rows(with_previous(steps, ["key"], ["place"], "value", "previous"), lagged)
+
 
 def test_components_of_a_long_chain_a_large_star_and_loose_ends(spark):
     rng = random.Random(3)
