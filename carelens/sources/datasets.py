@@ -1,6 +1,7 @@
 """Where jobs find their input.
 
-A *data folder* is a store, or any folder that holds each table as `<table>.parquet`.
+A *data folder* is a store, or any folder that holds each table as Parquet, in a folder `<table>`
+or at `<table>.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

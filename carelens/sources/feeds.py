@@ -126,6 +126,7 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFo
     """Read deliveries into lines, taking the required columns by name and ignoring the others.
 
     The CSV is parsed once, here, so a file that lacks a column fails before anything is loaded.
+    So does one with a line of too many cells, whose figures would land in the wrong columns.
     """
     for day, count in Counter(delivery.file_date for delivery in deliveries).items():
         if count > 1:
@@ -140,21 +141,15 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFo
         by_layout[_Layout.of(location, feed)].append(location.pattern)
         by_url[location.url] = delivery
     scans = (layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
-    records = materialize(union_all(scans), "records")
-
-    # Records are counted per split, so numbering them needs no sort and no shuffle of the records.
-    earlier = Window.partitionBy("file_date").orderBy("_file", "_split")
-    splits = (
-        records.groupBy("_file", "_split")
-        .agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-        .withColumns({name: _date_of_file(by_url, name) for name in feed.dates})
-        .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
-    )
-    numbered = records.join(materialize(splits, "splits"), ["_file", "_split"])
+    lines = _numbered(materialize(union_all(scans), "records"), by_url, feed)
     if "snapshot_date" in feed.dates:
         snapshot = F.coalesce(F.col("_snapshot").try_cast("date"), "snapshot_date")
-        numbered = numbered.withColumn("snapshot_date", snapshot)
-    return numbered.withColumn("line_id", F.expr("_row + _shift")).selectExpr(*columns)
+        lines = lines.withColumn("snapshot_date", snapshot)
+    shifted = lines.where("_is_too_long").orderBy(*LOAD_ORDER).select(*LOAD_ORDER).first()
+    if shifted:
+        day, line_id = shifted
+        raise FeedError(f"line {line_id} of the file of {day} has more cells than its header")
+    return lines.selectExpr(*columns)
 
 
 def write_deliveries(
@@ -222,17 +217,19 @@ class _Layout:
             name if name and spellings[name.lower()] == 1 else f"_c{place}"
             for place, name in enumerate(self.header)
         ]
-        schema = struct_of(**dict.fromkeys(names, StringType()))
+        schema = struct_of(**dict.fromkeys([*names, "_uneven"], StringType()))
+        options = CSV_OPTIONS | {"columnNameOfCorruptRecord": "_uneven", "columnPruning": "false"}
         if self.is_large and large_csv.has_line_breaks_in_cells(spark, paths):
             records = large_csv.whole_records(spark, paths).where("number > 0")
-            parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), CSV_OPTIONS))
+            parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), options))
             rows = parsed.selectExpr(
                 "file AS _file", "number div 1000000 AS _split", "number AS _row", "cells.*"
             )
         else:
             # Only a folder's first header has been seen, so Spark checks those of its other parts.
-            options = {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
-            rows = spark.read.csv(paths, schema, **CSV_OPTIONS, **options).selectExpr(
+            options |= {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
+            reader = spark.read.options(**options)
+            rows = reader.csv(paths, schema).selectExpr(
                 "_metadata.file_path AS _file",
                 "_metadata.file_block_start AS _split",
                 "monotonically_increasing_id() AS _row",
@@ -244,7 +241,22 @@ class _Layout:
             else f"string(NULL) AS {name}"
             for name, title in (feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}).items()
         )
-        return rows.selectExpr("_file", "_split", "_row", *cells)
+        # Spark marks short lines as uneven too, but those have nothing in the last column.
+        is_too_long = f"_uneven IS NOT NULL AND `{names[-1]}` IS NOT NULL AS _is_too_long"
+        return rows.selectExpr("_file", "_split", "_row", is_too_long, *cells)
+
+
+def _numbered(records: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat) -> DataFrame:
+    """Add the delivery's dates and `line_id`. Only counts per split are sorted, not the records."""
+    earlier = Window.partitionBy("file_date").orderBy("_file", "_split")
+    splits = (
+        records.groupBy("_file", "_split")
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+        .withColumns({name: _date_of_file(by_url, name) for name in feed.dates})
+        .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
+    )
+    placed = records.join(materialize(splits, "splits"), ["_file", "_split"])
+    return placed.withColumn("line_id", F.expr("_row + _shift"))
 
 
 def _date_of_file(by_url: dict[str, Delivery], name: str) -> Column:

@@ -31,11 +31,14 @@ def set_up_store(spark: SparkSession, location: str, data_dir: str | None = None
     where they lie and never copied or changed.
     """
     store = Store(spark, location)
-    existing = [spec.name for spec in STORE_TABLES if store.table(spec).exists()]
+    if data_dir is not None and Location(spark, data_dir).uri == store.root.uri:
+        raise FileExistsError(f"{store.root} holds the data to start from; choose another place")
+    tables = [store.table(spec) for spec in STORE_TABLES]
+    existing = [table.spec.name for table in tables if table.exists() or table.is_plain_folder()]
     if existing:
         raise FileExistsError(f"{store.root} already holds {', '.join(existing)}")
-    for spec in STORE_TABLES:
-        store.table(spec).create(data_dir)
+    for table in tables:
+        table.create(data_dir)
     return store
 
 

@@ -47,13 +47,17 @@ class Table:
         last = self.last_write()
         return last >= 0 and self._marker(last, _DROPPED) is None
 
+    def is_plain_folder(self) -> bool:
+        """Whether the table's folder holds files that something else has written."""
+        return any(not name.startswith(f"{WRITE}=") for name in self.folder.names())
+
     def last_write(self) -> int:
         """The number of the latest write. Creating a table is write 0."""
         return max(self.folder.numbers(WRITE), default=-1)
 
     def create(self, data_dir: str | None = None) -> Table:
         """Create the table: empty, or with its rows in a data folder, which is only read."""
-        if self.exists():
+        if self.exists() or self.is_plain_folder():
             raise FileExistsError(f"table {self.folder} exists already")
         if not self.folder.exists():
             self.folder.create()
@@ -173,9 +177,9 @@ class Table:
 
 
 def read_table(folder: Location, spec: TableSpec) -> DataFrame:
-    """Read the `Table` of that name in a folder or, if it has none, plain `<name>.parquet`."""
+    """Read the `Table` of that name in a folder, or plain Parquet at `<name>[.parquet]`."""
     table = Table(folder, spec)
-    if table.folder.exists():
+    if table.last_write() >= 0:
         return table.read()
-    plain = folder.spark.read.schema(spec.schema).parquet(f"{table.folder.pattern}.parquet")
-    return plain.selectExpr(*spec.columns)
+    path = table.folder.pattern + ("" if table.is_plain_folder() else ".parquet")
+    return folder.spark.read.schema(spec.schema).parquet(path).selectExpr(*spec.columns)

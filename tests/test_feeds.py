@@ -126,6 +126,18 @@ def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
         read_lines(spark, [delivery], WEEKLY_CSV)
 
 
+@pytest.mark.parametrize(("large_from", "first_id"), [(10**9, "a"), (0, "a"), (0, '"a\nb"')])
+def test_a_line_shifted_by_a_stray_comma_is_refused(
+    spark, tmp_path, monkeypatch, large_from, first_id
+):
+    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", large_from)
+    lines = [f"{first_id},{FRIDAY},,,1,2,3,4,5,6,7,8,", "short", f"c,{FRIDAY},,,1,5,2,3,4,5,6,7,8,"]
+    path = tmp_path / "2022-10-21.csv"
+    path.write_text("\n".join([f"{HEADER},note", *lines]))
+    with pytest.raises(FeedError, match="line 3 of the file of 2022-10-21"):
+        read_lines(spark, [Delivery.of(str(path))], WEEKLY_CSV)
+
+
 def test_parts_with_another_header_are_refused(spark, tmp_path):
     parts = tmp_path / "2022-10-21"
     parts.mkdir()

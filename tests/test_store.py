@@ -39,6 +39,18 @@ def test_setup_changes_nothing_if_one_table_exists(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["geo"]
 
 
+def test_plain_tables_are_read_and_never_hidden_by_a_setup(spark, tmp_path):
+    rows = [("a", friday(0), 1)]
+    ratings(spark, *rows).write.partitionBy("snapshot_date").parquet(str(tmp_path / "quality"))
+    with pytest.raises(FileExistsError, match="quality"):
+        set_up_store(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="another place"):
+        set_up_store(spark, str(tmp_path / "other"), str(tmp_path / "other"))
+
+    assert [path.name for path in tmp_path.iterdir()] == ["quality"]
+    assert_same_rows(scan(spark, str(tmp_path), QUALITY), rows)
+
+
 def test_teardown_changes_nothing_if_one_table_is_absent(spark, store):
     store.table(GEO).drop()
     with pytest.raises(FileNotFoundError, match="geo"):
