@@ -145,8 +145,7 @@ def watch(store: Store, args: Arguments) -> None:
 def follow(store: Store, args: Arguments) -> None:
     """Run a stream over the archived files; it keeps its results in streams/<name>."""
     feeds = (store.table(spec).create_if_absent().stream() for spec in (WEEKLY_FEED, QUALITY_FEED))
-    own_folder = store.root / f"streams/{args.stream}"
-    _run_stream(STREAMS[args.stream](store, *feeds, own_folder), args.every)
+    _run_stream(STREAMS[args.stream](store, *feeds, store.stream_folder(args.stream)), args.every)
 
 
 def run(store: Store, args: Arguments) -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Sizes shuffles, splits large partitions and picks join methods from measured data.
     "spark.sql.adaptive.enabled": "true",
+    # Joins skip the sort when every partition of the smaller side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops and streams run the same plans again and again, so their compiled code is kept.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods, so Spark should split such a stage instead.

@@ -23,6 +23,10 @@ class Store:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def stream_folder(self, name: str) -> Location:
+        """Where the stream of that name keeps its checkpoint and its tables."""
+        return self.root / f"streams/{name}"
+
 
 def set_up_store(spark: SparkSession, location: str, data_dir: str | None = None) -> Store:
     """Create the four tables. If one exists already, fail and change nothing.

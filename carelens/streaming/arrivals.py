@@ -78,7 +78,7 @@ def watch_inbox(store: Store, inbox: str, feed: FeedFormat) -> DataStreamWriter:
     def archive(files: DataFrame, _: int) -> None:
         receive(store, [Delivery.of(*file) for file in files.collect()], feed)
 
-    checkpoint = store.root / f"streams/{feed.lines.name}_inbox"
+    checkpoint = store.stream_folder(f"{feed.lines.name}-inbox")
     writer = listing.select("path", snapshot).writeStream.foreachBatch(archive)
     return writer.option("checkpointLocation", checkpoint.uri)
 

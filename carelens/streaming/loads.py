@@ -4,16 +4,16 @@ A batch is loaded exactly as files are by hand. Such a load inserts nothing the
 batch that Spark repeats after a stop does no harm.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from carelens.functions.measures import present, total
 from carelens.plans.ingest.loader import load_lines
-from carelens.plans.ingest.verdicts import QUALITY_FEED_RULES, WEEKLY_FEED_RULES, LoadRule
+from carelens.plans.ingest.verdicts import QUALITY_FEED_RULES, WEEKLY_FEED_RULES
 from carelens.schemas import (
     COVID_BEDS,
     GEO,
@@ -22,22 +22,46 @@ from carelens.schemas import (
     QUALITY_FEED,
     WEEKLY_FEED,
     WEEKLY_INFO,
+    TableSpec,
+    struct_of,
 )
-from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedFormat
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import Store, scratch_store
-from carelens.sources.table import WRITE
+from carelens.sources.table import WRITE, Table
 from carelens.streaming.arrivals import replay
 from carelens.streaming.batches import Batch, each_batch
 
+CURRENT_RATINGS = TableSpec(
+    "current_ratings",
+    struct_of(
+        hospital_pk=StringType(),
+        hospital_name=StringType(),
+        snapshots=LongType(),
+        rating_date=DateType(),
+        rating=IntegerType(),
+    ),
+    key=("hospital_pk",),
+)
+
 
 def keep_weekly_loaded(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Load a stream of whole capacity files into `weekly_info` and `geo`."""
-    return _keep_loaded(lines, store, WEEKLY_CSV, WEEKLY_FEED_RULES)
+
+    def load(_: Batch, arrived: DataFrame) -> None:
+        load_lines(store, arrived, WEEKLY_FEED_RULES)
+
+    return each_batch(lines.drop(*WEEKLY_CSV.extra), store.stream_folder("weekly-load"), [], load)
 
 
 def keep_quality_loaded(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Load a stream of whole information files into `hospital` and `quality`."""
-    return _keep_loaded(lines, store, QUALITY_CSV, QUALITY_FEED_RULES)
+    """Load a stream of whole information files, and keep `CURRENT_RATINGS` in step with them."""
+
+    def load(batch: Batch, arrived: DataFrame) -> None:
+        load_lines(store, arrived, QUALITY_FEED_RULES)
+        batch.replace(CURRENT_RATINGS, current_ratings(store.read(QUALITY), store.read(HOSPITAL)))
+
+    folder = store.stream_folder("quality-load")
+    return each_batch(lines.drop(*QUALITY_CSV.extra), folder, [CURRENT_RATINGS], load)
 
 
 def current_ratings(quality: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -67,13 +91,4 @@ def stream_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the information files into a scratch store, with restarts; give current ratings."""
     store = scratch_store(spark, data_dir, HOSPITAL, QUALITY)
     replay(spark, data_dir, [QUALITY_FEED], partial(keep_quality_loaded, store=store))
-    return current_ratings(store.read(QUALITY), store.read(HOSPITAL))
-
-
-def _keep_loaded(
-    lines: DataFrame, store: Store, feed: FeedFormat, rules: Sequence[LoadRule]
-) -> DataStreamWriter:
-    def load(_: Batch, arrived: DataFrame) -> None:
-        load_lines(store, arrived, rules)
-
-    return each_batch(lines.drop(*feed.extra), store.root / f"streams/{feed.lines.name}", [], load)
+    return Table(store.stream_folder("quality-load"), CURRENT_RATINGS).read()
