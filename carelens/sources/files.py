@@ -87,8 +87,12 @@ class Location:
 
     def write_line(self, line: str) -> None:
         """Write a new one-line file; fail if there is one already."""
+        self.write_bytes(f"{line}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new small file; fail if there is one already."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(bytearray(f"{line}\n", "utf-8"))
+            stream.write(bytearray(content))
 
     def create(self) -> Location:
         """Make this folder; fail if it is there already."""
