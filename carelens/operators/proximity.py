@@ -14,15 +14,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.measures import COMPARED_DECIMALS
-from carelens.functions.sphere import AXES, arc_km, chord_limit
+from carelens.functions.sphere import AXES, chord_limit
 from carelens.operators.keys import union_all
-from carelens.operators.skew import HotKeys, salted_join, shuffle_partitions
+from carelens.operators.skew import HotKeys, fits_broadcast, salted_join, shuffle_partitions
 from carelens.runtime import materialize
 
 MOST_SITES_PER_CELL = 64
@@ -32,9 +31,6 @@ SPLIT_BITS = 2
 SPLIT = 2**SPLIT_BITS
 DEEPEST_LEVEL = 24
 
-# Two distances that differ by more than this cannot tie when they are rounded.
-TIE_KM = 2 * 10**-COMPARED_DECIMALS
-
 _CELL = ("cell_x", "cell_y", "cell_z")
 
 # A box runs from x0 to x1, and so on. These are a seeker's distances to its nearest and its
@@ -68,13 +64,20 @@ class Grid:
         hot_cells = HotKeys(_with_top_cells(seekers, reach), [*by, *_CELL])
         return cls(reach, _depth_for(sites, reach, by), tuple(by), hot_cells)
 
+    def for_subset(self, sites: DataFrame) -> Grid | None:
+        """The grid for some of its sites: with one level if they allow it, and None for none."""
+        fullest = _fullest_cell(sites, self.reach, 0, self.by)
+        if fullest > MOST_SITES_PER_CELL:
+            return self
+        return replace(self, depth=0) if fullest else None
+
     def totals_within(self, seekers: DataFrame, sites: DataFrame, *values: str) -> DataFrame:
         """Each seeker with the sums of the values of all sites in range; null if there are none."""
         sums = {name: F.sum(name) for name in values}
-        return _per_seeker(seekers, self.search(seekers, sites, sums), sums)
+        return per_seeker(seekers, self.search(seekers, sites, sums), sums)
 
     def least_within(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
-        """Each seeker with the smallest value of any site in range; null if there is none."""
+        """Each seeker that has a site in range, with the smallest value of any such site."""
         least = {value: F.min(value)}
         same_seeker = Window.partitionBy(*seekers.columns)
 
@@ -84,25 +87,46 @@ class Grid:
             return bounded.where(f"_best IS NULL OR {value} <= _best")
 
         unbounded = seekers.withColumn("_best", F.lit(None).cast(sites.schema[value].dataType))
-        return _per_seeker(seekers, self.search(unbounded, sites, least, could_be_least), least)
+        found = self.search(unbounded, sites, least, could_be_least)
+        return found.groupBy(*seekers.columns).agg(F.min(value).alias(value))
 
-    def nearest_within(self, seekers: DataFrame, sites: DataFrame, value: str) -> DataFrame:
-        """Each seeker with the value and `distance_km` of its nearest site in range, or nulls.
+    def next_to(self, rows: DataFrame, sites: DataFrame) -> DataFrame:
+        """The rows in those top cells that the reach of some site touches."""
+        cell = [*self.by, *_CELL]
+        touched = _with_top_cells(sites, self.reach).select(cell)
+        placed = _with_own_cell(rows, F.lit(_side(self.reach, 0)))
+        cells = touched if fits_broadcast(touched) else touched.distinct()
+        return placed.join(cells, cell, "left_semi").drop(*_CELL)
 
-        Of sites whose distances are the same to six decimals, the smallest value wins. In a crowd
-        the nearest site is very near, so the search starts with the reach of the smallest cells,
-        and only the seekers that find nothing go on to a wider one.
+    def around(self, seekers: DataFrame, sites: DataFrame) -> DataFrame:
+        """Pair each seeker with all of the distinct sites within a `_radius` of its own.
+
+        That is the reach, halved until it touches no crowded cell, which bounds a seeker's pairs.
         """
-        levels = self._contents(sites, {value: F.min(value)})
-        answered = []
-        for depth in range(self.depth):
-            # The cells of a shorter reach are this grid's own, from a lower level down.
-            close = Grid(self.reach / SPLIT ** (self.depth - depth), depth, self.by)
-            tried = materialize(close._nearest(seekers, levels[-depth - 1 :], value), "nearest")
-            is_sure = (F.col("distance_km") < close.reach - TIE_KM).eqNullSafe(True)
-            answered.append(tried.where(is_sure))
-            seekers = tried.where(~is_sure).select(*seekers.columns)
-        return union_all([*answered, self._nearest(seekers, levels, value)])
+        scale, cell = F.col("_scale"), [*self.by, "_scale", *_CELL]
+        side, radius = scale * _side(self.reach, 0), scale * self.reach
+        scales = F.explode(F.lit([0.5**n for n in range(SPLIT_BITS * self.depth + 1)]))
+        placed = _with_own_cell(sites.withColumn("_scale", scales), side)
+        crowded = placed.groupBy(cell).count().where(F.col("count") > MOST_SITES_PER_CELL)
+        tried = _with_touched_cells(seekers.withColumn("_scale", scales), radius, side)
+        too_wide = salted_join(tried, materialize(crowded, "crowded-cells"), cell, "left_semi")
+        fitted = per_seeker(seekers, too_wide, {"_scale": F.nvl(F.min(scale) / 2, F.lit(1.0))})
+        points = _as_boxes(placed)
+        return (
+            _with_touched_cells(fitted, radius, side)
+            .join(points, cell)
+            .withColumns({"_near": F.expr(_NEAR), "_far": F.expr(_NEAR), "_radius": radius})
+            .where("_near < _radius")
+            .drop("_scale", *_CELL)
+        )
+
+    def single_sites(
+        self, seekers: DataFrame, sites: DataFrame, merge: dict[str, Column], narrow: Narrowing
+    ) -> DataFrame:
+        """As `search`, but every cell that `narrow` keeps is opened, down to single positions."""
+        is_one_site = F.expr("x0 = x1 AND y0 = y1 AND z0 = z1")
+        found = self._descend(seekers, self._contents(sites, merge), is_one_site, narrow)
+        return narrow(found)
 
     def neighbourhood(self, suffix: str = "") -> Column:
         """The name of a position's cell on level 1, whose points are all in range of each other."""
@@ -162,7 +186,7 @@ class Grid:
             if level == self.depth:
                 found.append(met)
                 break
-            met = materialize(narrow(met) if narrow else met, "cells-met")
+            met = materialize((narrow(met) if narrow else met)[met.columns], "cells-met")
             found.append(met.where("_settled"))
             inner_cells = (f"inner_{axis} AS cell_{axis}" for axis in AXES)
             opened, hot = met.where("NOT _settled").selectExpr(*seekers.columns, *inner_cells), None
@@ -170,22 +194,6 @@ class Grid:
                 break
         return union_all(found)
 
-    def _nearest(self, seekers: DataFrame, levels: list[DataFrame], value: str) -> DataFrame:
-        same_seeker = Window.partitionBy(*seekers.columns)
-
-        def could_be_nearest(met: DataFrame) -> DataFrame:
-            bounded = met.withColumn("_bound", F.min("_far").over(same_seeker))
-            return bounded.where(F.col("_near") <= F.col("_bound") + TIE_KM).drop("_bound")
-
-        is_one_site = F.expr("x0 = x1 AND y0 = y1 AND z0 = z1")
-        found = self._descend(seekers, levels, is_one_site, could_be_nearest)
-        rounded = f"floor(distance_km * {10**COMPARED_DECIMALS} + 0.5)"
-        offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
-            "_offer", F.expr(f"struct({rounded} AS rounded, {value}, distance_km)")
-        )
-        nearest = _per_seeker(seekers, offers, {"_offer": F.min("_offer")})
-        return nearest.select(*seekers.columns, f"_offer.{value}", "_offer.distance_km")
-
     def _contents(self, sites: DataFrame, merge: dict[str, Column]) -> list[DataFrame]:
         """What the cells of each level hold: inner cells, or on the last level distinct sites."""
         merged = [how.alias(name) for name, how in merge.items()]
@@ -194,11 +202,10 @@ class Grid:
         if self.depth:
             points = materialize(points, "sites")
         side = _side(self.reach, self.depth + 1)
-        corners = {f"{axis}{end}": F.col(axis) for axis in AXES for end in (0, 1)}
         own_cell = {f"inner_{axis}": F.floor(F.col(axis) / side) for axis in AXES}
         outer_cell = {f"cell_{axis}": F.shiftright(f"inner_{axis}", SPLIT_BITS) for axis in AXES}
 
-        levels = [points.withColumns(corners | own_cell).drop(*AXES).withColumns(outer_cell)]
+        levels = [_as_boxes(points.withColumns(own_cell)).withColumns(outer_cell)]
         for level in reversed(range(self.depth)):
             cells = levels[0].groupBy(*self.by, *_CELL).agg(*map(F.expr, _BOX), *merged)
             if level:
@@ -208,6 +215,12 @@ class Grid:
         return levels
 
 
+def per_seeker(seekers: DataFrame, found: DataFrame, merge: dict[str, Column]) -> DataFrame:
+    """Merge what each of the distinct seekers found, keeping those that found nothing."""
+    everyone = found.select(*seekers.columns, *merge).unionByName(seekers, allowMissingColumns=True)
+    return everyone.groupBy(*seekers.columns).agg(*(how.alias(name) for name, how in merge.items()))
+
+
 def _side(reach: float, level: int) -> float:
     """A cell's side. On level 1 its diagonal is just within reach."""
     return 0.999 * reach / math.sqrt(len(AXES)) * SPLIT ** (1 - level)
@@ -218,24 +231,34 @@ def _depth_for(sites: DataFrame, reach: float, by: Sequence[str]) -> int:
     positions = sites.select(*by, *AXES).distinct()
     level = 0
     while level < DEEPEST_LEVEL:
-        cell = [F.floor(F.col(axis) / _side(reach, level)) for axis in AXES]
-        fullest = positions.groupBy(*by, *cell).count().agg(F.max("count")).collect()[0][0] or 0
+        fullest = _fullest_cell(positions, reach, level, by)
         if fullest <= MOST_SITES_PER_CELL:
             return level
         level += math.ceil(math.log(fullest / MOST_SITES_PER_CELL, SPLIT**2))
     return DEEPEST_LEVEL
 
 
+def _fullest_cell(sites: DataFrame, reach: float, level: int, by: Sequence[str]) -> int:
+    cells = _with_own_cell(sites, F.lit(_side(reach, level))).groupBy(*by, *_CELL).count()
+    return max((size for (size,) in cells[["count"]].orderBy(F.desc("count")).take(1)), default=0)
+
+
+def _as_boxes(points: DataFrame) -> DataFrame:
+    corners = {f"{axis}{end}": F.col(axis) for axis in AXES for end in (0, 1)}
+    return points.withColumns(corners).drop(*AXES)
+
+
+def _with_own_cell(rows: DataFrame, side: Column) -> DataFrame:
+    return rows.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in AXES})
+
+
 def _with_top_cells(seekers: DataFrame, reach: float) -> DataFrame:
-    """Repeat each seeker for the top cells that its reach touches: two at most along each axis."""
-    side, margin = _side(reach, 0), reach * 1.001
-    for axis in AXES:
-        first, last = (f"floor(({axis} {sign} {margin}d) / {side}d)" for sign in "-+")
-        seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return seekers
+    return _with_touched_cells(seekers, F.lit(reach), F.lit(_side(reach, 0)))
 
 
-def _per_seeker(seekers: DataFrame, found: DataFrame, merge: dict[str, Column]) -> DataFrame:
-    """Merge what each of the distinct seekers found, keeping those that found nothing."""
-    everyone = found.select(*seekers.columns, *merge).unionByName(seekers, allowMissingColumns=True)
-    return everyone.groupBy(*seekers.columns).agg(*(how.alias(name) for name, how in merge.items()))
+def _with_touched_cells(seekers: DataFrame, radius: Column, side: Column) -> DataFrame:
+    """Repeat each seeker for the cells that its radius touches: two at most along each axis."""
+    for axis in AXES:
+        ends = (F.floor((F.col(axis) + margin * radius) / side) for margin in (-1.001, 1.001))
+        seekers = seekers.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
+    return seekers

@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import DEFAULT_END_DATE
+from carelens.functions.dates import DEFAULT_END_DATE, WEEK_DAYS
 from carelens.functions.measures import is_strained, reaches
 from carelens.functions.sphere import AXES
+from carelens.operators.nearest import nearest_in_period
 from carelens.operators.proximity import Grid
 from carelens.plans.geography.places import located, located_with_icu_beds
 from carelens.plans.weeks import icu_weeks, trailing_window
@@ -29,13 +30,16 @@ def nearest_with_room(weekly: DataFrame, geo: DataFrame, km: float = DIVERSION_K
         .where(F.col("full") | reaches("free_icu_beds", 1))
     )
     placed = materialize(weeks.join(located(geo), "hospital_pk"), "icu-weeks")
-    strained = placed.where("full").select("hospital_pk", "report_week", *AXES)
+    placed = placed.withColumn("week_no", F.floor(F.unix_date("report_week") / WEEK_DAYS))
+    strained = placed.where("full").select("hospital_pk", "week_no", *AXES)
     target = F.struct(F.col("hospital_pk").alias("target_pk"), "free_icu_beds").alias("target")
-    with_room = placed.where("NOT full").select("report_week", *AXES, target)
+    with_room = placed.where("NOT full").select("week_no", *AXES, target)
 
-    grid = Grid.fit(strained, with_room, km, by=["report_week"])
-    return grid.nearest_within(strained, with_room, "target").select(
-        "hospital_pk", "report_week", "target.target_pk", "distance_km", "target.free_icu_beds"
+    # Day 1 of Unix time was a Friday.
+    friday = F.date_from_unix_date((F.col("week_no") * WEEK_DAYS + 1).cast("int"))
+    return nearest_in_period(strained, with_room, km, "week_no", "target").select(
+        *("hospital_pk", friday.alias("report_week")),
+        *("target.target_pk", "distance_km", "target.free_icu_beds"),
     )
 
 

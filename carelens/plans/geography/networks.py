@@ -38,22 +38,22 @@ def service_areas(geo: DataFrame, km: float = AREA_LINK_KM) -> DataFrame:
 def hops_to_hub(window: DataFrame, geo: DataFrame, km: float = TRANSFER_KM) -> DataFrame:
     """Each located hospital with its fewest `hops` to a hub, and the smallest hub that near.
 
-    The search spreads from all hubs at once. In each step a waiting hospital asks for the smallest
-    hub among the newly reached ones in range, so the list of all possible transfers is never built.
+    The search spreads from all hubs at once, ring by ring. In each step only the hospitals in the
+    cells next to the last ring ask it for the smallest hub in range, and only those that get one
+    are written. The list of all possible transfers is never built.
     """
-    hub_pk = F.when(reaches("icu_beds", HUB_ICU_BEDS), F.col("hospital_pk")).alias("hub_pk")
-    places = located_with_icu_beds(window, geo)
-    state = materialize(places.select("hospital_pk", *AXES, hub_pk), "hops")
-    grid = Grid.fit(state, state, km)
-    rings = []
-    while not (reached := state.where("hub_pk IS NOT NULL")).isEmpty():
-        rings.append(reached.withColumn("hops", F.lit(len(rings))))
-        waiting = state.where("hub_pk IS NULL").drop("hub_pk")
-        # Later rings are thin even on a crowded map, and need fewer levels of cells.
-        ring_grid = Grid.fit(waiting, reached, km) if grid.depth else grid
-        state = materialize(ring_grid.least_within(waiting, reached, "hub_pk"), "hops")
-    rings.append(state.withColumn("hops", F.lit(None).cast("int")))
-    return union_all(rings).select("hospital_pk", "hops", "hub_pk")
+    places = materialize(located_with_icu_beds(window, geo), "places")
+    grid = Grid.fit(places, places, km)
+    hubs = places.where(reaches("icu_beds", HUB_ICU_BEDS))
+    ring, rings = hubs.selectExpr("hospital_pk", *AXES, "hospital_pk AS hub_pk"), []
+    while (ring_grid := grid.for_subset(ring)) is not None:
+        rings.append(ring.selectExpr("hospital_pk", f"{len(rings)} AS hops", "hub_pk"))
+        nearby = grid.next_to(places.select("hospital_pk", *AXES), ring)
+        # A hospital of an earlier ring than the last two is out of the last one's range.
+        asking = nearby.join(union_all(rings[-2:]), "hospital_pk", "left_anti")
+        ring = materialize(ring_grid.least_within(asking, ring, "hub_pk"), "ring")
+    reached = union_all([*rings, ring.selectExpr("hospital_pk", "0 AS hops", "hub_pk")])
+    return places.select("hospital_pk").join(reached, "hospital_pk", "left")
 
 
 def hospital_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators.keys import union_all
 from carelens.operators.proximity import Grid
 from carelens.plans.geography import backup, hotspots, networks
 from carelens.plans.geography.places import located
 from carelens.schemas import ADULT_BEDS, COVID_BEDS, GEO, ICU_BEDS, ICU_USED, WEEKLY_INFO
 from tests.comparison import assert_same_rows, linked_groups
-from tests.made_up import FRIDAY, table
+from tests.made_up import FRIDAY, friday, table
 
 
 class Map:
@@ -48,10 +49,11 @@ class Map:
         rows = zip(self.ids, codes, strict=True)
         return table(spark, GEO, [{"hospital_pk": pk, "hospital_geocode": at} for pk, at in rows])
 
-    def weekly(self, spark):
+    def weekly(self, spark, week=FRIDAY, beds_used=None):
+        beds_used = self.used if beds_used is None else beds_used
         rows = [
-            {"hospital_pk": pk, "collection_week": FRIDAY, ICU_BEDS: beds, ICU_USED: used}
-            for pk, beds, used in zip(self.ids, self.beds, self.used, strict=True)
+            {"hospital_pk": pk, "collection_week": week, ICU_BEDS: beds, ICU_USED: used}
+            for pk, beds, used in zip(self.ids, self.beds, beds_used, strict=True)
         ]
         return table(spark, WEEKLY_INFO, rows)
 
@@ -68,17 +70,25 @@ def test_neighbours_and_their_beds(spark, world):
 
 
 def test_nearest_hospital_with_room(spark, world):
-    free = world.beds - world.used
-    in_range = world.within(50) & (free.round(6) >= 1)
-    expected = []
-    for seeker in np.flatnonzero(free == 0):
-        offers = [
-            (world.ids[other], world.km[seeker, other], free[other])
-            for other in np.flatnonzero(in_range[seeker])
-        ]
-        best = min(offers, key=lambda o: (round(float(o[1]), 6), o[0]), default=(None, None, None))
-        expected.append((world.ids[seeker], FRIDAY, *best))
-    assert_same_rows(backup.nearest_with_room(world.weekly(spark), world.geo(spark)), expected)
+    # In the later weeks ever fewer hospitals have room, so the nearest is ever farther away.
+    rng = np.random.default_rng(5)
+    used = {FRIDAY: world.used}
+    for week, with_room in ((1, 0.1), (2, 0.005), (70, 0.02)):
+        has_room = rng.random(len(world.ids)) < with_room
+        used[friday(week)] = np.where(has_room, world.used, world.beds)
+
+    expected, near = [], world.within(50)
+    for week, free in ((week, world.beds - beds) for week, beds in used.items()):
+        in_range = near & (free.round(6) >= 1)
+        for seeker in np.flatnonzero(free == 0):
+            offers = [
+                (world.ids[other], world.km[seeker, other], free[other])
+                for other in np.flatnonzero(in_range[seeker])
+            ]
+            best = min(offers, key=lambda o: (round(float(o[1]), 6), o[0]), default=[None] * 3)
+            expected.append((world.ids[seeker], week, *best))
+    weekly = union_all(world.weekly(spark, week, beds) for week, beds in used.items())
+    assert_same_rows(backup.nearest_with_room(weekly, world.geo(spark)), expected)
 
 
 def test_service_areas(spark, world):
