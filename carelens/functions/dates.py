@@ -20,7 +20,7 @@ def iso_text(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def is_one_of(name: str, days: Collection[datetime.date]) -> Column:
+def is_one_of(name: str, days: Collection[datetime.date | str]) -> Column:
     """Whether a date column holds one of the days. On a partition column this prunes the scan."""
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"{name} IN ({listed})") if days else F.lit(False)

@@ -2,56 +2,88 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators.keys import union_all
-from carelens.plans.ingest import verdicts
-from carelens.plans.ingest.records import COUNTERS, Quarantine, count_outcomes, record_audit
-from carelens.plans.ingest.verdicts import LoadRule
-from carelens.runtime import collect_summary, run_concurrently, scratch_scope, small_table
-from carelens.sources.feeds import (
-    QUALITY_CSV,
-    WEEKLY_CSV,
-    Delivery,
-    FeedFormat,
-    read_lines,
-    require_dates,
-)
+from carelens.plans.ingest import records, verdicts
+from carelens.plans.ingest.records import Files, MalformedLines, Quarantine
+from carelens.plans.ingest.verdicts import INSERTED, REJECTED, LoadRule
+from carelens.runtime import run_concurrently, scratch_scope
+from carelens.schemas import TableSpec
+from carelens.sources.feeds import Delivery, in_runs, read_lines, require_dates
 from carelens.sources.files import Location
 from carelens.sources.store import Store
 from carelens.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_VERDICTS = "verdicts"
+
 
 class _StagedLoad(NamedTuple):
     table: Table
-    new_rows: Location
+    folder: Location
     audit: DataFrame
 
+    def commit(self) -> None:
+        new_rows = self.folder / f"{_VERDICTS}/outcome={INSERTED}"
+        self.table.commit(new_rows if new_rows.exists() else new_rows.create())
+        self.folder.remove()
+
 
 def load_weekly_files(
     spark: SparkSession, deliveries: Sequence[Delivery], location: str, first_per_key: bool = False
 ) -> DataFrame:
-    """Load capacity files into `weekly_info` and `geo` of the store, and return the audit.
+    """Load capacity files by their days into `weekly_info` and `geo`, and return the audit.
 
     Lines that repeat a new hospital week within one file all load, since a health system files one
     line per site. With `first_per_key` only the first does.
     """
     weekly = verdicts.WEEKLY_FIRST_PER_KEY_RULE if first_per_key else verdicts.WEEKLY_RULE
-    return _load_files(Store(spark, location), deliveries, WEEKLY_CSV, (weekly, verdicts.GEO_RULE))
+    by_day = sorted(deliveries, key=attrgetter("file_date"))
+    return load_files(Store(spark, location), by_day, (weekly, verdicts.GEO_RULE))
 
 
 def load_quality_files(
     spark: SparkSession, deliveries: Sequence[Delivery], location: str
 ) -> DataFrame:
-    """Load dated information files into `hospital` and `quality`, and return the audit."""
-    return _load_files(Store(spark, location), deliveries, QUALITY_CSV, verdicts.QUALITY_FEED_RULES)
+    """Load information files by their days into `hospital` and `quality`, and return the audit."""
+    by_day = sorted(deliveries, key=attrgetter("file_date"))
+    return load_files(Store(spark, location), by_day, verdicts.QUALITY_FEED_RULES)
+
+
+def load_both_feeds(
+    store: Store, weekly_files: Sequence[Delivery], quality_files: Sequence[Delivery]
+) -> DataFrame:
+    """Load the two feeds side by side, and return both audits."""
+    weekly = partial(load_weekly_files, store.spark, weekly_files, store.root.uri)
+    quality = partial(load_quality_files, store.spark, quality_files, store.root.uri)
+    return union_all(run_concurrently(store.spark, weekly, quality))
+
+
+def load_files(
+    store: Store, deliveries: Sequence[Delivery], rules: Sequence[LoadRule]
+) -> DataFrame:
+    """Load one feed's files as if one after the other in the order given, and return the audit."""
+    feed = rules[0].feed
+    require_dates(deliveries, feed)
+    for rule in rules:
+        store.table(rule.table).require()
+
+    def load(run: list[Delivery]) -> DataFrame:
+        names = {delivery.file_date: delivery.name for delivery in run}
+        with scratch_scope():
+            return load_lines(store, read_lines(store.spark, run, feed), rules, names)
+
+    return union_all(map(load, in_runs(deliveries) or [[]]))
 
 
 def log_commit(table_name: str) -> None:
@@ -62,6 +94,7 @@ def load_lines(
     store: Store,
     lines: DataFrame,
     rules: Sequence[LoadRule],
+    file_names: Mapping[datetime.date, str] | None = None,
     after_commit: Callable[[str], None] = log_commit,
 ) -> DataFrame:
     """Load the lines of any number of whole files, and return the counters per file and table.
@@ -69,42 +102,42 @@ def load_lines(
     All tables' rows are staged before any is committed, so a failure in the long part of the load
     changes no table. After a stop between two commits, the same call completes the load.
     """
+    feed = rules[0].feed
+    files = records.summarize_files(lines, feed, file_names)
+    MalformedLines(store, feed).keep(lines, files)
+    sound = records.well_formed(lines, files)
     with scratch_scope():
-        stagings = (partial(_stage, store, lines, rule) for rule in rules)
+        stagings = (partial(_stage, store, sound, files, rule) for rule in rules)
         staged = run_concurrently(store.spark, *stagings)
     for load in staged:
-        load.table.commit(load.new_rows)
+        load.commit()
         after_commit(load.table.spec.name)
     return union_all(load.audit for load in staged).drop("checksum")
 
 
-def _load_files(
-    store: Store, deliveries: Sequence[Delivery], feed: FeedFormat, rules: Sequence[LoadRule]
-) -> DataFrame:
-    require_dates(deliveries, feed)
-    for rule in rules:
-        store.table(rule.table).require()
-    with scratch_scope():
-        audit = load_lines(store, read_lines(store.spark, deliveries, feed), rules)
-
-    # A file without lines has no counters yet, but its sender wants to see the zeros.
-    keys = [(delivery.file_date, rule.table.name) for delivery in deliveries for rule in rules]
-    counted = {row[:2]: row[2:] for row in audit.collect()}
-    rows = [(*key, *counted.get(key, [0] * len(COUNTERS))) for key in sorted(keys)]
-    return small_table(store.spark, rows, audit.schema)
-
-
-def _stage(store: Store, lines: DataFrame, rule: LoadRule) -> _StagedLoad:
+def _stage(store: Store, lines: DataFrame, files: Files, rule: LoadRule) -> _StagedLoad:
     """Stage one table's new rows, and record its rejects and counters."""
     name, table = rule.table.name, store.table(rule.table)
-    quarantine = Quarantine(store, name)
     judged = verdicts.judge(lines, table.read(), rule)
-    # Few lines may be new, and every task that finds some would otherwise write a tiny file.
-    new_rows, rejects, audit = run_concurrently(
+    folder = table.folder.new_staging_folder()
+    written = _write_by_outcome(judged, rule.table, folder / _VERDICTS)
+    rejects = verdicts.rejected(written).select("file_date", "reject.*")
+    audit, _ = run_concurrently(
         store.spark,
-        lambda: table.stage(verdicts.inserted(judged).hint("rebalance")),
-        lambda: quarantine.stage(verdicts.rejected(judged)),
-        lambda: record_audit(store, name, collect_summary(count_outcomes(judged, name))),
+        partial(records.record_audit, store, name, written, files),
+        partial(Quarantine(store, name).keep, rejects, files),
+    )
+    return _StagedLoad(table, folder, audit)
+
+
+def _write_by_outcome(judged: DataFrame, spec: TableSpec, folder: Location) -> DataFrame:
+    """Work out the verdicts once. The subfolder of inserted rows can join the table as it is."""
+    outcome = F.col("outcome")
+    rows = judged.select(
+        *(F.when(outcome == INSERTED, F.col(name)).alias(name) for name in spec.columns),
+        *("file_date", "checksum", "outcome", "dropped_repeats"),
+        F.when(outcome == REJECTED, F.struct("line_id", "raw", "bad_column")).alias("reject"),
     )
-    quarantine.commit(rejects, audit)
-    return _StagedLoad(table, new_rows, audit)
+    subfolders = ["outcome", spec.partition_by] if spec.partition_by else ["outcome"]
+    rows.hint("rebalance", *subfolders).write.partitionBy(*subfolders).parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)

@@ -1,13 +1,16 @@
-"""What a load leaves beside the tables: rejected lines as CSV, and audit counters.
+"""What a load leaves beside the tables: rejected and malformed lines as CSV, and audit counters.
 
-Both are recorded once per table and file, before the table's rows are committed. A load that is
-repeated or restarted therefore neither loses nor doubles them. A file is known by its date and a
-checksum of its lines, so a repaired file that comes under the same date gets its own records.
+All are recorded once per table and file, before the table's rows are committed. A load that is
+repeated or restarted therefore neither loses nor doubles them. A file is known by a checksum of its
+dates and lines, so a repaired file that comes under the same date gets its own records.
 """
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +21,12 @@ from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, REJECTED
 from carelens.plans.lines import FEED_FIELDS
 from carelens.runtime import small_table
 from carelens.schemas import TableSpec, struct_of
-from carelens.sources.feeds import CSV_OPTIONS
-from carelens.sources.files import Location
+from carelens.sources import feeds
+from carelens.sources.feeds import CSV_OPTIONS, FeedFormat
 from carelens.sources.store import Store
 from carelens.sources.table import Table
 
+LINE_COUNTERS = ("lines_read", "too_many_cells", "unclosed_quotes")
 COUNTERS = ("candidates", "duplicates_dropped", "inserted", "rejected")
 
 # The rejects among this many successive lines are written by one task.
@@ -33,22 +37,60 @@ LOAD_AUDIT = TableSpec(
     struct_of(
         file_date=DateType(),
         table_name=StringType(),
+        file_name=StringType(),
         checksum=StringType(),
-        **dict.fromkeys(COUNTERS, LongType()),
+        **dict.fromkeys((*LINE_COUNTERS, *COUNTERS), LongType()),
     ),
-    key=("file_date", "table_name", "checksum"),
+    key=("file_date", "table_name", "file_name", "checksum"),
 )
 
 
-def checksum(fingerprint: Column | str) -> Column:
-    """An aggregate of the fingerprints of a file's candidates, in whatever order they come."""
-    return F.lpad(F.hex(F.bit_xor(fingerprint)), 16, "0").alias("checksum")
+class FileSummary(NamedTuple):
+    """What an audit says of a file as such. The defaults are those of a file without lines."""
 
+    name: str
+    checksum: str = ""
+    lines_read: int = 0
+    too_many_cells: int = 0
+    unclosed_quotes: int = 0
 
-def count_outcomes(judged: DataFrame, table_name: str) -> DataFrame:
-    """One audit row per file: its candidates, and how many of them had each outcome."""
-    return judged.groupBy("file_date", F.lit(table_name).alias("table_name")).agg(
-        checksum("fingerprint"),
+
+Files = Mapping[datetime.date, FileSummary]
+
+
+def summarize_files(
+    lines: DataFrame, feed: FeedFormat, names: Mapping[datetime.date, str] | None = None
+) -> Files:
+    """The summary of every file that has lines or a name, by its day."""
+    names = names or {}
+    texts = ", ".join(f"nvl({name}, '')" for name in (*feed.required, "record"))
+    fingerprint = f"xxhash64(line_id, {', '.join(feed.dates)}, {texts})"
+    counted = feeds.with_damage(lines).groupBy("file_date").agg(
+        F.expr(f"lpad(hex(bit_xor({fingerprint})), 16, '0')"),
+        F.count("*"),
+        F.count_if(F.col("fault") == feeds.TOO_MANY_CELLS),
+        F.count_if(F.col("fault") == feeds.UNCLOSED_QUOTE),
+    )
+    figures = dict.fromkeys(names, ()) | {day: rest for day, *rest in counted.collect()}
+    return {day: FileSummary(names.get(day, ""), *figures[day]) for day in sorted(figures)}
+
+
+def of_file(files: Files, field: str) -> Column:
+    """The `name` or the `checksum` of the file that a row's `file_date` stands for."""
+    days = F.lit(list(map(str, files))).cast("array<date>")
+    values = F.lit([getattr(file, field) for file in files.values()]).cast("array<string>")
+    return F.map_from_arrays(days, values)[F.col("file_date")]
+
+
+def well_formed(lines: DataFrame, files: Files) -> DataFrame:
+    """The lines that are not malformed, with their file's `checksum`."""
+    sound = feeds.with_damage(lines).where("fault IS NULL")
+    return sound.withColumn("checksum", of_file(files, "checksum"))
+
+
+def count_outcomes(judged: DataFrame) -> DataFrame:
+    """Per file, its candidates and how many of them had each outcome."""
+    return judged.groupBy("file_date").agg(
         F.expr("count(*) + sum(dropped_repeats) AS candidates"),
         F.expr(f"count_if(outcome = '{DUPLICATE}') + sum(dropped_repeats) AS duplicates_dropped"),
         F.expr(f"count_if(outcome = '{INSERTED}') AS inserted"),
@@ -57,13 +99,19 @@ def count_outcomes(judged: DataFrame, table_name: str) -> DataFrame:
 
 
 def audit_table(store: Store, table_name: str) -> Table:
-    """The counters of every file's first load into a table, kept in `audits/<table>`."""
-    return Table(store.root / "audits", replace(LOAD_AUDIT, name=table_name))
-
-
-def record_audit(store: Store, table_name: str, audit: DataFrame) -> DataFrame:
-    """Keep the counters of those files that are being loaded for the first time; return all."""
-    table, new = audit_table(store, table_name), audit
+    """The counters of every delivery's first load into a table, kept in `audits/<table>`."""
+    return Table(store.records() / "audits", replace(LOAD_AUDIT, name=table_name))
+
+
+def record_audit(store: Store, table_name: str, judged: DataFrame, files: Files) -> DataFrame:
+    """Keep the counters of those deliveries that are loaded for the first time; return all."""
+    counted = {day: counters for day, *counters in count_outcomes(judged).collect()}
+    rows = [
+        (day, table_name, *file, *counted.get(day, [0] * len(COUNTERS)))
+        for day, file in files.items()
+    ]
+    new = audit = small_table(store.spark, rows, LOAD_AUDIT.schema)
+    table = audit_table(store, table_name)
     if table.exists():
         new = audit.join(table.read(), list(LOAD_AUDIT.key), "left_anti")
     else:
@@ -72,24 +120,29 @@ def record_audit(store: Store, table_name: str, audit: DataFrame) -> DataFrame:
     return audit
 
 
-class Quarantine:
-    """The lines refused for a table: `<area>/<table>/file_date=<day>/checksum=<sum>/*.csv`."""
+class _SetAside:
+    """Lines that are kept for repair: `<folder>/file_date=<day>/checksum=<sum>/*.csv`."""
 
-    def __init__(self, store: Store, table_name: str, area: str = "rejects"):
+    def __init__(self, store: Store, folder: str, texts: Sequence[str]):
         self.spark = store.spark
-        self.table_name = table_name
-        self.fields = FEED_FIELDS[table_name]
         self.root = store.root
-        self.folder = store.root / f"{area}/{table_name}"
+        self.folder = store.records() / folder
+        self.texts = [*texts, "reject_reason"]
+
+    def lines(self) -> DataFrame:
+        """The lines as they were delivered, each with its file and its `reject_reason`."""
+        texts = dict.fromkeys(self.texts, StringType())
+        schema = struct_of(line_id=LongType(), **texts, file_date=DateType(), checksum=StringType())
+        if not self.folder.exists():
+            return small_table(self.spark, [], schema)
+        return self.spark.read.csv(self.folder.pattern, schema, multiLine=True, **CSV_OPTIONS)
 
-    def stage(self, rejected: DataFrame) -> Location:
-        """Write rejected candidates, with their cells as delivered, where no reader looks."""
+    def _write(self, lines: DataFrame, files: Files) -> None:
+        """Write the lines of each file whose lines are not there yet."""
         staged = self.root.new_staging_folder()
-        delivered = rejected.selectExpr("file_date", "line_id", "raw.*", "bad_column")
-        fault = F.when(self._bad_value().isNull(), " is missing").otherwise(" is not valid")
         stretch = F.expr(f"line_id div {LINES_PER_PART}")
         (
-            delivered.withColumn("reject_reason", F.concat("bad_column", fault))
+            lines.select("file_date", "line_id", *self.texts)
             .repartition(self.spark.sparkContext.defaultParallelism, "file_date", stretch)
             .sortWithinPartitions("file_date", "line_id")
             .write.mode("append")
@@ -97,26 +150,40 @@ class Quarantine:
             .options(**CSV_OPTIONS)
             .csv(staged.uri)
         )
-        return staged
-
-    def commit(self, staged: Location, files: DataFrame) -> None:
-        """Publish the staged rejects of each of the `files` whose rejects are not there yet."""
-        checksums = {f"file_date={row.file_date}": row.checksum for row in files.collect()}
+        checksums = {f"file_date={day}": file.checksum for day, file in files.items()}
         for name in staged.names():
             target = self.folder / f"{name}/checksum={checksums[name]}"
             if not target.exists():
                 (staged / name).publish_as(target)
         staged.remove()
 
-    def lines(self) -> DataFrame:
-        """The rejected lines as they were delivered, with `bad_column` and `reject_reason`."""
-        texts = dict.fromkeys([*self.fields, "bad_column", "reject_reason"], StringType())
-        schema = struct_of(line_id=LongType(), **texts, file_date=DateType(), checksum=StringType())
-        if self.folder.exists():
-            kept = self.spark.read.csv(self.folder.pattern, schema, multiLine=True, **CSV_OPTIONS)
-        else:
-            kept = small_table(self.spark, [], schema)
-        return kept.drop("checksum")
+
+class MalformedLines(_SetAside):
+    """A feed's lines that could not be split into cells, in `malformed/<feed>`."""
+
+    def __init__(self, store: Store, feed: FeedFormat):
+        super().__init__(store, f"malformed/{feed.lines.name}", ["file_name", "record"])
+
+    def keep(self, lines: DataFrame, files: Files) -> None:
+        """Keep the malformed ones among the lines of these files."""
+        if any(file.too_many_cells or file.unclosed_quotes for file in files.values()):
+            malformed = lines.where("fault IS NOT NULL").withColumnRenamed("fault", "reject_reason")
+            self._write(malformed.withColumn("file_name", of_file(files, "name")), files)
+
+
+class Quarantine(_SetAside):
+    """The lines refused for a table, each with its first `bad_column`, in `<area>/<table>`."""
+
+    def __init__(self, store: Store, table_name: str, area: str = "rejects"):
+        self.table_name = table_name
+        self.fields = FEED_FIELDS[table_name]
+        super().__init__(store, f"{area}/{table_name}", [*self.fields, "bad_column"])
+
+    def keep(self, rejected: DataFrame, files: Files) -> None:
+        """Keep rejected candidates, with their cells as delivered."""
+        delivered = rejected.selectExpr("file_date", "line_id", "raw.*", "bad_column")
+        fault = F.when(self._bad_value().isNull(), " is missing").otherwise(" is not valid")
+        self._write(delivered.withColumn("reject_reason", F.concat("bad_column", fault)), files)
 
     def read(self) -> DataFrame:
         """Each rejected line with its id, its first bad column and the text in that column."""

@@ -4,6 +4,8 @@ A replay runs the real loads, writes included, and shows what they would do to t
 touching them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from carelens.functions.measures import present
 from carelens.operators.keys import union_all
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.loader import load_lines, load_quality_files, load_weekly_files
-from carelens.plans.ingest.records import Quarantine
+from carelens.plans.ingest.records import COUNTERS, Quarantine
 from carelens.plans.ingest.verdicts import LoadRule
-from carelens.runtime import scratch_folder
+from carelens.runtime import run_concurrently, scratch_folder
 from carelens.schemas import (
     GEO,
     HOSPITAL,
@@ -35,16 +37,24 @@ def restore_files(spark: SparkSession, data_dir: str, feed: FeedFormat) -> list[
     return write_deliveries(scan(spark, data_dir, feed.lines), feed, folder.uri)
 
 
+def restore_feeds(spark: SparkSession, folder: str) -> list[list[Delivery]]:
+    """`restore_files` for a data folder's capacity files and its information files."""
+    restorings = (partial(restore_files, spark, folder, feed) for feed in (WEEKLY_CSV, QUALITY_CSV))
+    return run_concurrently(spark, *restorings)
+
+
 def load_weekly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the capacity files into the weekly and location tables, and audit each file."""
     store = scratch_store(spark, data_dir, WEEKLY_INFO, GEO)
-    return load_weekly_files(spark, restore_files(spark, data_dir, WEEKLY_CSV), store.root.uri)
+    audit = load_weekly_files(spark, restore_files(spark, data_dir, WEEKLY_CSV), store.root.uri)
+    return audit.select("file_date", "table_name", *COUNTERS)
 
 
 def load_quality_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the information files into the hospital and rating tables, and audit each file."""
     store = scratch_store(spark, data_dir, HOSPITAL, QUALITY)
-    return load_quality_files(spark, restore_files(spark, data_dir, QUALITY_CSV), store.root.uri)
+    audit = load_quality_files(spark, restore_files(spark, data_dir, QUALITY_CSV), store.root.uri)
+    return audit.select("file_date", "table_name", *COUNTERS)
 
 
 def load_weekly_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Decide for every feed line whether it is inserted, a duplicate or rejected.
 
 The rules speak of loading one file after the other, but no loop over files is needed. A key is
-stored from the start, or from the first file that has a valid line for it. That file is found by
-aggregating keys alone, and only the keys that are delivered again after it are joined back. They
-are few for fresh files, so the lines themselves are then judged without a shuffle.
+stored from the start, or from the first file that has a valid line for it. For the weekly table,
+that file is found by aggregating keys alone, and only the keys that are delivered again after it
+are joined back. They are few for fresh files, so the lines are then judged without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import enum
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.dated import join_by_date, prune_to_batch
@@ -20,6 +20,7 @@ from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
 from carelens.runtime import materialize
 from carelens.schemas import GEO, HOSPITAL, LOAD_ORDER, QUALITY, WEEKLY_INFO, TableSpec
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedFormat
 
 INSERTED = "inserted"
 DUPLICATE = "duplicate"
@@ -41,87 +42,83 @@ class Repeats(enum.Enum):
 class LoadRule:
     """How a feed's lines get into one table."""
 
+    feed: FeedFormat
     table: TableSpec
     candidates: Callable[[DataFrame], DataFrame]
     repeats: Repeats
 
 
-WEEKLY_RULE = LoadRule(WEEKLY_INFO, feed_lines.weekly_candidates, Repeats.LOADED)
+WEEKLY_RULE = LoadRule(WEEKLY_CSV, WEEKLY_INFO, feed_lines.weekly_candidates, Repeats.LOADED)
 WEEKLY_FIRST_PER_KEY_RULE = replace(WEEKLY_RULE, repeats=Repeats.COUNTED)
-GEO_RULE = LoadRule(GEO, feed_lines.geo_candidates, Repeats.IGNORED)
-HOSPITAL_RULE = LoadRule(HOSPITAL, feed_lines.hospital_candidates, Repeats.COUNTED)
-RATING_RULE = LoadRule(QUALITY, feed_lines.rating_candidates, Repeats.COUNTED)
+GEO_RULE = LoadRule(WEEKLY_CSV, GEO, feed_lines.geo_candidates, Repeats.IGNORED)
+HOSPITAL_RULE = LoadRule(QUALITY_CSV, HOSPITAL, feed_lines.hospital_candidates, Repeats.COUNTED)
+RATING_RULE = LoadRule(QUALITY_CSV, QUALITY, feed_lines.rating_candidates, Repeats.COUNTED)
 
 WEEKLY_FEED_RULES = (WEEKLY_RULE, GEO_RULE)
 QUALITY_FEED_RULES = (HOSPITAL_RULE, RATING_RULE)
 
 
+def rules_for(feed: FeedFormat) -> tuple[LoadRule, ...]:
+    return WEEKLY_FEED_RULES if feed is WEEKLY_CSV else QUALITY_FEED_RULES
+
+
 def judge(lines: DataFrame, stored: DataFrame, rule: LoadRule) -> DataFrame:
-    """The table's candidates, with `fingerprint` and `outcome`. The first rule to apply decides:
+    """The table's candidates, with their `outcome`. The first rule to apply decides:
 
     1. A line without a whole key is rejected.
     2. A repeat within its file goes as the rule's `repeats` says, even after a bad first line.
        Those that count as duplicates are added up in their first line's `dropped_repeats`.
     3. A line whose key is stored, or was inserted from an earlier file, is a duplicate.
     4. A line with a bad value is rejected. Any other is inserted.
-
-    The lines are parsed once, and the result stays the same when the table is written to.
     """
     spec = rule.table
-    typed = rule.candidates(lines).selectExpr(*LOAD_ORDER, *spec.columns, "bad_column", "raw")
-    candidates = materialize(drop_repeats(typed, rule), f"candidates-{spec.name}")
-    known = materialize(redelivered_keys(candidates, stored, spec), f"known-{spec.name}")
+    candidates = rule.candidates(lines)
+    if spec.partition_by:
+        stored = prune_to_batch(stored, candidates, spec.key, spec.partition_by)
+    old = stored.selectExpr(*spec.key, f"{_BEFORE_ALL_FILES} AS file_date")
+    both = candidates.unionByName(old, allowMissingColumns=True)
+    stored_since = F.min(F.when(F.isnull("bad_column"), F.col("file_date")))
+
+    if rule.repeats is Repeats.LOADED:
+        if_redelivered = F.when(stored_since < F.max("file_date"), stored_since)
+        keys = both.groupBy(*spec.key).agg(if_redelivered.alias("stored_since")).dropna()
+        known = materialize(keys, f"known-{spec.name}")
+        matched = join_by_date(candidates, known, spec.key, spec.partition_by, "left")
+        matched = matched.withColumn("dropped_repeats", F.lit(0))
+    else:
+        # A key has one row per file by now, so that not even a flooding id burdens this window.
+        same_key = Window.partitionBy(*spec.key, _line_without_key(spec))
+        matched = _first_lines(both, rule).withColumn("stored_since", stored_since.over(same_key))
+        matched = matched.where("line_id IS NOT NULL")
     outcome = (
         F.when(F.expr("stored_since < file_date"), DUPLICATE)
         .when(F.isnotnull("bad_column"), REJECTED)
         .otherwise(INSERTED)
     )
-    marked = candidates.withColumn("fingerprint", feed_lines.fingerprint(candidates))
-    if spec.partition_by:
-        matched = join_by_date(marked, known, spec.key, spec.partition_by, "left")
-    else:
-        matched = salted_join(marked, known, spec.key, "left")
     return matched.withColumn("outcome", outcome).drop("stored_since")
 
 
-def drop_repeats(candidates: DataFrame, rule: LoadRule) -> DataFrame:
-    """Keep each key's first line per file, if the rule says so. Lines without a key all stay."""
-    if rule.repeats is Repeats.LOADED:
-        return candidates.withColumn("dropped_repeats", F.lit(0))
+def inserted(judged: DataFrame) -> DataFrame:
+    """The judged lines that go into the table."""
+    return judged.where(F.col("outcome") == INSERTED)
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged lines that go to quarantine."""
+    return judged.where(F.col("outcome") == REJECTED)
+
+
+def _first_lines(candidates: DataFrame, rule: LoadRule) -> DataFrame:
+    """Keep each key's first line per file. Lines without a key all stay."""
     key = rule.table.key
-    lacks_key = " OR ".join(f"{name} IS NULL" for name in key)
     rest = [name for name in candidates.columns if name not in (*key, "file_date")]
     counted = F.count("*") - 1 if rule.repeats is Repeats.COUNTED else F.lit(0)
     return (
-        candidates.groupBy(*key, "file_date", F.expr(f"if({lacks_key}, line_id, NULL)"))
+        candidates.groupBy(*key, "file_date", _line_without_key(rule.table))
         .agg(F.min_by(F.struct(*rest), "line_id").alias("first"), counted.alias("dropped_repeats"))
         .select(*key, "file_date", "first.*", "dropped_repeats")
     )
 
 
-def redelivered_keys(candidates: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that some file delivers when they are stored already, with `stored_since`."""
-    if spec.partition_by:
-        stored = prune_to_batch(stored, candidates, spec.key, spec.partition_by)
-    old = stored.selectExpr(*spec.key, f"{_BEFORE_ALL_FILES} AS stored_since")
-    new = candidates.selectExpr(
-        *spec.key, "if(bad_column IS NULL, file_date, NULL) AS stored_since", "file_date"
-    )
-    return (
-        new.unionByName(old, allowMissingColumns=True)
-        .groupBy(*spec.key)
-        .agg(F.min("stored_since").alias("stored_since"), F.max("file_date").alias("last_file"))
-        .where("stored_since < last_file")
-        .drop("last_file")
-    )
-
-
-def inserted(judged: DataFrame) -> DataFrame:
-    """The judged lines that go into the table."""
-    return judged.where(F.col("outcome") == INSERTED)
-
-
-def rejected(judged: DataFrame) -> DataFrame:
-    """The judged lines that go to quarantine."""
-    # The outcome implies the first condition, but only this one can be pushed below the join.
-    return judged.where(F.isnotnull("bad_column") & (F.col("outcome") == REJECTED))
+def _line_without_key(spec: TableSpec) -> Column:
+    return F.expr(f"if({' OR '.join(f'{name} IS NULL' for name in spec.key)}, line_id, NULL)")

@@ -3,7 +3,7 @@
 Each `*_candidates` function gives one row per line: its `file_date` and `line_id`, the columns of
 a stored table, and `bad_column`, the first feed column that keeps the line out of that table (null
 if there is none). Only a bad line has `raw`, a struct of its cells as delivered, so that good lines
-do not carry their text through a shuffle.
+do not carry their text through a shuffle. If the lines have their file's `checksum`, it stays.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -115,11 +115,6 @@ def valid(candidates: DataFrame) -> DataFrame:
     return once.where("bad_column IS NULL").drop("bad_column")
 
 
-def fingerprint(candidates: DataFrame) -> Column:
-    """A hash of all that a candidate holds, its place in its file included."""
-    return F.xxhash64(*candidates.columns)
-
-
 def weekly_keys(lines: DataFrame) -> DataFrame:
     """The file, id and week of every capacity line that has the last two, whatever its metrics."""
     return lines.select(
@@ -195,6 +190,7 @@ def _candidates(
     first_fault = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     checked = delivered.withColumns(columns).withColumn("bad_column", first_fault)
     raw = ", ".join(f"raw_{name} AS {name}" for name in fields)
+    place = [name for name in (*LOAD_ORDER, "checksum") if name in lines.columns]
     return checked.selectExpr(
-        *LOAD_ORDER, *columns, "bad_column", f"if(bad_column IS NULL, NULL, struct({raw})) AS raw"
+        *place, *columns, "bad_column", f"if(bad_column IS NULL, NULL, struct({raw})) AS raw"
     )

@@ -8,16 +8,16 @@ from carelens.functions.measures import all_present, disclosed
 from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import Groups
 from carelens.runtime import collect_summary, materialize
-from carelens.schemas import METRICS, WEEKLY_INFO
-from carelens.sources.store import scratch_store
-from carelens.sources.table import Table
+from carelens.schemas import METRICS, ORIGIN, WEEKLY_INFO
+from carelens.sources.store import Store, scratch_store
 
 
-def clear_missing_markers(weekly: Table) -> DataFrame:
+def clear_missing_markers(store: Store) -> DataFrame:
     """Set every NaN or negative metric to null, and return `values_cleared` per week and metric.
 
     Only the weeks that hold such a value are rewritten.
     """
+    weekly = store.traced(WEEKLY_INFO)
     rows = weekly.read()
     cleared = collect_summary(
         aggregate_per_column(
@@ -35,24 +35,28 @@ def clear_missing_markers(weekly: Table) -> DataFrame:
     return cleared
 
 
-def remove_repeats(weekly: Table) -> DataFrame:
+def remove_repeats(store: Store) -> DataFrame:
     """Keep one of each set of equal rows, and return the kept rows with their number of `copies`.
 
     NaN counts as null and is written as null. Rows of one key that differ in a figure all stay.
     """
-    rows = weekly.read().select(*WEEKLY_INFO.key, *all_present(*METRICS))
-    distinct = rows.groupBy(*WEEKLY_INFO.columns).agg(F.count("*").alias("copies"))
+    weekly = store.traced(WEEKLY_INFO)
+    rows = weekly.read().select(*WEEKLY_INFO.key, *all_present(*METRICS), *ORIGIN.names)
+    # All rows of a key come from the same file.
+    distinct = rows.groupBy(*WEEKLY_INFO.columns, "file_date", "checksum").agg(
+        F.max("repaired_line").alias("repaired_line"), F.count("*").alias("copies")
+    )
     kept = materialize(distinct, "distinct-weeks")
     weekly.replace(kept)
-    return kept
+    return kept.drop(*ORIGIN.names)
 
 
 def clean_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make null the weekly table's only mark of a missing figure, and profile the cleaned table."""
-    weekly = scratch_store(spark, data_dir, WEEKLY_INFO).table(WEEKLY_INFO)
-    cleared = clear_missing_markers(weekly)
+    store = scratch_store(spark, data_dir, WEEKLY_INFO)
+    cleared = clear_missing_markers(store)
     after = aggregate_per_column(
-        weekly.read(),
+        store.read(WEEKLY_INFO),
         ["collection_week"],
         METRICS,
         "metric",
@@ -65,5 +69,5 @@ def clean_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rid the weekly table of exact repeats; `key_versions` above 1 marks keys that conflict."""
-    kept = remove_repeats(scratch_store(spark, data_dir, WEEKLY_INFO).table(WEEKLY_INFO))
+    kept = remove_repeats(scratch_store(spark, data_dir, WEEKLY_INFO))
     return Groups.of(kept, WEEKLY_INFO.key).with_aggregate("key_versions", F.count("*")).rows()

@@ -11,13 +11,15 @@ from carelens.operators.keys import distinct_dates, last_per_key
 from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
-from carelens.plans.ingest.records import Quarantine, checksum
+from carelens.plans.ingest.records import MalformedLines, Quarantine, summarize_files, well_formed
+from carelens.plans.ingest.verdicts import RATING_RULE, WEEKLY_RULE, LoadRule
 from carelens.runtime import materialize, run_concurrently
 from carelens.schemas import (
     GEO,
     HOSPITAL,
     LOAD_ORDER,
     METRICS,
+    ORIGIN,
     QUALITY_FEED,
     WEEKLY_FEED,
     WEEKLY_INFO,
@@ -36,34 +38,12 @@ def merge_weekly(store: Store, lines: DataFrame) -> DataFrame:
     included. Unusable lines go to quarantine. Only the weeks that lose a stored row are rewritten;
     to the others, new rows are just added.
     """
-    table = store.table(WEEKLY_INFO)
-    quarantine = Quarantine(store, WEEKLY_INFO.name, CORRECTION_REJECTS)
-    candidates = materialize(feed_lines.weekly_candidates(lines), "corrections")
+    return _merge_latest(store, lines, WEEKLY_RULE)
 
-    def set_aside() -> None:
-        staged = quarantine.stage(candidates.where("bad_column IS NOT NULL"))
-        files = candidates.groupBy("file_date").agg(checksum(feed_lines.fingerprint(candidates)))
-        quarantine.commit(staged, files)
 
-    def pick_latest() -> DataFrame:
-        usable = candidates.where("bad_column IS NULL")
-        return materialize(feed_lines.last_per_week(usable).select(WEEKLY_INFO.columns), "latest")
-
-    latest, _ = run_concurrently(store.spark, pick_latest, set_aside)
-    stored, key, week = table.read(), list(WEEKLY_INFO.key), WEEKLY_INFO.partition_by
-    stored_keys = prune_to_batch(stored, latest, key, week).select(key).distinct()
-    replaced = materialize(stored_keys.join(latest, key, "left_semi"), "replaced-keys")
-
-    weeks = distinct_dates(replaced, week)
-    is_rewritten = is_one_of(week, weeks)
-    survivors = join_by_date(stored.where(is_rewritten), replaced, key, week, "left_anti")
-    table.replace(survivors.unionByName(latest), weeks)
-
-    kept = survivors.unionByName(stored.where(~is_rewritten))
-    merged = latest.join(replaced.withColumn("merge_action", F.lit("replaced")), key, "left")
-    return merged.fillna({"merge_action": "inserted"}).unionByName(
-        kept.withColumn("merge_action", F.lit("kept"))
-    )
+def merge_ratings(store: Store, lines: DataFrame) -> DataFrame:
+    """As `merge_weekly`, for `quality`: the last valid rating for a hospital and snapshot wins."""
+    return _merge_latest(store, lines, RATING_RULE)
 
 
 def unapplied_corrections(lines: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -102,8 +82,8 @@ def merge_hospitals(store: Store, lines: DataFrame) -> DataFrame:
     listings = feed_lines.valid(feed_lines.hospital_candidates(lines))
     newest = last_per_key(listings, HOSPITAL.key, ["snapshot_date", *LOAD_ORDER])
     details = f"struct({', '.join(HOSPITAL.columns[1:])})"
-    table = store.table(HOSPITAL)
-    stored = table.read().selectExpr("hospital_pk", f"{details} AS old")
+    table = store.traced(HOSPITAL)
+    stored = table.read().selectExpr("hospital_pk", f"{details} AS old", *ORIGIN.names)
     both = stored.join(newest.selectExpr("hospital_pk", f"{details} AS new"), "hospital_pk", "full")
     action = (
         F.when(F.isnull("old"), "inserted")
@@ -111,9 +91,11 @@ def merge_hospitals(store: Store, lines: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     decided = both.withColumns({"details": F.coalesce("new", "old"), "merge_action": action})
-    merged = materialize(decided.select("hospital_pk", "details.*", "merge_action"), "hospitals")
+    origin = (f"if(merge_action = 'unchanged', {name}, NULL) AS {name}" for name in ORIGIN.names)
+    rows = decided.selectExpr("hospital_pk", "details.*", "merge_action", *origin)
+    merged = materialize(rows, "hospitals")
     table.replace(merged)
-    return merged
+    return merged.drop(*ORIGIN.names)
 
 
 def fill_locations(store: Store, lines: DataFrame) -> DataFrame:
@@ -133,7 +115,7 @@ def fill_locations(store: Store, lines: DataFrame) -> DataFrame:
             last_delivered("hospital_geocode").alias("new_geocode"),
         )
     )
-    table = store.table(GEO)
+    table = store.traced(GEO)
     stored = table.read().withColumn("fips_code", present("fips_code"))
     filled = stored.join(delivered, "hospital_pk", "left").selectExpr(
         "hospital_pk",
@@ -141,10 +123,11 @@ def fill_locations(store: Store, lines: DataFrame) -> DataFrame:
         "coalesce(hospital_geocode, new_geocode) AS hospital_geocode",
         "fips_code IS NULL AND new_fips IS NOT NULL AS fips_filled",
         "hospital_geocode IS NULL AND new_geocode IS NOT NULL AS geocode_filled",
+        *ORIGIN.names,
     )
     updated = materialize(filled, "locations")
     table.replace(updated)
-    return updated
+    return updated.drop(*ORIGIN.names)
 
 
 def upsert_weekly_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +152,34 @@ def upsert_hospital_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table after its gaps have been filled from the capacity files."""
     return fill_locations(scratch_store(spark, data_dir, GEO), scan(spark, data_dir, WEEKLY_FEED))
+
+
+def _merge_latest(store: Store, lines: DataFrame, rule: LoadRule) -> DataFrame:
+    spec, table = rule.table, store.traced(rule.table)
+    files = summarize_files(lines, rule.feed)
+    candidates = materialize(rule.candidates(well_formed(lines, files)), "corrections")
+
+    def set_aside() -> None:
+        MalformedLines(store, rule.feed).keep(lines, files)
+        unusable = candidates.where("bad_column IS NOT NULL")
+        Quarantine(store, spec.name, CORRECTION_REJECTS).keep(unusable, files)
+
+    def pick_latest() -> DataFrame:
+        winners = last_per_key(candidates.where("bad_column IS NULL"), spec.key, LOAD_ORDER)
+        return materialize(winners.select(spec.columns), "latest")
+
+    latest, _ = run_concurrently(store.spark, pick_latest, set_aside)
+    stored, key, date = table.read(), list(spec.key), spec.partition_by
+    stored_keys = prune_to_batch(stored, latest, key, date).select(key).distinct()
+    replaced = materialize(stored_keys.join(latest, key, "left_semi"), "replaced-keys")
+
+    dates = distinct_dates(replaced, date)
+    is_rewritten = is_one_of(date, dates)
+    survivors = join_by_date(stored.where(is_rewritten), replaced, key, date, "left_anti")
+    table.replace(survivors.unionByName(latest, allowMissingColumns=True), dates)
+
+    kept = survivors.unionByName(stored.where(~is_rewritten)).drop(*ORIGIN.names)
+    merged = latest.join(replaced.withColumn("merge_action", F.lit("replaced")), key, "left")
+    return merged.fillna({"merge_action": "inserted"}).unionByName(
+        kept.withColumn("merge_action", F.lit("kept"))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -59,6 +59,13 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def extended(self, further: StructType) -> TableSpec:
+        """The same table with further columns, which read as null from files that lack them."""
+        return replace(self, schema=StructType([*self.schema, *further]))
+
+
+# A loaded row also keeps the file that it came from, and its line there if it had to be repaired.
+ORIGIN = struct_of(file_date=DateType(), checksum=StringType(), repaired_line=LongType())
 
 WEEKLY_INFO = TableSpec(
     "weekly_info",

@@ -2,7 +2,7 @@
 
 A *delivery* is one headered CSV file, or a folder of parts with one header, in name order. Its
 *lines* keep every cell as text, with `file_date`, the day of delivery, and `line_id`, the record's
-place in the delivery.
+place in the delivery. A *malformed* line has no cells, but its `fault` and its raw `record`.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import csv
 import datetime
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,7 +22,6 @@ from pyspark.sql.types import StringType
 from carelens.operators.keys import union_all
 from carelens.runtime import materialize, small_table
 from carelens.schemas import LOAD_ORDER, METRICS, QUALITY_FEED, WEEKLY_FEED, TableSpec, struct_of
-from carelens.sources import large_csv
 from carelens.sources.files import Location
 
 # RFC 4180: a quote inside a cell is doubled, and spaces around a cell belong to it.
@@ -32,8 +32,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A single file larger than this is read by many tasks.
-LARGE_FILE_BYTES = 256 * 2**20
+# What a malformed line has in place of its cells, and its two faults.
+DAMAGE = struct_of(fault=StringType(), record=StringType())
+TOO_MANY_CELLS = "more cells than the header"
+UNCLOSED_QUOTE = "unclosed quote"
+
+_WELL_FORMED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # An archived file that spans several snapshots is written with each line's date in this column.
 LINE_SNAPSHOT_HEADER = "Archived Snapshot Date"
@@ -91,21 +96,41 @@ QUALITY_CSV = FeedFormat(
 
 @dataclass(frozen=True)
 class Delivery:
-    """A delivered file. Rating files also have the date of the snapshot that they hold."""
+    """A delivered file. Rating files also have the date of the snapshot that they hold.
+
+    If cells may hold line breaks (`multi_line`), only reading from the start tells where a record
+    ends, so one task reads each file or part. Otherwise any number of tasks share a file.
+    """
 
     path: str
     file_date: datetime.date
     snapshot_date: datetime.date | None = None
+    multi_line: bool = True
 
     @classmethod
-    def of(cls, path: str, snapshot_date: datetime.date | str | None = None) -> Delivery:
-        """The delivery day is the `yyyy-MM-dd` in the file's name, else the snapshot date."""
+    def of(
+        cls, path: str, snapshot_date: datetime.date | str | None = None, multi_line: bool = True
+    ) -> Delivery:
+        """The delivery day is the `yyyy-MM-dd` in the file's name, else the snapshot date.
+
+        Unless it is given, the snapshot date is that of a folder `snapshot_date=<day>` in the path.
+        """
+        in_path = re.search(r"\bsnapshot_date=([^/]*)/", path)
+        snapshot_date = snapshot_date or (in_path and in_path[1])
         snapshot = None if snapshot_date is None else _parse_date(str(snapshot_date))
-        in_name = re.search(r"\d{4}-\d\d-\d\d", path.rstrip("/").rpartition("/")[2])
+        in_name = re.search(r"\d{4}-\d\d-\d\d", _file_name(path))
         file_date = _parse_date(in_name.group()) if in_name else snapshot
         if file_date is None:
             raise FeedError(f"the name of {path} holds no delivery day as yyyy-MM-dd")
-        return cls(path, file_date, snapshot)
+        return cls(path, file_date, snapshot, multi_line)
+
+    @property
+    def name(self) -> str:
+        return _file_name(self.path)
+
+    @property
+    def feed(self) -> FeedFormat:
+        return WEEKLY_CSV if self.snapshot_date is None else QUALITY_CSV
 
 
 def find_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
@@ -114,6 +139,16 @@ def find_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
     return [Delivery.of(f"{location}/{name}") for name in location.names()]
 
 
+def in_runs(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
+    """Cut a sequence of deliveries wherever the day does not rise. Each run can be read at once."""
+    runs: list[list[Delivery]] = []
+    for delivery in deliveries:
+        if not runs or delivery.file_date <= runs[-1][-1].file_date:
+            runs.append([])
+        runs[-1].append(delivery)
+    return runs
+
+
 def require_dates(deliveries: Sequence[Delivery], feed: FeedFormat) -> None:
     """Fail unless every delivery has the dates that a load of this feed needs."""
     for delivery in deliveries:
@@ -125,33 +160,41 @@ def require_dates(deliveries: Sequence[Delivery], feed: FeedFormat) -> None:
 def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFormat) -> DataFrame:
     """Read deliveries into lines, taking the required columns by name and ignoring the others.
 
-    The CSV is parsed once, here, so a file that lacks a column fails before anything is loaded.
-    So does one with a line of too many cells, whose figures would land in the wrong columns.
+    The CSV is parsed once, here, so a file that lacks a column or cannot be read fails before
+    anything is loaded. A malformed line never stops, shifts or hides another, and the cells that a
+    short line lacks are null.
     """
     for day, count in Counter(delivery.file_date for delivery in deliveries).items():
         if count > 1:
-            raise FeedError(f"{count} files are dated {day}; load them one after the other")
-    columns = ["line_id", *feed.dates, *feed.required]
+            raise FeedError(f"{count} files are dated {day}; read them one after the other")
+    columns = ["line_id", *feed.dates, *feed.required, *DAMAGE.names]
     if not deliveries:
-        return small_table(spark, [], feed.lines.schema).selectExpr(*columns)
+        return small_table(spark, [], feed.lines.extended(DAMAGE).schema).selectExpr(*columns)
 
     by_url, by_layout = {}, defaultdict(list)
     for delivery in deliveries:
         location = Location(spark, delivery.path)
-        by_layout[_Layout.of(location, feed)].append(location.pattern)
+        by_layout[_Layout.of(location, feed, delivery.multi_line)].append(location.pattern)
         by_url[location.url] = delivery
-    scans = (layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
-    lines = _numbered(materialize(union_all(scans), "records"), by_url, feed)
+    scans = union_all(layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
+    try:
+        lines = _numbered(materialize(scans, "records"), by_url, feed)
+    except Py4JJavaError as failure:
+        if unreadable := re.search(r"\[FAILED_READ_FILE.*", str(failure)):
+            raise FeedError(unreadable.group()) from failure
+        raise
     if "snapshot_date" in feed.dates:
         snapshot = F.coalesce(F.col("_snapshot").try_cast("date"), "snapshot_date")
         lines = lines.withColumn("snapshot_date", snapshot)
-    shifted = lines.where("_is_too_long").orderBy(*LOAD_ORDER).select(*LOAD_ORDER).first()
-    if shifted:
-        day, line_id = shifted
-        raise FeedError(f"line {line_id} of the file of {day} has more cells than its header")
     return lines.selectExpr(*columns)
 
 
+def with_damage(lines: DataFrame) -> DataFrame:
+    """Give lines that come from a table, and so are well formed, the `DAMAGE` columns too."""
+    absent = [name for name in DAMAGE.names if name not in lines.columns]
+    return lines.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
+
+
 def write_deliveries(
     lines: DataFrame, feed: FeedFormat, folder: str, columns: Sequence[str] | None = None
 ) -> list[Delivery]:
@@ -182,6 +225,10 @@ def write_deliveries(
     return [replace(found, snapshot_date=snapshots.get(found.file_date)) for found in deliveries]
 
 
+def _file_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
 def _parse_date(written: str) -> datetime.date:
     try:
         return datetime.datetime.strptime(written, "%Y-%m-%d").date()
@@ -193,57 +240,80 @@ def _parse_date(written: str) -> datetime.date:
 class _Layout:
     """What deliveries must have in common to be read in one scan."""
 
-    header: tuple[str, ...]
-    in_parts: bool
-    is_large: bool
+    header: str
+    multi_line: bool
 
     @classmethod
-    def of(cls, location: Location, feed: FeedFormat) -> _Layout:
-        in_parts = location.is_folder()
-        if not (location.names() if in_parts else location.exists()):
+    def of(cls, location: Location, feed: FeedFormat, multi_line: bool) -> _Layout:
+        part = location.any_file()
+        if part is None:
             raise FeedError(f"there is no file at {location}")
-        first_part = location / location.names()[0] if in_parts else location
-        header = next(csv.reader([first_part.first_line().removeprefix("\N{BYTE ORDER MARK}")]))
-        absent = [name for name in feed.required.values() if name not in header]
+        try:
+            layout = cls(part.first_line().removeprefix(_BYTE_ORDER_MARK), multi_line)
+            absent = [title for title in feed.required.values() if title not in layout.titles]
+        except (Py4JJavaError, csv.Error) as failure:
+            raise FeedError(f"the header of {part} cannot be read") from failure
         if absent:
             raise FeedError(f"{location} lacks the columns {', '.join(absent)}")
-        return cls(tuple(header), in_parts, not in_parts and location.size() > LARGE_FILE_BYTES)
+        return layout
+
+    @property
+    def titles(self) -> list[str]:
+        return next(csv.reader([self.header]))
 
     def scan(self, spark: SparkSession, paths: list[str], feed: FeedFormat) -> DataFrame:
         """The required cells, with a `_row` that counts up within each `_split` of each `_file`."""
-        # Spark binds a CSV schema by position, and wants a distinct name for every column.
-        spellings = Counter(name.lower() for name in self.header)
-        names = [
-            name if name and spellings[name.lower()] == 1 else f"_c{place}"
-            for place, name in enumerate(self.header)
-        ]
-        schema = struct_of(**dict.fromkeys([*names, "_uneven"], StringType()))
-        options = CSV_OPTIONS | {"columnNameOfCorruptRecord": "_uneven", "columnPruning": "false"}
-        if self.is_large and large_csv.has_line_breaks_in_cells(spark, paths):
-            records = large_csv.whole_records(spark, paths).where("number > 0")
-            parsed = records.withColumn("cells", F.from_csv("text", schema.toDDL(), options))
-            rows = parsed.selectExpr(
-                "file AS _file", "number div 1000000 AS _split", "number AS _row", "cells.*"
-            )
-        else:
-            # Only a folder's first header has been seen, so Spark checks those of its other parts.
-            options |= {"multiLine": not self.is_large, "enforceSchema": not self.in_parts}
-            reader = spark.read.options(**options)
-            rows = reader.csv(paths, schema).selectExpr(
-                "_metadata.file_path AS _file",
-                "_metadata.file_block_start AS _split",
-                "monotonically_increasing_id() AS _row",
-                "*",
-            )
+        titles, record = self.titles, F.col("record")
+        fault = (
+            F.when(record.rlike(rf"\A{_record_form(len(titles))}\z"), None)
+            .when(record.rlike(rf"\A{_record_form()}\z"), TOO_MANY_CELLS)
+            .otherwise(UNCLOSED_QUOTE)
+        )
+        parsed = F.from_csv(record, _text_columns(len(titles)), CSV_OPTIONS | {"multiLine": "true"})
         cells = (
-            f"`{names[self.header.index(title)]}` AS {name}"
-            if title in self.header
-            else f"string(NULL) AS {name}"
+            f"cells._{titles.index(title)} AS {name}" if title in titles else f"'' AS {name}"
             for name, title in (feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}).items()
         )
-        # Spark marks short lines as uneven too, but those have nothing in the last column.
-        is_too_long = f"_uneven IS NOT NULL AND `{names[-1]}` IS NOT NULL AS _is_too_long"
-        return rows.selectExpr("_file", "_split", "_row", is_too_long, *cells)
+        return (
+            self._records(spark, paths)
+            .withColumns({"_row": F.monotonically_increasing_id(), "fault": fault})
+            .withColumn("cells", F.when(F.isnull("fault"), parsed))
+            .withColumn("_is_header", record.isin(self.header, _BYTE_ORDER_MARK + self.header))
+            .withColumn("record", F.when(F.isnotnull("fault"), record))
+            .selectExpr("_file", "_split", "_row", "_is_header", *cells, *DAMAGE.names)
+        )
+
+    def _records(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The text of each `record` but the blank ones, headers included."""
+        place = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
+        if not self.multi_line:
+            lines = spark.read.text(paths).where("value != ''")
+            return lines.selectExpr(*place, "value AS record")
+
+        # Spark hands out the text only of records that do not fit the schema, so it gets one that
+        # is far too wide. A record that does fit is known to be malformed even without its text.
+        width = 3 * len(self.titles)
+        found = spark.read.options(
+            **CSV_OPTIONS | {"header": "false", "multiLine": "true", "columnPruning": "false"},
+            columnNameOfCorruptRecord="text",
+            unescapedQuoteHandling="STOP_AT_CLOSING_QUOTE",
+        ).csv(paths, f"{_text_columns(width)}, text string")
+        text = F.coalesce("text", F.concat_ws("", "_0", F.lit("," * (width - 1))))
+        # An unclosed quote runs on to the end of a later quoted cell. That text is taken apart into
+        # the damaged line and the whole records behind it.
+        piece = rf"(?=[^\r\n]){_record_form()}(?![^\r\n])|[^\r\n]++"
+        pieces = F.regexp_extract_all(text, F.lit(piece), 0)
+        records = F.when(text.contains("\n") | text.contains("\r"), pieces).otherwise(F.array(text))
+        return found.select(*map(F.expr, place), F.explode(records).alias("record"))
+
+
+def _record_form(most_cells: int | None = None) -> str:
+    further = "*" if most_cells is None else f"{{0,{most_cells - 1}}}"
+    return f"{_WELL_FORMED_CELL}(?:,{_WELL_FORMED_CELL}){further}+"
+
+
+def _text_columns(count: int) -> str:
+    return ", ".join(f"_{place} string" for place in range(count))
 
 
 def _numbered(records: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat) -> DataFrame:
@@ -251,11 +321,18 @@ def _numbered(records: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat)
     earlier = Window.partitionBy("file_date").orderBy("_file", "_split")
     splits = (
         records.groupBy("_file", "_split")
-        .agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+        .agg(
+            F.expr("min(_row) + int(_split = 0) AS _first"),
+            F.expr("count(*) - int(_split = 0) AS _size"),
+            F.expr("_split = 0 AND NOT min_by(_is_header, _row) AS _lacks_header"),
+        )
         .withColumns({name: _date_of_file(by_url, name) for name in feed.dates})
         .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
     )
-    placed = records.join(materialize(splits, "splits"), ["_file", "_split"])
+    splits = materialize(splits, "splits")
+    if stray := splits.where("_lacks_header").first():
+        raise FeedError(f"{stray._file} has another header than the other parts")
+    placed = records.join(splits, ["_file", "_split"]).where("_row >= _first")
     return placed.withColumn("line_id", F.expr("_row + _shift"))
 
 

@@ -14,6 +14,8 @@ _CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _TEXT_READER = "java.io.InputStreamReader"
 _LINE_READER = "java.io.BufferedReader"
 
+_HIDDEN = ("_", ".")
+
 _folders_made_in_this_run: set[str] = set()
 
 
@@ -62,14 +64,27 @@ class Location:
         return self._files.isDirectory(self._path)
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder; 0 if there is none."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def any_file(self) -> Location | None:
+        """This file, or one that has content in this folder, found without listing the others."""
+        if not self.is_folder():
+            return self if self.exists() else None
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(_HIDDEN) and entry.isFile() and entry.getLen():
+                return self / name
+        return None
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def numbers(self, label: str) -> list[int]:
         """The numbers of this folder's subfolders `<label>=<number>`, in ascending order."""

@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.runtime import scratch_folder
-from carelens.schemas import STORE_TABLES, TableSpec
+from carelens.schemas import ORIGIN, STORE_TABLES, TableSpec
 from carelens.sources.files import Location
 from carelens.sources.table import Table
 
+_SETUP = "setup"
+
+
+class PartialTeardown(OSError):
+    """The tables are dropped, but the files in `folders` still take up storage."""
+
+    def __init__(self, folders: list[Location]):
+        self.folders = [folder.uri for folder in folders]
+        self.bytes_left = sum(folder.size() for folder in folders)
+        super().__init__(
+            f"partial teardown: the tables are dropped, but {self.bytes_left} bytes that an earlier"
+            f" run wrote are left for you to delete in {', '.join(self.folders)}"
+        )
+
 
 class Store:
     """The tables under one folder. It needs no metastore and keeps nothing in memory."""
@@ -20,19 +34,29 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.root, spec)
 
+    def traced(self, spec: TableSpec) -> Table:
+        """The table with each row's `ORIGIN`, which a job that rewrites rows must carry over."""
+        return self.table(spec.extended(ORIGIN))
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def records(self) -> Location:
+        """Where loads and streams keep their records: from a second setup on, in `setup=<n>`."""
+        setups = self.root.numbers(_SETUP)
+        return self.root / f"{_SETUP}={setups[-1]}" if setups else self.root
+
     def stream_folder(self, name: str) -> Location:
         """Where the stream of that name keeps its checkpoint and its tables."""
-        return self.root / f"streams/{name}"
+        return self.records() / f"streams/{name}"
 
 
 def set_up_store(spark: SparkSession, location: str, data_dir: str | None = None) -> Store:
     """Create the four tables. If one exists already, fail and change nothing.
 
     They are empty unless a data folder is given. Then they start with its rows, which are read
-    where they lie and never copied or changed.
+    where they lie and never copied or changed. Audits, rejects and checkpoints of earlier tables in
+    the same place stay, but no longer count.
     """
     store = Store(spark, location)
     if data_dir is not None and Location(spark, data_dir).uri == store.root.uri:
@@ -41,23 +65,26 @@ def set_up_store(spark: SparkSession, location: str, data_dir: str | None = None
     existing = [table.spec.name for table in tables if table.exists() or table.is_plain_folder()]
     if existing:
         raise FileExistsError(f"{store.root} already holds {', '.join(existing)}")
+    if {"audits", "streams"} & set(store.records().names()):
+        (store.root / f"{_SETUP}={max(store.root.numbers(_SETUP), default=1) + 1}").create()
     for table in tables:
         table.create(data_dir)
     return store
 
 
-def tear_down_store(spark: SparkSession, location: str) -> list[str]:
+def tear_down_store(spark: SparkSession, location: str) -> None:
     """Drop the four tables and nothing beside them. If one is absent, fail and change nothing.
 
     Tables that this run created go with their files. Older ones can no longer be read and can be
-    set up anew, but deleting their files is left to their owner: the folders are returned.
+    set up anew, but deleting their files is left to their owner: `PartialTeardown` names them.
     """
     tables = [Store(spark, location).table(spec) for spec in STORE_TABLES]
     for table in tables:
         table.require()
     for table in tables:
         table.drop()
-    return [table.folder.uri for table in tables if table.folder.exists()]
+    if left := [table.folder for table in tables if table.folder.exists()]:
+        raise PartialTeardown(left)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:

@@ -5,16 +5,18 @@ Each write goes to a hidden folder and becomes visible in one rename, to `write=
     weekly_info/write=1/collection_week=2022-10-14/part-....parquet
     weekly_info/write=2/collection_week=2022-10-21/part-....parquet
 
-Written files never change. A write that replaces rows says so in a marker file, and readers skip
-what it replaced, so DataFrames read before it stay valid. A write that follows a read takes the
-number after the one that was read. It fails if another writer got there first, and so can neither
-double nor hide that writer's rows.
+Written files never change. Each write notes in one small file which writes count from then on, so
+DataFrames read before it stay valid. A write that follows a read takes the number after the one
+that was read. It fails if another writer got there first, and so can neither double nor hide that
+writer's rows.
 """
 
 from __future__ import annotations
 
 import datetime
+import json
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +28,15 @@ from carelens.sources.files import Location
 
 WRITE = "write"
 
-# Marker files inside a write: the dates whose earlier rows it replaces, the data folder whose
-# rows it stands for instead of holding a copy, and the end of the table.
-_REPLACES = "_REPLACES"
-_ALL_DATES = "*"
-_LINK = "_LINK"
-_DROPPED = "_DROPPED"
+_CONTENTS = "_CONTENTS"
+
+
+class Contents(NamedTuple):
+    """The writes that count, the first that does for each replaced date, and a linked folder."""
+
+    writes: list[int]
+    replaced: dict[str, int]
+    link: str | None = None
 
 
 class Table:
@@ -44,8 +49,7 @@ class Table:
         self._last_read: int | None = None
 
     def exists(self) -> bool:
-        last = self.last_write()
-        return last >= 0 and self._marker(last, _DROPPED) is None
+        return bool(self.contents().writes)
 
     def is_plain_folder(self) -> bool:
         """Whether the table's folder holds files that something else has written."""
@@ -55,17 +59,21 @@ class Table:
         """The number of the latest write. Creating a table is write 0."""
         return max(self.folder.numbers(WRITE), default=-1)
 
+    def contents(self, as_of: int | None = None) -> Contents:
+        """What the table consists of, now or after the write of that number."""
+        numbers = [n for n in self.folder.numbers(WRITE) if as_of is None or n <= as_of]
+        if not numbers:
+            return Contents([], {})
+        return Contents(**json.loads((self._write(numbers[-1]) / _CONTENTS).first_line()))
+
     def create(self, data_dir: str | None = None) -> Table:
         """Create the table: empty, or with its rows in a data folder, which is only read."""
         if self.exists() or self.is_plain_folder():
             raise FileExistsError(f"table {self.folder} exists already")
         if not self.folder.exists():
             self.folder.create()
-        staged = self.folder.new_staging_folder()
-        (staged / _REPLACES).write_line(_ALL_DATES)
-        if data_dir is not None:
-            (staged / _LINK).write_line(Location(self.spark, data_dir).uri)
-        self.commit(staged)
+        number, link = self._next_write(), data_dir and Location(self.spark, data_dir).uri
+        self._publish(self.folder.new_staging_folder(), number, Contents([number], {}, link))
         return self
 
     def create_if_absent(self) -> Table:
@@ -77,13 +85,14 @@ class Table:
         if self.folder.made_in_this_run:
             self.folder.remove()
         else:
-            staged = self.folder.new_staging_folder()
-            (staged / _DROPPED).write_line(self.spec.name)
-            self.commit(staged)
+            self._publish(self.folder.new_staging_folder(), self._next_write(), Contents([], {}))
 
-    def require(self) -> None:
-        if not self.exists():
+    def require(self, as_of: int | None = None) -> Contents:
+        """As `contents`, but fail if the table does not exist."""
+        contents = self.contents(as_of)
+        if not contents.writes:
             raise FileNotFoundError(f"table {self.folder} does not exist")
+        return contents
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they stood after the write of that number."""
@@ -91,20 +100,18 @@ class Table:
 
     def read_with_write(self, as_of: int | None = None) -> DataFrame:
         """As `read`, with the number of the write that brought each row in column `write`."""
-        self.require()
-        writes, current = [], F.lit(True)
-        for number in reversed(self.folder.numbers(WRITE)):
-            if as_of is not None and number > as_of:
-                continue
-            writes.append(number)
-            replaced = self._marker(number, _REPLACES)
-            if replaced == _ALL_DATES:
-                break
-            if replaced:
-                dates = [datetime.date.fromisoformat(day) for day in replaced.split()]
-                current &= (F.col(WRITE) >= number) | ~is_one_of(self.spec.partition_by, dates)
-        self._last_read = max(writes)
-        return self._scan(writes).where(current)
+        writes, replaced, link = self.require(as_of)
+        self._last_read = writes[-1]
+        schema = StructType([*self.spec.schema, StructField(WRITE, IntegerType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
+        rows = reader.parquet(*(f"{self.folder.pattern}/{WRITE}={number}" for number in writes))
+        if link:
+            linked = read_table(Location(self.spark, link), self.spec)
+            rows = rows.unionByName(linked.withColumn(WRITE, F.lit(writes[0])))
+        for number in set(replaced.values()):
+            dates = [day for day, first in replaced.items() if first == number]
+            rows = rows.where((F.col(WRITE) >= number) | ~is_one_of(self.spec.partition_by, dates))
+        return rows.selectExpr(*schema.fieldNames())
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. A write appears at once, so no batch holds half of one."""
@@ -115,66 +122,61 @@ class Table:
         """Add the rows, all or none."""
         self.commit(self.stage(rows), number)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        dates: Collection[datetime.date] | None = None,
-        number: int | None = None,
-    ) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[datetime.date] | None = None) -> None:
         """Put the rows in the place of the whole table, or of the given dates' partitions.
 
         Rows of other dates than the given ones are added to theirs, in the same step.
         """
-        staged = self.stage(rows)
-        replaced = _ALL_DATES if dates is None else " ".join(map(str, sorted(dates)))
-        (staged / _REPLACES).write_line(replaced)
-        self.commit(staged, number)
+        self.commit(self.stage(rows), since=0 if dates is None else None, dates=dates or ())
 
-    def stage(self, rows: DataFrame) -> Location:
-        """Write the rows where no reader looks, ready for `commit`."""
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Location:
+        """Write the rows where no reader looks, ready for `commit`.
+
+        Rebalancing gives a small date one file, and splits a large one over many tasks.
+        """
         staged = self.folder.new_staging_folder()
         typed = rows.selectExpr(*self.spec.columns).to(self.spec.schema)
         by_date = [self.spec.partition_by] if self.spec.partition_by else []
-        if by_date:
-            # Rebalancing gives a small date one file, and splits a large one over many tasks.
+        if by_date and rebalance:
             typed = typed.hint("rebalance", *by_date)
         typed.write.mode("append").partitionBy(*by_date).parquet(staged.uri)
         return staged
 
-    def commit(self, staged: Location, number: int | None = None) -> None:
-        """Make a staged write part of the table, under the given number or the next one."""
-        if number is None:
-            number = 1 + (self.last_write() if self._last_read is None else self._last_read)
-        staged.publish_as(self._write(number))
-        self._last_read = None
+    def commit(
+        self,
+        staged: Location,
+        number: int | None = None,
+        since: int | None = None,
+        dates: Collection[datetime.date] = (),
+    ) -> None:
+        """Make a staged write part of the table, under the given number or the next one.
 
-    def compact(self) -> None:
-        """Rewrite the table in one piece. Every load adds a folder, and late rows small files."""
-        self.replace(self.read())
+        It takes the place of the writes from number `since` on, and of all rows of the `dates`.
+        """
+        number = self._next_write() if number is None else number
+        writes, replaced, link = self.require(number - 1)
+        kept = [earlier for earlier in writes if since is None or earlier < since]
+        replaced |= dict.fromkeys(map(str, dates), number)
+        after = Contents([*kept, number], replaced, link) if kept else Contents([number], {})
+        self._publish(staged, number, after)
 
     def replaced_writes(self, keep: int = 1) -> list[Location]:
-        """The writes before the last `keep` whole replacements, which new readers do not need."""
+        """The writes that none of the table's last `keep` versions reads."""
         numbers = self.folder.numbers(WRITE)
-        fresh_starts = [n for n in numbers if self._marker(n, _REPLACES) == _ALL_DATES][-keep:]
-        return [self._write(number) for number in numbers if number < fresh_starts[0]]
+        still_read = self.contents(numbers[-keep:][0]).writes
+        return [self._write(number) for number in numbers[:-keep] if number not in still_read]
 
-    def _scan(self, writes: list[int]) -> DataFrame:
-        schema = StructType([*self.spec.schema, StructField(WRITE, IntegerType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*(self._write(number).pattern for number in writes))
-        link = self._marker(min(writes), _LINK)
-        if link:
-            linked = read_table(Location(self.spark, link), self.spec)
-            rows = rows.unionByName(linked.withColumn(WRITE, F.lit(min(writes))))
-        return rows.selectExpr(*schema.fieldNames())
+    def _next_write(self) -> int:
+        return 1 + (self.last_write() if self._last_read is None else self._last_read)
+
+    def _publish(self, staged: Location, number: int, contents: Contents) -> None:
+        (staged / _CONTENTS).write_line(json.dumps(contents._asdict()))
+        staged.publish_as(self._write(number))
+        self._last_read = None
 
     def _write(self, number: int) -> Location:
         return self.folder / f"{WRITE}={number}"
 
-    def _marker(self, number: int, name: str) -> str | None:
-        marker = self._write(number) / name
-        return marker.first_line() if marker.exists() else None
-
 
 def read_table(folder: Location, spec: TableSpec) -> DataFrame:
     """Read the `Table` of that name in a folder, or plain Parquet at `<name>[.parquet]`."""

@@ -7,18 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from carelens.schemas import QUALITY_FEED, REPORT_RUNS, STORE_TABLES, WEEKLY_FEED
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the data folder."""
     database = duckdb.connect()
-    for spec in (*STORE_TABLES, WEEKLY_FEED, QUALITY_FEED, REPORT_RUNS):
-        path = Path(data_dir, f"{spec.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.read_parquet(str(files)).create_view(spec.name)
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 

@@ -43,7 +43,9 @@ def large_plans(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def usual_data() -> str:
-    """A data folder of about 800 hospitals."""
+    """A data folder of about 800 hospitals and 1,000 documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test data")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

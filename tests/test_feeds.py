@@ -9,9 +9,10 @@ from datetime import date
 import pytest
 
 from carelens.schemas import QUALITY_FEED, WEEKLY_FEED
-from carelens.sources import feeds
 from carelens.sources.feeds import (
     QUALITY_CSV,
+    TOO_MANY_CELLS,
+    UNCLOSED_QUOTE,
     WEEKLY_CSV,
     Delivery,
     FeedError,
@@ -34,8 +35,7 @@ def ids_in_order(lines):
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 0)
+def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -64,11 +64,13 @@ def test_columns_are_taken_by_name_in_each_file(spark, tmp_path):
     )
 
 
-def test_spreadsheet_exports_and_packed_files(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_spreadsheet_exports_and_packed_files(spark, tmp_path, multi_line):
     text = f"\N{BYTE ORDER MARK}{HEADER},,x.y,X.Y\r\na,{FRIDAY}\r\n\r\nb,{FRIDAY}"
     (tmp_path / "2022-10-21.csv").write_bytes(text.encode())
     (tmp_path / "2022-10-28.csv.gz").write_bytes(gzip.compress(text.encode()))
-    for delivery in find_deliveries(spark, str(tmp_path)):
+    for path in tmp_path.iterdir():
+        delivery = Delivery.of(str(path), multi_line=multi_line)
         assert ids_in_order(read_lines(spark, [delivery], WEEKLY_CSV)) == ["a", "b"]
 
 
@@ -76,18 +78,19 @@ def test_spreadsheet_exports_and_packed_files(spark, tmp_path):
 def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
     ids = [f"h{number * 7919 % 1000}" for number in range(1_000)]
     lines = [weekly_line(one, FRIDAY) for one in ids]
-    delivery = write_csv(tmp_path / "2022-10-21.csv", WEEKLY_CSV, lines)
-    assert ids_in_order(read_lines(spark, [delivery], WEEKLY_CSV)) == ids
+    path = write_csv(tmp_path / "2022-10-21.csv", WEEKLY_CSV, lines).path
+    assert ids_in_order(read_lines(spark, [Delivery.of(path, multi_line=False)], WEEKLY_CSV)) == ids
 
 
 @pytest.mark.usefixtures("small_splits", "large_plans")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_even_within_quoted_cells(spark, tmp_path, line_end):
+def test_quoted_cells_span_lines_and_read_buffers(spark, tmp_path, line_end):
+    csv.field_size_limit(2**21)
     rng = random.Random(6)
     written = ["plain", '5" pipe', '"a\nb"', '"""\n"""']
-    written += ['",\n,"', '"\n\n"', '"a\r\nb"', '"x,""y"""']
+    written += ['",\n,"', '"\n\n"', '"a\r\nb"', '"b\rc"', '"x,""y"""']
     records = [f"{rng.choice(written)},{FRIDAY},{rng.choice(written)}" for _ in range(800)]
-    records[400:400] = ["", '"' + "longer than a split\n" * 200 + '"']
+    records[400:400] = ["", '"' + "longer than a buffer\n" * 60_000 + '"']
     text = line_end.join([HEADER, *records])
     path = tmp_path / "2022-10-21.csv"
     path.write_bytes(text.encode())
@@ -126,16 +129,31 @@ def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
         read_lines(spark, [delivery], WEEKLY_CSV)
 
 
-@pytest.mark.parametrize(("large_from", "first_id"), [(10**9, "a"), (0, "a"), (0, '"a\nb"')])
-def test_a_line_shifted_by_a_stray_comma_is_refused(
-    spark, tmp_path, monkeypatch, large_from, first_id
+@pytest.mark.usefixtures("small_splits")
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        (f"x,{FRIDAY},,,1,2,3,4,5,6,7,8,late, sorry", TOO_MANY_CELLS),
+        (f"x,{FRIDAY},,,1,234,2,3,4,5,6,7,,", TOO_MANY_CELLS),
+        ("x" + "," * 38, TOO_MANY_CELLS),
+        (f'x,{FRIDAY},,,1,2,3,4,5,6,7,8,"oops', UNCLOSED_QUOTE),
+        (f'"x,{FRIDAY},,,1,2,3,4,5,6,7,8,', UNCLOSED_QUOTE),
+    ],
+)
+def test_a_malformed_line_neither_stops_shifts_nor_hides_others(
+    spark, tmp_path, multi_line, record, fault
 ):
-    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", large_from)
-    lines = [f"{first_id},{FRIDAY},,,1,2,3,4,5,6,7,8,", "short", f"c,{FRIDAY},,,1,5,2,3,4,5,6,7,8,"]
+    notes = ["", "", '""', '"a, ""b"""', '"two\nlines"' if multi_line else "", "", "", "", "", ""]
+    records = [f"h{n},{FRIDAY},{n},,1,2,3,4,5,6,7,8,{notes[n % 10]}" for n in range(1, 101)]
+    expected = [(n, f"h{n}", str(n), None, None) for n in range(1, 101)]
+    for damaged in (1, 23, 46, 47, 96):
+        records[damaged - 1], expected[damaged - 1] = record, (damaged, None, None, fault, record)
     path = tmp_path / "2022-10-21.csv"
-    path.write_text("\n".join([f"{HEADER},note", *lines]))
-    with pytest.raises(FeedError, match="line 3 of the file of 2022-10-21"):
-        read_lines(spark, [Delivery.of(str(path))], WEEKLY_CSV)
+    path.write_text("\n".join([f"{HEADER},note", *records]))
+
+    lines = read_lines(spark, [Delivery.of(str(path), multi_line=multi_line)], WEEKLY_CSV)
+    assert_same_rows(lines[["line_id", "hospital_pk", "fips_code", "fault", "record"]], expected)
 
 
 def test_parts_with_another_header_are_refused(spark, tmp_path):
@@ -143,10 +161,19 @@ def test_parts_with_another_header_are_refused(spark, tmp_path):
     parts.mkdir()
     (parts / "1.csv").write_text(f"{HEADER}\na\n")
     (parts / "2.csv").write_text(",".join(reversed(WEEKLY_CSV.required)) + "\nb\n")
-    with pytest.raises(Exception, match="header"):
+    with pytest.raises(FeedError, match="another header"):
         read_lines(spark, [Delivery.of(str(parts))], WEEKLY_CSV)
 
 
+def test_a_packed_file_that_breaks_off_is_refused(spark, tmp_path):
+    text = "\n".join([HEADER, *(f"h{number ** 3}" for number in range(50_000))])
+    path = tmp_path / "2022-10-21.csv.gz"
+    for content in (b"not packed at all", gzip.compress(text.encode())[:-1_000]):
+        path.write_bytes(content)
+        with pytest.raises(FeedError, match="2022-10-21.csv.gz"):
+            read_lines(spark, [Delivery.of(str(path))], WEEKLY_CSV)
+
+
 def test_absent_empty_and_equally_dated_files_are_refused(spark, tmp_path):
     delivery = Delivery.of(str(tmp_path / "2022-10-21.csv"))
     with pytest.raises(FeedError, match="no file"):

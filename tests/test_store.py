@@ -17,7 +17,13 @@ from carelens.runtime import (
 from carelens.schemas import GEO, QUALITY, STORE_TABLES
 from carelens.sources import files
 from carelens.sources.datasets import scan
-from carelens.sources.store import Store, scratch_store, set_up_store, tear_down_store
+from carelens.sources.store import (
+    PartialTeardown,
+    Store,
+    scratch_store,
+    set_up_store,
+    tear_down_store,
+)
 from tests.comparison import assert_same_rows
 from tests.made_up import friday, table
 
@@ -60,7 +66,7 @@ def test_teardown_changes_nothing_if_one_table_is_absent(spark, store):
 
 def test_teardown_removes_its_own_tables_and_nothing_else(spark, store):
     (store.root / "notes.txt").write_line("keep me")
-    assert tear_down_store(spark, store.root.uri) == []
+    tear_down_store(spark, store.root.uri)
     assert store.root.names() == ["notes.txt"]
 
 
@@ -69,7 +75,10 @@ def test_tables_of_an_earlier_run_are_dropped_but_not_deleted(spark, store, tmp_
     written = set(tmp_path.rglob("*.parquet"))
     monkeypatch.setattr(files, "_folders_made_in_this_run", set())
 
-    assert len(tear_down_store(spark, store.root.uri)) == len(STORE_TABLES)
+    with pytest.raises(PartialTeardown) as partial:
+        tear_down_store(spark, store.root.uri)
+    assert len(partial.value.folders) == len(STORE_TABLES)
+    assert partial.value.bytes_left >= sum(path.stat().st_size for path in written)
     assert written and set(tmp_path.rglob("*.parquet")) == written
     with pytest.raises(FileNotFoundError):
         store.read(QUALITY)
@@ -105,16 +114,19 @@ def test_a_rewrite_that_fails_halfway_loses_nothing(spark, store):
     assert_same_rows(quality.read(), rows)
 
 
-def test_compacting_keeps_the_rows_in_one_file_per_small_date(spark, store):
+def test_a_write_can_take_the_place_of_the_latest_writes_or_of_all(spark, store):
     quality = store.table(QUALITY)
-    rows = [("a", friday(0), 1), ("b", friday(0), 2)]
+    rows = [(name, friday(0), 1) for name in "abc"]
     for row in rows:
         quality.append(ratings(spark, row))
-    quality.compact()
+    quality.commit(quality.stage(ratings(spark, *rows[1:])), since=2)
+    assert_same_rows(quality.read(), rows)
+    assert [write.name for write in quality.replaced_writes()] == ["write=2", "write=3"]
+    assert not quality.replaced_writes(keep=2)
 
+    quality.replace(quality.read())
     assert_same_rows(quality.read(), rows)
-    assert len(quality.read().inputFiles()) == 1
-    assert [write.name for write in quality.replaced_writes()] == ["write=0", "write=1", "write=2"]
+    assert len(quality.read().inputFiles()) == 1 and len(quality.replaced_writes()) == 5
 
 
 def test_a_write_number_cannot_be_used_twice(spark, store):
@@ -132,7 +144,7 @@ def test_a_rewrite_cannot_hide_rows_that_were_added_since_it_read(spark, store):
     with pytest.raises(FileExistsError, match="another writer"):
         rewriter.replace(stale)
 
-    rewriter.compact()
+    rewriter.replace(rewriter.read())
     assert store.read(QUALITY).count() == 1
 
 

@@ -27,20 +27,20 @@ def test_cleaning_rewrites_only_the_weeks_that_need_it(spark, store):
     rows = [{"hospital_pk": "a", "collection_week": friday(n), ADULT_BEDS: b} for n, b in beds]
     weekly.append(table(spark, WEEKLY_INFO, rows))
 
-    cleared = cleaning.clear_missing_markers(weekly).where("values_cleared > 0")
+    cleared = cleaning.clear_missing_markers(store).where("values_cleared > 0")
     assert_same_rows(cleared, [(friday(1), ADULT_BEDS, 1), (friday(2), ADULT_BEDS, 1)])
-    assert cleaning.clear_missing_markers(weekly).where("values_cleared > 0").isEmpty()
+    assert cleaning.clear_missing_markers(store).where("values_cleared > 0").isEmpty()
     stored = weekly.read_with_write().select("write", ADULT_BEDS)
     assert_same_rows(stored, [(1, 0), (2, None), (2, 5), (2, None)])
 
 
 def test_removing_repeats_twice_finds_none_the_second_time(spark, awkward_data):
-    weekly = scratch_store(spark, awkward_data, WEEKLY_INFO).table(WEEKLY_INFO)
-    kept = cleaning.remove_repeats(weekly)
+    store = scratch_store(spark, awkward_data, WEEKLY_INFO)
+    kept = cleaning.remove_repeats(store)
 
-    assert_same_rows(weekly.read(), kept.select(WEEKLY_INFO.columns).collect())
+    assert_same_rows(store.read(WEEKLY_INFO), kept.select(WEEKLY_INFO.columns).collect())
     assert not kept.where("copies > 1").isEmpty()
-    assert cleaning.remove_repeats(weekly).where("copies > 1").isEmpty()
+    assert cleaning.remove_repeats(store).where("copies > 1").isEmpty()
 
 
 def test_merging_weekly_corrections(spark, awkward_data):
