@@ -1,6 +1,7 @@
-"""Rehearse moving a data folder into a new store, and retiring a store, in scratch space."""
+"""Start a store afresh, and rehearse creating, resetting and retiring one in scratch space."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,17 @@ from pyspark.sql.types import DoubleType
 
 from carelens.functions.measures import present
 from carelens.operators.keys import union_all
+from carelens.plans.ingest.loader import load_both_feeds
+from carelens.plans.ingest.replays import restore_feeds
 from carelens.runtime import run_concurrently, scratch_folder, small_table
 from carelens.schemas import REPORT_RUNS, STORE_TABLES, TableSpec
 from carelens.sources.datasets import scan
-from carelens.sources.store import set_up_store, tear_down_store
+from carelens.sources.feeds import Delivery
+from carelens.sources.store import PartialTeardown, Store, set_up_store, tear_down_store
 from carelens.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def describe_columns(table: Table) -> DataFrame:
     """One row per column as read back: its place and type, and how many rows have a value in it."""
@@ -35,6 +41,40 @@ def describe_columns(table: Table) -> DataFrame:
     return described.select(F.lit(table.spec.name).alias("table_name"), F.inline("columns"))
 
 
+def start_afresh(
+    spark: SparkSession,
+    location: str,
+    weekly_files: Sequence[Delivery],
+    quality_files: Sequence[Delivery],
+) -> DataFrame:
+    """Tear a store down, set it up again and load the files; count each table's rows at each step.
+
+    `bytes_left` above 0 marks a partial teardown: files that another process wrote, which no
+    longer count but are left for their owner to delete.
+    """
+    store = Store(spark, location)
+
+    def row_counts() -> list[int]:
+        return run_concurrently(spark, *(store.read(spec).count for spec in STORE_TABLES))
+
+    before = row_counts()
+    try:
+        tear_down_store(spark, location)
+    except PartialTeardown as leftovers:
+        log.warning("partial teardown: %d bytes of the old tables remain", leftovers.bytes_left)
+    left = [store.table(spec).folder.size() for spec in STORE_TABLES]
+    set_up_store(spark, location)
+    when_created = row_counts()
+    load_both_feeds(store, weekly_files, quality_files)
+    names = [spec.name for spec in STORE_TABLES]
+    return small_table(
+        spark,
+        zip(names, before, left, when_created, row_counts(), strict=True),
+        "table_name string, rows_before bigint, bytes_left bigint, rows_when_created bigint,"
+        " rows_reloaded bigint",
+    )
+
+
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty store, copy the tables in, and check that a second setup cannot harm it."""
     store = set_up_store(spark, scratch_folder(spark, "store").uri)
@@ -88,6 +128,19 @@ def drop_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill and load a store, start it afresh from the files alone, and count what it then holds."""
+    store = set_up_store(spark, scratch_folder(spark, "store").uri)
+
+    def fill(spec: TableSpec) -> None:
+        store.table(spec).append(scan(spark, data_dir, spec))
+
+    fillings = (partial(fill, spec) for spec in STORE_TABLES)
+    files, *_ = run_concurrently(spark, partial(restore_feeds, spark, data_dir), *fillings)
+    load_both_feeds(store, *files)
+    return start_afresh(spark, store.root.uri, *files)
+
+
 def _raises(error: type[Exception], action: Callable[[], object]) -> bool:
     try:
         action()
