@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import iso_text
+from carelens.operators.dated import prune_to_batch
+from carelens.operators.skew import salted_join
 from carelens.plans.ingest.loader import load_lines
-from carelens.plans.ingest.records import Quarantine
-from carelens.plans.ingest.verdicts import WEEKLY_RULE
+from carelens.plans.ingest.records import Quarantine, count_outcomes
+from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, WEEKLY_RULE, inserted
+from carelens.plans.ingest.withdrawals import withdrawn_files
 from carelens.plans.lines import usable_weeks
 from carelens.runtime import materialize
-from carelens.schemas import LOAD_ORDER, METRICS, WEEKLY_FEED, WEEKLY_INFO
+from carelens.schemas import METRICS, ORIGIN, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
 from carelens.sources.store import Store, scratch_store
 from carelens.sources.table import WRITE
@@ -35,16 +38,34 @@ def repaired_week(cell: str) -> Column:
 def repair_rejects(store: Store) -> DataFrame:
     """Load the rejects of `weekly_info` that repairs make usable, and return the audit.
 
-    They go through the ordinary load, so one whose hospital week has since been stored is a
-    duplicate, and a second run adds nothing. The quarantine keeps all lines as they were delivered.
+    A repaired line joins the other lines that its file has for the hospital week, as it would have
+    if it had come clean. It is a duplicate if the week's rows come from anywhere else, or if it has
+    been repaired before. The quarantine keeps all lines as they were delivered.
     """
     repairs = {metric: repaired_number(metric) for metric in METRICS}
-    rejects = Quarantine(store, WEEKLY_INFO.name).lines().drop("bad_column", "reject_reason")
-    repaired = rejects.withColumns({"collection_week": repaired_week("collection_week"), **repairs})
-    # A file that was delivered in two versions may have left the same line twice.
-    lines = materialize(repaired.distinct(), "repaired")
-    now_usable = lines.join(usable_weeks(lines), list(LOAD_ORDER), "left_semi")
-    return load_lines(store, now_usable, [WEEKLY_RULE])
+    repaired = (
+        Quarantine(store, WEEKLY_INFO.name)
+        .lines()
+        .where(~F.col("checksum").isin(withdrawn_files(store)))
+        .withColumns({"collection_week": repaired_week("collection_week"), **repairs})
+    )
+    usable = usable_weeks(repaired).withColumnRenamed("line_id", "repaired_line")
+    lines = materialize(usable, "repaired")
+    table, key = store.traced(WEEKLY_INFO), list(WEEKLY_INFO.key)
+    stored = prune_to_batch(table.read(), lines, key, WEEKLY_INFO.partition_by)
+
+    def claims(rows: DataFrame, precedence: int) -> DataFrame:
+        return rows.selectExpr(*key, f"({precedence} AS precedence, file_date, checksum) AS claim")
+
+    both = claims(stored, 0).union(claims(lines, 1))
+    owners = both.groupBy(*key).agg(F.min("claim")["checksum"].alias("owner"))
+    done = stored.where("repaired_line IS NOT NULL").selectExpr(*ORIGIN.names, "true AS is_done")
+    outcome = F.when(F.expr("checksum = owner AND is_done IS NULL"), INSERTED).otherwise(DUPLICATE)
+    matched = salted_join(lines, owners, key).join(done, ORIGIN.names, "left")
+    judged = materialize(matched.withColumn("outcome", outcome), "repair-verdicts")
+    table.append(inserted(judged))
+    audit = count_outcomes(judged.withColumn("dropped_repeats", F.lit(0)))
+    return audit.withColumn("table_name", F.lit(WEEKLY_INFO.name))
 
 
 def load_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:

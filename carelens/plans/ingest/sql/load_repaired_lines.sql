@@ -1,4 +1,4 @@
--- The repaired rejects stand in for the feed, and the keys after the first load for the table.
+-- A repaired line loads if its key belongs to its own file, or to no file or stored row yet.
 WITH first_load AS {{weekly_verdicts}},
 repaired AS (
     SELECT
@@ -18,12 +18,15 @@ repaired AS (
     FROM weekly_feed
     WHERE line_id IN (SELECT line_id FROM first_load WHERE outcome = 'rejected')
 ),
-stored_keys AS (
-    SELECT hospital_pk, collection_week FROM weekly_info
-    UNION ALL
-    SELECT hospital_pk, collection_week FROM first_load WHERE outcome = 'inserted'
-)
-SELECT * FROM (
-    WITH weekly_feed AS (FROM repaired), weekly_info AS (FROM stored_keys)
-    SELECT * FROM {{load_weekly_info}}
+usable AS (WITH weekly_feed AS (FROM repaired) FROM {{usable_lines}}),
+claims AS (
+    SELECT hospital_pk, collection_week, 0 AS precedence, NULL::DATE AS file_date FROM weekly_info
+    UNION ALL SELECT hospital_pk, collection_week, 0, file_date FROM first_load WHERE outcome = 'inserted'
+    UNION ALL SELECT hospital_pk, collection_week, 1, file_date FROM usable
+),
+owners AS (
+    FROM claims
+    QUALIFY row_number() OVER (PARTITION BY hospital_pk, collection_week ORDER BY precedence, file_date) = 1
 )
+SELECT hospital_pk, collection_week, COLUMNS('7_day')
+FROM usable SEMI JOIN owners USING (hospital_pk, collection_week, file_date)

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.drills import LoadStopped, load_and_stop_halfway
 from carelens.plans.ingest.loader import load_lines, load_quality_files, load_weekly_files
-from carelens.plans.ingest.records import COUNTERS, Quarantine, audit_table
+from carelens.plans.ingest.records import (
+    COUNTERS,
+    LINE_COUNTERS,
+    MalformedLines,
+    Quarantine,
+    audit_table,
+)
 from carelens.plans.ingest.repairs import repair_rejects
 from carelens.plans.ingest.verdicts import Repeats
 from carelens.schemas import (
@@ -25,7 +31,7 @@ from carelens.schemas import (
     WEEKLY_INFO,
 )
 from carelens.sources.datasets import scan
-from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedError
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, FeedError
 from carelens.sources.store import scratch_store
 from tests.comparison import assert_same_rows
 from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
@@ -138,16 +144,19 @@ def test_rejects_with_one_sensible_reading_are_repaired_and_loaded_once(store, t
         weekly_line("unclear", FRIDAY, "1,234"),
         weekly_line("no such day", "30.02.2022", 1),
         weekly_line("supplied", FRIDAY, "1,5"),
-        weekly_line("supplied", FRIDAY, 2),
+        weekly_line("two sites", FRIDAY, "3,5"),
+        weekly_line("two sites", FRIDAY, 4),
     ]
     load_weekly(store, tmp_path / "2022-10-28.csv", lines)
+    load_weekly(store, tmp_path / "2022-11-04.csv", [weekly_line("supplied", FRIDAY, 2)])
 
-    assert counters(repair_rejects(store)) == {"weekly_info": (4, 1, 3, 0)}
-    assert counters(repair_rejects(store)) == {"weekly_info": (4, 4, 0, 0)}
-    beds = {"comma": 12.5, "unit": 14, "serial": 1, "supplied": 2}
+    assert counters(repair_rejects(store)) == {"weekly_info": (5, 1, 4, 0)}
+    assert counters(repair_rejects(store)) == {"weekly_info": (5, 5, 0, 0)}
+    beds = [("comma", 12.5), ("unit", 14), ("serial", 1), ("supplied", 2)]
+    beds += [("two sites", 3.5), ("two sites", 4)]
     stored = store.read(WEEKLY_INFO).select("collection_week", "hospital_pk", ADULT_BEDS)
-    assert_same_rows(stored, [(FRIDAY, *row) for row in beds.items()])
-    assert Quarantine(store, "weekly_info").read().count() == 6
+    assert_same_rows(stored, [(FRIDAY, *row) for row in beds])
+    assert Quarantine(store, "weekly_info").read().count() == 7
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -179,6 +188,28 @@ def test_counters_add_up_and_a_second_load_inserts_nothing(spark, empty_data, dr
     assert not any(row.inserted for row in second)
 
 
+def test_malformed_lines_are_counted_and_kept_once_while_the_others_load(spark, store, tmp_path):
+    shifted, unclosed = f"a,{FRIDAY},,,1,234,2,3,4,5,6,7,", f'b,{FRIDAY},,"POINT (1'
+    path = tmp_path / "2022-10-28.csv"
+    path.write_text("\n".join([",".join(WEEKLY_CSV.required), shifted, unclosed, f"a,{FRIDAY},7"]))
+    for inserted in (1, 0):
+        audit = load_weekly_files(spark, [Delivery.of(str(path))], store.root.uri)
+        expected = (3, 1, 1, 1, 1 - inserted, inserted, 0)
+        assert_same_rows(audit.select(*LINE_COUNTERS, *COUNTERS), [expected] * 2)
+
+    assert_same_rows(store.read(GEO), [("a", 7, None)])
+    kept = MalformedLines(store, WEEKLY_CSV).lines().drop("file_date", "checksum")
+    reasons = {shifted: "more cells than the header", unclosed: "unclosed quote"}
+    assert_same_rows(kept, [(n, path.name, *one) for n, one in enumerate(reasons.items(), start=1)])
+
+
+def test_files_of_one_day_load_one_after_the_other(spark, store, tmp_path):
+    sent = {ids: [weekly_line(one, FRIDAY) for one in ids] for ids in ("ab", "bc")}
+    files = [write_csv(tmp_path / f"{FRIDAY}-{ids}.csv", WEEKLY_CSV, sent[ids]) for ids in sent]
+    audit = load_weekly_files(spark, files, store.root.uri).where("table_name = 'weekly_info'")
+    assert_same_rows(audit[["file_name", "inserted"]], [(files[0].name, 2), (files[1].name, 1)])
+
+
 def test_a_file_with_only_a_header_is_audited_as_empty(store, tmp_path):
     audit = load_weekly(store, tmp_path / "2022-10-28.csv", [])
     assert audit == {"weekly_info": (0, 0, 0, 0), "geo": (0, 0, 0, 0)}
