@@ -1,18 +1,24 @@
-"""Find the weekly reports that break their hospital's own pattern."""
+"""Find the weekly reports that break their hospital's own pattern.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Every stored row is a report and gets a score. A health system files a row per site under one id,
+and its sites cannot be told apart from week to week. Such a row is judged by its proportions: how
+far each figure is from what the system's sites of its size usually have.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.measures import comparable, metric_name
-from carelens.operators.keys import ranked
-from carelens.plans.weeks import hospital_weeks
-from carelens.schemas import HOSPITAL, METRICS, WEEKLY_INFO
+from carelens.functions.measures import all_present, metric_name
+from carelens.operators.skew import salted_join
+from carelens.plans.weeks import hospital_weeks, report_week
+from carelens.runtime import materialize
+from carelens.schemas import ADULT_COVERAGE, HOSPITAL, METRICS, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
-# How many reports each state's queue for checking holds, and the score that a report needs to be
-# worth a look. Eight figures that are each off by one usual step score less than half of it.
-QUEUE_LENGTH = 25
+# The score that a report needs to be worth a look. Eight figures that are each off by one usual
+# step score less than half of it. Scores that agree to so many decimals share a rank.
 LOWEST_SCORE = 6
+RANKED_DECIMALS = 3
 
 # A figure is compared with this many of the same hospital's figures, the nearest in time.
 NEIGHBOURS = 4
@@ -21,35 +27,20 @@ NEIGHBOURS = 4
 SMALLEST_SPREAD = 0.05
 COUNTING_NOISE = 0.5
 
+# An id with more rows than this in its average week stands for many sites.
+MOST_ROWS_OF_ONE_SITE = 3
 
-def metric_series(weekly: DataFrame) -> DataFrame:
-    """Per hospital and metric's `place`, the `weeks` that have a figure and those `figures`.
+_PLACES = range(len(METRICS))
+_BED_PLACES = [place for place in _PLACES if METRICS[place] != ADULT_COVERAGE]
 
-    `usual_step` is the median change from figure to figure on a log scale, which the errors to be
-    found hardly move. The arrays have one element per week, so the calendar bounds them.
-    """
-    report = F.struct("report_week", F.array(*METRICS).alias("metrics"))
-    histories = hospital_weeks(weekly, *METRICS).groupBy("hospital_pk")
-    given = F.filter("reports", lambda one: F.get(one["metrics"], "place").isNotNull())
-    figures = F.transform("given", lambda one: F.get(one["metrics"], "place"))
-    steps = F.transform("figures", lambda x, n: F.abs(_log_ratio(x, F.get("figures", n - 1))))
-    return (
-        histories.agg(F.sort_array(F.collect_list(report)).alias("reports"))
-        .withColumn("place", F.explode(F.lit(list(range(len(METRICS))))))
-        .withColumn("given", given)
-        .withColumns({"weeks": F.col("given.report_week"), "figures": figures})
-        .withColumn("usual_step", F.get(F.sort_array(steps), F.expr("int(size(figures) / 2)")))
-        .drop("reports", "given")
-    )
 
+def patterns(weekly: DataFrame) -> DataFrame:
+    """Per hospital week and metric's place, `expected_<place>` and `step_<place>`, or nulls.
 
-def surprises(weekly: DataFrame) -> DataFrame:
-    """Each figure of each hospital week, by its metric's `place`, and how much of a `surprise`.
-
-    A figure is `expected` to be the median of the hospital's two figures before and two after it;
-    at either end, the other side makes up the number. That follows a COVID wave or a new ward, and
-    one wrong neighbour does not move it. The deviation from it, on a log scale, is measured in the
-    hospital's usual steps. A metric with fewer than five figures has no pattern and is left out.
+    A figure is expected to be the median of the hospital's two figures before and two after it; at
+    either end, the other side makes up the number. That follows a COVID wave or a new ward, and one
+    wrong neighbour does not move it. The step is the median change from figure to figure on a log
+    scale. A metric with fewer than five figures has no pattern.
     """
     first = F.expr(f"least(greatest(nth - {NEIGHBOURS // 2}, 0), size(figures) - {NEIGHBOURS + 1})")
     a, b, c, d = (
@@ -59,59 +50,144 @@ def surprises(weekly: DataFrame) -> DataFrame:
     middle_two = F.greatest(F.least(a, b), F.least(c, d)) + F.least(
         F.greatest(a, b), F.greatest(c, d)
     )
-    value, expected = F.col("value"), F.col("expected")
-    spread = F.col("usual_step") + SMALLEST_SPREAD + COUNTING_NOISE / F.sqrt(expected + 1)
+    side_by_side = (
+        F.expr(f"max(if(place = {place} AND first >= 0, {name}, NULL)) AS {name}_{place}")
+        for place in _PLACES
+        for name in ("expected", "step")
+    )
     return (
-        metric_series(weekly)
-        .select("*", F.posexplode_outer("figures").alias("nth", "value"))
+        _series(weekly)
+        .select("*", F.posexplode("weeks").alias("nth", "report_week"))
         .withColumn("first", first)
-        .where("first >= 0")
-        .withColumns({"report_week": F.get("weeks", "nth"), "expected": middle_two / 2})
-        .withColumn("surprise", F.abs(_log_ratio(value, expected)) / spread)
-        .select("hospital_pk", "report_week", "place", "value", "expected", "surprise")
+        .withColumn("expected", middle_two / 2)
+        .groupBy("hospital_pk", "report_week", "is_pooled")
+        .agg(*side_by_side)
     )
 
 
 def score_reports(weekly: DataFrame) -> DataFrame:
-    """Each hospital week's `anomaly_score`: the length of the vector of its figures' surprises.
+    """Each row's `anomaly_score`: the length of the vector of its figures' surprises.
 
-    `metric` names the most surprising figure, with its `reported_value` and `expected_value`.
+    A surprise is the deviation from the expected figure on a log scale, in usual steps. `metric`
+    names the most surprising figure, with its `reported_value` and `expected_value`. All four are
+    null for a row none of whose figures has a pattern.
     """
-    scored = (
-        surprises(weekly)
-        .groupBy("hospital_pk", "report_week")
-        .agg(
-            F.expr("sqrt(sum(surprise * surprise))").alias("anomaly_score"),
-            F.max_by("place", "surprise").alias("metric"),
-            F.max_by("value", "surprise").alias("reported_value"),
-            F.max_by("expected", "surprise").alias("expected_value"),
+    rows = weekly.select(*WEEKLY_INFO.key, report_week(), *all_present(*METRICS))
+    key = ["hospital_pk", "report_week"]
+    known = materialize(patterns(weekly), "patterns")
+    single = salted_join(rows, known, key, "left").where("is_pooled IS NOT TRUE")
+    pooled = materialize(known.where("is_pooled"), "pooled-patterns")
+    compared = single.unionByName(_fitted_to_sites(salted_join(rows, pooled, key)))
+
+    def figure(place: int) -> Column:
+        value, expected = F.col(METRICS[place]), F.col(f"expected_{place}")
+        spread = F.col(f"step_{place}") + SMALLEST_SPREAD + COUNTING_NOISE / F.sqrt(expected + 1)
+        surprise = F.abs(_log_ratio(value, expected)) / spread
+        facts = {"surprise": surprise, "place": F.lit(place), "value": value, "expected": expected}
+        return F.struct(*(fact.alias(name) for name, fact in facts.items()))
+
+    squares = " + ".join(f"nvl(pow(figures[{place}].surprise, 2), 0)" for place in _PLACES)
+    return (
+        compared.withColumn("figures", F.array(*map(figure, _PLACES)))
+        .withColumn("worst", F.array_max("figures"))
+        .withColumn("worst", F.when(F.isnotnull("worst.surprise"), F.col("worst")))
+        .select(
+            *WEEKLY_INFO.key,
+            F.expr(f"if(worst IS NULL, NULL, sqrt({squares})) AS anomaly_score"),
+            metric_name("worst.place"),
+            F.col("worst.value").alias("reported_value"),
+            F.col("worst.expected").alias("expected_value"),
         )
     )
-    return scored.withColumn("metric", metric_name("metric"))
 
 
-def check_queues(weekly: DataFrame, hospital: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
-    """Each state's most unusual reports. Hospitals without a known state share one queue."""
+def check_queues(weekly: DataFrame, hospital: DataFrame, top: int | None = None) -> DataFrame:
+    """Every report with its score, whether it `has_pattern`, and whether it `needs_check`.
+
+    Those that do have a `check_rank` in their state, and hospitals without a known state share one
+    queue. With `top`, only the reports up to that rank are returned.
+    """
     names = hospital.select("hospital_pk", "hospital_name", "state")
-    unusual = score_reports(weekly).where(F.col("anomaly_score") >= LOWEST_SCORE)
-    scored = unusual.join(names, "hospital_pk", "left")
-    order = [comparable("anomaly_score").desc(), "hospital_pk", "report_week"]
-    return ranked(scored, ["state"], order, "check_rank", top=length).select(
-        "state",
-        "check_rank",
-        "hospital_pk",
-        "hospital_name",
-        "report_week",
-        "anomaly_score",
-        "metric",
-        "reported_value",
-        "expected_value",
+    scores = materialize(score_reports(weekly), "scores")
+    named = salted_join(scores, names, ["hospital_pk"], "left")
+    needs_check = (F.col("anomaly_score") >= LOWEST_SCORE).eqNullSafe(True)
+    grade = F.struct("state", F.round("anomaly_score", RANKED_DECIMALS).alias("score"))
+    queued = named.where(needs_check).withColumn("grade", grade)
+    # Ranks come from the number of reports per grade, so that no task sorts a state's reports.
+    down_to_here = Window.partitionBy("grade.state").orderBy(F.desc("grade.score"))
+    rank = F.sum("count").over(down_to_here) - F.col("count") + 1
+    ranks = queued.groupBy("grade").count().select("grade", rank.alias("check_rank"))
+    reports = queued.join(ranks, "grade")
+    if top is None:
+        reports = reports.unionByName(named.where(~needs_check), allowMissingColumns=True)
+    else:
+        reports = reports.where(F.col("check_rank") <= top)
+    return reports.select(
+        *("state", "check_rank", "hospital_pk", "hospital_name", "collection_week"),
+        F.isnotnull("anomaly_score").alias("has_pattern"),
+        needs_check.alias("needs_check"),
+        *("anomaly_score", "metric", "reported_value", "expected_value"),
     )
 
 
-def detect_unusual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each state's least plausible weekly reports, with the figure to look at first."""
-    return check_queues(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL))
+def detect_unusual_reports(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """Score every weekly report, and rank each state's implausible ones for a check."""
+    return check_queues(scan(spark, data_dir, WEEKLY_INFO), scan(spark, data_dir, HOSPITAL), top)
+
+
+def _series(weekly: DataFrame) -> DataFrame:
+    """Per hospital and metric's `place`, the `weeks` that have a figure, and those `figures`.
+
+    The arrays have one element per week, so the calendar bounds them.
+    """
+    report = F.struct("report_week", F.array(*METRICS).alias("metrics"))
+    given = F.filter("reports", lambda one: F.get(one["metrics"], "place").isNotNull())
+    figures = F.transform("given", lambda one: F.get(one["metrics"], "place"))
+    steps = F.transform("figures", lambda x, n: F.abs(_log_ratio(x, F.get("figures", n - 1))))
+    return (
+        hospital_weeks(weekly, *METRICS)
+        .groupBy("hospital_pk")
+        .agg(
+            F.sort_array(F.collect_list(report)).alias("reports"),
+            (F.avg("source_rows") > MOST_ROWS_OF_ONE_SITE).alias("is_pooled"),
+        )
+        .withColumn("place", F.explode(F.lit(list(_PLACES))))
+        .withColumn("given", given)
+        .withColumns({"weeks": F.col("given.report_week"), "figures": figures})
+        .withColumn("step", F.get(F.sort_array(steps), F.expr("int(size(figures) / 2)")))
+        .drop("reports", "given")
+    )
+
+
+def _fitted_to_sites(rows: DataFrame) -> DataFrame:
+    """Turn a health system's pattern into one for each of its rows.
+
+    A site's size is the median ratio of its bed figures to the system's, which one wrong figure
+    does not move. The step becomes how much sites usually differ from that scaled pattern. A zero
+    is taken for a ward that the site does not have.
+    """
+
+    def ratio(place: int) -> Column:
+        value = F.col(METRICS[place])
+        return F.when(value > 0, F.try_divide(value, f"expected_{place}"))
+
+    def scaled(place: int) -> Column:
+        expected = F.when(F.col(METRICS[place]) > 0, F.col(f"expected_{place}"))
+        return expected * F.col("size") if place in _BED_PLACES else expected
+
+    def usual_gap(place: int) -> Column:
+        gap = F.abs(_log_ratio(F.col(METRICS[place]), F.col(f"expected_{place}")))
+        return F.percentile_approx(gap, 0.5).alias(f"step_{place}")
+
+    sites = (
+        rows.withColumn("ratios", F.sort_array(F.array_compact(F.array(*map(ratio, _BED_PLACES)))))
+        .withColumn("size", F.expr("get(ratios, int((size(ratios) - 1) / 2))"))
+        .withColumns({f"expected_{place}": scaled(place) for place in _PLACES})
+        .drop("ratios", "size", *(f"step_{place}" for place in _PLACES))
+    )
+    sites = materialize(sites, "sites")
+    gaps = materialize(sites.groupBy("hospital_pk").agg(*map(usual_gap, _PLACES)), "site-gaps")
+    return salted_join(sites, gaps, ["hospital_pk"])
 
 
 def _log_ratio(figure: Column, other: Column) -> Column:

@@ -12,15 +12,17 @@ however many lines there are, and the odds are fitted on it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.measures import disclosed, metric_name, total
-from carelens.operators.keys import last_per_key
 from carelens.operators.skew import salted_join
 from carelens.plans.data_quality.plausibility import LIMITS
+from carelens.plans.ingest.verdicts import WEEKLY_RULE, inserted, judge
 from carelens.plans.lines import delivered_weeks, valid
 from carelens.runtime import materialize, small_table
 from carelens.schemas import ADULT_COVERAGE, LOAD_ORDER, METRICS, WEEKLY_FEED, WEEKLY_INFO
@@ -80,8 +82,9 @@ def metric_cells(lines: DataFrame) -> DataFrame:
         for place, metric in enumerate(METRICS)
     )
     one_per_metric = f"stack({len(METRICS)}, {facts}) AS (place, value, context, ceiling)"
+    others = [name for name in lines.columns if not name.endswith(METRICS)]
     return (
-        lines.selectExpr(*LOAD_ORDER, *WEEKLY_INFO.key, "is_pooled", one_per_metric)
+        lines.selectExpr(*others, one_per_metric)
         .where("value IS NOT NULL")
         .withColumn("context_class", F.expr(_size_class("context")))
     )
@@ -144,11 +147,14 @@ def withheld_estimates(lines: DataFrame) -> DataFrame:
     )
 
 
-def totals_with_withheld(lines: DataFrame) -> DataFrame:
-    """Per week and metric, the total of hospitals' last lines, without and with estimates."""
-    latest = last_per_key(valid(delivered_weeks(lines)), WEEKLY_INFO.key, LOAD_ORDER)
+def totals_with_withheld(lines: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per week and metric, what a load adds to the weekly table, without and with estimates.
+
+    The lines that the load drops as duplicates are not totalled, but the estimates learn from them.
+    """
+    judged = judge(lines, weekly, replace(WEEKLY_RULE, candidates=delivered_weeks))
     return (
-        with_estimates(latest)
+        inserted(with_estimates(valid(judged)))
         .groupBy("collection_week", "metric")
         .agg(
             F.count("imputed_value").alias("withheld_cells"),
@@ -164,8 +170,9 @@ def impute_withheld_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_totals_with_withheld(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each weekly total understates by counting withheld figures as zero."""
-    return totals_with_withheld(scan(spark, data_dir, WEEKLY_FEED))
+    """Show how much each loaded weekly total understates by counting withheld figures as zero."""
+    lines = scan(spark, data_dir, WEEKLY_FEED)
+    return totals_with_withheld(lines, scan(spark, data_dir, WEEKLY_INFO))
 
 
 def _size_class(name: str) -> str:

@@ -205,11 +205,21 @@ def test_estimates_recover_figures_that_were_withheld_for_being_small(spark):
     error = (result.imputed_value - actual).abs().mean()
     assert error < 0.7 * (result.nearby_value - actual).abs().mean()
     assert result.imputed_value.sum() == pytest.approx(actual.sum(), rel=0.05)
-    totals = frame(withheld.totals_with_withheld(feed))
+    totals = frame(withheld.totals_with_withheld(feed, table(spark, WEEKLY_INFO, [])))
     assert totals.disclosed_total.sum() == pytest.approx(truth[~hidden].sum())
     assert totals.estimated_total.sum() == pytest.approx(truth.sum(), rel=0.005)
 
 
+def test_disclosed_totals_are_those_of_the_loaded_lines(spark, data_dir):
+    sql = f"SELECT collection_week, sum({ADULT_BEDS}) FROM {{{{load_weekly_info}}}} GROUP BY 1"
+    loaded = {week: beds for week, beds in query(data_dir, sql).values if beds > 0}
+    totals = frame(withheld.weekly_totals_with_withheld(spark, data_dir))
+
+    beds = totals[(totals.metric == ADULT_BEDS) & (totals.disclosed_total > 0)]
+    assert_same_rows(beds[["collection_week", "disclosed_total"]].values, loaded.items())
+    assert (totals.estimated_total >= totals.disclosed_total - 1e-6).all()
+
+
 def test_estimates_fit_each_site_of_a_health_system_and_its_capacity(spark):
     # A made-up system files sites of very different sizes, with nearly full ICUs, under one id.
     rng = np.random.default_rng(6)
@@ -227,7 +237,7 @@ def test_estimates_fit_each_site_of_a_health_system_and_its_capacity(spark):
     assert (result.imputed_value <= icu_beds[result.line_id]).all()
 
 
-def test_surprises_equal_a_loop_over_each_hospitals_figures(spark, awkward_data):
+def test_patterns_equal_a_loop_over_each_hospitals_figures(spark, awkward_data):
     sql = "SELECT hospital_pk, report_week, covid FROM {{hospital_weeks}} ORDER BY report_week"
     expected = []
     for hospital_pk, weeks in query(awkward_data, sql).dropna().groupby("hospital_pk"):
@@ -236,12 +246,10 @@ def test_surprises_equal_a_loop_over_each_hospitals_figures(spark, awkward_data)
             nearest = sorted(range(len(figures)), key=lambda other, nth=nth: abs(other - nth))[1:5]
             median = np.median(figures[nearest])
             usual_step = np.quantile(abs(np.diff(np.log1p(figures))), 0.5, method="lower")
-            spread = usual_step + 0.05 + 0.5 / np.sqrt(median + 1)
-            surprise = abs(np.log1p(figures[nth]) - np.log1p(median)) / spread
-            expected.append((hospital_pk, week, median, surprise))
+            expected.append((hospital_pk, week, median, usual_step))
 
-    found = anomalies.surprises(scan(spark, awkward_data, WEEKLY_INFO))
-    of_covid = found.where(F.col("place") == METRICS.index(COVID_BEDS)).drop("place", "value")
+    found, n = anomalies.patterns(scan(spark, awkward_data, WEEKLY_INFO)), METRICS.index(COVID_BEDS)
+    of_covid = found.select("hospital_pk", "report_week", f"expected_{n}", f"step_{n}").dropna()
     assert len(expected) > 100
     assert_same_rows(of_covid, expected)
 
@@ -251,7 +259,7 @@ def test_typing_errors_head_the_queue(spark, usual_data):
     weekly = scan(spark, usual_data, WEEKLY_INFO).withColumn(ADULT_BEDS, F.lit(80.0))
     is_planted = F.pmod(F.xxhash64("hospital_pk", report_week()), F.lit(200)) == 0
     planted = weekly.withColumn(ADULT_BEDS, F.when(is_planted, 1_600.0).otherwise(80.0))
-    keys = frame(weekly.where(is_planted).select("hospital_pk", report_week()).distinct())
+    keys = frame(weekly.where(is_planted).select(*WEEKLY_INFO.key).distinct())
 
     scores = frame(anomalies.score_reports(planted))
     found = scores.merge(keys)
@@ -272,6 +280,40 @@ def test_a_wave_is_usual_and_a_spike_is_not_even_in_the_latest_week(spark):
     queue = anomalies.check_queues(table(spark, WEEKLY_INFO, rows), table(spark, HOSPITAL, []), 2)
     figures = ["reported_value", "expected_value"]
     assert_same_rows(
-        queue.select("check_rank", "hospital_pk", "report_week", *figures),
+        queue.select("check_rank", "hospital_pk", "collection_week", *figures),
         [(1, "late", friday(29), 200, 20), (2, "spike", friday(15), 120, 20)],
     )
+
+
+def test_no_report_is_left_out_and_short_series_are_marked(spark):
+    series = {f"h{n}": [24.0, 24.0, 1000.0 + 10 * n, 24.0, 24.0, 24.0, 24.0] for n in range(40)}
+    rows = [
+        {"hospital_pk": name, "collection_week": friday(week), COVID_BEDS: beds}
+        for name, figures in (series | {"new": [5.0, 500.0], "blank": [None]}).items()
+        for week, beds in enumerate(figures)
+    ]
+    result = anomalies.check_queues(table(spark, WEEKLY_INFO, rows), table(spark, HOSPITAL, []))
+    reports = frame(result)
+
+    assert len(reports) == len(rows)
+    assert sorted(reports[~reports.has_pattern].hospital_pk) == ["blank", "new", "new"]
+    queue = reports[reports.needs_check][["hospital_pk", "check_rank", "anomaly_score"]]
+    scores = [(f"h{n}", 40 - n, np.log((1001 + 10 * n) / 25) / 0.15) for n in range(40)]
+    assert_same_rows(queue.values, scores)
+
+
+def test_a_tenfold_error_at_one_site_of_a_health_system_heads_the_queue(spark):
+    # A made-up system files 200 sites of very different sizes under one id.
+    rng = np.random.default_rng(7)
+    shares = np.array([1, 0.1, 0, 0.05, 0.15, 0.1, 0.08, 0.02])
+    sites = rng.lognormal(5, 1, (200, 1)) * shares * rng.lognormal(0, 0.2, (200, 8))
+    figures = (sites * rng.lognormal(0, 0.05, (8, 200, 8))).round(1)
+    figures[5, 17, 0] *= 10
+    rows = [
+        dict(zip(WEEKLY_INFO.columns, ["system", friday(week), *site], strict=True))
+        for week, of_week in enumerate(figures)
+        for site in of_week
+    ]
+    result = anomalies.check_queues(table(spark, WEEKLY_INFO, rows), table(spark, HOSPITAL, []))
+    found = result.where("needs_check").select("collection_week", "metric", "reported_value")
+    assert_same_rows(found, [(friday(5), ADULT_BEDS, figures[5, 17, 0])])
