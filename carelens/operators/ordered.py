@@ -1,7 +1,7 @@
 """Compare rows with their predecessors.
 
 A plain `lag` sorts a whole key in one task. `with_previous` and `sum_of_steps` instead cut the
-order into *stretches* of even size, however uneven the keys are, and then settle each stretch's
+order into *stretches* of like size, however uneven the keys are, and then settle each stretch's
 first row from the last row of the one before. Rows that tie in the order must agree in their value.
 """
 
@@ -9,16 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carelens.operators.skew import shuffle_partitions
 from carelens.runtime import materialize
 
+# Stretches are uneven, as their bounds are drawn at random, so each task gets several.
+STRETCHES_PER_TASK = 8
+MOST_STRETCHES = 4096
+
+# Each of at most this many tasks puts its own draws forward as bounds.
+MOST_DRAWING_TASKS = 1000
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the value of the key's previous row in the given order; null for its first row."""
-    # Ranges come from a sample, so both uses of the stretches must read the same ones.
     marked = materialize(_in_stretches(rows, keys, order, value), "stretches")
     across = Window.partitionBy(*keys).orderBy("_stretch", "_is_last")
     edges = marked.where("_is_first OR _is_last").withColumn("_previous", F.lag(value).over(across))
@@ -82,19 +89,30 @@ def versions(rows: DataFrame, keys: Sequence[str], date: str, values: Sequence[s
 def _in_stretches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    # Ranging by the input partition last lets even a flood of identical rows be cut. The window
-    # gets the stretches by their number, since hashing would put several into one task.
-    stretches = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_stretch", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows), "_stretch")
-    )
+    """Mark the rows within their stretches. The bounds are fixed first, so one shuffle does."""
+    # Ordering by the input partition last lets even a flood of identical rows be cut.
+    place = F.struct(*keys, *order, F.spark_partition_id().alias("_origin"))
+    stretches = _numbered_by_bounds(rows.withColumn("_place", place))
     within = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    return stretches.drop("_origin").withColumns(
+    return stretches.drop("_place").withColumns(
         {
             "_previous": F.lag(value).over(within),
             "_is_first": F.lag("_stretch").over(within).isNull(),
             "_is_last": F.lead("_stretch").over(within).isNull(),
         }
     )
+
+
+def _numbered_by_bounds(rows: DataFrame) -> DataFrame:
+    """Add as `_stretch` how many of some randomly drawn rows do not come after the `_place`."""
+    wanted = min(STRETCHES_PER_TASK * shuffle_partitions(rows), MOST_STRETCHES) - 1
+    draws = rows.select("_place", F.rand(0).alias("draw")).coalesce(MOST_DRAWING_TASKS)
+    drawn = [text for (text,) in draws.orderBy("draw").select(F.to_json("_place")).take(wanted)]
+    listed = F.from_json(F.lit(f"[{','.join(drawn)}]"), ArrayType(rows.schema["_place"].dataType))
+    # A binary search, of which each step settles one bit of the number.
+    rows = rows.withColumn("_stretch", F.lit(0))
+    for bit in reversed(range(len(drawn).bit_length())):
+        bound = F.get(F.sort_array(listed), F.col("_stretch") + (1 << bit) - 1)
+        step = F.when(bound <= F.col("_place"), 1 << bit).otherwise(0)
+        rows = rows.withColumn("_stretch", F.col("_stretch") + step)
+    return rows

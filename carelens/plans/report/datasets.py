@@ -26,8 +26,7 @@ from carelens.functions.measures import (
 )
 from carelens.operators.keys import ranked
 from carelens.operators.ordered import sum_of_steps, with_previous
-from carelens.operators.skew import salted_join
-from carelens.plans.weeks import trailing_window, with_hospital
+from carelens.plans.weeks import rows_with_hospital, trailing_window, with_hospital
 from carelens.runtime import small_table
 from carelens.schemas import (
     ADULT_BEDS,
@@ -160,15 +159,10 @@ def rank_by_covid_share(per_state: DataFrame) -> DataFrame:
 def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
     """Per date and hospital type, the unweighted mean of its rows' utilization in percent."""
     utilization = finite(percent(ADULT_COVERAGE, ADULT_BEDS))
-    per_hospital = (
-        window.withColumn("utilization", utilization)
-        .groupBy("end_date", "collection_week", "hospital_pk")
-        .agg(*mean_parts("utilization"))
-    )
     return (
-        with_hospital(per_hospital, hospital, "hospital_type")
+        rows_with_hospital(window, hospital, "hospital_type")
         .groupBy("end_date", "collection_week", "hospital_type")
-        .agg(pooled_mean("utilization").alias("hospital_utilization"))
+        .agg(F.avg(utilization).alias("hospital_utilization"))
     )
 
 
@@ -200,13 +194,10 @@ def covid_increase_by_week(window: DataFrame, hospital: DataFrame) -> DataFrame:
     Totals are decimals, because a change of exactly half a bed must round the same way in any order
     of summing.
     """
-    per_hospital = window.groupBy("end_date", "collection_week", "hospital_pk").agg(
-        F.sum(present(COVID_BEDS).cast("decimal(38, 6)")).alias("covid_beds")
-    )
     totals = (
-        with_hospital(per_hospital, hospital, "state")
+        _covid_rows(window, hospital)
         .groupBy("end_date", "state", "collection_week")
-        .agg(F.expr("coalesce(sum(covid_beds), 0) AS covid_beds"))
+        .agg(F.expr("coalesce(sum(CAST(covid_beds AS decimal(38, 6))), 0) AS covid_beds"))
     )
     by_date = Window.partitionBy("end_date", "state").orderBy("collection_week")
     change = F.bround(F.col("covid_beds") - F.lag("covid_beds").over(by_date))
@@ -232,8 +223,7 @@ def chart_series(by_rating: DataFrame, used: DataFrame) -> DataFrame:
 
 def _covid_rows(window: DataFrame, hospital: DataFrame) -> DataFrame:
     values = window.select("end_date", *WEEKLY_INFO.key, present(COVID_BEDS).alias("covid_beds"))
-    states = hospital.select("hospital_pk", "state").where("state IS NOT NULL")
-    return salted_join(values, states, ["hospital_pk"])
+    return rows_with_hospital(values, hospital, "state")
 
 
 def _rounded_change(previous: Column, current: Column) -> Column:

@@ -71,7 +71,7 @@ def top_states_covid_increase(
 def covid_row_change(
     spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
 ) -> DataFrame:
-    """Every row-to-row change behind the report's ten states, to trace a surprising rise."""
+    """Every state's row-to-row changes in COVID beds, which the report sums to rank the states."""
     window = _window(spark, data_dir, end_date)
     return datasets.covid_changes(window, scan(spark, data_dir, HOSPITAL)).drop("end_date")
 

@@ -29,12 +29,10 @@ def reporting_hospitals(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
     Each state and date is sketched once. Windows and the national figure merge those sketches.
     """
     per_date = (
-        weekly.groupBy(*WEEKLY_INFO.key)
-        .count()
-        .join(hospital.select("hospital_pk", "state"), "hospital_pk", "left")
+        salted_join(weekly, hospital.select("hospital_pk", "state"), ["hospital_pk"], "left")
         .groupBy("state", "collection_week")
         .agg(
-            F.sum("count").alias("record_count"),
+            F.count("*").alias("record_count"),
             F.hll_sketch_agg(F.xxhash64("hospital_pk"), HLL_REGISTER_BITS).alias("sketch"),
         )
     )

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from carelens.functions.dates import LOOKBACK_DAYS, WEEK_DAYS
 from carelens.functions.measures import comparable, exceeds, present, total
 from carelens.plans.report.datasets import rank_by_covid_share, with_reported_capacity
-from carelens.plans.weeks import hospital_weeks, over_days, per_end_date, week_before, with_hospital
+from carelens.plans.weeks import (
+    hospital_weeks,
+    over_days,
+    per_end_date,
+    rows_with_hospital,
+    week_before,
+    with_hospital,
+)
 from carelens.schemas import ADULT_BEDS, COVID_BEDS, COVID_ICU, HOSPITAL, WEEKLY_INFO
 from carelens.sources.datasets import scan
 
@@ -72,15 +79,10 @@ def rolling_shares(weekly: DataFrame, hospital: DataFrame) -> DataFrame:
 
     Rows are summed per state and date first. Only those sums are repeated for each window.
     """
-    per_hospital = (
-        with_reported_capacity(weekly)
-        .groupBy(*WEEKLY_INFO.key)
-        .agg(F.sum(ADULT_BEDS).alias("beds"), F.sum(present(COVID_BEDS)).alias("covid_beds"))
-    )
     per_date = (
-        with_hospital(per_hospital, hospital, "state")
+        rows_with_hospital(with_reported_capacity(weekly), hospital, "state")
         .groupBy("state", "collection_week")
-        .agg(F.sum("beds").alias("beds"), F.sum("covid_beds").alias("covid_beds"))
+        .agg(F.sum(ADULT_BEDS).alias("beds"), F.sum(present(COVID_BEDS)).alias("covid_beds"))
     )
     return rank_by_covid_share(
         per_end_date(per_date, weekly)

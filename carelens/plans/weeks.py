@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.dates import LOOKBACK_DAYS, WEEK_DAYS, in_window, nearest_friday
 from carelens.functions.measures import percent, present
+from carelens.operators.skew import salted_join
 from carelens.schemas import ICU_BEDS, ICU_USED
 
 
@@ -88,6 +89,12 @@ def with_hospital(rows: DataFrame, hospital: DataFrame, group: str, *others: str
     return rows.join(known, "hospital_pk")
 
 
+def rows_with_hospital(weekly: DataFrame, hospital: DataFrame, group: str) -> DataFrame:
+    """As `with_hospital`, for weekly rows as they are stored, of which one id may have most."""
+    known = hospital.select("hospital_pk", group).where(F.isnotnull(group))
+    return salted_join(weekly, known, ["hospital_pk"])
+
+
 def with_rating_in_force(rows: DataFrame, quality: DataFrame, day: str) -> DataFrame:
     """Add `rating` and `rating_date` of the hospital's latest snapshot on or before a row's day.
 

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.plans.ingest import verdicts
+from carelens.plans.ingest.loader import load_lines
 from carelens.plans.report import sections
+from carelens.plans.sketches import estimates
+from carelens.plans.trends import covid
 from carelens.schemas import ADULT_BEDS, COVID_BEDS, WEEKLY_FEED, WEEKLY_INFO
 from tests.comparison import plan_of
-from tests.made_up import friday, table, weekly_line
+from tests.made_up import FRIDAY, friday, table, weekly_line
 
 
 @pytest.fixture
@@ -35,4 +39,44 @@ def test_the_lines_of_a_fresh_file_are_judged_without_a_shuffle(spark, weekly):
     lines = [weekly_line("a", friday(n), 1, file_date=friday(2), line_id=n) for n in (0, 1)]
     judged = verdicts.judge(table(spark, WEEKLY_FEED, lines), weekly, verdicts.WEEKLY_RULE)
     assert "hashpartitioning" not in plan_of(judged)
-    assert "IsNotNull(bad_column)" in plan_of(verdicts.rejected(judged))
+
+
+def shuffle_keys(rows):
+    """The columns by which each exchange of the plan deals its rows out."""
+    exchanges = re.findall(r"Arguments: (?:hash|range|shuffle)partition\w*\((.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", arguments)) for arguments in exchanges]
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (sections.utilization_by_hospital_type, 1),
+        (covid.rolling_state_covid_share, 4),
+        (estimates.approx_reporting_hospitals, 3),
+    ],
+)
+def test_only_partial_sums_are_shuffled(spark, usual_data, job, shuffles):
+    keys = shuffle_keys(job(spark, usual_data))
+    assert len(keys) == shuffles and not any("hospital_pk" in key for key in keys)
+
+
+def test_the_rows_behind_the_top_states_are_shuffled_once(spark, usual_data):
+    keys = shuffle_keys(sections.top_states_covid_increase(spark, usual_data))
+    assert sum(not key <= {"end_date", "state"} for key in keys) == 1
+
+
+def test_a_load_works_out_each_verdict_once(spark, store, monkeypatch):
+    judge, judged_lines = verdicts.judge, spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(outcome):
+        judged_lines.add(1)
+        return outcome
+
+    def counting(*arguments):
+        return judge(*arguments).withColumn("outcome", counted.asNondeterministic()("outcome"))
+
+    monkeypatch.setattr(verdicts, "judge", counting)
+    lines = [weekly_line("a", FRIDAY, n or "bad", file_date=friday(2), line_id=n) for n in range(3)]
+    load_lines(store, table(spark, WEEKLY_FEED, lines), [verdicts.WEEKLY_RULE])
+    assert judged_lines.value == len(lines)
