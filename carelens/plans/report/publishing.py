@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.dates import window_start
 from carelens.operators.keys import distinct_dates, ranked, union_all
-from carelens.plans.ingest.loader import load_quality_files, load_weekly_files
+from carelens.plans.ingest.loader import load_both_feeds
 from carelens.plans.report import datasets
 from carelens.runtime import collect_summary, run_concurrently, small_table
 from carelens.schemas import HOSPITAL, METRICS, QUALITY, WEEKLY_INFO
@@ -89,7 +89,8 @@ class Report:
     """A published report: `<folder>/edition=<number>/<dataset>`. The latest edition counts.
 
     All datasets of an edition appear in one rename, so no reader sees a mix of two editions.
-    A report `by_run` holds the datasets of many runs, partitioned by `run_id`.
+    A report `by_run` holds the datasets of many runs, partitioned by `run_id`, and an edition
+    replaces only the runs that it has.
     """
 
     def __init__(self, folder: Location, by_run: bool = False):
@@ -120,15 +121,30 @@ class Report:
         run_concurrently(self.spark, *(partial(write, name) for name in content))
         staged.publish_as(self.folder / f"edition={self.edition() + 1}")
 
-    def read(self) -> dict[str, DataFrame]:
-        """The latest edition's datasets by name; none if nothing is published."""
-        edition = self.edition()
+    def read_edition(self, edition: int) -> dict[str, DataFrame]:
+        """One edition's datasets by name."""
         run_id = ", run_id bigint" if self.by_run else ""
         return {
             section.name: self.spark.read.schema(section.schema + run_id).parquet(
                 f"{self.folder.pattern}/edition={edition}/{section.name}"
             )
-            for section in (SECTIONS if edition else ())
+            for section in SECTIONS
+        }
+
+    def read(self) -> dict[str, DataFrame]:
+        """The current datasets by name; none if nothing is published."""
+        editions = self.folder.numbers("edition")
+        if not (editions and self.by_run):
+            return self.read_edition(editions[-1]) if editions else {}
+        parts, seen = [], set()
+        for edition in reversed(editions):
+            counts = self.folder / f"edition={edition}/weekly_record_counts"
+            if runs := set(counts.numbers("run_id")) - seen:
+                parts.append((self.read_edition(edition), F.col("run_id").isin(runs)))
+                seen |= runs
+        return {
+            section.name: union_all(content[section.name].where(own) for content, own in parts)
+            for section in SECTIONS
         }
 
     def cells(self) -> DataFrame:
@@ -207,7 +223,7 @@ def publish_requests(store: Store, requests: DataFrame) -> DataFrame:
         report.publish(
             {name: rows.join(runs, "end_date").drop("end_date") for name, rows in content.items()}
         )
-        return _run_summaries(runs, report.read())
+        return _run_summaries(runs, report.read_edition(report.edition()))
     nothing = {s.name: small_table(store.spark, [], f"{s.schema}, run_id bigint") for s in SECTIONS}
     return _run_summaries(runs, nothing)
 
@@ -222,11 +238,7 @@ def files_to_report(
 ) -> Report:
     """Start from nothing: set up a store, load both feeds' files, and publish the report."""
     store = set_up_store(spark, location)
-    run_concurrently(
-        spark,
-        partial(load_weekly_files, spark, weekly_files, location),
-        partial(load_quality_files, spark, quality_files, location),
-    )
+    load_both_feeds(store, weekly_files, quality_files)
     publish(store, name, end_date)
     return Report.named(store, name)
 

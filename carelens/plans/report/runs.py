@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.functions.dates import DEFAULT_END_DATE
-from carelens.plans.ingest.replays import restore_files
+from carelens.operators.keys import repeated_keys
+from carelens.operators.skew import salted_join
+from carelens.plans.ingest.replays import restore_feeds
 from carelens.plans.report.publishing import (
     Report,
     files_to_report,
@@ -14,11 +16,11 @@ from carelens.plans.report.publishing import (
     publish_requests,
     revised_figures,
 )
-from carelens.plans.upkeep.corrections import merge_hospitals, merge_weekly
-from carelens.runtime import run_concurrently, scratch_folder
+from carelens.plans.upkeep.corrections import merge_hospitals, merge_ratings, merge_weekly
+from carelens.plans.weeks import trailing_window
+from carelens.runtime import materialize, run_concurrently, scratch_folder
 from carelens.schemas import HOSPITAL, QUALITY, QUALITY_FEED, REPORT_RUNS, WEEKLY_FEED, WEEKLY_INFO
 from carelens.sources.datasets import scan
-from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import scratch_store
 
 REPORT_NAME = "hospital_report"
@@ -43,11 +45,7 @@ def feeds_to_report(
     spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
 ) -> DataFrame:
     """Rebuild a store from the feeds' CSV files alone, and list every figure of its report."""
-    weekly_files, quality_files = run_concurrently(
-        spark,
-        partial(restore_files, spark, data_dir, WEEKLY_CSV),
-        partial(restore_files, spark, data_dir, QUALITY_CSV),
-    )
+    weekly_files, quality_files = restore_feeds(spark, data_dir)
     location = scratch_folder(spark, "store").uri
     report = files_to_report(spark, weekly_files, quality_files, location, REPORT_NAME, end_date)
     return report.cells()
@@ -56,12 +54,34 @@ def feeds_to_report(
 def report_after_corrections(
     spark: SparkSession, data_dir: str, end_date: datetime.date = DEFAULT_END_DATE
 ) -> DataFrame:
-    """List the published figures that would change if both feeds' corrections were merged in."""
-    store = scratch_store(spark, data_dir, WEEKLY_INFO, HOSPITAL, QUALITY)
+    """List the published figures that would change if both feeds' corrections were merged in.
+
+    A merge leaves one row per hospital week. `only_from_repeats` marks the figures that would stay
+    as they are if the hospital weeks with several stored rows were left alone.
+    """
+    merged = scratch_store(spark, data_dir, WEEKLY_INFO, HOSPITAL, QUALITY)
     as_stored, *_ = run_concurrently(
         spark,
         partial(publish_report, spark, data_dir, end_date),
-        partial(merge_weekly, store, scan(spark, data_dir, WEEKLY_FEED)),
-        partial(merge_hospitals, store, scan(spark, data_dir, QUALITY_FEED)),
+        partial(merge_weekly, merged, scan(spark, data_dir, WEEKLY_FEED)),
+        partial(merge_hospitals, merged, scan(spark, data_dir, QUALITY_FEED)),
+        partial(merge_ratings, merged, scan(spark, data_dir, QUALITY_FEED)),
+    )
+
+    def with_repeats_left_alone() -> DataFrame:
+        old = trailing_window(scan(spark, data_dir, WEEKLY_INFO), end_date)
+        new = trailing_window(merged.read(WEEKLY_INFO), end_date)
+        repeated = materialize(repeated_keys(old, WEEKLY_INFO.key), "repeated-keys")
+        repeats = salted_join(old, repeated, WEEKLY_INFO.key, "left_semi")
+        others = salted_join(new, repeated, WEEKLY_INFO.key, "left_anti")
+        trial = scratch_store(spark, merged.root.uri, HOSPITAL, QUALITY)
+        trial.table(WEEKLY_INFO).create().append(repeats.unionByName(others))
+        return publish_report(spark, trial.root.uri, end_date)
+
+    corrected, uncollapsed = run_concurrently(
+        spark, partial(publish_report, spark, merged.root.uri, end_date), with_repeats_left_alone
     )
-    return revised_figures(as_stored, publish_report(spark, store.root.uri, end_date))
+    key = ["dataset", "row_key", "measure"]
+    anyway = revised_figures(as_stored, uncollapsed).selectExpr(*key, "false AS only_from_repeats")
+    revised = revised_figures(as_stored, corrected).join(anyway, key, "left")
+    return revised.fillna({"only_from_repeats": True})

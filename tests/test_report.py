@@ -7,11 +7,28 @@ import pytest
 from carelens.plans.ingest.records import COUNTERS, audit_table
 from carelens.plans.report import datasets
 from carelens.plans.report.publishing import Report, files_to_report, publish, publish_requests
-from carelens.schemas import COVID_BEDS, GEO, HOSPITAL, REPORT_RUNS, WEEKLY_INFO
+from carelens.plans.report.runs import report_after_corrections
+from carelens.schemas import (
+    COVID_BEDS,
+    GEO,
+    HOSPITAL,
+    ICU_BEDS,
+    REPORT_RUNS,
+    STORE_TABLES,
+    WEEKLY_INFO,
+)
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
-from carelens.sources.store import Store
+from carelens.sources.store import Store, scratch_store
 from tests.comparison import assert_same_rows
-from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
+from tests.made_up import (
+    FRIDAY,
+    friday,
+    quality_line,
+    table,
+    weekly_line,
+    write_csv,
+    write_data_folder,
+)
 
 EARLY = friday(-4)
 
@@ -159,6 +176,39 @@ def test_requested_reports_are_retrievable_by_run(spark, loaded):
         assert not any("run_id=1" in file for file in dataset.inputFiles())
 
 
+def test_a_later_request_replaces_only_its_own_run(spark, loaded):
+    store = scratch_store(spark, loaded.root.uri, *STORE_TABLES)
+    for runs, end_date in (([1, 2], friday(-5)), ([2, 3], friday(1))):
+        requests = [{"run_id": run, "end_date": end_date} for run in runs]
+        publish_requests(store, table(spark, REPORT_RUNS, requests))
+
+    counts = Report.requested(store).read()["weekly_record_counts"]
+    assert_same_rows(counts, [("2022-09-16", 1, 1), ("2022-10-21", 3, 2), ("2022-10-21", 3, 3)])
+
+
+def test_a_corrected_rating_moves_its_figures_and_collapsed_repeats_are_marked(spark, tmp_path):
+    week = {"collection_week": FRIDAY, ICU_BEDS: 10.0}
+    tables = {
+        "weekly_info": [{"hospital_pk": name, **week} for name in ("rerated", "twice", "twice")],
+        "weekly_feed": [weekly_line("twice", FRIDAY, *[""] * 4, 10, file_date=FRIDAY, line_id=1)],
+        "quality": [{"hospital_pk": "rerated", "snapshot_date": EARLY, "rating": 2}],
+        "quality_feed": [
+            quality_line("rerated", rating, line_id=n, file_date=friday(n), snapshot_date=EARLY)
+            for n, rating in enumerate([2, 5, "six"])
+        ],
+    }
+    revised = report_after_corrections(spark, write_data_folder(tmp_path, tables))
+    assert_same_rows(
+        revised,
+        [
+            ("icu_beds_by_rating", "2", "avg_total_icu_beds", 10, None, False),
+            ("icu_beds_by_rating", "5", "avg_total_icu_beds", None, 10, False),
+            ("weekly_record_counts", "2022-10-21", "record_count", 3, 2, True),
+            ("weekly_bed_summary", "2022-10-21", ICU_BEDS, 30, 20, True),
+        ],
+    )
+
+
 def test_ties_go_by_state_and_a_state_needs_a_change(spark):
     states = "ABCDEFGHIJKL"
     hospital = table(spark, HOSPITAL, [{"hospital_pk": state, "state": state} for state in states])
