@@ -13,20 +13,14 @@ from carelens.catalog import jobs
 from carelens.plans.history.mart import publish_mart
 from carelens.plans.ingest.loader import load_quality_files, load_weekly_files
 from carelens.plans.ingest.repairs import repair_rejects
+from carelens.plans.ingest.withdrawals import withdraw_file
 from carelens.plans.report.publishing import Report, publish, publish_requests, revised_figures
-from carelens.plans.upkeep import cleaning, corrections
-from carelens.schemas import (
-    HOSPITAL,
-    QUALITY_FEED,
-    REPORT_RUNS,
-    STORE_TABLES,
-    WEEKLY_FEED,
-    WEEKLY_INFO,
-)
+from carelens.plans.upkeep import cleaning, compaction, corrections
+from carelens.schemas import HOSPITAL, REPORT_RUNS, STORE_TABLES
 from carelens.session import default_session, local_session
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, FeedError, read_lines
-from carelens.sources.store import Store, set_up_store, tear_down_store
-from carelens.streaming import arrivals, intake, loads, monitors, totals
+from carelens.sources.store import PartialTeardown, Store, set_up_store, tear_down_store
+from carelens.streaming import arrivals, inbox, intake, loads, monitors, totals
 
 Arguments = argparse.Namespace
 
@@ -49,7 +43,8 @@ STREAMS = {
     "feed-health": lambda store, weekly, quality, own: intake.keep_feed_health(weekly, own),
 }
 
-FEEDS = {"weekly": WEEKLY_CSV, "quality": QUALITY_CSV}
+# The exit status of a command that was refused, and of a teardown that left files behind.
+REFUSED, PARTIAL = 1, 3
 
 
 def setup(store: Store, args: Arguments) -> None:
@@ -58,9 +53,8 @@ def setup(store: Store, args: Arguments) -> None:
 
 
 def teardown(store: Store, args: Arguments) -> None:
-    """Drop the four tables, and name the folders that can then be deleted."""
-    for folder in tear_down_store(store.spark, args.store):
-        print(f"dropped; its files remain in {folder}")
+    """Drop the four tables. If their files remain, name them and exit with status 3."""
+    tear_down_store(store.spark, args.store)
 
 
 def load_weekly(store: Store, args: Arguments) -> None:
@@ -73,6 +67,13 @@ def load_quality(store: Store, args: Arguments) -> None:
     _show(load_quality_files(store.spark, _deliveries(args), args.store))
 
 
+def withdraw(store: Store, args: Arguments) -> None:
+    """Take a loaded file out again, and let in the other files' lines that it had blocked."""
+    wrong = Delivery.of(args.wrong, args.snapshot_date, not args.single_line)
+    keys = withdraw_file(store, _deliveries(args), wrong)
+    _show(keys.groupBy("table_name").sum("rows_removed", "rows_now"))
+
+
 def repair(store: Store, args: Arguments) -> None:
     """Load the rejected capacity lines whose bad cells have one sensible reading."""
     _show(repair_rejects(store).orderBy("file_date"))
@@ -86,22 +87,24 @@ def correct_weekly(store: Store, args: Arguments) -> None:
 
 
 def correct_hospitals(store: Store, args: Arguments) -> None:
-    """Merge hospital information files so that their details win."""
+    """Merge hospital information files so that their details and ratings win."""
     lines = read_lines(store.spark, _deliveries(args), QUALITY_CSV)
-    _show(corrections.merge_hospitals(store, lines).groupBy("merge_action").count())
+    for merge in (corrections.merge_hospitals, corrections.merge_ratings):
+        _show(merge(store, lines).groupBy("merge_action").count())
 
 
 def clean(store: Store, args: Arguments) -> None:
     """Clear NaN and negative figures from the weekly table, and remove its exact repeats."""
-    cleaning.clear_missing_markers(store.table(WEEKLY_INFO))
-    cleaning.remove_repeats(store.table(WEEKLY_INFO))
+    cleaning.clear_missing_markers(store)
+    cleaning.remove_repeats(store)
 
 
 def compact(store: Store, args: Arguments) -> None:
-    """Rewrite each table in one piece, and name the folders that can then be deleted."""
+    """Merge small data files, and name the folders that can then be deleted."""
+    files = compaction.compact_tables(store.spark, args.store, args.file_mb * 2**20)
+    _show(files.groupBy("table_name").sum("files_before", "files_after"))
     for table in map(store.table, STORE_TABLES):
-        table.compact()
-        for folder in table.replaced_writes():
+        for folder in compaction.unread_folders(table):
             print(f"no longer read: {folder}")
 
 
@@ -138,13 +141,15 @@ def receive(store: Store, args: Arguments) -> None:
 
 
 def watch(store: Store, args: Arguments) -> None:
-    """Archive the files that are moved into a folder, as `receive` does by hand."""
-    _run_stream(arrivals.watch_inbox(store, args.inbox, FEEDS[args.feed]), args.every)
+    """Load the files of both feeds that are moved into a folder, and list those it refuses."""
+    job = inbox.keep_archived if args.archive else inbox.keep_store_loaded
+    _run_stream(job(store, args.inbox, not args.single_line), args.every)
+    _show(inbox.refused_files(store, inbox.ARCHIVING if args.archive else inbox.LOADING))
 
 
 def follow(store: Store, args: Arguments) -> None:
     """Run a stream over the archived files; it keeps its results in streams/<name>."""
-    feeds = (store.table(spec).create_if_absent().stream() for spec in (WEEKLY_FEED, QUALITY_FEED))
+    feeds = (arrivals.archive_of(store, feed).stream() for feed in (WEEKLY_CSV, QUALITY_CSV))
     _run_stream(STREAMS[args.stream](store, *feeds, store.stream_folder(args.stream)), args.every)
 
 
@@ -164,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
     date = datetime.date.fromisoformat
+    file_readers = (load_weekly, load_quality, withdraw, correct_weekly, correct_hospitals, receive)
 
     def command(action: Callable[[Store, Arguments], None]) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
@@ -172,8 +178,16 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action, snapshot_date=None)
         if action in (load_quality, correct_hospitals):
             added.add_argument("snapshot_date", type=date)
-        if action in (load_weekly, load_quality, correct_weekly, correct_hospitals, receive):
+        if action in (receive, withdraw):
+            added.add_argument("--snapshot-date", type=date)
+        if action in file_readers:
             added.add_argument("files", nargs="+", help="CSV files, or folders of CSV parts")
+        if action in (*file_readers, watch):
+            added.add_argument(
+                "--single-line",
+                action="store_true",
+                help="no cell holds a line break, so many tasks can read one file",
+            )
         return added
 
     command(setup).add_argument("--start-from", metavar="DATA_DIR", help="adopt existing tables")
@@ -181,20 +195,24 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_weekly).add_argument(
         "--first-per-key", action="store_true", help="load a hospital week once per file"
     )
-    for action in (load_quality, repair, correct_weekly, correct_hospitals, clean, compact):
+    for action in (load_quality, repair, correct_weekly, correct_hospitals, clean):
         command(action)
+    command(withdraw).add_argument("--wrong", required=True, help="the file to take out")
+    command(compact).add_argument(
+        "--file-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20, help="the size to aim at"
+    )
     one_report = command(report)
     one_report.add_argument("name")
     one_report.add_argument("end_date", type=date)
     one_report.add_argument("--csv", metavar="FOLDER", help="a new folder for a copy as CSV")
     command(reports).add_argument("requests")
     command(mart)
-    command(receive).add_argument("--snapshot-date", type=date)
-    inbox, stream = command(watch), command(follow)
-    inbox.add_argument("feed", choices=FEEDS)
-    inbox.add_argument("inbox", help="information files go into its subfolders snapshot_date=<day>")
+    command(receive)
+    watcher, stream = command(watch), command(follow)
+    watcher.add_argument("inbox", help="information files go into subfolders snapshot_date=<day>")
+    watcher.add_argument("--archive", action="store_true", help="only archive them, for `follow`")
     stream.add_argument("stream", choices=STREAMS)
-    for endless in (inbox, stream):
+    for endless in (watcher, stream):
         endless.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
     job = command(run)
     job.add_argument("job", choices=jobs(), metavar="job")
@@ -219,7 +237,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.action(Store(spark, args.store), args)
     except (FeedError, FileExistsError, FileNotFoundError) as refusal:
         print(f"carelens: {refusal}", file=sys.stderr)
-        return 1
+        return REFUSED
+    except PartialTeardown as leftovers:
+        print(f"carelens: {leftovers}", file=sys.stderr)
+        return PARTIAL
     return 0
 
 

@@ -1,6 +1,6 @@
 """Jobs that keep the store and a few live tables up to date as files arrive.
 
-Spark's state store holds what has a bound: a row per hospital, or windows that a watermark closes.
-But no line is ever too late for its week, so what the other jobs remember grows with the history.
-That is kept in Parquet tables beside their results, where a batch reads only what it needs.
+Spark's state store holds what has a bound: a row per hospital or per Friday. But no line is ever
+too late for its week, so what the other jobs remember grows with the history. That is kept in
+Parquet tables beside their results, of which a batch reads only the weeks that it touches.
 """

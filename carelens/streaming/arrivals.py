@@ -4,25 +4,26 @@ Arriving files are appended, as lines of text, to the store's archive of their f
 `weekly_feed` and `quality_feed`. Any number of streams can follow an archive.
 """
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType
 
 from carelens.functions.dates import is_one_of
-from carelens.operators.keys import distinct_dates
+from carelens.plans.ingest.records import of_file, summarize_files
 from carelens.runtime import run_concurrently, scratch_folder, scratch_scope
-from carelens.schemas import TableSpec
+from carelens.schemas import TableSpec, struct_of
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import (
+    DAMAGE,
     QUALITY_CSV,
     WEEKLY_CSV,
     Delivery,
-    FeedError,
     FeedFormat,
+    in_runs,
     read_lines,
     require_dates,
 )
@@ -30,7 +31,10 @@ from carelens.sources.files import Location
 from carelens.sources.store import Store
 from carelens.sources.table import Table
 
-log = logging.getLogger(__name__)
+# Files that were received together, in the order of their days, share the number of an `arrival`.
+# It also leads their line ids, which puts a day's second file behind its first.
+_ARRIVAL = struct_of(arrival=LongType(), file_name=StringType(), checksum=StringType())
+_IDS_PER_ARRIVAL = 10**12
 
 REPLAY_WAVES = 3
 
@@ -38,49 +42,31 @@ REPLAY_WAVES = 3
 SMALLEST_PART = 20_000
 
 
+def archive_of(store: Store, feed: FeedFormat) -> Table:
+    """The table of all lines that the store has received of a feed, malformed ones included."""
+    return store.table(feed.lines.extended(DAMAGE).extended(_ARRIVAL)).create_if_absent()
+
+
 def receive(store: Store, deliveries: Sequence[Delivery], feed: FeedFormat) -> list[Delivery]:
-    """Archive the deliveries whose day is not archived yet, and return those.
+    """Archive the deliveries in the order given, whatever their days, and return the new ones.
 
-    Streams count on load order, so a new file that is older than an archived one is refused.
+    Only a file with the very dates and lines of an archived one is not new.
     """
     require_dates(deliveries, feed)
-    archive = store.table(feed.lines).create_if_absent()
-    known = distinct_dates(archive.read(), "file_date")
-    new = []
-    for delivery in deliveries:
-        if delivery.file_date in known:
-            log.warning("skipped %s: a file of that day is archived already", delivery.path)
-        elif known and delivery.file_date < known[-1]:
-            raise FeedError(f"{delivery.path} is older than the archived file of {known[-1]}")
-        else:
-            new.append(delivery)
-    if new:
-        with scratch_scope():
-            lines = read_lines(store.spark, new, feed)
-            archive.append(lines.withColumns(dict.fromkeys(feed.extra, F.lit(None))))
-    return new
-
-
-def watch_inbox(store: Store, inbox: str, feed: FeedFormat) -> DataStreamWriter:
-    """A stream, ready to start, that receives every CSV file that is moved into a folder.
-
-    Information files go into a subfolder `snapshot_date=<day>`. The stream carries the files'
-    names only, since a stream of their rows would lose each file's header and line order.
-    """
-    listing = (
-        store.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", "true")
-        .load(Location(store.spark, inbox).pattern)
-    )
-    snapshot = F.regexp_substr("path", F.lit(r"(?<=/snapshot_date=)[^/]+"))
+    with scratch_scope():
+        return [new for run in in_runs(deliveries) for new in _archive(store, run, feed)]
 
-    def archive(files: DataFrame, _: int) -> None:
-        receive(store, [Delivery.of(*file) for file in files.collect()], feed)
 
-    checkpoint = store.stream_folder(f"{feed.lines.name}-inbox")
-    writer = listing.select("path", snapshot).writeStream.foreachBatch(archive)
-    return writer.option("checkpointLocation", checkpoint.uri)
+def by_arrival(lines: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
+    """Archived lines as they were received: each arrival's, with its files' names by day."""
+    if "arrival" not in lines.columns:
+        yield lines, {}
+        return
+    files = lines.select("arrival", "file_date", "file_name").distinct().collect()
+    for number in sorted({file.arrival for file in files}):
+        names = {day: name for arrival, day, name in files if arrival == number}
+        own = lines.where(F.col("arrival") == number).drop(*_ARRIVAL.names)
+        yield own.withColumn("line_id", F.col("line_id") % _IDS_PER_ARRIVAL), names
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -109,6 +95,25 @@ def replay(
         catch_up(job(*(archive.stream() for archive in archives)))
 
 
+def _archive(store: Store, run: list[Delivery], feed: FeedFormat) -> list[Delivery]:
+    lines, archive = read_lines(store.spark, run, feed), archive_of(store, feed)
+    files = summarize_files(lines, feed, {one.file_date: one.name for one in run})
+    of_these_days = archive.read().where(is_one_of("file_date", files))
+    known = {checksum for (checksum,) in of_these_days.select("checksum").distinct().collect()}
+    new_days = [day for day, file in files.items() if file.checksum not in known]
+    if new_days:
+        arrival = archive.last_write() + 1
+        added = {
+            "arrival": F.lit(arrival),
+            "line_id": F.col("line_id") + arrival * _IDS_PER_ARRIVAL,
+            "file_name": of_file(files, "name"),
+            "checksum": of_file(files, "checksum"),
+            **dict.fromkeys(feed.extra, F.lit(None)),
+        }
+        archive.append(lines.where(is_one_of("file_date", new_days)).withColumns(added))
+    return [delivery for delivery in run if delivery.file_date in new_days]
+
+
 def _stage_waves(archive: Table, data_dir: str, waves: int) -> list[Location]:
     """Stage a data folder's lines for an archive, in waves of about the same number of files."""
     spark = archive.spark

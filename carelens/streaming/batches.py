@@ -2,6 +2,10 @@
 
 Spark repeats a batch that a stop has interrupted. Each batch therefore writes under its own number,
 at most once per table, and always reads the tables as the batch before it left them.
+
+A batch appends only the rows that are new or changed, and a key's latest row counts. Every eighth
+batch merges what the eight before it appended, every 64th what the 64 before it did, and so on. So
+a table's folders, and the times that a row is rewritten, grow with the logarithm of its age.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelens.operators.dated import prune_to_batch
-from carelens.operators.keys import first_per_key
+from carelens.operators.keys import first_per_key, last_per_key
 from carelens.runtime import materialize, scratch_scope
 from carelens.schemas import LOAD_ORDER, TableSpec
 from carelens.sources.files import Location
 from carelens.sources.table import WRITE, Table
 
-# A repeated batch needs the version before the latest, and slow readers get one more.
-VERSIONS_KEPT = 3
+MERGED_AT_ONCE = 8
+
+# A repeated batch needs the version before its merge and its own write, and slow readers one more.
+VERSIONS_KEPT = 4
+
+
+def latest_rows(table: Table, since: int = 0) -> DataFrame:
+    """Each key's latest row among the writes from that number on."""
+    rows = table.read_with_write().where(F.col(WRITE) >= since)
+    return last_per_key(rows, table.spec.key, [WRITE]).drop(WRITE)
 
 
 class Batch:
@@ -26,39 +38,54 @@ class Batch:
 
     def __init__(self, folder: Location, batch_id: int):
         self.folder = folder
-        self.write = batch_id + 1
+        self.batch_id = batch_id
+        # The odd numbers in between are for merges.
+        self.write = 2 * batch_id + 2
 
     def before(self, spec: TableSpec) -> DataFrame:
-        """The table without this batch's changes."""
+        """The table's rows without this batch's changes."""
         return Table(self.folder, spec).read(as_of=self.write - 1)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows, unless an earlier attempt did, and return them as written."""
-        table = Table(self.folder, spec)
-        if table.last_write() < self.write:
-            table.append(rows, number=self.write)
-        return table.read_with_write().where(F.col(WRITE) == self.write).drop(WRITE)
+        return self._write_once(spec, rows, since=None)
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """As `append`, but in the place of all earlier rows."""
+        return self._write_once(spec, rows, since=0)
 
-    def append_unseen(self, spec: TableSpec, lines: DataFrame, date: str) -> DataFrame:
+    def append_unseen(self, spec: TableSpec, lines: DataFrame) -> DataFrame:
         """Add and return the first line of each key that no earlier batch had.
 
-        Rows are written in the order of the key's date, so that later batches can skip the parts of
-        the history that hold none of their dates.
+        Of the table, only the partitions of the lines' dates are read.
         """
         firsts = first_per_key(lines, spec.key, LOAD_ORDER).select(*spec.columns)
         firsts = materialize(firsts, spec.name)
-        seen = prune_to_batch(self.before(spec), firsts, spec.key, date)
-        unseen = firsts.join(seen, list(spec.key), "left_anti")
-        return self.append(spec, unseen.sortWithinPartitions(date))
-
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace the table's rows, unless an earlier attempt did."""
+        seen = prune_to_batch(self.before(spec), firsts, spec.key, spec.partition_by)
+        return self.append(spec, firsts.join(seen, list(spec.key), "left_anti"))
+
+    def merge_if_due(self, spec: TableSpec) -> None:
+        """Merge the writes of the batches before this one, if it is this one's turn."""
+        batches = 1
+        while self.batch_id and self.batch_id % (batches * MERGED_AT_ONCE) == 0:
+            batches *= MERGED_AT_ONCE
+        table, since, number = Table(self.folder, spec), self.write - 2 * batches, self.write - 1
+        due = [write for write in table.contents().writes if write >= since] if batches > 1 else []
+        if len(due) > 1 and due[-1] < number:
+            table.commit(table.stage(latest_rows(table, since=since)), number, since)
+
+    def _write_once(self, spec: TableSpec, rows: DataFrame, since: int | None) -> DataFrame:
         table = Table(self.folder, spec)
+        # A repeated batch computes its rows too, or Spark would not update its own state.
+        staged = table.stage(rows)
         if table.last_write() < self.write:
-            table.replace(rows, number=self.write)
+            table.commit(staged, self.write, since)
+        else:
+            staged.remove()
         for write in table.replaced_writes(keep=VERSIONS_KEPT):
             if write.made_in_this_run:
                 write.remove()
+        return table.read_with_write().where(F.col(WRITE) == self.write).drop(WRITE)
 
 
 def each_batch(
@@ -72,8 +99,11 @@ def each_batch(
         Table(folder, spec).create_if_absent()
 
     def run(rows: DataFrame, batch_id: int) -> None:
+        batch = Batch(folder, batch_id)
+        for spec in tables:
+            batch.merge_if_due(spec)
         with scratch_scope():
-            update(Batch(folder, batch_id), rows)
+            update(batch, rows)
 
     checkpoint = (folder / "checkpoint").uri
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -36,9 +36,8 @@ FEED_HEALTH = TableSpec(
 def keep_feed_health(lines: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep `FEED_HEALTH`: counts of the lines delivered in the four weeks up to every Friday.
 
-    Files are archived in the order of their days, so a watermark on that day drops no line, and
-    lets Spark forget each window that has closed. The state is a handful of rows, so start this
-    stream with few shuffle partitions.
+    There is no watermark, which would drop the lines of a file that comes late. The state is one
+    row per Friday, so start this stream with few shuffle partitions.
     """
     # Windows count from a Thursday in UTC. These start on Saturdays, in any session time zone.
     delivered_at = F.timestamp_seconds(F.unix_date("file_date").cast("long") * DAY_SECONDS)
@@ -47,7 +46,6 @@ def keep_feed_health(lines: DataFrame, folder: Location) -> DataStreamWriter:
     counts = (
         delivered_weeks(lines)
         .select("file_date", "collection_week", "bad_column", delivered_at.alias("delivered_at"))
-        .withWatermark("delivered_at", "7 days")
         .groupBy(four_weeks)
         .agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in COUNTERS.items()))
         .select(end_date.alias("end_date"), *COUNTERS)

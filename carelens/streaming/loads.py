@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 from carelens.functions.measures import present, total
 from carelens.plans.ingest.loader import load_lines
 from carelens.plans.ingest.verdicts import QUALITY_FEED_RULES, WEEKLY_FEED_RULES
+from carelens.runtime import small_table
 from carelens.schemas import (
     COVID_BEDS,
     GEO,
@@ -28,7 +29,7 @@ from carelens.schemas import (
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import Store, scratch_store
 from carelens.sources.table import WRITE, Table
-from carelens.streaming.arrivals import replay
+from carelens.streaming.arrivals import by_arrival, replay
 from carelens.streaming.batches import Batch, each_batch
 
 CURRENT_RATINGS = TableSpec(
@@ -42,36 +43,49 @@ CURRENT_RATINGS = TableSpec(
     ),
     key=("hospital_pk",),
 )
+# The last write to `quality` that `CURRENT_RATINGS` takes in.
+RATINGS_SEEN = TableSpec("ratings_seen", struct_of(last_write=IntegerType()), key=())
 
 
 def keep_weekly_loaded(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Load a stream of whole capacity files into `weekly_info` and `geo`."""
 
     def load(_: Batch, arrived: DataFrame) -> None:
-        load_lines(store, arrived, WEEKLY_FEED_RULES)
+        for received, names in by_arrival(arrived):
+            load_lines(store, received, WEEKLY_FEED_RULES, names)
 
     return each_batch(lines.drop(*WEEKLY_CSV.extra), store.stream_folder("weekly-load"), [], load)
 
 
 def keep_quality_loaded(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Load a stream of whole information files, and keep `CURRENT_RATINGS` in step with them."""
+    """Load a stream of whole information files, and keep `CURRENT_RATINGS` in step with them.
 
-    def load(batch: Batch, arrived: DataFrame) -> None:
-        load_lines(store, arrived, QUALITY_FEED_RULES)
-        batch.replace(CURRENT_RATINGS, current_ratings(store.read(QUALITY), store.read(HOSPITAL)))
-
-    folder = store.stream_folder("quality-load")
-    return each_batch(lines.drop(*QUALITY_CSV.extra), folder, [CURRENT_RATINGS], load)
+    A batch merges only the newly stored ratings into the previous result. All of them are read for
+    the first batch, and after another job has rewritten some.
+    """
 
-
-def current_ratings(quality: DataFrame, hospital: DataFrame) -> DataFrame:
-    """Each rated id's name, number of snapshots, and latest snapshot's date and rating."""
-    latest = quality.groupBy("hospital_pk").agg(
-        F.count("*").alias("snapshots"),
-        F.max("snapshot_date").alias("rating_date"),
-        F.max_by("rating", "snapshot_date").alias("rating"),
-    )
-    return hospital.select("hospital_pk", "hospital_name").join(latest, "hospital_pk", "right")
+    def load(batch: Batch, arrived: DataFrame) -> None:
+        for received, names in by_arrival(arrived):
+            load_lines(store, received, QUALITY_FEED_RULES, names)
+        quality = store.table(QUALITY)
+        now = small_table(store.spark, [(quality.last_write(),)], RATINGS_SEEN.schema)
+        seen, (last,) = batch.before(RATINGS_SEEN).first(), batch.replace(RATINGS_SEEN, now).first()
+        parts = quality.read_with_write(as_of=last).selectExpr(
+            WRITE, "hospital_pk", "1L AS snapshots", "snapshot_date AS rating_date", "rating"
+        )
+        if seen and _only_grew(quality, seen.last_write, last):
+            added = parts.where(F.col(WRITE) > seen.last_write)
+            parts = added.unionByName(batch.before(CURRENT_RATINGS), allowMissingColumns=True)
+        latest = parts.groupBy("hospital_pk").agg(
+            F.sum("snapshots").alias("snapshots"),
+            F.max("rating_date").alias("rating_date"),
+            F.max_by("rating", "rating_date").alias("rating"),
+        )
+        named = store.read(HOSPITAL).select("hospital_pk", "hospital_name")
+        batch.replace(CURRENT_RATINGS, latest.join(named, "hospital_pk", "left"))
+
+    folder, tables = store.stream_folder("quality-load"), [CURRENT_RATINGS, RATINGS_SEEN]
+    return each_batch(lines.drop(*QUALITY_CSV.extra), folder, tables, load)
 
 
 def stream_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +106,9 @@ def stream_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, HOSPITAL, QUALITY)
     replay(spark, data_dir, [QUALITY_FEED], partial(keep_quality_loaded, store=store))
     return Table(store.stream_folder("quality-load"), CURRENT_RATINGS).read()
+
+
+def _only_grew(table: Table, first: int, last: int) -> bool:
+    """Whether the writes after the first, up to the last, only added rows."""
+    then, now = table.contents(first), table.contents(last)
+    return then.replaced == now.replaced and set(then.writes) <= set(now.writes)

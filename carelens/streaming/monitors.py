@@ -24,11 +24,14 @@ from carelens.schemas import (
 from carelens.sources.files import Location
 from carelens.sources.table import Table
 from carelens.streaming.arrivals import replay
-from carelens.streaming.batches import Batch, each_batch
+from carelens.streaming.batches import Batch, each_batch, latest_rows
 
 # An alert clears well below the occupancy that raises it, so that it does not flap.
 CLEAR_BELOW_PERCENT = 80
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 BOARD_FIGURES = {
     "adult_beds": ADULT_BEDS,
     "icu_beds": ICU_BEDS,
@@ -59,7 +62,6 @@ BOARD = TableSpec(
         collection_week=DateType(),
         line_id=LongType(),
         **dict.fromkeys(BOARD_FIGURES, DoubleType()),
-        silent=BooleanType(),
     ),
     key=("hospital_pk",),
 )
@@ -114,19 +116,26 @@ def keep_alerts(lines: DataFrame, folder: Location) -> DataStreamWriter:
 def keep_board(lines: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep `BOARD`: each hospital's figures for its latest week, in whatever order lines arrive.
 
-    The stream's state is one row per hospital. The whole board is written after each batch, because
-    one hospital's new week can make any other `silent`.
+    The stream's state is one row per hospital, kept in RocksDB unless the session names another
+    store. A batch writes only the rows of the hospitals that it has lines for.
     """
+    settings = lines.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, ON_DISK))
 
-    def update(batch: Batch, latest: DataFrame) -> None:
-        board = materialize(latest.select("hospital_pk", "line.*"), "board")
-        cutoff = board.select(window_start(F.max("collection_week"))).scalar()
-        batch.replace(BOARD, board.withColumn("silent", F.col("collection_week") < cutoff))
+    def update(batch: Batch, changed: DataFrame) -> None:
+        batch.append(BOARD, changed.select("hospital_pk", "line.*"))
 
     figures = (F.col(metric).alias(name) for name, metric in BOARD_FIGURES.items())
     line = F.struct("collection_week", *LOAD_ORDER, *figures)
     latest = _past_weeks(lines).groupBy("hospital_pk").agg(F.max(line).alias("line"))
-    return each_batch(latest, folder, [BOARD], update).outputMode("complete")
+    return each_batch(latest, folder, [BOARD], update).outputMode("update")
+
+
+def read_board(folder: Location) -> DataFrame:
+    """The board as it stands. A hospital is `silent` if it lags the latest week by over 29 days."""
+    board = Table(folder, BOARD)
+    cutoff = board.read().select(window_start(F.max("collection_week"))).scalar()
+    return latest_rows(board).withColumn("silent", F.col("collection_week") < cutoff)
 
 
 def stream_icu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +149,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the capacity files into a board of latest figures that marks silent hospitals."""
     folder = scratch_folder(spark, BOARD.name)
     replay(spark, data_dir, [WEEKLY_FEED], partial(keep_board, folder=folder))
-    return Table(folder, BOARD).read()
+    return read_board(folder)
 
 
 def _past_weeks(lines: DataFrame) -> DataFrame:

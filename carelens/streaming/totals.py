@@ -1,25 +1,34 @@
 """Live versions of three report datasets, updated from each batch's lines."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+)
 
-from carelens.functions.dates import LOOKBACK_DAYS, fridays_between, is_one_of
+from carelens.functions.dates import LOOKBACK_DAYS, fridays_between
 from carelens.functions.measures import percent, total
 from carelens.operators.dated import prune_to_batch
-from carelens.operators.keys import distinct_dates
 from carelens.plans.lines import last_per_week, rating_candidates, usable_weeks, valid
 from carelens.plans.weeks import with_hospital
-from carelens.runtime import run_concurrently, scratch_folder
+from carelens.runtime import materialize, run_concurrently, scratch_folder
 from carelens.schemas import (
     ADULT_BEDS,
     COVID_BEDS,
     HOSPITAL,
     ICU_BEDS,
     ICU_USED,
+    LOAD_ORDER,
     METRICS,
     QUALITY,
     QUALITY_FEED,
@@ -42,23 +51,48 @@ _ICU_PARTS = {
     for part, data_type in (("sum", DoubleType()), ("count", LongType()))
 }
 
-# What the jobs remember of earlier batches.
-DELIVERED_WEEKS = TableSpec(
-    "delivered_weeks",
-    struct_of(**_WEEK_KEY, file_date=DateType(), line_id=LongType(), **_ALL_METRICS),
-    key=("file_date", "line_id"),
+# Decimals add and subtract without rounding errors, but have a limited range. So figures are summed
+# apart for each *magnitude*, a power of this number, in units of that power.
+MAGNITUDE_BASE = 10**9
+
+# What the jobs remember of earlier batches. Hospital weeks are partitioned by week.
+DELIVERED_WEEKS = replace(
+    WEEKLY_INFO,
+    name="delivered_weeks",
+    schema=struct_of(
+        **_WEEK_KEY,
+        file_date=DateType(),
+        line_id=LongType(),
+        figures=ArrayType(DoubleType()),
+        replaced=ArrayType(DoubleType()),
+    ),
+)
+EXACT_SUMS = TableSpec(
+    "exact_sums",
+    struct_of(
+        collection_week=DateType(),
+        place=IntegerType(),
+        magnitude=LongType(),
+        units=DecimalType(38, 16),
+    ),
+    key=("collection_week", "place", "magnitude"),
+)
+COUNTED_BEDS = replace(
+    WEEKLY_INFO,
+    name="counted_beds",
+    schema=struct_of(**_WEEK_KEY, **dict.fromkeys((ADULT_BEDS, COVID_BEDS), DoubleType())),
 )
-COUNTED_BEDS = TableSpec(
-    "counted_beds",
-    struct_of(**_WEEK_KEY, **dict.fromkeys((ADULT_BEDS, COVID_BEDS), DoubleType())),
-    key=WEEKLY_INFO.key,
+COUNTED_ICUS = replace(
+    WEEKLY_INFO,
+    name="counted_icus",
+    schema=struct_of(**_WEEK_KEY, **dict.fromkeys((ICU_BEDS, ICU_USED), DoubleType())),
 )
-COUNTED_ICUS = TableSpec(
-    "counted_icus",
-    struct_of(**_WEEK_KEY, **dict.fromkeys((ICU_BEDS, ICU_USED), DoubleType())),
-    key=WEEKLY_INFO.key,
+COUNTED_RATINGS = replace(QUALITY, name="counted_ratings")
+SNAPSHOTS_PER_RATING = TableSpec(
+    "snapshots_per_rating",
+    struct_of(hospital_pk=StringType(), rating=IntegerType(), snapshots=LongType()),
+    key=("hospital_pk", "rating"),
 )
-COUNTED_RATINGS = TableSpec("counted_ratings", QUALITY.schema, key=QUALITY.key)
 
 # The live results.
 BED_TOTALS = TableSpec(
@@ -95,32 +129,39 @@ ICU_BY_RATING = TableSpec(
 def keep_bed_totals(lines: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep `BED_TOTALS`: per week, the sums over each hospital's last usable line, in any order.
 
-    Lines for new hospital weeks are added on. A week that a batch may correct is summed anew, since
-    subtracting the corrected figure would leave its rounding error in the total for good.
+    A batch adds the figures of the lines that now count, and subtracts those that they replace.
     """
 
     def update(batch: Batch, usable: DataFrame) -> None:
-        newest = last_per_week(usable).sortWithinPartitions("collection_week")
-        earlier, arrived = batch.before(DELIVERED_WEEKS), batch.append(DELIVERED_WEEKS, newest)
-        rivals = prune_to_batch(earlier, arrived, WEEKLY_INFO.key, "collection_week")
-        is_revised = is_one_of("collection_week", distinct_dates(rivals, "collection_week"))
-        sums = (
-            last_per_week(earlier.unionByName(arrived).where(is_revised))
-            .unionByName(arrived.where(~is_revised))
-            .groupBy("collection_week")
-            .agg(F.count("*").alias("hospitals"), *(total(name).alias(name) for name in METRICS))
+        # The last figure counts the hospital itself.
+        figures = F.array(*METRICS, F.lit(1.0)).alias("figures")
+        newest = last_per_week(usable).select(*WEEKLY_INFO.key, *LOAD_ORDER, figures)
+        winners = _winners(materialize(newest, "newest"), batch.before(DELIVERED_WEEKS))
+        changes = (
+            batch.append(DELIVERED_WEEKS, winners)
+            .selectExpr("collection_week", "stack(2, 1, figures, -1, replaced) AS (sign, line)")
+            .selectExpr("*", "posexplode(line) AS (place, figure)")
+            .selectExpr("*", f"greatest(floor(log({MAGNITUDE_BASE}, figure)), 0) AS magnitude")
+            .withColumn("units", F.expr(f"sign * figure / pow({MAGNITUDE_BASE}, magnitude)"))
+            .to(EXACT_SUMS.schema)
         )
-        standing = batch.before(BED_TOTALS).where(~is_revised)
-        batch.replace(BED_TOTALS, _add_up(standing, sums, BED_TOTALS.key))
+        sums = batch.replace(EXACT_SUMS, _add_up(batch.before(EXACT_SUMS), changes, EXACT_SUMS.key))
+        amount = F.expr(f"double(units) * pow({MAGNITUDE_BASE}, magnitude)")
+        totals = (
+            total(F.when(F.col("place") == place, amount)).alias(name)
+            for place, name in enumerate([*METRICS, "hospitals"])
+        )
+        batch.replace(BED_TOTALS, sums.groupBy("collection_week").agg(*totals))
 
-    return each_batch(usable_weeks(lines), folder, [DELIVERED_WEEKS, BED_TOTALS], update)
+    tables = [DELIVERED_WEEKS, EXACT_SUMS, BED_TOTALS]
+    return each_batch(usable_weeks(lines), folder, tables, update)
 
 
 def keep_covid_shares(lines: DataFrame, hospital: DataFrame, folder: Location) -> DataStreamWriter:
     """Keep `COVID_SHARES` for the 30 days up to every Friday, from each key's first line."""
 
     def update(batch: Batch, usable: DataFrame) -> None:
-        fresh = batch.append_unseen(COUNTED_BEDS, usable, "collection_week")
+        fresh = batch.append_unseen(COUNTED_BEDS, usable)
         last_day = F.date_add("collection_week", LOOKBACK_DAYS)
         gains = (
             with_hospital(fresh.where(F.col(ADULT_BEDS) > 0), hospital, "state")
@@ -145,21 +186,24 @@ def keep_icu_by_rating(
     """Keep `ICU_BY_RATING`, in which each hospital week counts once per rated snapshot of its id.
 
     Both feeds go through one query, so a batch of either updates the result and the two cannot
-    race. It adds only the new pairs: new weeks with all ratings, and old weeks with new ratings.
+    race. It adds only the new pairs, so earlier weeks are read only when new ratings have come.
     """
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        def unseen(spec: TableSpec, date: str) -> DataFrame:
-            return batch.append_unseen(spec, arrived.where(F.isnotnull(date)), date)
+        def unseen(spec: TableSpec) -> DataFrame:
+            return batch.append_unseen(spec, arrived.where(F.isnotnull(spec.partition_by)))
 
         weeks, ratings = run_concurrently(
-            folder.spark,
-            partial(unseen, COUNTED_ICUS, "collection_week"),
-            partial(unseen, COUNTED_RATINGS, "snapshot_date"),
+            folder.spark, partial(unseen, COUNTED_ICUS), partial(unseen, COUNTED_RATINGS)
         )
-        all_ratings = batch.before(COUNTED_RATINGS).unionByName(ratings)
-        of_old_weeks = _pair_sums(batch.before(COUNTED_ICUS), ratings)
-        gains = _pair_sums(weeks, all_ratings).unionByName(of_old_weeks)
+        snapshots, per_rating = batch.before(SNAPSHOTS_PER_RATING), SNAPSHOTS_PER_RATING.key
+        if ratings.isEmpty():
+            gains = _pair_sums(weeks, snapshots)
+        else:
+            added = ratings.groupBy(*per_rating).agg(F.count("*").alias("snapshots"))
+            snapshots = batch.replace(SNAPSHOTS_PER_RATING, _add_up(snapshots, added, per_rating))
+            of_old_weeks = _pair_sums(batch.before(COUNTED_ICUS), added)
+            gains = _pair_sums(weeks, snapshots).unionByName(of_old_weeks)
         means = {
             name: F.try_divide(f"{metric}_sum", f"{metric}_count")
             for name, metric in (("avg_total_icu_beds", ICU_BEDS), ("avg_used_icu_beds", ICU_USED))
@@ -169,7 +213,8 @@ def keep_icu_by_rating(
 
     rated = valid(rating_candidates(quality_lines)).where("rating IS NOT NULL")
     both = usable_weeks(weekly_lines).unionByName(rated, allowMissingColumns=True)
-    return each_batch(both, folder, [COUNTED_ICUS, COUNTED_RATINGS, ICU_BY_RATING], update)
+    tables = [COUNTED_ICUS, COUNTED_RATINGS, SNAPSHOTS_PER_RATING, ICU_BY_RATING]
+    return each_batch(both, folder, tables, update)
 
 
 def stream_weekly_bed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +239,21 @@ def stream_icu_beds_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(folder, ICU_BY_RATING).read().drop(*_ICU_PARTS)
 
 
-def _pair_sums(weeks: DataFrame, ratings: DataFrame) -> DataFrame:
+def _winners(newest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new lines that come after all earlier ones of their key, with the figures `replaced`."""
+    rivals = prune_to_batch(earlier.drop("replaced"), newest, WEEKLY_INFO.key, "collection_week")
+    in_order = Window.partitionBy(*WEEKLY_INFO.key).orderBy(*LOAD_ORDER, "is_new")
+    return (
+        newest.withColumn("is_new", F.lit(True))
+        .unionByName(rivals.withColumn("is_new", F.lit(False)))
+        .withColumn("replaced", F.lag("figures").over(in_order))
+        .withColumn("is_last", F.lead("is_new").over(in_order).isNull())
+        .where("is_new AND is_last")
+    )
+
+
+def _pair_sums(weeks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Sums over each hospital's pairs of week and snapshot, by weighting and without the pairs."""
-    snapshots = ratings.groupBy("hospital_pk", "rating").agg(F.count("*").alias("snapshots"))
     sums = [F.sum("snapshots").alias("pairs")]
     for metric in (ICU_BEDS, ICU_USED):
         sums.append(F.expr(f"sum({metric} * snapshots) AS {metric}_sum"))

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from carelens.cli import STREAMS, main
-from carelens.schemas import HOSPITAL, WEEKLY_INFO
+from carelens.schemas import COVID_BEDS, HOSPITAL, WEEKLY_INFO
+from carelens.sources import files
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import Store
 from carelens.sources.table import Table
@@ -64,7 +65,7 @@ def test_receive_and_follow(spark, carelens, tmp_path):
     assert carelens("setup") == 0
     (tmp_path / "inbox").mkdir()
     weekly_file(tmp_path / "inbox", "2022-10-28", 30)
-    assert carelens("watch", "weekly", tmp_path / "inbox") == 0
+    assert carelens("watch", tmp_path / "inbox", "--archive") == 0
     assert carelens("receive", quality_file(tmp_path, "AA"), "--snapshot-date", "2022-10-01") == 0
     for stream in STREAMS:
         assert carelens("follow", stream) == 0
@@ -75,6 +76,26 @@ def test_receive_and_follow(spark, carelens, tmp_path):
     assert_same_rows(shares.select("state", "percent_beds_used_for_covid"), [("AA", 15)] * 5)
 
 
+def test_watch_and_withdraw(spark, carelens, tmp_path, capsys):
+    assert carelens("setup") == 0
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/readme.txt").write_text("not a delivery")
+    sent = [weekly_file(tmp_path / "inbox", f"2022-11-0{day}", day) for day in (1, 2)]
+    assert carelens("watch", tmp_path / "inbox", "--single-line") == 0
+    assert "no delivery day" in capsys.readouterr().out
+    assert carelens("withdraw", *sent, "--wrong", sent[0]) == 0
+
+    stored = Store(spark, str(tmp_path / "store")).read(WEEKLY_INFO)
+    assert_same_rows(stored.select(COVID_BEDS), [(2,)])
+
+
+def test_a_teardown_by_a_later_process_is_reported_as_partial(carelens, monkeypatch, capsys):
+    assert carelens("setup") == 0
+    monkeypatch.setattr(files, "_folders_made_in_this_run", set())
+    assert carelens("teardown") == 3
+    assert "partial teardown" in capsys.readouterr().err
+
+
 def test_refusals_are_reported_in_one_line(carelens, tmp_path, capsys):
     assert carelens("teardown") == 1
     assert carelens("load-weekly", tmp_path / "undated.csv") == 1

@@ -1,17 +1,29 @@
 """Streams under stops and under other batch boundaries. All lines are made up."""
 
+import os
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carelens.plans.ingest.loader import load_weekly_files
 from carelens.plans.ingest.records import Quarantine, audit_table
-from carelens.schemas import ADULT_BEDS, GEO, QUALITY_FEED, WEEKLY_FEED, WEEKLY_INFO
-from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedError
+from carelens.schemas import (
+    ADULT_BEDS,
+    GEO,
+    HOSPITAL,
+    ICU_USED,
+    QUALITY,
+    QUALITY_FEED,
+    WEEKLY_FEED,
+    WEEKLY_INFO,
+)
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
+from carelens.sources.store import set_up_store
 from carelens.sources.table import Table
 from carelens.sqltext import statements
-from carelens.streaming import intake, loads, monitors, totals
-from carelens.streaming.arrivals import catch_up, receive, replay, watch_inbox
+from carelens.streaming import batches, inbox, intake, loads, monitors, totals
+from carelens.streaming.arrivals import archive_of, catch_up, receive, replay
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
 
@@ -26,13 +38,21 @@ def deliver(archive, file, *lines):
         {**line, "file_date": friday(file), "line_id": file * 100 + place}
         for place, line in enumerate(lines)
     ]
-    archive.append(table(archive.spark, archive.spec, dated))
+    archive.append(table(archive.spark, archive.spec, dated).coalesce(1))
 
 
 def icu(hospital_pk, week, used):
     return weekly_line(hospital_pk, friday(week), 1, 1, 1, 1, 100, used)
 
 
+def spoil(table_folder, but):
+    """Make the table's data files unreadable, except those of one date."""
+    others = [path for path in table_folder.rglob("*.parquet") if f"={but}" not in str(path)]
+    assert others
+    for path in others:
+        path.write_bytes(b"spoilt")
+
+
 def crash_before_commit(monkeypatch, table_name, job):
     """Run the job until it is about to commit to that table."""
     commit = Table.commit
@@ -93,13 +113,87 @@ def test_a_few_late_lines_add_to_or_correct_their_old_weeks(folder, archive):
     assert_same_rows(live, [(friday(-1), 2, 6), (FRIDAY, 1, 7), (friday(1), 20, 20)])
 
 
-def test_closed_windows_leave_the_state_but_stay_in_the_table(folder, archive):
-    for file in (0, 20):
+@pytest.mark.usefixtures("large_plans")
+def test_a_small_batch_after_thirty_reads_only_its_own_weeks(spark, folder, archive, tmp_path):
+    def job():
+        lines = spark.readStream.schema(WEEKLY_FEED.schema).option("maxFilesPerTrigger", 1)
+        hospital = table(spark, HOSPITAL, [{"hospital_pk": pk, "state": "AA"} for pk in "ab"])
+        return totals.keep_covid_shares(lines.parquet(f"{archive.folder}/*"), hospital, folder)
+
+    for week in range(30):
+        deliver(archive, week, weekly_line("a", friday(week), 1))
+    catch_up(job())
+    assert len(Table(folder, totals.COUNTED_BEDS).contents().writes) == 1 + 30 // 8 + 30 % 8
+    spoil(tmp_path / totals.COUNTED_BEDS.name, but=friday(3))
+    deliver(archive, 30, weekly_line("a", friday(3), 50), weekly_line("b", friday(3), 7))
+    catch_up(job())
+
+    live = Table(folder, totals.COVID_SHARES).read().where(f"end_date = '{friday(7)}'")
+    assert_same_rows(live.select("record_count", "total_beds"), [(6, 12)])
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_corrections_and_plain_weeks_leave_the_other_weeks_unread(folder, archive, tmp_path):
+    ratings = Table(folder, QUALITY_FEED).create()
+
+    def run_both():
+        catch_up(totals.keep_bed_totals(archive.stream(), folder / "beds"))
+        catch_up(totals.keep_icu_by_rating(archive.stream(), ratings.stream(), folder / "icus"))
+
+    deliver(ratings, 1, quality_line("b", 3, snapshot_date=FRIDAY))
+    deliver(archive, 1, icu("a", -1, 10), icu("a", 0, 20))
+    run_both()
+    for state in ("beds/delivered_weeks", "icus/counted_icus", "icus/counted_ratings"):
+        spoil(tmp_path / state, but=friday(-1))
+    deliver(archive, 2, icu("a", -1, 15), icu("b", -1, 2))
+    run_both()
+
+    beds = Table(folder / "beds", totals.BED_TOTALS).read()[["collection_week", ICU_USED]]
+    assert_same_rows(beds, [(friday(-1), 17), (FRIDAY, 20)])
+    icus = Table(folder / "icus", totals.ICU_BY_RATING).read()
+    assert_same_rows(icus.select("rating", "pairs", "avg_used_icu_beds"), [(3, 1, 2)])
+
+
+def test_the_board_survives_late_files_merges_and_a_crash(folder, archive, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
+    deliver(archive, 3, icu("a", 2, 20), icu("quiet", 0, 5), icu("a", 9, 99))
+    catch_up(monitors.keep_board(archive.stream(), folder))
+    deliver(archive, 2, icu("a", 2, 10), icu("a", 1, 11), icu("b", 1, 30))
+    catch_up(monitors.keep_board(archive.stream(), folder))
+    deliver(archive, 6, icu("c", 5, 40), icu("c", 5, 41))
+    crash_before_commit(monkeypatch, "status_board", monitors.keep_board(archive.stream(), folder))
+    catch_up(monitors.keep_board(archive.stream(), folder))
+
+    board = monitors.read_board(folder).select("hospital_pk", "icu_beds_used", "silent")
+    current = [("a", 20, False), ("b", 30, False), ("c", 41, False)]
+    assert_same_rows(board, [*current, ("quiet", 5, True)])
+    written = Table(folder, monitors.BOARD)
+    last = written.read_with_write().where(f"write = {written.last_write()}")
+    assert_same_rows(last.select("hospital_pk"), [("c",)])
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_current_ratings_take_in_new_rows_only_until_some_are_rewritten(store, folder, tmp_path):
+    ratings = Table(folder, QUALITY_FEED).create()
+
+    def after(file, snapshot, rating):
+        deliver(ratings, file, quality_line("a", rating, snapshot_date=friday(snapshot)))
+        catch_up(loads.keep_quality_loaded(ratings.stream(), store))
+        live = Table(store.stream_folder("quality-load"), loads.CURRENT_RATINGS).read()
+        return live.select("snapshots", "rating")
+
+    assert_same_rows(after(1, 0, 4), [(1, 4)])
+    store.table(QUALITY).replace(store.read(QUALITY).limit(0), [friday(0)])
+    assert_same_rows(after(2, -1, 3), [(1, 3)])
+    spoil(tmp_path / "store/quality", but=friday(-2))
+    assert_same_rows(after(3, -2, 1), [(2, 3)])
+
+
+def test_the_feeds_health_counts_a_file_that_comes_months_late(folder, archive):
+    for file in (20, 0):
         deliver(archive, file, icu("a", -1, 1))
-    query = intake.keep_feed_health(archive.stream(), folder).trigger(availableNow=True).start()
-    query.awaitTermination()
+        catch_up(intake.keep_feed_health(archive.stream(), folder))
 
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
     live = Table(folder, intake.FEED_HEALTH).read().select("end_date", "late_lines")
     assert_same_rows(live, [(friday(n), n // 20) for n in (0, 1, 2, 3, 20, 21, 22, 23)])
 
@@ -127,24 +221,58 @@ def test_alerts_do_not_depend_on_batch_boundaries(spark, awkward_data, folder, w
     assert_matches_sql(alerts, statements()["stream_icu_alerts"], awkward_data)
 
 
-def test_a_file_is_archived_once_and_in_order(store, tmp_path):
-    older, newer = (
-        write_csv(tmp_path / f"{friday(file)}.csv", WEEKLY_CSV, [icu("a", 0, 1)]) for file in (1, 2)
+def test_a_file_is_archived_once_whatever_its_day(store, tmp_path):
+    east, west, older, copy = (
+        write_csv(tmp_path / f"{friday(file)}-{name}.csv", WEEKLY_CSV, [icu(pk, 0, 1)])
+        for file, name, pk in ((2, "east", "a"), (2, "west", "b"), (1, "", "a"), (2, "copy", "a"))
     )
-    assert receive(store, [newer], WEEKLY_CSV) == [newer]
-    assert receive(store, [newer], WEEKLY_CSV) == []
-    with pytest.raises(FeedError, match="older"):
-        receive(store, [older], WEEKLY_CSV)
-    assert store.read(WEEKLY_FEED).count() == 1
-
-
-def test_files_moved_into_an_inbox_are_archived_with_their_snapshot(store, tmp_path):
-    inbox = tmp_path / "in box"
+    assert receive(store, [east, west], WEEKLY_CSV) == [east, west]
+    assert receive(store, [older, copy], WEEKLY_CSV) == [older]
+    in_order = store.read(WEEKLY_FEED).orderBy("file_date", "line_id").collect()
+    assert [line.hospital_pk for line in in_order] == ["a", "a", "b"]
+
+
+@pytest.mark.parametrize("stream", [inbox.LOADING, inbox.ARCHIVING])
+def test_an_inbox_leaves_the_store_as_loading_by_hand_does(spark, store, tmp_path, stream):
+    by_hand, folder = set_up_store(spark, str(tmp_path / "by hand")), tmp_path / "in box"
+    folder.mkdir()
+
+    def send(name, days_old, *lines, columns=None):
+        delivery = write_csv(folder / name, WEEKLY_CSV, lines, columns=columns)
+        os.utime(delivery.path, (0, os.path.getmtime(delivery.path) - days_old * 86_400))
+        if columns is None:
+            load_weekly_files(spark, [delivery], by_hand.root.uri)
+
+    def restart():
+        if stream == inbox.LOADING:
+            catch_up(inbox.keep_store_loaded(store, str(folder)))
+        else:
+            catch_up(inbox.keep_archived(store, str(folder)))
+            catch_up(loads.keep_weekly_loaded(archive_of(store, WEEKLY_CSV).stream(), store))
+
+    send("2022-10-21-west.csv", 3, icu("a", 0, 1))
+    send("2022-10-21-east.csv", 2, icu("a", 0, 2), icu("b", 0, 2), icu("c", 0, "two"))
+    send("2022-10-28-broken.csv", 1, icu("c", 0, 3), columns=["hospital_pk"])
+    restart()
+    send("2022-10-14-older.csv", 30, icu("b", 0, 4), icu("c", 0, 4))
+    send("2022-11-04-good.csv", 0, icu("c", 0, 5), icu("d", 0, 5))
+    restart()
+
+    stored = store.read(WEEKLY_INFO).select("hospital_pk", ICU_USED)
+    assert_same_rows(stored, [("a", 1), ("b", 2), ("c", 4), ("d", 5)])
+    for spec in (WEEKLY_INFO, GEO):
+        assert_same_rows(store.traced(spec).read(), by_hand.traced(spec).read().collect())
+        audit, expected = (audit_table(one, spec.name).read() for one in (store, by_hand))
+        assert_same_rows(audit, expected.collect())
+    ((path, reason),) = inbox.refused_files(store, stream).collect()
+    assert path.endswith("broken.csv") and "lacks the columns" in reason
+
+
+def test_information_files_get_the_snapshot_of_their_folder(store, tmp_path):
     for file in (1, 2):
-        subfolder = inbox / f"snapshot_date={friday(-file)}"
+        subfolder = tmp_path / f"inbox/snapshot_date={friday(-file)}"
         subfolder.mkdir(parents=True)
-        write_csv(subfolder / f"{friday(file)}.csv", QUALITY_CSV, [quality_line("a", file)])
-        catch_up(watch_inbox(store, str(inbox), QUALITY_CSV))
+        write_csv(subfolder / "hospitals.csv", QUALITY_CSV, [quality_line("a", file)])
+        catch_up(inbox.keep_store_loaded(store, str(tmp_path / "inbox")))
 
-    archived = store.read(QUALITY_FEED).select("file_date", "snapshot_date")
-    assert_same_rows(archived, [(friday(1), friday(-1)), (friday(2), friday(-2))])
+    assert_same_rows(store.read(QUALITY), [("a", friday(-1), 1), ("a", friday(-2), 2)])
