@@ -29,6 +29,9 @@ SPAM_HOST_WORDS = (
 # A suffix's share of blocked URLs is pulled to the overall share as if by this many more URLs.
 SUFFIX_PRIOR_URLS = 20
 
+# Suffix statistics are kept for three readers: either half of the labelled URLs, and new URLs.
+_NEW_URLS = 2
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # The suffixes with statistics: the column that each is taken from, and its pattern.
@@ -67,7 +70,8 @@ def learn_url_model(
 ) -> UrlModel:
     """Fit the trees to `url` and boolean `blocked`; rows that lack either teach nothing.
 
-    They learn from at most `max_per_label` distinct URLs of each label, chosen by hash.
+    They learn from at most `max_per_label` distinct URLs of each label, chosen by hash. Each half
+    of these sees the suffix statistics of the other half, or its own labels would show through.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
     halves = (
@@ -81,13 +85,15 @@ def learn_url_model(
     share = (F.sum("label") + SUFFIX_PRIOR_URLS * blocked_share) / (
         F.count("*") + SUFFIX_PRIOR_URLS
     )
-    by_suffix = sample.select("label", F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"))
+    half = F.pmod(F.hash("url"), F.lit(2))
+    suffixes = (_suffix(kind, to) for kind in _SUFFIXES for to in (1 - half, F.lit(_NEW_URLS)))
+    by_suffix = sample.select("label", F.explode(F.array(*suffixes)).alias("suffix"))
     suffix_shares = stored(by_suffix.groupBy("suffix").agg(share.alias("share")), "suffixes")
     model = UrlModel(blocked_share, suffix_shares, None)
     if blocked_share in (0, 1):
         return model
     # URLs that look alike become one weighted example, in an order that no partitioning changes.
-    examples = _with_features(sample, model).groupBy("features", "label").count()
+    examples = _with_features(sample, model, half).groupBy("features", "label").count()
     examples = stored(examples.repartition(1).sortWithinPartitions("features", "label"), "examples")
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="count", seed=0)
     fitted = booster.fit(examples.withColumn("features", array_to_vector("features")))
@@ -107,9 +113,10 @@ def judge_urls(
     if model.trees is None:
         scored = urls.withColumn("block_score", F.lit(model.blocked_share))
     else:
-        featured = _with_features(urls, model).withColumn("features", array_to_vector("features"))
+        featured = _with_features(urls, model, F.lit(_NEW_URLS))
+        vectors = featured.withColumn("features", array_to_vector("features"))
         chance = vector_to_array(F.col("probability"))[1]
-        scored = model.trees.transform(featured).withColumn("block_score", chance)
+        scored = model.trees.transform(vectors).withColumn("block_score", chance)
 
     longest_first = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r))
     none = F.lit(None).cast("array<string>")
@@ -158,18 +165,19 @@ def _fits(rule: Rule) -> Column:
     return within & F.col("path").startswith(rule.path)
 
 
-def _with_features(urls: DataFrame, model: UrlModel) -> DataFrame:
+def _with_features(urls: DataFrame, model: UrlModel, reader: Column) -> DataFrame:
     for kind in _SUFFIXES:
         shares = model.suffix_shares.toDF("suffix", kind)
-        urls = lookup_join(urls.withColumn("suffix", _suffix(kind)), shares, ["suffix"], "left")
+        keyed = urls.withColumn("suffix", _suffix(kind, reader))
+        urls = lookup_join(keyed, shares, ["suffix"], "left")
     known = (F.coalesce(kind, F.lit(model.blocked_share)) for kind in _SUFFIXES)
     features = F.array(*lexical_features().values(), *known).cast("array<double>")
     return urls.withColumn("features", features)
 
 
-def _suffix(kind: str) -> Column:
+def _suffix(kind: str, reader: Column) -> Column:
     column, pattern = _SUFFIXES[kind]
-    return F.xxhash64(F.lit(kind), F.regexp_extract(column, pattern, 0))
+    return F.xxhash64(F.lit(kind), reader, F.regexp_extract(column, pattern, 0))
 
 
 def _digit_ratio(text: Column) -> Column:
