@@ -41,7 +41,7 @@ _TURNS_TYPE = "array<struct<role: string, text: string>>"
 class Turns:
     """Where a layout keeps one turn or, with `each`, an array of them.
 
-    The role is `role`, or else the value of `role_field`. The `text_fields` that are present are
+    The role is `role`, or else the value of `role_field`. The `text_fields` that hold text are
     joined by a blank line. A single turn is left out if none of its fields is present.
     """
 
@@ -276,7 +276,8 @@ def _turns(layout: Layout) -> Column:
         def turn(value: Column) -> Column:
             role = F.lit(source.role) if source.role else get(value, source.role_field)
             renamed = (F.when(role == given, name) for given, name in layout.roles.items())
-            text = F.concat_ws("\n\n", *(get(value, name) for name in source.text_fields))
+            texts = F.array(*(get(value, name) for name in source.text_fields))
+            text = F.array_join(F.array_remove(texts, ""), "\n\n")
             return F.struct(F.coalesce(*renamed, role, F.lit("")).alias("role"), text.alias("text"))
 
         if source.each:
