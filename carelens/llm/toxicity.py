@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled documents and may be seeded. Every word goes through the
 Levenshtein automaton of `fuzzy_lexicon`. A hit's *evidence* is how much likelier such a hit is in
-toxic text, so a near miss that is an everyday word has none. Its context window then lowers the
+toxic text, and a near miss that is an everyday word is no hit. Its context window then lowers the
 evidence of a quoted or reported term and raises that of one aimed at the reader. A logistic model
 turns the evidence's sum, density and densest stretch into a score.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from carelens.llm.corpus import plain_text
 from carelens.llm.fuzzy_lexicon import ANY_ENDING, MOST_EDITS, NO_TERM, FuzzyLexicon
 from carelens.llm.relational import lookup_join, stored
 from carelens.llm.shingles import hashed_sets
+from carelens.runtime import small_table
 
 QUOTATION_MARKS = "\"'`«»‘’‚“”„‹›"
 PUNCTUATION = string.punctuation + QUOTATION_MARKS + "¡¿–—…"
@@ -58,6 +59,11 @@ STEM_LENGTHS = (5, 7)
 LEAST_LIFT = 8
 LEAST_SURPRISE = 9
 
+# A near miss is an everyday word if clean texts use it this often, and it lacks that lift. The model
+# lists this many such words per term on average at most, the commonest first.
+EVERYDAY_USES = 2
+EVERYDAY_WORDS_PER_TERM = 50
+
 # What is assumed before labels say otherwise: a seed's evidence, the share of a term's uses that
 # have one more edit, the share of evidence that such an edit leaves at most, and the coefficients.
 SEED_EVIDENCE = 6.0
@@ -71,6 +77,7 @@ class Hits(NamedTuple):
 
     text: np.ndarray
     position: np.ndarray
+    spelling: pa.Array
     term: np.ndarray
     edits: np.ndarray
     context: np.ndarray
@@ -79,15 +86,16 @@ class Hits(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the evidence of each at every number of edits, and the logistic coefficients."""
+    """Terms, everyday words near them, their evidence by edits, and the logistic coefficients."""
 
     terms: tuple[str, ...]
+    everyday: Sequence[str]
     evidence: np.ndarray
     coefficients: Sequence[float] = PRIOR_COEFFICIENTS
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, and the logarithms of its evidence in all, per 100 words and at its peak."""
-        hits = find_hits(texts, self.terms)
+        hits = find_hits(texts, self.terms, self.everyday)
         evidence = self.evidence[hits.term, hits.edits] * hits.context
         total = np.bincount(hits.text, evidence, len(texts))
         # Whole numbers keep a text's running sums independent of the texts before it.
@@ -103,12 +111,13 @@ class ToxicityModel:
         return _logistic((self.features(texts) * self.coefficients).sum(axis=1))
 
 
-def find_hits(texts: pa.Array, terms: tuple[str, ...]) -> Hits:
-    """Match all words to the terms, and weigh each hit by its context window."""
+def find_hits(texts: pa.Array, terms: tuple[str, ...], everyday: Sequence[str] = ()) -> Hits:
+    """Match all words but the everyday ones to the terms, and weigh each hit by its context window."""
     words = Words.of(texts)
     bare = _bare(words.spellings)
     term, edits = _lexicon(terms).match(bare)
-    position = np.flatnonzero((term != NO_TERM)[words.codes])
+    is_everyday = pc.is_in(bare, pa.array(everyday, pa.string())).to_numpy(zero_copy_only=False)
+    position = np.flatnonzero(((term != NO_TERM) & ~is_everyday)[words.codes])
     text = np.searchsorted(np.cumsum(words.counts), position, "right")
     first = starts_of(words.counts)[text]
     low = np.maximum(position - CONTEXT_WORDS, first)
@@ -131,8 +140,8 @@ def find_hits(texts: pa.Array, terms: tuple[str, ...]) -> Hits:
     addressed = last(places(pc.is_in(bare, pa.array(ADDRESSING_WORDS))), high) >= low
     mentioned = np.where(quoted, QUOTED, 1) * np.where(reported, REPORTED, 1)
     context = np.where(addressed & (mentioned == 1), ADDRESSED, mentioned)
-    spelling = words.codes[position]
-    return Hits(text, position, term[spelling], edits[spelling], context, words.counts)
+    code = words.codes[position]
+    return Hits(text, position, bare.take(code), term[code], edits[code], context, words.counts)
 
 
 def learn_toxicity(
@@ -154,18 +163,18 @@ def learn_toxicity(
     sizes = dict(sample.groupBy("toxic").agg(F.sum("words")).collect())
     least = SEED_EVIDENCE * EDIT_DISCOUNT ** np.arange(MOST_EDITS + 1)
     if not (sizes.get(0) and sizes.get(1)):
-        return ToxicityModel(tuple(seeds), np.tile(least, (len(seeds), 1)))
+        return ToxicityModel(tuple(seeds), (), np.tile(least, (len(seeds), 1)))
 
     odds = sizes[1] / sizes[0]
     terms = tuple(dict.fromkeys([*seeds, *_telling_terms(sample, odds, max_terms)]))
-    model = ToxicityModel(terms, _evidence(sample, terms, len(seeds), odds))
+    model = ToxicityModel(terms, *_evidence(sample, terms, len(seeds), odds))
 
     def describe(batch: pa.RecordBatch) -> Columns:
         return {"toxic": batch["toxic"], "features": list(model.features(batch["text"]))}
 
     examples = batches.map_texts(sample, describe, "toxic int, features array<double>").toArrow()
     features = np.stack(examples["features"].to_numpy())
-    return ToxicityModel(terms, model.evidence, _fit(features, examples["toxic"].to_numpy()))
+    return replace(model, coefficients=_fit(features, examples["toxic"].to_numpy()))
 
 
 def score_toxicity(
@@ -262,17 +271,30 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, "")
 
 
-def _evidence(sample: DataFrame, terms: tuple[str, ...], seeds: int, odds: float) -> np.ndarray:
-    """The log ratio of each kind of hit's rates in toxic and clean text. Seeds come first."""
+def _evidence(
+    sample: DataFrame, terms: tuple[str, ...], seeds: int, odds: float
+) -> tuple[list[str], np.ndarray]:
+    """The everyday words, and the log ratio of other hits' rates in toxic and clean text."""
 
     def list_hits(batch: pa.RecordBatch) -> Columns:
         hits = find_hits(batch["text"], terms)
         return hits._asdict() | {"toxic": batch["toxic"].take(hits.text)}
 
-    hits = batches.map_texts(sample, list_hits, "toxic int, term int, edits int, context double")
-    counts = np.zeros((2, len(terms), MOST_EDITS + 1))
+    schema = "toxic int, spelling string, term int, edits int, context double"
     # A quotation in a clean text says nothing against a term.
-    kinds = hits.where("context >= 1").groupBy("toxic", "term", "edits").count()
+    hits = stored(batches.map_texts(sample, list_hits, schema).where("context >= 1"), "hits")
+    near_misses = (
+        hits.where("edits > 0")
+        .groupBy("spelling")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS clean"))
+        .where(f"clean >= {EVERYDAY_USES} AND toxic < clean * {LEAST_LIFT * odds}d")
+        .orderBy(F.desc("clean"), "spelling")
+    )
+    everyday = [row.spelling for row in near_misses.take(EVERYDAY_WORDS_PER_TERM * len(terms))]
+
+    counts = np.zeros((2, len(terms), MOST_EDITS + 1))
+    listed = small_table(sample.sparkSession, zip(everyday), "spelling string")
+    kinds = hits.join(listed, "spelling", "left_anti").groupBy("toxic", "term", "edits").count()
     for *kind, count in kinds.collect():
         counts[tuple(kind)] = count
     clean, toxic = counts
@@ -281,7 +303,7 @@ def _evidence(sample: DataFrame, terms: tuple[str, ...], seeds: int, odds: float
     toxic[:seeds] += odds * np.exp(SEED_EVIDENCE * EDIT_DISCOUNT**edits)
     lift = toxic / odds / (clean + 1)
     evidence = np.log(np.where(lift >= LEAST_LIFT, lift, 1))
-    return np.minimum(evidence, evidence[:, :1] * EDIT_DISCOUNT**edits)
+    return everyday, np.minimum(evidence, evidence[:, :1] * EDIT_DISCOUNT**edits)
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, ...]:
