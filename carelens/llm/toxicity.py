@@ -53,11 +53,12 @@ QUOTED, REPORTED, ADDRESSED = 0.1, 0.4, 1.5
 # The length in words of the stretch whose evidence shows a local outburst in a long text.
 OUTBURST_WORDS = 50
 
-# A learned term is a word or a stem of these lengths. It must be this many times as common in
-# toxic text, with a log-likelihood ratio against chance of at least `LEAST_SURPRISE`.
+# A learned term is a word or a stem of these lengths. It must occur in so many toxic documents, be
+# so many times as common in toxic text, and have such a log-likelihood ratio against chance.
 STEM_LENGTHS = (5, 7)
+LEAST_DOCUMENTS = 3
 LEAST_LIFT = 8
-LEAST_SURPRISE = 9
+LEAST_SURPRISE = 12
 
 # A near miss is an everyday word if clean texts use it this often, and it lacks that lift. The model
 # lists this many such words per term on average at most, the commonest first.
@@ -65,7 +66,7 @@ EVERYDAY_USES = 2
 EVERYDAY_WORDS_PER_TERM = 50
 
 # What is assumed before labels say otherwise: a seed's evidence, the share of a term's uses that
-# have one more edit, the share of evidence that such an edit leaves at most, and the coefficients.
+# have one more edit or another ending, the most evidence that an edit leaves, and the coefficients.
 SEED_EVIDENCE = 6.0
 MISSPELT_SHARE = 0.1
 EDIT_DISCOUNT = 0.8
@@ -229,7 +230,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
 
 
 def _telling_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str]:
-    """The words and stems that far more toxic documents hold than their share of text explains."""
+    """The words and stems that far more toxic documents hold than their share of text explains.
+
+    A document counts as one, plus the logarithm of how often it uses the term.
+    """
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches.text_slices(partition):
@@ -237,14 +241,18 @@ def _telling_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str]:
             texts, labels = owners_of(words.counts), batch["toxic"].to_numpy()
             for forms in _forms(_bare(words.spellings)):
                 terms = forms.dictionary_encode()
-                held, _ = batches.numbered(texts << 32 | terms.indices.to_numpy()[words.codes])
-                term, size = held & 0xFFFFFFFF, len(terms.dictionary)
-                toxic = np.bincount(term[labels[held >> 32] == 1], minlength=size)
-                clean = np.bincount(term, minlength=size) - toxic
-                yield {"term": terms.dictionary, "toxic": toxic, "clean": clean}
-
-    counted = batches.map_batches(sample, count, "term string, toxic long, clean long")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+                held, uses = batches.numbered(texts << 32 | terms.indices.to_numpy()[words.codes])
+                term, is_toxic = held & 0xFFFFFFFF, labels[held >> 32] == 1
+                # Hundredths, as whole numbers, add up alike in any order.
+                weight = np.rint(100 + 100 * np.log(np.bincount(uses)))
+                parts = {"toxic": weight * is_toxic, "clean": weight * ~is_toxic, "docs": is_toxic}
+                size = len(terms.dictionary)
+                sums = {name: np.bincount(term, part, size) for name, part in parts.items()}
+                yield {"term": terms.dictionary, **sums}
+
+    counted = batches.map_batches(sample, count, "term string, toxic long, clean long, docs long")
+    toxic, clean = F.sum("toxic") / 100, F.sum("clean") / 100
+    is_candidate = (F.sum("docs") >= LEAST_DOCUMENTS) & (toxic >= LEAST_LIFT * odds * clean)
     expected_clean = (toxic + clean) / (1 + odds)
     surprise = sum(
         F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
@@ -253,7 +261,7 @@ def _telling_terms(sample: DataFrame, odds: float, max_terms: int) -> list[str]:
     telling = (
         counted.where("term != ''")
         .groupBy("term")
-        .agg(F.when(toxic >= LEAST_LIFT * odds * clean, surprise).alias("surprise"))
+        .agg(F.when(is_candidate, surprise).alias("surprise"))
         .where(F.col("surprise") >= LEAST_SURPRISE)
         .orderBy(F.desc("surprise"), "term")
         .limit(max_terms)
@@ -298,7 +306,10 @@ def _evidence(
     for *kind, count in kinds.collect():
         counts[tuple(kind)] = count
     clean, toxic = counts
-    edits = np.arange(MOST_EDITS + 1)
+    edits, uses, spellings = np.arange(MOST_EDITS + 1), toxic[:, 0].copy(), np.array(terms, str)
+    for stem in np.flatnonzero(np.strings.endswith(spellings, ANY_ENDING)):
+        below = np.strings.startswith(spellings, terms[stem].removesuffix(ANY_ENDING))
+        toxic[stem, 0] += MISSPELT_SHARE * uses[below].sum()
     toxic[:, 1:] += toxic[:, :1] * MISSPELT_SHARE ** edits[1:]
     toxic[:seeds] += odds * np.exp(SEED_EVIDENCE * EDIT_DISCOUNT**edits)
     lift = toxic / odds / (clean + 1)
