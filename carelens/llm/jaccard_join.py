@@ -223,7 +223,8 @@ def _allocate(
         "inline(IF(is_whole, array((1, true), (2, false)), array((2, true)))) AS (proof, is_whole)",
     )
     costs = lists.groupBy("signature", "is_whole").agg(F.count("*").alias("cost"))
-    priced = lookups.join(stored(costs, "costs"), ["signature", "is_whole"])
+    # A second proof without lists stays in the ranking, since it is given up with its first.
+    priced = lookups.join(stored(costs, "costs"), ["signature", "is_whole"], "left")
     sizes = similarity.placements(members.select("doc_id", "n_shingles"))
     spare = sizes.selectExpr("doc_id", "band", "2 * segments - (to_smaller + 1) AS spare")
 
@@ -234,10 +235,11 @@ def _allocate(
         F.desc("price"), F.desc("proof"), "segment"
     )
     return (
-        priced.join(spare, ["doc_id", "band"])
+        priced.fillna({"cost": 0})
+        .join(spare, ["doc_id", "band"])
         .withColumn("price", price)
         .withColumn("rank", F.dense_rank().over(dearest))
-        .where("rank > spare")
+        .where("rank > spare AND cost > 0")
         .select("doc_id", "signature", "is_whole")
     )
 
