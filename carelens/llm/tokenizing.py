@@ -6,18 +6,20 @@ Each Python worker builds its tokenizer once.
 
 import base64
 import os
-from functools import lru_cache
-from itertools import pairwise
+from functools import lru_cache, reduce
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from carelens.llm.batches import Words, ranges, run_sums, starts_of, strings
+from carelens.llm.shingles import scramble
 
 # How byte-level BPE splits a text before merging. Possessive repeats keep the matcher's stack flat.
 BYTE_BPE_PATTERN = (
@@ -28,9 +30,9 @@ BYTE_BPE_PATTERN = (
 # this many characters are merged in pieces of this length.
 LONGEST_RUN = 50_000
 
-# A worker remembers the ids of at most this many words, of at most this many characters each.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_LENGTH = 40
+# A worker remembers the ids of this many words, if they have fewer bytes and fewer ids than this.
+REMEMBERED_WORDS = 1_500_000
+WORD_BYTES, WORD_IDS = 24, 8
 
 # A tokenizer that encodes this text as it does the text's words is taken to ignore white space.
 _SPACING_PROBE = " It's  1 2,\n\n3 - a\tB\r\né.\x0b(x)\x0c New York "
@@ -73,7 +75,8 @@ class IdEncoder:
     """A tokenizer of the `tokenizers` library that adds no special tokens and cuts nothing off.
 
     If it ignores white space, a text's ids are those of its words. Words repeat so often that
-    encoding each once is many times faster than encoding the texts.
+    remembering them is many times faster than encoding the texts. The memory is a table of fixed
+    size, in which a word's hash picks two slots: one for the first word there, one for the latest.
     """
 
     def __init__(self, definition: str):
@@ -83,31 +86,47 @@ class IdEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._remembered: dict[str, bytes] = {}
-        whole, *words = self._packed([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._ignores_spacing = whole == b"".join(words)
+        self._id_type = np.min_scalar_type(self.highest_id)
+        self._keys = np.zeros((REMEMBERED_WORDS, WORD_BYTES // 8), np.uint64)
+        self._counts_and_ids = np.zeros((REMEMBERED_WORDS, WORD_IDS), self._id_type)
+        (whole, _), (words, _) = map(self._tokenize, ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        self._ignores_spacing = np.array_equal(whole, words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._ignores_spacing:
-            return _unpacked(self._packed(strings(texts).tolist()))
+            return self._tokenize(strings(texts).tolist())
         words = Words.of(texts)
-        ids, counts = _unpacked(self._recall(strings(words.spellings).tolist()))
+        ids, starts, counts = self._recall(words.spellings)
         lengths = counts[words.codes]
-        return ids[ranges(starts_of(counts)[words.codes], lengths)], run_sums(lengths, words.counts)
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._packed([words[place] for place in new]), strict=True):
-            found[place] = ids
-            if len(self._remembered) < REMEMBERED_WORDS and len(words[place]) <= REMEMBERED_LENGTH:
-                self._remembered[words[place]] = ids
-        return found
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
+        return ids[ranges(starts[words.codes], lengths)], run_sums(lengths, words.counts)
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of all words, and where and how many each word has there."""
+        keys, fits = _word_keys(words)
+        hashes = reduce(lambda so_far, part: scramble(so_far ^ part), keys.T, np.uint64(0))
+        slots = (hashes % (REMEMBERED_WORDS // 2)).astype(np.int64) * 2
+        firsts = self._keys.take(slots, axis=0)
+        slots += firsts.any(axis=1) & (firsts != keys).any(axis=1)
+        new = np.flatnonzero(~fits | (self._keys.take(slots, axis=0) != keys).any(axis=1))
+
+        held = self._counts_and_ids.take(slots, axis=0)
+        starts, counts = np.arange(len(words)) * WORD_IDS + 1, held[:, 0].astype(np.int64)
+        new_ids, counts[new] = self._tokenize(strings(words.take(new)).tolist())
+        starts[new] = held.size + starts_of(counts[new])
+        ids = np.concatenate([held.ravel(), new_ids])
+
+        kept = new[fits[new] & (counts[new] < WORD_IDS)]
+        kept = kept[np.unique(slots[kept], return_index=True)[1]]
+        entries = ids.take(starts[kept, None] + np.arange(-1, WORD_IDS - 1), mode="clip")
+        entries[:, 0] = counts[kept]
+        self._keys[slots[kept]], self._counts_and_ids[slots[kept]] = keys[kept], entries
+        return ids, starts, counts
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), self._id_type)
+        return ids, np.fromiter(map(len, encodings), np.int64, len(encodings))
 
 
 @lru_cache(maxsize=1)
@@ -120,9 +139,14 @@ def id_encoder(definition: str) -> IdEncoder:
     return IdEncoder(definition)
 
 
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(packed), np.uint32)
-    return ids, np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
+def _word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and length as a row of numbers, and whether the row holds all its bytes."""
+    lengths = pc.binary_length(words).to_numpy()
+    beginnings = pc.binary_slice(words.cast(pa.binary()), 0, WORD_BYTES).view(pa.string())
+    padded = pc.ascii_rpad(beginnings, WORD_BYTES, "\0").buffers()[2]
+    keys = np.frombuffer(padded, np.uint8, len(words) * WORD_BYTES).reshape(-1, WORD_BYTES).copy()
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < WORD_BYTES
 
 
 def _cuts(text: str) -> list[int]:
