@@ -73,7 +73,10 @@ class HotKeys:
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the key in these columns is one of the hot ones, of which there must be some."""
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
+        # Equal values of different types have different hashes.
+        types = (kind for _, kind in self._rows.select(*self._keys).dtypes)
+        typed = (f"try_cast({key} AS {kind})" for key, kind in zip(keys, types, strict=True))
+        return F.expr(f"xxhash64({', '.join(typed)}) IN ({', '.join(map(str, self.hashes))})")
 
 
 def salted_join(

@@ -63,6 +63,11 @@ def test_a_salted_join_spreads_identical_rows(spark):
     assert largest_share_of_a_task(salted_join(copies, lookup, ["key"])) <= 0.5
 
 
+def test_a_salted_join_matches_keys_of_different_types(spark):
+    copies = spark.range(8_000).selectExpr("id div 8000 AS key")
+    assert salted_join(copies, small_table(spark, [(0,)], "key int"), ["key"]).count() == 8_000
+
+
 def test_a_join_is_salted_only_if_its_lookup_is_too_large_to_broadcast(spark):
     copies = spark.range(8_000).selectExpr("id div 8000 AS key")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
