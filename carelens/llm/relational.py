@@ -11,6 +11,10 @@ from carelens.runtime import materialize
 # The most rows of a few fixed-width columns that are sent to every executor: some tens of MB.
 BROADCAST_ROWS = 1_000_000
 
+# A sieve has at most this many 64-bit words, and is of use for up to this many keys in each.
+SIEVE_WORDS = 1_000_000
+KEYS_PER_WORD = 32
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,13 +35,27 @@ def lookup_join(
     """Join to a stored table of fixed-width facts, which is counted to choose the way.
 
     Up to `BROADCAST_ROWS` facts are broadcast, so that wide rows stay where they are. More are
-    shuffled, with hot keys salted.
+    shuffled, with hot keys salted, and for an inner join with only the rows that pass a sieve.
     """
-    if facts.count() <= BROADCAST_ROWS:
+    count = facts.count()
+    if count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(keys), how)
+    if how == "inner" and count <= SIEVE_WORDS * KEYS_PER_WORD:
+        rows = sieved(rows, facts, keys)
     return salted_join(rows, facts, keys, how)
 
 
+def sieved(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a fact, and few others, by a broadcast Bloom filter of bounded size."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    word = f"pmod(shiftright(_hash, 18), {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {low}) & 63))" for low in (0, 6, 12))
+    words = facts.withColumn("_hash", hashed).groupBy(F.expr(f"{word} AS _word"))
+    sieve = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.withColumn("_hash", hashed).join(sieve, passes, "left_semi").drop("_hash")
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have an id, one for each: of several, the least in column order.
 
