@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.operators.skew import Groups, HotKeys, salted_join
-from carelens.runtime import materialize
+from carelens.runtime import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,15 +22,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hot = HotKeys(ends, ["node"])
         merged = materialize(_merges(ends, hot, seed=len(passes)), "merges")
         passes.append(merged)
+        moved = links
         for end in ("a", "b"):
-            renamed = salted_join(links, merged.toDF(end, "component"), [end], hot=hot)
-            links = renamed.drop(end).withColumnRenamed("component", end)
-        links = _distinct_links(links)
+            renamed = salted_join(moved, merged.toDF(end, "component"), [end], hot=hot)
+            moved = renamed.drop(end).withColumnRenamed("component", end)
+        spent, links = links, _distinct_links(moved)
+        release(spent)
 
     # Later passes are smaller, so following the merges backwards keeps every join small.
     components = passes.pop() if passes else links.toDF("node", "component")
     for earlier in reversed(passes):
-        components = materialize(_follow(earlier, components), "merges")
+        later, components = components, materialize(_follow(earlier, components), "merges")
+        release(earlier)
+        release(later)
     return components
 
 

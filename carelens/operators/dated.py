@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from carelens.functions.dates import is_one_of
 from carelens.operators.skew import fits_broadcast, salted_join
 
+# A longer key than this counts as several, so that the bound is one on bytes as well.
 MOST_BROADCAST_KEYS = 1_000_000
+KEY_BYTES = 32
 
 # A thin date has at most this share of the fullest date's rows.
 THIN_SHARE = 0.2
@@ -29,7 +31,7 @@ def prune_to_batch(
     """
     if fits_broadcast(history):
         return history
-    thin, full = _thin_and_full(batch, date)
+    thin, full = _thin_and_full(batch, keys, date)
     whole_dates = history.where(is_one_of(date, full))
     if not thin:
         return whole_dates
@@ -44,7 +46,7 @@ def join_by_date(
     """As `salted_join` for a narrow lookup, but only the rows of its full dates are shuffled."""
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    thin, full = _thin_and_full(lookup, date)
+    thin, full = _thin_and_full(lookup, keys, date)
     is_full = is_one_of(date, full)
     shuffled = salted_join(rows.where(is_full), lookup.where(is_full), keys, how)
     in_place = rows.where(~is_full | F.isnull(date)).join(
@@ -53,8 +55,12 @@ def join_by_date(
     return shuffled.unionByName(in_place)
 
 
-def _thin_and_full(rows: DataFrame, date: str) -> tuple[list[datetime.date], list[datetime.date]]:
-    sizes = sorted((size, day) for day, size in rows.groupBy(date).count().dropna().collect())
+def _thin_and_full(
+    rows: DataFrame, keys: Sequence[str], date: str
+) -> tuple[list[datetime.date], list[datetime.date]]:
+    key_bytes = F.octet_length(F.concat_ws("", *(key for key in keys if key != date)))
+    per_date = rows.groupBy(date).agg(F.sum(F.floor(key_bytes / KEY_BYTES) + 1))
+    sizes = sorted((size, day) for day, size in per_date.dropna().collect())
     thin, full, room = [], [], MOST_BROADCAST_KEYS
     for size, day in sizes:
         room -= size

@@ -16,7 +16,7 @@ from carelens.runtime import materialize
 
 # Stretches are uneven, as their bounds are drawn at random, so each task gets several.
 STRETCHES_PER_TASK = 8
-MOST_STRETCHES = 4096
+MOST_STRETCHES = 2048
 
 # Each of at most this many tasks puts its own draws forward as bounds.
 MOST_DRAWING_TASKS = 1000

@@ -66,6 +66,8 @@ class Grid:
 
     def for_subset(self, sites: DataFrame) -> Grid | None:
         """The grid for some of its sites: with one level if they allow it, and None for none."""
+        if not self.depth:
+            return None if sites.isEmpty() else self
         fullest = _fullest_cell(sites, self.reach, 0, self.by)
         if fullest > MOST_SITES_PER_CELL:
             return self

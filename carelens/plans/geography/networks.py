@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelens.functions.dates import DEFAULT_END_DATE
 from carelens.functions.measures import reaches

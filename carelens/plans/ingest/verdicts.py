@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.dated import join_by_date, prune_to_batch
-from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
 from carelens.runtime import materialize
-from carelens.schemas import GEO, HOSPITAL, LOAD_ORDER, QUALITY, WEEKLY_INFO, TableSpec
+from carelens.schemas import GEO, HOSPITAL, QUALITY, WEEKLY_INFO, TableSpec
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedFormat
 
 INSERTED = "inserted"

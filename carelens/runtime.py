@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from carelens.sources.files import Location
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +61,8 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scope.reset(token)
         for folder in made:
-            folder.remove()
+            if folder.made_in_this_run:
+                folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -71,7 +74,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    table = spark.read.schema(rows.schema).parquet(folder.pattern)
+    _materialized[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing is going to read it again."""
+    _materialized.pop(table).remove()
 
 
 def collect_summary(summary: DataFrame) -> DataFrame:
