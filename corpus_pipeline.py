@@ -14,6 +14,7 @@ from carelens.llm.jaccard_join import remove_near_duplicates
 from carelens.llm.relational import lookup_join, one_row_per_id, stored
 from carelens.llm.segments import Similarity
 from carelens.llm.toxicity import score_toxicity
+from carelens.runtime import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +67,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each to the Parquet table that the one before has written.
 
-    The token files go to `folder`. Without one, they last only as long as the application.
+    A stage's table and scratch space are freed as soon as they have served. The token files go to
+    `folder`; without one, they last only as long as the application.
     """
-    docs = corpus.read(spark, sf_dir, "documents")
+    docs, previous = corpus.read(spark, sf_dir, "documents"), None
     *preparations, (_, encode) = STAGES
     for name, stage in preparations:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        kept = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(kept.uri)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(kept.pattern), kept
     return encode(spark, docs, sf_dir, folder)
