@@ -1,4 +1,8 @@
-"""Run NumPy and Arrow code in Spark's tasks, on slices of bounded size."""
+"""Run NumPy and Arrow code in Spark's tasks, on slices of bounded size.
+
+Spark's own limit of 64 MB per Arrow batch is held several times over by each task, outside the
+heap. Unless the session sets that limit itself, these helpers lower it to a few slices.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carelens.llm.corpus import plain_text
 from carelens.runtime import shared_folder
 from carelens.sources.files import Location
 
@@ -23,6 +29,8 @@ SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _applications_with_library: set[str] = set()
 
@@ -45,6 +53,20 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
     return map_batches(rows, lambda batches: map(work, text_slices(batches)), schema)
 
 
+def with_text_figure(
+    rows: DataFrame, name: str, figure: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """Add a number that `figure` works out from each `text`. No other column goes to Python."""
+    _prepare(rows.sparkSession, f"{name} double")
+
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(figure(one["text"]) for one in slices)]))
+
+    return rows.withColumn(name, run(plain_text()))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
@@ -136,6 +158,7 @@ def _table(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     _ship_library(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(2 * SLICE_BYTES)))
     declared = StructType.fromDDL(schema)
     return declared, to_arrow_schema(declared)
 

@@ -60,8 +60,8 @@ LEAST_DOCUMENTS = 3
 LEAST_LIFT = 8
 LEAST_SURPRISE = 12
 
-# A near miss is an everyday word if clean texts use it this often, and it lacks that lift. The model
-# lists this many such words per term on average at most, the commonest first.
+# A near miss is an everyday word if clean texts use it this often, and it lacks that lift. The
+# model lists this many such words per term on average at most, the commonest first.
 EVERYDAY_USES = 2
 EVERYDAY_WORDS_PER_TERM = 50
 
@@ -113,7 +113,7 @@ class ToxicityModel:
 
 
 def find_hits(texts: pa.Array, terms: tuple[str, ...], everyday: Sequence[str] = ()) -> Hits:
-    """Match all words but the everyday ones to the terms, and weigh each hit by its context window."""
+    """Match all words but the everyday ones to the terms, and weigh each hit by its context."""
     words = Words.of(texts)
     bare = _bare(words.spellings)
     term, edits = _lexicon(terms).match(bare)
@@ -187,14 +187,8 @@ def score_toxicity(
     text without hits. Repeated rows each get a score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        return {"kept": batch["kept"], "score": shared.value.scores(batch["text"])}
-
-    texts = docs.select(F.struct(*keep).alias("kept"), plain_text())
-    schema = f"kept {texts.schema['kept'].dataType.simpleString()}, score double"
-    scored = batches.map_texts(texts, score, schema)
-    return scored.selectExpr("kept.*", "score", "int(score >= 0.5) AS predicted")
+    scored = batches.with_text_figure(docs, "score", lambda texts: shared.value.scores(texts))
+    return scored.select(*keep, "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
 @lru_cache(maxsize=1)
