@@ -114,27 +114,31 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     copied = (
         sets.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.when(F.count("*") > 1, F.min("doc_id")).alias("class_id"))
-        .dropna()
+        .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
     classes = lookup_join(sets, stored(copied, "copied-sets"), ["digest"], "left")
-    return classes.selectExpr("doc_id", "n_shingles", "nvl(class_id, doc_id) AS class_id")
+    return classes.selectExpr(
+        "doc_id", "n_shingles", "nvl(class_id, doc_id) AS class_id", "nvl(copies, 1) AS copies"
+    )
 
 
 def _suspects(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes that may link, with text and `oddness`: their share of segments of their own."""
-    copies = stored(classes.where("doc_id != class_id").select("doc_id"), "copies")
+    """The classes that may link, with text and `oddness`: their share of segments of their own.
+
+    A segment is a class's own if it has just as many holders as the class has copies. Counting so
+    spares the join that would be needed to take the copies out of the texts first.
+    """
     own = (
-        similarity.signatures(lookup_join(texts, copies, ["doc_id"], "left_anti"))
+        similarity.signatures(texts)
         .groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .groupBy("doc_id", "copies")
         .agg(F.expr("array(count_if(signature & 1 = 0), count_if(signature & 1 = 1)) AS own"))
     )
-    distinct = classes.where("doc_id = class_id").select("doc_id", "n_shingles")
+    distinct = classes.where("doc_id = class_id").drop("class_id")
     unproven = (
-        similarity.placements(distinct.join(own, "doc_id", "left"))
+        similarity.placements(distinct.join(own, ["doc_id", "copies"], "left"))
         .withColumn("own", F.expr("nvl(own[band & 1], 0)"))
         .where("own <= to_any")
         .groupBy("doc_id", "n_shingles")
