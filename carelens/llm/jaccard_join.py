@@ -5,11 +5,12 @@ work down in steps, so that neither copies nor common passages lead to a list of
 
 1. Documents with equal sets are one *class*, which its least `doc_id` stands for.
 2. A class with enough segments that no other class has is proven to link with nothing. The others
-   are *suspects*, and only they are indexed with their one-deletion neighbourhoods.
+   are *suspects*, and only their segments and one-deletion neighbourhoods are indexed.
 3. Each suspect joins the *family* of the most typical holder of its most shared segment, and is
    verified against that one. If they link, it is *settled*. Families are cut into bounded *blocks*.
 4. Each suspect allocates its proofs to the signatures whose lists hold the fewest blocks. Lists
-   that only one family's settled members are on cost nothing, since those are connected already.
+   that only one family's settled members are on cost nothing, since those are connected already,
+   and a suspect with enough such segments needs no others.
 5. Candidates are verified on their words, in one *tile* for each pair of blocks that has any.
 """
 
@@ -87,7 +88,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         links = _verify(tile, similarity, "label")
         return batches.spanning_links(links["a"], links["b"])
 
-    tiles = _candidate_tiles(suspects, segments, members, similarity)
+    outgoing = _may_link_outside(segments, members, similarity)
+    tiles = _candidate_tiles(suspects, segments, outgoing, similarity)
     links = batches.map_groups(tiles, ["tile"], connect, "a long, b long")
     # A settled member goes by its family's id. The holder of that id may go by another one.
     labels = _labelled(members).select("doc_id", "label")
@@ -195,6 +197,19 @@ def _labelled(members: DataFrame) -> DataFrame:
     return members.withColumn("label", F.expr("IF(settled, family, doc_id)"))
 
 
+def _may_link_outside(segments: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share so many segments with other labels that they may link with one."""
+    labelled = lookup_join(segments, _labelled(members).select("doc_id", "label"), ["doc_id"])
+    lists = labelled.groupBy("signature").agg(F.expr("min(label) != max(label) AS is_mixed"))
+    shared = lookup_join(segments, stored(lists.where("is_mixed"), "mixed-lists"), ["signature"])
+    unproven = (
+        similarity.placements(members)
+        .join(shared.groupBy("doc_id", "band").count(), ["doc_id", "band"])
+        .where("segments - count <= to_any")
+    )
+    return stored(unproven.select(members.columns).distinct(), "outgoing")
+
+
 def _contested(
     suspects: DataFrame, segments: DataFrame, labels: DataFrame, similarity: Similarity
 ) -> DataFrame:
