@@ -1,11 +1,13 @@
 """Find the nearest site in each of many periods, with one search per seeker and not per period.
 
-Places stay where they are, and only whether they seek or offer changes. So each holds its periods
-as the bits of a number, 64 to an *era*, and a cell of the grid offers the bits of all its sites.
-A seeker first meets the bounded number of sites right around it, which on a crowded map settles
-nearly all its periods. Only with those that are left does it descend through the grid, once.
+On a sparse map a plain join by period and cell does it. On a crowded one, it pays that places stay
+where they are. Each holds its periods as the bits of a number, 64 to an *era*, and a cell offers
+the bits of all its sites. A seeker first meets the bounded number of sites right around it, which
+settles nearly all its periods. Only with those that are left does it descend through the grid.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,39 +34,43 @@ def nearest_in_period(
     `period` names a column of whole numbers in both tables. Of sites whose distances are the same
     to six decimals, the smallest value wins.
     """
+    grid = replace(Grid.fit(seekers, sites, distance_km), hot_cells=None)
+    if grid.depth:
+        values = sites.groupBy(period, *AXES).agg(F.min(value)).toDF(period, *_SITE, value)
+        pairs = _nearest_places(replace(grid, by=("era",)), seekers, sites, period)
+        found = pairs.join(values, [period, *_SITE])
+    else:
+        found = replace(grid, by=(period,)).search(seekers, sites, {value: F.min(value)})
+    rounded = f"floor(distance_km * {10**COMPARED_DECIMALS} + 0.5)"
+    offers = found.withColumn("distance_km", arc_km(F.col("_near"))).withColumn(
+        "offer", F.expr(f"struct({rounded} AS rounded, {value}, distance_km)")
+    )
+    nearest = per_seeker(seekers, offers, {"offer": F.min("offer")})
+    return nearest.select(*seekers.columns, f"offer.{value}", "offer.distance_km")
+
+
+def _nearest_places(grid: Grid, seekers: DataFrame, sites: DataFrame, period: str) -> DataFrame:
+    """Pair each seeker with a few positions, among which are all its nearest in its period."""
     who = [name for name in seekers.columns if name != period]
-    asking = _by_era(seekers, who, period, "wanted")
+    asking = materialize(_by_era(seekers, who, period, "wanted"), "seekers")
     places = materialize(_by_era(sites, list(AXES), period, "offered"), "places")
-    grid, found = Grid.fit(asking, places, distance_km, by=["era"]), []
 
     def narrow(met: DataFrame) -> DataFrame:
         return _could_be_nearest(met, [*who, "era"])
 
-    if grid.depth:
-        asking = materialize(asking, "seekers")
-        near = materialize(narrow(grid.around(asking, places)), "near-sites")
-        sure = near.where(F.col("_near") < F.col("_radius") - TIE_KM)
-        tried = per_seeker(asking, sure, {"periods": F.bit_or("periods")})
-        rest = tried.withColumn("wanted", F.expr("wanted & ~nvl(periods, 0)")).where("wanted != 0")
-        asking = materialize(rest.select(asking.columns), "seekers")
-        found.append(near)
-    found.append(grid.single_sites(asking, places, {"offered": F.bit_or("offered")}, narrow))
+    near = materialize(narrow(grid.around(asking, places)), "near-sites")
+    sure = near.where(F.col("_near") < F.col("_radius") - TIE_KM)
+    tried = per_seeker(asking, sure, {"periods": F.bit_or("periods")})
+    rest = tried.withColumn("wanted", F.expr("wanted & ~nvl(periods, 0)")).where("wanted != 0")
+    rest = materialize(rest.select(asking.columns), "seekers")
+    far = grid.single_sites(rest, places, {"offered": F.bit_or("offered")}, narrow)
 
     bits = f"filter(sequence(0, {ERA - 1}), bit -> getbit(periods, bit) = 1)"
-    pairs = (
-        union_all(part.select(*who, "era", "periods", "_near", *_SITE) for part in found)
+    return (
+        union_all(part.select(*who, "era", "periods", "_near", *_SITE) for part in (near, far))
         .withColumn("bit", F.explode(F.expr(bits)))
         .withColumn(period, F.col("era") * ERA + F.col("bit"))
     )
-    values = sites.groupBy(period, *AXES).agg(F.min(value)).toDF(period, *_SITE, value)
-    rounded = f"floor(distance_km * {10**COMPARED_DECIMALS} + 0.5)"
-    offers = (
-        pairs.join(values, [period, *_SITE])
-        .withColumn("distance_km", arc_km(F.col("_near")))
-        .withColumn("offer", F.expr(f"struct({rounded} AS rounded, {value}, distance_km)"))
-    )
-    nearest = per_seeker(seekers, offers, {"offer": F.min("offer")})
-    return nearest.select(*seekers.columns, f"offer.{value}", "offer.distance_km")
 
 
 def _by_era(rows: DataFrame, keys: list[str], period: str, name: str) -> DataFrame:

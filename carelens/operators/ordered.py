@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from carelens.operators.skew import shuffle_partitions
+from carelens.operators.skew import input_bytes
 from carelens.runtime import materialize
 
-# Stretches are uneven, as their bounds are drawn at random, so each task gets several.
-STRETCHES_PER_TASK = 8
+# A stretch stands for this many bytes of input: few, as random bounds make stretches uneven.
+STRETCH_BYTES = 8 * 2**20
 MOST_STRETCHES = 2048
 
 # Each of at most this many tasks puts its own draws forward as bounds.
@@ -105,14 +105,16 @@ def _in_stretches(
 
 def _numbered_by_bounds(rows: DataFrame) -> DataFrame:
     """Add as `_stretch` how many of some randomly drawn rows do not come after the `_place`."""
-    wanted = min(STRETCHES_PER_TASK * shuffle_partitions(rows), MOST_STRETCHES) - 1
+    wanted = min(input_bytes(rows) // STRETCH_BYTES, MOST_STRETCHES - 1)
+    if not wanted:
+        return rows.withColumn("_stretch", F.lit(0))
     draws = rows.select("_place", F.rand(0).alias("draw")).coalesce(MOST_DRAWING_TASKS)
     drawn = [text for (text,) in draws.orderBy("draw").select(F.to_json("_place")).take(wanted)]
     listed = F.from_json(F.lit(f"[{','.join(drawn)}]"), ArrayType(rows.schema["_place"].dataType))
-    # A binary search, of which each step settles one bit of the number.
-    rows = rows.withColumn("_stretch", F.lit(0))
-    for bit in reversed(range(len(drawn).bit_length())):
-        bound = F.get(F.sort_array(listed), F.col("_stretch") + (1 << bit) - 1)
-        step = F.when(bound <= F.col("_place"), 1 << bit).otherwise(0)
-        rows = rows.withColumn("_stretch", F.col("_stretch") + step)
-    return rows
+
+    def halve(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(F.sort_array(listed), passed + step - 1) <= F.col("_place")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(wanted.bit_length()))])
+    return rows.withColumn("_stretch", F.aggregate(steps, F.lit(0), halve))

@@ -41,6 +41,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+
+
 class HotKeys:
     """A table's hot keys. They are looked for, with one Spark job, when they are first needed."""
 

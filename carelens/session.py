@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Joins skip the sort when every partition of the smaller side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per state and week fit in memory, so their rows need not be sorted first.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Loops and streams run the same plans again and again, so their compiled code is kept.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods, so Spark should split such a stage instead.

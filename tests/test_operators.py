@@ -8,11 +8,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators import dated
+from carelens.operators import dated, ordered
 from carelens.operators.components import group_by_links
 from carelens.operators.ordered import sum_of_steps, with_previous
 from carelens.operators.skew import Groups, HotKeys, salted_join
-from carelens.runtime import small_table
+from carelens.runtime import materialize, small_table
 from tests.comparison import assert_same_rows, linked_groups, plan_of
 from tests.made_up import friday
 
@@ -107,7 +107,9 @@ def test_group_figures_are_exact_and_no_task_gets_a_hot_group(skewed, skewed_tab
     assert largest_share_of_a_task(rows) < 0.15
 
 
-def test_previous_values_and_steps_carry_across_stretches(spark):
+@pytest.mark.parametrize("stretch_bytes", [1, 1_000, 10**9])
+def test_previous_values_and_steps_carry_across_stretches(spark, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(ordered, "STRETCH_BYTES", stretch_bytes)
     rng = random.Random(2)
     series = {
         "long": [rng.choice([None, *range(9)]) for _ in range(3_000)],
@@ -122,7 +124,7 @@ def test_previous_values_and_steps_carry_across_stretches(spark):
         steps = [(b - a) * b for a, b in pairwise(values) if None not in (a, b)]
         return sum(steps) if steps else None
 
-    steps = small_table(spark, rows, "key string, place int, value int")
+    steps = materialize(small_table(spark, rows, "key string, place int, value int"), "steps")
     sums = sum_of_steps(steps, ["key"], ["place"], "value", lambda a, b: (b - a) * b, "sum")
     assert_same_rows(sums, [(key, expected(values)) for key, values in series.items()])
 
@@ -130,6 +132,14 @@ def test_previous_values_and_steps_carry_across_stretches(spark):
     assert_same_rows(with_previous(steps, ["key"], ["place"], "value", "previous"), lagged)
 
 
+def test_even_a_flood_of_identical_rows_is_cut_into_stretches(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "STRETCH_BYTES", 1_000)
+    flood = spark.range(8_000).selectExpr("id div 8000 AS key", "id div 8000 AS value")
+    lagged = with_previous(flood, ["key"], ["value"], "value", "previous")
+    assert lagged.where("previous IS NULL").count() == 1
+    assert largest_share_of_a_task(lagged) <= 0.5
+
+
 def test_components_of_a_long_chain_a_large_star_and_loose_ends(spark):
     rng = random.Random(3)
     chain = list(pairwise(range(300)))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators import ordered
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.loader import load_lines
 from carelens.plans.report import sections
@@ -60,7 +61,8 @@ def test_only_partial_sums_are_shuffled(spark, usual_data, job, shuffles):
     assert len(keys) == shuffles and not any("hospital_pk" in key for key in keys)
 
 
-def test_the_rows_behind_the_top_states_are_shuffled_once(spark, usual_data):
+def test_the_rows_behind_the_top_states_are_shuffled_once(spark, usual_data, monkeypatch):
+    monkeypatch.setattr(ordered, "STRETCH_BYTES", 10_000)
     keys = shuffle_keys(sections.top_states_covid_increase(spark, usual_data))
     assert sum(not key <= {"end_date", "state"} for key in keys) == 1
 

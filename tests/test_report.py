@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from carelens.operators import ordered
 from carelens.plans.ingest.records import COUNTERS, audit_table
-from carelens.plans.report import datasets
+from carelens.plans.report import datasets, sections
 from carelens.plans.report.publishing import Report, files_to_report, publish, publish_requests
 from carelens.plans.report.runs import report_after_corrections
 from carelens.schemas import (
@@ -19,7 +20,8 @@ from carelens.schemas import (
 )
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV
 from carelens.sources.store import Store, scratch_store
-from tests.comparison import assert_same_rows
+from carelens.sqltext import statements
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import (
     FRIDAY,
     friday,
@@ -209,6 +211,12 @@ def test_a_corrected_rating_moves_its_figures_and_collapsed_repeats_are_marked(s
     )
 
 
+@pytest.mark.parametrize("job", [sections.covid_row_change, sections.top_states_covid_increase])
+def test_changes_are_the_same_in_many_stretches(spark, awkward_data, monkeypatch, job):
+    monkeypatch.setattr(ordered, "STRETCH_BYTES", 100)
+    assert_matches_sql(job(spark, awkward_data), statements()[job.__name__], awkward_data)
+
+
 def test_ties_go_by_state_and_a_state_needs_a_change(spark):
     states = "ABCDEFGHIJKL"
     hospital = table(spark, HOSPITAL, [{"hospital_pk": state, "state": state} for state in states])
