@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.relational import lookup_join, stored
@@ -37,6 +37,8 @@ WEIGHT_UNIT = 100
 PASSAGE_SHINGLES = 1024
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# A tally has the balance of votes for each bit, and then the voters' weight.
+_NO_VOTES = f"array_repeat(0L, {BITS + 1})"
 _LEAKS = "row_key long, doc_id long, item_id long, first_word long, words long, similarity double"
 
 
@@ -178,15 +180,15 @@ def _index(items: DataFrame, width: int, count: int) -> _Items:
     held = stored(held, "item-shingles")
     rarity = F.ceil(WEIGHT_UNIT * F.log1p(count / F.count("*")))
     weights = stored(held.groupBy("shingle").agg(rarity.alias("weight")), "shingle-weights")
-    weighed = lookup_join(held, weights, ["shingle"])
-    weighed = weighed.withColumn("weight", F.expr("weight * in_item"))
-    votes = weighed.groupBy("item").agg(
+    voters = "collect_list(struct(shingle, weight * in_item AS weight))"
+    tallied = lookup_join(held, weights, ["shingle"]).groupBy("item").agg(
         F.sum("in_item").cast("int").alias("size"),
-        F.sum("weight").alias("item_weight"),
-        F.array(*map(F.sum, _votes())).alias("votes"),
+        F.expr(f"aggregate({voters}, {_NO_VOTES}, (tally, one) -> {_voted('tally')}) AS tally"),
     )
-    prints = votes.withColumn("item_print", _fingerprint("votes[{bit}] > 0")).drop("votes")
-    prints = stored(prints, "item-prints")
+    prints = tallied.withColumns(
+        {"item_weight": F.col("tally")[BITS], "item_print": _fingerprint("tally[{bit}] > 0")}
+    )
+    prints = stored(prints.drop("tally"), "item-prints")
     lightest = dict(prints.groupBy("size").agg(F.min("item_weight")).collect())
     rarest = math.ceil(WEIGHT_UNIT * math.log1p(count))
     return _Items(width, rarest, lightest, weights, held, prints)
@@ -240,23 +242,15 @@ def _windows(passages: DataFrame, items: _Items, search: LeakSearch) -> DataFram
 
     A window is skipped only if its known shingles weigh too little to reach the threshold.
     """
-    in_order = Window.partitionBy("passage").orderBy("place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tallied = passages.select("passage", "room", F.inline("shingles")).select(
-        *("passage", "room", "place", "own"),
-        F.array(*(F.sum(one).over(so_far) for one in (*_votes(), "weight"))).alias("tally"),
-        (F.coalesce(F.lead("place").over(in_order), "room") - F.col("place")).alias("gap"),
-    )
-    gathered = tallied.groupBy("passage", "room").agg(
-        F.sort_array(F.collect_list(F.struct("place", "own", "gap", "tally"))).alias("steps")
-    )
+    running = f"(so_far, one) -> array_append(so_far, {_voted('element_at(so_far, -1)')})"
+    gap = "nvl(get(shingles, n + 1).place, room) - one.place"
     sizes = ", ".join(f"({size}, {weight}L)" for size, weight in items.lightest_by_size.items())
     windows = (
-        gathered.selectExpr(
+        passages.selectExpr(
             *("passage", "room"),
-            f"concat(array(array_repeat(0L, {BITS + 1})), steps.tally) AS tallies",
-            "flatten(transform(steps, (step, n) -> array_repeat(n + 1, step.gap))) AS known_up_to",
-            "transform(steps, step -> IF(step.own, step.place, NULL)) AS starts",
+            f"aggregate(shingles, array({_NO_VOTES}), {running}) AS tallies",
+            f"flatten(transform(shingles, (one, n) -> array_repeat(n + 1, {gap}))) AS known_up_to",
+            "transform(shingles, one -> IF(one.own, one.place, NULL)) AS starts",
         )
         .selectExpr("*", "posexplode(starts) AS (first, start)")
         .where("start IS NOT NULL")
@@ -321,8 +315,10 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _votes() -> list[Column]:
-    return [F.expr(f"(2 * getbit(shingle, {bit}) - 1) * weight") for bit in range(BITS)]
+def _voted(tally: str) -> str:
+    """The SQL for a tally after the shingle `one` has cast its votes."""
+    vote = f"IF(bit = {BITS}, 1, 2 * getbit(one.shingle, bit) - 1)"
+    return f"transform({tally}, (votes, bit) -> votes + {vote} * one.weight)"
 
 
 def _fingerprint(is_set: str) -> Column:
