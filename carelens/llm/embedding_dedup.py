@@ -5,6 +5,9 @@ close vectors side by side, and verifies every vector against a bounded window o
 The verified pairs of all passes are united into components. A window is too short for all links
 of a large group, so these are then counted exactly within each component, in tiles that give
 counts and never pairs. Equal vectors take part once.
+
+The passes sort *sketches* of a few hundred such bits, not the vectors. A vector is fetched only
+where its window holds a close sketch, so most vectors are read but never shuffled per pass.
 """
 
 import math
@@ -24,6 +27,9 @@ from carelens.operators.components import connected_components
 KEY_BITS = 63
 FEWEST_PASSES = 8
 
+# A sketch is the keys of the first so many passes.
+SKETCH_KEYS = 4
+
 # A task takes this many windows' worth of a pass's order, and a component this many vectors a side.
 WINDOWS_PER_RUN = 16
 TILE_VECTORS = 1024
@@ -42,6 +48,13 @@ def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float)
     return max(math.ceil(math.log(miss_rate, max(missed, miss_rate))), FEWEST_PASSES)
 
 
+def sketch_radius(threshold: float, miss_rate: float) -> int:
+    """The Hamming distance that the sketches of a pair at the threshold exceed that rarely."""
+    bits, flip = SKETCH_KEYS * KEY_BITS, math.acos(threshold) / math.pi
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits + 1)]
+    return next(radius for radius in range(bits + 1) if sum(chances[radius + 1 :]) <= miss_rate)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -61,28 +74,33 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and window > 0):
         raise ValueError("the threshold, miss rate or window is out of range")
     rows = one_row_per_id(embeddings.select("vec_id", "label", "embedding"), "vec_id")
-    usable = stored(_usable(rows), "vectors")
-    distinct = usable.groupBy(*_SPACE, "digest").agg(
-        F.min("vec_id").alias("node"),
-        F.count("*").alias("copies"),
-        F.first("embedding").alias("embedding"),
+    largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, threshold, window, miss_rate)
+    described = stored(_described(rows, passes, seed), "projections")
+    distinct = described.groupBy(*_SPACE, "digest").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
     nodes = stored(distinct, "distinct-vectors")
-    largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, threshold, window, miss_rate)
 
-    links = _window_links(nodes, _ranks(nodes, passes, seed), threshold, window)
-    linked = _count_links(nodes, connected_components(links), threshold)
+    # Ranges come from a sample, so every reading of the stretches must see the same ones.
+    entries = stored(_promising(nodes, sketch_radius(threshold, miss_rate**2), window), "passes")
+    wanted = stored(entries.select("node", "copies").distinct(), "wanted-vectors")
+    fetched = lookup_join(rows.selectExpr("vec_id AS node", "embedding"), wanted, ["node"])
+    vectors = stored(fetched, "vectors")
+    ranks = total_before(entries, ["pass", *_SPACE], ["key", "node"], F.lit(1), "rank")
+    links = _window_links(vectors, ranks, threshold, window)
+    linked = _count_links(vectors, connected_components(links), threshold)
     figures = (
-        nodes.drop("embedding")
+        nodes.drop("keys")
         .join(linked, "node", "left")
         .selectExpr(
             *(*_SPACE, "digest"),
             "nvl(links, 0) + copies - 1 AS n_links",
             "nvl(component_id, node) AS component_id",
         )
+        .where("n_links > 0")
     )
-    judged = usable.drop("embedding").join(stored(figures, "vector-groups"), [*_SPACE, "digest"])
+    judged = lookup_join(described, stored(figures, "vector-groups"), [*_SPACE, "digest"])
     return (
         rows.select("vec_id")
         .join(judged, "vec_id", "left")
@@ -93,24 +111,10 @@ def near_duplicate_vectors(
     )
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    """The vectors that can link, with their `dimensions` and a `digest` of their components."""
+def _described(rows: DataFrame, passes: int, seed: int) -> DataFrame:
+    """The vectors that can link: space, a `digest` of the components, and each pass's `keys`."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        vectors = batch["embedding"].to_numpy(zero_copy_only=False)
-        return batch.append_column("digest", pa.array(map(xxhash.xxh3_128_digest, vectors)))
-
-    finite = "forall(embedding, x -> nvl(abs(x) < double('inf'), false))"
-    usable = rows.where(f"label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    schema = ", ".join([*map(" ".join, usable.dtypes), "digest binary"])
-    described = batches.map_batches(usable, lambda partition: map(describe, partition), schema)
-    return described.withColumn("dimensions", F.size("embedding"))
-
-
-def _ranks(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each node's `rank` in its space in the order of every `pass`."""
-
-    def project(batch: pa.RecordBatch) -> Columns:
         keys = np.zeros((len(batch), passes), np.int64)
         lengths = batch["dimensions"].to_numpy()
         for length in np.unique(lengths):
@@ -119,21 +123,41 @@ def _ranks(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
                 planes = np.random.default_rng([seed, number]).normal(size=(length, KEY_BITS))
                 bits = vectors @ planes > 0
                 keys[lengths == length, number] = bits @ (1 << np.arange(KEY_BITS))
+        components = batch["embedding"].to_numpy(zero_copy_only=False)
+        batch = batch.append_column("digest", pa.array(map(xxhash.xxh3_128_digest, components)))
         return batch.append_column("keys", pa.FixedSizeListArray.from_arrays(keys.ravel(), passes))
 
-    carried = nodes.select(*_SPACE, "node")
-    schema = ", ".join([*map(" ".join, carried.dtypes), "keys array<long>"])
-    vectors = nodes.select(*carried.columns, "embedding")
-    keyed = batches.map_batches(vectors, lambda partition: map(project, partition), schema)
-    ordered = (
-        stored(keyed, "projections")
-        .selectExpr(*carried.columns, "posexplode(keys) AS (pass, key)")
-        .repartitionByRange("pass", *_SPACE, "key", "node")
-        .withColumn("stretch", F.spark_partition_id())
-    )
-    # Ranges come from a sample, so both readings of the stretches must see the same ones.
-    stretches = stored(ordered, "passes")
-    return total_before(stretches, ["pass", *_SPACE], ["key", "node"], F.lit(1), "rank")
+    finite = "forall(embedding, x -> nvl(abs(x) < double('inf'), false))"
+    usable = rows.where(f"label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    usable = usable.withColumn("dimensions", F.size("embedding"))
+    schema = f"{usable.drop('embedding').schema.toDDL()}, digest binary, keys array<long>"
+    return batches.map_batches(usable, lambda partition: map(describe, partition), schema)
+
+
+def _promising(nodes: DataFrame, radius: int, window: int) -> DataFrame:
+    """Of each `pass`'s order, the nodes that have a close sketch in their window, by `stretch`.
+
+    Leaving out the others only brings these nearer to each other. A node whose window reaches
+    beyond its batch is kept unseen.
+    """
+
+    def sift(batch: pa.RecordBatch) -> Columns:
+        sketches = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_KEYS)
+        keys, kept = np.ascontiguousarray(sketches.T), np.ones(len(batch), bool)
+        kept[window:-window] = False
+        for gap in range(1, window + 1):
+            close = np.bitwise_count(keys[:, gap:] ^ keys[:, :-gap]).sum(axis=0) <= radius
+            kept[gap:] |= close
+            kept[:-gap] |= close
+        return batch.filter(kept)
+
+    sketch = f"slice(keys, 1, {SKETCH_KEYS}) AS sketch"
+    entries = nodes.selectExpr(*_SPACE, "node", "copies", sketch, "posexplode(keys) AS (pass, key)")
+    order = ["pass", *_SPACE, "key", "node"]
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = entries.drop("sketch").schema.toDDL()
+    sifted = batches.map_batches(ordered, lambda partition: map(sift, partition), schema)
+    return sifted.withColumn("stretch", F.spark_partition_id())
 
 
 def _window_links(nodes: DataFrame, ranks: DataFrame, threshold: float, window: int) -> DataFrame:
