@@ -205,22 +205,34 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what can be read back, to hold the output against its source.
 
-    Parts are parsed separately, but a digest needs all of one conversation's text in one value.
+    A digest needs all of a conversation's text in one value, so the few conversations that have
+    several parts are put together after parsing. The others are not shuffled.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    key = F.xxhash64("conv_id").alias("key")
     parts = parse_conversations(formatted).select(
-        *("conv_id", "part", "loss_text"),
-        F.size("turns").alias("turns"),
+        *(key, "conv_id", "part", "loss_text"),
+        F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
-        F.length("formatted").alias("chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
+    cut = stored(formatted.groupBy(key).count().where("count > 1"), "long-conversations")
     in_order = F.struct(F.col("part").isNull(), "part")
-    return parts.groupBy("conv_id").agg(
-        F.sum("turns").alias("n_turns"),
-        F.sha2(_joined(F.col("transcript"), in_order), 256).alias("turns_sha256"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sha2(_joined(F.col("loss_text"), in_order), 256).alias("loss_sha256"),
-        F.sum("chars").alias("formatted_chars"),
+    joined = (
+        lookup_join(parts, cut, ["key"], "left_semi")
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+            *(_joined(F.col(name), in_order).alias(name) for name in ("transcript", "loss_text")),
+        )
+    )
+    uncut = lookup_join(parts, cut, ["key"], "left_anti").select(joined.columns)
+    return uncut.union(joined).select(
+        *("conv_id", "n_turns"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
