@@ -105,7 +105,7 @@ def typed_records(rows: DataFrame) -> DataFrame:
 
 
 def turn_records(rows: DataFrame) -> DataFrame:
-    """Records of one turn each, from `conv_id`, `turn`, `role` and `text`."""
+    """Records of one turn each, from `conv_id`, `turn`, `role` and `text`, and no other column."""
     return _records(rows, F.col("turn"), F.to_variant_object(F.struct("role", plain_text())))
 
 
@@ -154,7 +154,8 @@ def format_conversations(turns: DataFrame, positions_per_part: int = 256) -> Dat
     A conversation is cut into a part for every `positions_per_part` positions, so that no task
     gathers a huge one. The spans (`start` from 0 and `length`, in code points) cover the escaped
     assistant texts. Turns without a position come last, ties go by role and text, and repeated
-    turns all stay. A null `conv_id` is an id like any other.
+    turns all stay. A null `conv_id` is an id like any other. Texts of any length stay whole, and
+    no rows give no rows.
     """
     head = F.concat(F.lit(TURN_START), _escape(F.col("role"), ROLE_ESCAPES), F.lit(ROLE_END))
     escaped = turns.withColumns(

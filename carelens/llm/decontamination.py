@@ -85,6 +85,8 @@ def find_leaks(
     Returns `doc_id`, `item_id`, the window's `first_word` from 0, its `words` and `similarity`.
     Of equally good windows the first wins. An item shorter than a shingle is one shingle of all
     its words. Null texts and texts without words match nothing. Repeated rows give one result.
+    A text of any length is searched whole, other columns are ignored, and if either table is empty
+    nothing is found.
     """
     return _leaks(docs, benchmark, search).drop("row_key")
 

@@ -70,6 +70,7 @@ def near_duplicate_vectors(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite component. Rows without `vec_id` are left out, and rows of one id count once.
+    Equal vectors link with each other, other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and window > 0):
         raise ValueError("the threshold, miss rate or window is out of range")

@@ -43,7 +43,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     The component is the least id that chains of links reach, and the class the least id with the
     same set. A null text, or one without words, has no shingles and links with nothing. Rows
-    without an id are left out, and of rows with one id the least text counts.
+    without an id are left out, and of rows with one id the least text counts. A pair just at the
+    threshold links, and texts of any length are compared whole. Other columns are ignored, and no
+    rows give no rows.
     """
     return _groups(one_row_per_id(docs.select("doc_id", "text"), "doc_id"), similarity)
 

@@ -137,6 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's probability if all were equally likely beforehand. A tie goes to
     the first language by code point. A text that is null or has no letter, and any text under a
     model without languages, gets `und`, score 0 and null bits. Repeated rows each get a result.
+    A text of any length is coded whole, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array(list(model.trees) or [UNDETERMINED], object)

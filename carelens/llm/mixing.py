@@ -70,7 +70,7 @@ def mix_sources(
     A null source is a source like any other. A null size is 0, and documents of size 0 are not
     taken; nor are sources without a weight above 0. Weights of one source add up. Rows without
     `doc_id` cannot be scheduled and are left out, and rows of one id count once. No rows give an
-    empty mix.
+    empty mix. A document may span any number of blocks, and other columns are ignored.
     """
     whole_size = F.greatest(size, F.lit(0)).cast("long")
     measured = docs.select("doc_id", "source", whole_size.alias("size"))

@@ -80,6 +80,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Rows without a doc id come first. Repeated rows are
     all written, and rows of one doc id follow the order of their texts. No rows give no shards.
+    A text of any length goes whole into one shard, and other columns are ignored.
     """
     target = Location(docs.sparkSession, folder)
     if (target / MANIFEST).exists():

@@ -184,7 +184,8 @@ def score_toxicity(
     """Give each row's columns `keep`, its `score` from 0 to 1, and `predicted`: 1 from 0.5 up.
 
     A score depends on the whole text and on nothing else. A null or empty text scores like any
-    text without hits. Repeated rows each get a score.
+    text without hits. Repeated rows each get a score, columns that are not kept are ignored, and
+    no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = batches.with_text_figure(docs, "score", lambda texts: shared.value.scores(texts))

@@ -107,7 +107,8 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a
     score of `threshold` or more blocks. A URL that is null or lacks `://` has an empty host and
-    path, and is scored like any other. Repeated rows each get a verdict.
+    path, and is scored like any other. Repeated rows each get a verdict. A URL of any length counts
+    whole, other columns are ignored, and no rows give no rows.
     """
     urls = _split(pages.select("page_id", "url"))
     if model.trees is None:

@@ -103,6 +103,13 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     assert_same_rows(remove_leaks(docs, items), texts_table(spark, clean).collect())
 
 
+def test_an_item_longer_than_a_passage_is_found_at_its_first_place(spark):
+    item = prose(random.Random(9), 2 * PASSAGE_SHINGLES)
+    docs = texts_table(spark, [(1, f"three words before {item} {item}")])
+    found = find_leaks(docs, benchmark(spark, [(None, item)]))
+    assert_same_rows(found, [(1, None, 3, 2 * PASSAGE_SHINGLES, 1)])
+
+
 def test_empty_tables(spark):
     rows = [(1, "one two three four five")]
     assert flag_leaks(texts_table(spark, []), benchmark(spark, rows)).isEmpty()
