@@ -18,7 +18,7 @@ from carelens.plans.ingest.records import Files, MalformedLines, Quarantine
 from carelens.plans.ingest.verdicts import INSERTED, REJECTED, LoadRule
 from carelens.runtime import run_concurrently, scratch_scope
 from carelens.schemas import TableSpec
-from carelens.sources.feeds import Delivery, in_runs, read_lines, require_dates
+from carelens.sources.feeds import Delivery, in_runs, read_lines, require_columns, require_dates
 from carelens.sources.files import Location
 from carelens.sources.store import Store
 from carelens.sources.table import Table
@@ -73,8 +73,10 @@ def load_files(
     store: Store, deliveries: Sequence[Delivery], rules: Sequence[LoadRule]
 ) -> DataFrame:
     """Load one feed's files as if one after the other in the order given, and return the audit."""
-    feed = rules[0].feed
+    feed, runs = rules[0].feed, in_runs(deliveries) or [[]]
     require_dates(deliveries, feed)
+    # Reading the first run checks its own files before anything is written.
+    require_columns(store.spark, deliveries[len(runs[0]) :], feed)
     for rule in rules:
         store.table(rule.table).require()
 
@@ -83,7 +85,7 @@ def load_files(
         with scratch_scope():
             return load_lines(store, read_lines(store.spark, run, feed), rules, names)
 
-    return union_all(map(load, in_runs(deliveries) or [[]]))
+    return union_all(map(load, runs))
 
 
 def log_commit(table_name: str) -> None:

@@ -15,7 +15,7 @@ from carelens.plans.ingest.replays import restore_feeds
 from carelens.runtime import run_concurrently, scratch_folder, small_table
 from carelens.schemas import REPORT_RUNS, STORE_TABLES, TableSpec
 from carelens.sources.datasets import scan
-from carelens.sources.feeds import Delivery
+from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, require_columns, require_dates
 from carelens.sources.store import PartialTeardown, Store, set_up_store, tear_down_store
 from carelens.sources.table import Table
 
@@ -50,9 +50,13 @@ def start_afresh(
     """Tear a store down, set it up again and load the files; count each table's rows at each step.
 
     `bytes_left` above 0 marks a partial teardown: files that another process wrote, which no
-    longer count but are left for their owner to delete.
+    longer count but are left for their owner to delete. If a table is absent, or a file lacks a
+    date or a column, nothing is removed.
     """
     store = Store(spark, location)
+    for files, feed in ((weekly_files, WEEKLY_CSV), (quality_files, QUALITY_CSV)):
+        require_dates(files, feed)
+        require_columns(spark, files, feed)
 
     def row_counts() -> list[int]:
         return run_concurrently(spark, *(store.read(spec).count for spec in STORE_TABLES))

@@ -157,6 +157,12 @@ def require_dates(deliveries: Sequence[Delivery], feed: FeedFormat) -> None:
                 raise FeedError(f"{delivery.path} has no valid {name}")
 
 
+def require_columns(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFormat) -> None:
+    """Fail unless every delivery is there and has the required columns. Only headers are read."""
+    for delivery in deliveries:
+        _Layout.of(Location(spark, delivery.path), feed, delivery.multi_line)
+
+
 def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFormat) -> DataFrame:
     """Read deliveries into lines, taking the required columns by name and ignoring the others.
 

@@ -12,7 +12,7 @@ from carelens.plans.report.publishing import publish
 from carelens.plans.upkeep import cleaning, compaction, lifecycle
 from carelens.schemas import ADULT_BEDS, GEO, WEEKLY_INFO
 from carelens.sources import files
-from carelens.sources.feeds import WEEKLY_CSV
+from carelens.sources.feeds import WEEKLY_CSV, FeedError
 from carelens.sources.table import Table
 from carelens.sqltext import expand
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -113,3 +113,11 @@ def test_nothing_is_carried_into_a_store_started_afresh(store, tmp_path, monkeyp
     assert_same_rows(beds(store), [("a", 2)])
     assert_same_rows(audit_table(store, "weekly_info").read().select("inserted"), [(1,)])
     assert Quarantine(store, "weekly_info").lines().isEmpty()
+
+
+def test_a_broken_file_stops_a_fresh_start_before_the_teardown(store, tmp_path):
+    deliver(store, tmp_path, 1, ("a", 1))
+    broken = write_csv(tmp_path / f"{FRIDAY}.csv", WEEKLY_CSV, [], columns=["hospital_pk"])
+    with pytest.raises(FeedError, match="lacks"):
+        lifecycle.start_afresh(store.spark, store.root.uri, [broken], [])
+    assert_same_rows(beds(store), [("a", 1)])
