@@ -67,7 +67,7 @@ def count_section_tokens(
     A null or empty text has one empty line. Spans are clipped to the text, a null bound is the
     text's own, and a row without spans has one unnamed section for all its text. Repeated rows
     are each counted, other columns are ignored, and no rows give no rows. A text of any length is
-    counted whole; for unbroken runs beyond `tokenizing.LONGEST_RUN` characters, see there.
+    encoded in one piece.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")

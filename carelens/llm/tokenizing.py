@@ -7,7 +7,7 @@ Each Python worker builds its tokenizer once.
 import base64
 import os
 from functools import lru_cache, reduce
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +21,13 @@ from tokenizers import Tokenizer
 from carelens.llm.batches import Words, ranges, run_sums, starts_of, strings
 from carelens.llm.shingles import scramble
 
-# How byte-level BPE splits a text before merging. Possessive repeats keep the matcher's stack flat.
+# How byte-level BPE splits a text before merging. Possessive repeats, and long strides through white
+# space, change no match but keep the matcher's stack from overflowing on a run of any length.
 BYTE_BPE_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|(?:\s{4096}(?=\s\s))*+\s+(?!\S)|\s++"
 )
 
-# Merging takes quadratic time within a run of only white space, or of none, so longer runs than
-# this many characters are merged in pieces of this length.
-LONGEST_RUN = 50_000
-
 # A worker remembers the ids of this many words, if they have fewer bytes and fewer ids than this.
 REMEMBERED_WORDS = 1_500_000
 WORD_BYTES, WORD_IDS = 24, 8
@@ -62,10 +60,7 @@ class SpanEncoder:
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Each token's first character and the one after its last; tokens may share a character."""
-        pieces = (text[start:end] for start, end in pairwise([0, *_cuts(text), len(text)]))
-        ids = np.concatenate(
-            [self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces]
-        )
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
         begun = self._characters_begun[ids]
         ends = np.cumsum(begun)
         return ends - begun - self._begins_inside[ids], ends
@@ -147,16 +142,3 @@ def _word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = np.frombuffer(padded, np.uint8, len(words) * WORD_BYTES).reshape(-1, WORD_BYTES).copy()
     keys[:, -1] = lengths
     return keys.view(np.uint64), lengths < WORD_BYTES
-
-
-def _cuts(text: str) -> list[int]:
-    """The places, within overlong runs, at which a text is encoded in pieces."""
-    if len(text) <= LONGEST_RUN:
-        return []
-    is_space = np.strings.isspace(np.frombuffer(text.encode("utf-32-le"), "<U1"))
-    edges = np.concatenate([[0], np.flatnonzero(np.diff(is_space)) + 1, [len(text)]])
-    return [
-        cut
-        for run in np.flatnonzero(np.diff(edges) > LONGEST_RUN)
-        for cut in range(edges[run] + LONGEST_RUN, edges[run + 1], LONGEST_RUN)
-    ]

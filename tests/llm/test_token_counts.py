@@ -71,6 +71,14 @@ def test_odd_rows_and_an_empty_table(spark):
     assert count_section_tokens(texts_table(spark, []), RANKS).isEmpty()
 
 
+def test_long_unbroken_runs_are_counted_exactly(spark, offsets):
+    texts = ["something" * 20_000, "a" + "\n" * 1_100_000 + "b"]
+    texts += ["\n" * size + end for size in range(4094, 4100) for end in ("", "a", " a")]
+    counts = count_section_tokens(texts_table(spark, enumerate(texts)), RANKS)
+    expected = enumerate(len(offsets(text)) for text in texts)
+    assert_same_rows(counts.groupBy("doc_id").sum("n_tokens"), expected)
+
+
 def test_the_lines_of_every_document_add_up_to_its_tokens(spark, usual_data, offsets):
     docs = corpus.read(spark, usual_data, "documents").collect()
     totals = queries.line_token_counts(spark, usual_data).groupBy("doc_id").sum("n_tokens")
