@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -70,32 +71,39 @@ def learn_url_model(
 ) -> UrlModel:
     """Fit the trees to `url` and boolean `blocked`; rows that lack either teach nothing.
 
-    They learn from at most `max_per_label` distinct URLs of each label, chosen by hash. Each half
-    of these sees the suffix statistics of the other half, or its own labels would show through.
+    The suffix statistics count all distinct labelled URLs. The trees learn from at most
+    `max_per_label` of each label, chosen by hash and weighted to stand for all, so that a score
+    means the same at every size. In training, each half of the URLs sees the suffix statistics of
+    the other half, or its own labels would show through.
     """
-    distinct = labelled.select("url", "blocked").dropna().distinct()
-    halves = (
-        distinct.where(F.col("blocked") == label).orderBy(F.xxhash64("url")).limit(max_per_label)
-        for label in (False, True)
-    )
-    sample = stored(_split(reduce(DataFrame.union, halves)), "labelled-urls")
-    sample = sample.withColumn("label", F.col("blocked").cast("double"))
-    blocked_share = sample.agg(F.avg("label")).first()[0] or 0.0
+    urls = stored(_split(labelled.select("url", "blocked").dropna().distinct()), "labelled-urls")
+    urls = urls.withColumn("label", F.col("blocked").cast("double"))
+    totals = Counter(dict(urls.groupBy("blocked").count().collect()))
+    blocked_share = totals[True] / max(totals.total(), 1)
 
     share = (F.sum("label") + SUFFIX_PRIOR_URLS * blocked_share) / (
         F.count("*") + SUFFIX_PRIOR_URLS
     )
     half = F.pmod(F.hash("url"), F.lit(2))
     suffixes = (_suffix(kind, to) for kind in _SUFFIXES for to in (1 - half, F.lit(_NEW_URLS)))
-    by_suffix = sample.select("label", F.explode(F.array(*suffixes)).alias("suffix"))
+    by_suffix = urls.select("label", F.explode(F.array(*suffixes)).alias("suffix"))
     suffix_shares = stored(by_suffix.groupBy("suffix").agg(share.alias("share")), "suffixes")
     model = UrlModel(blocked_share, suffix_shares, None)
     if blocked_share in (0, 1):
         return model
+    samples = (
+        urls.where(F.col("blocked") == label)
+        .orderBy(F.xxhash64("url"))
+        .limit(max_per_label)
+        .withColumn("stands_for", F.lit(max(total / max_per_label, 1.0)))
+        for label, total in totals.items()
+    )
+    sample = stored(reduce(DataFrame.union, samples), "url-sample")
     # URLs that look alike become one weighted example, in an order that no partitioning changes.
-    examples = _with_features(sample, model, half).groupBy("features", "label").count()
+    alike = _with_features(sample, model, half).groupBy("features", "label")
+    examples = alike.agg(F.expr("count(*) * max(stands_for) AS urls"))
     examples = stored(examples.repartition(1).sortWithinPartitions("features", "label"), "examples")
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="count", seed=0)
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="urls", seed=0)
     fitted = booster.fit(examples.withColumn("features", array_to_vector("features")))
     return UrlModel(blocked_share, suffix_shares, fitted)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 import pytest
 
@@ -82,6 +83,16 @@ def test_the_trees_judge_urls_that_they_have_not_seen(spark, trained):
     assert sum((row.verdict == "block") == (row.page_id % 2 == 0) for row in found) >= 0.98 * 400
 
 
+def test_a_sample_changes_neither_the_statistics_nor_the_odds(spark):
+    urls = [f"http://a.net/{''.join(letters)}" for letters in permutations("uvwxyz")]
+    labelled = labels(spark, [(url, n % 10 == 0) for n, url in enumerate(urls)])
+    whole, sampled = (learn_url_model(labelled, most, trees=2, depth=0) for most in (1_000, 30))
+
+    assert_same_rows(sampled.suffix_shares, whole.suffix_shares.collect())
+    scores = [judge_urls(pages(spark, urls), one).first().block_score for one in (whole, sampled)]
+    assert scores[0] < 0.2 and scores[1] == pytest.approx(scores[0])
+
+
 def test_odd_rows_get_a_score_and_a_rule_overrides_it(spark, trained):
     odd = pages(spark, [None, "", "http://a.net/" + "9z" * 200_000, "https://ba.zip/ne/ki?page=2"])
     found = judge_urls(odd.union(odd), trained, [Rule("allow", "ba.zip", "/")]).collect()
