@@ -4,7 +4,8 @@ Each pass sorts a label's vectors by 63 concatenated random-hyperplane bits, whi
 close vectors side by side, and verifies every vector against a bounded window of its successors.
 The verified pairs of all passes are united into components. A window is too short for all links
 of a large group, so these are then counted exactly within each component, in tiles that give
-counts and never pairs. Equal vectors take part once.
+counts and never pairs. Equal vectors take part once. The vectors in a large group's *core*, within
+half the threshold's angle of its middle, link with each other without being compared.
 
 The passes sort *sketches* of a few hundred such bits, not the vectors. A vector is fetched only
 where its window holds a close sketch, so most vectors are read but never shuffled per pass.
@@ -23,6 +24,7 @@ from carelens.llm import batches
 from carelens.llm.batches import Columns
 from carelens.llm.relational import lookup_join, one_row_per_id, stored, total_before
 from carelens.operators.components import connected_components
+from carelens.operators.skew import salted_join
 
 KEY_BITS = 63
 FEWEST_PASSES = 8
@@ -34,6 +36,9 @@ SKETCH_KEYS = 4
 WINDOWS_PER_RUN = 16
 TILE_VECTORS = 1024
 
+# A core ends this much cosine early, which is far more than rounding can take away.
+_CORE_MARGIN = 1e-9
+
 _SPACE = ["label", "dimensions"]
 
 
@@ -195,23 +200,63 @@ def _count_links(nodes: DataFrame, components: DataFrame, threshold: float) -> D
         links[high] += copies[low] @ close
         return tile.append_column("links", [links])
 
-    sizes = components.groupBy("component").agg(
-        F.min("node").alias("component_id"), F.ceil(F.count("*") / TILE_VECTORS).alias("slices")
+    members = stored(_with_cores(nodes, components, threshold), "cores")
+    sizes = members.groupBy("component_id").agg(
+        F.ceil(F.count_if(~F.col("in_core")) / TILE_VECTORS).alias("rim_slices"),
+        F.ceil(F.count_if("in_core") / TILE_VECTORS).alias("core_slices"),
+        F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
     )
+    sized = lookup_join(members, stored(sizes, "core-sizes"), ["component_id"])
+    # The rim's slices are numbered first. They meet all slices, and those of the core only them.
     seats = (
-        lookup_join(components, stored(sizes, "component-sizes"), ["component"])
-        .join(nodes.select("node", "copies", "embedding"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), slices) AS slice")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
+        sized.where("rim_slices > 0")
         .selectExpr(
-            *("node", "copies", "embedding", "component_id", "slice"),
-            *("least(slice, other) AS low", "greatest(slice, other) AS high"),
+            *("node", "copies", "embedding", "component_id"),
+            "IF(in_core, rim_slices + pmod(xxhash64(node), core_slices),"
+            " pmod(xxhash64(node), rim_slices)) AS slice",
+            "explode(sequence(0, rim_slices + IF(in_core, 0, core_slices) - 1)) AS other",
         )
+        .selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
     )
     counted = batches.map_groups(
         seats, ["component_id", "low", "high"], count, "node long, component_id long, links long"
     )
-    return counted.groupBy("node", "component_id").agg(F.sum("links").alias("links"))
+    proven = sized.where("in_core").selectExpr("node", "component_id", "core_copies - copies")
+    return counted.union(proven).groupBy("node", "component_id").agg(F.sum("links").alias("links"))
+
+
+def _with_cores(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """The linked nodes with their `component_id`, and whether they are `in_core`.
+
+    Two vectors within half an angle of any third are within that angle of each other, so the mean
+    of one slice may serve as a component's middle. A component of one slice needs no core.
+    """
+
+    def average(one_slice: pa.Table) -> Columns:
+        total = _unit_vectors(one_slice["embedding"]).sum(axis=0)
+        middle = total / (np.linalg.norm(total) or 1)
+        return {"component_id": one_slice["component_id"][:1], "middle": [middle]}
+
+    def mark(one_slice: pa.Table) -> Columns:
+        cosines = _unit_vectors(one_slice["embedding"]) @ one_slice["middle"][0].as_py()
+        in_core = cosines >= math.cos(math.acos(threshold) / 2) + _CORE_MARGIN
+        return one_slice.append_column("in_core", [in_core])
+
+    sizes = components.groupBy("component").agg(
+        F.min("node").alias("component_id"), F.ceil(F.count("*") / TILE_VECTORS).alias("slices")
+    )
+    sized = lookup_join(components, stored(sizes, "component-sizes"), ["component"])
+    small = sized.where("slices = 1").join(nodes, "node")
+    small = small.selectExpr("node", "copies", "embedding", "component_id", "false AS in_core")
+    large = sized.where("slices > 1").join(nodes, "node")
+    large = large.selectExpr("*", "pmod(xxhash64(node), slices) AS slice")
+    with_least = large.where("slice = pmod(xxhash64(component_id), slices)")
+    middles = batches.map_groups(
+        with_least, ["component_id"], average, "component_id long, middle array<double>"
+    )
+    centred = salted_join(large, stored(middles, "middles"), ["component_id"])
+    marked = batches.map_groups(centred, ["component_id", "slice"], mark, small.schema.toDDL())
+    return small.union(marked)
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

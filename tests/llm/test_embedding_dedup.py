@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from carelens.llm import embedding_dedup, queries
+from carelens.llm import batches, embedding_dedup, queries
 from carelens.llm.embedding_dedup import near_duplicate_vectors, passes_needed
 from carelens.llm.statements import EMBEDDING_GROUPS_SQL
 from carelens.runtime import small_table
@@ -15,6 +15,16 @@ def embeddings(spark, rows):
     return with_clashes(small_table(spark, rows, "vec_id long, label int, embedding array<double>"))
 
 
+def assert_as_brute_force(spark, vectors, labels):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    groups = linked_groups(range(len(vectors)), np.argwhere(links).tolist())
+    expected = [(one, links[one].sum() - 1, least, one == least) for one, least, _ in groups]
+    rows = zip(range(len(vectors)), labels.tolist(), vectors.tolist(), strict=True)
+    found = near_duplicate_vectors(embeddings(spark, rows), window=16, miss_rate=1e-5)
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_pairs_chains_copies_and_a_crowd_larger_than_the_window(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 40)
@@ -23,15 +33,24 @@ def test_pairs_chains_copies_and_a_crowd_larger_than_the_window(spark, monkeypat
     chain = lone[0] + rng.normal(0, 0.1, (30, 24)).cumsum(axis=0)
     partners, crowd = lone[:300] + rng.normal(0, 0.19, (300, 24)), rng.normal(1, 0.12, (400, 24))
     vectors = rng.permutation(np.concatenate([lone, partners, chain, crowd, crowd[[0, 1] * 50]]))
-    labels = rng.choice(2, len(vectors), p=[0.8, 0.2])
+    assert_as_brute_force(spark, vectors, rng.choice(2, len(vectors), p=[0.8, 0.2]))
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = (units @ units.T >= 0.98) & (labels[:, None] == labels)
-    groups = linked_groups(range(len(vectors)), np.argwhere(links).tolist())
-    expected = [(one, links[one].sum() - 1, least, one == least) for one, least, _ in groups]
-    rows = zip(range(len(vectors)), labels.tolist(), vectors.tolist(), strict=True)
-    found = near_duplicate_vectors(embeddings(spark, rows), window=16, miss_rate=1e-5)
-    assert_same_rows(found, expected)
+
+def test_a_tight_crowd_is_compared_only_with_its_rim(spark, monkeypatch):
+    map_groups, seated = batches.map_groups, []
+
+    def watched(rows, keys, *work):
+        if "low" in keys:
+            seated.append(rows.count())
+        return map_groups(rows, keys, *work)
+
+    monkeypatch.setattr(batches, "map_groups", watched)
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 20)
+    rng = np.random.default_rng(12)
+    core, rim = rng.normal(1, 0.03, (600, 24)), rng.normal(1, 0.17, (15, 24))
+    vectors = np.concatenate([core, core[:50], rim])
+    assert_as_brute_force(spark, vectors, np.zeros(len(vectors), int))
+    assert 0 < sum(seated) < 2 * len(vectors)
 
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
