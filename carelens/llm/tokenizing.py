@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from carelens.llm.batches import Words, ranges, run_sums, starts_of, strings
 from carelens.llm.shingles import scramble
 
-# How byte-level BPE splits a text before merging. Possessive repeats, and long strides through white
-# space, change no match but keep the matcher's stack from overflowing on a run of any length.
+# How byte-level BPE splits a text before merging. Possessive repeats, and long strides through
+# white space, change no match but keep the matcher's stack from overflowing on a long run.
 BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
     r"|(?:\s{4096}(?=\s\s))*+\s+(?!\S)|\s++"
