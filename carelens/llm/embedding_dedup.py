@@ -7,8 +7,12 @@ of a large group, so these are then counted exactly within each component, in ti
 counts and never pairs. Equal vectors take part once. The vectors in a large group's *core*, within
 half the threshold's angle of its middle, link with each other without being compared.
 
-The passes sort *sketches* of a few hundred such bits, not the vectors. A vector is fetched only
-where its window holds a close sketch, so most vectors are read but never shuffled per pass.
+A close pair shares its key's *prefix* in some pass. Where more vectors share one than a window
+spans, they are a *crowd*, and all its pairs that are not yet in one component are verified in
+tiles. A dense region so loses no pairs, but takes time with the square of its crowds' sizes.
+
+The passes sort *sketches* of a few hundred such bits, not the vectors. A vector is fetched only in
+a crowd or where its window holds a close sketch, so most are read but never shuffled per pass.
 """
 
 import math
@@ -40,19 +44,26 @@ TILE_VECTORS = 1024
 _CORE_MARGIN = 1e-9
 
 _SPACE = ["label", "dimensions"]
+_CROWD = ["pass", *_SPACE, "prefix"]
 
 
 def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """How many passes miss a lone pair at the threshold that rarely, among evenly spread vectors.
+    """How many passes miss a lone pair at the threshold that rarely.
 
-    The pair is within a window if it agrees in so many leading bits that half a window of other
-    vectors share them.
+    The pair must agree in so many leading bits that at most half a window of evenly spread vectors
+    would share them, which keeps crowds to the dense regions.
     """
-    bits = math.log2(max(2 * vectors / window, 2))
+    bits = math.ceil(math.log2(max(2 * vectors / window, 2)))
     missed = 1 - (1 - math.acos(threshold) / math.pi) ** bits
     return max(math.ceil(math.log(miss_rate, max(missed, miss_rate))), FEWEST_PASSES)
 
 
+def prefix_bits(passes: int, threshold: float, miss_rate: float) -> int:
+    """The most leading bits that a pair at the threshold shares in no pass that rarely."""
+    agree = 1 - math.acos(threshold) / math.pi
+    return max(bits for bits in range(KEY_BITS + 1) if (1 - agree**bits) ** passes <= miss_rate)
+
+
 def sketch_radius(threshold: float, miss_rate: float) -> int:
     """The Hamming distance that the sketches of a pair at the threshold exceed that rarely."""
     bits, flip = SKETCH_KEYS * KEY_BITS, math.acos(threshold) / math.pi
@@ -71,7 +82,8 @@ def near_duplicate_vectors(
 
     Vectors of one `label` and length link if their cosine, in double precision, reaches the
     threshold. No pair below it links, and every link within a component is counted. The passes
-    grow with the logarithm of the largest label, so that `miss_rate` holds at every size.
+    grow with the logarithm of the largest label, and crowds are compared in full, so that
+    `miss_rate` holds at every size and however the vectors are spread.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite component. Rows without `vec_id` are left out, and rows of one id count once.
@@ -90,12 +102,15 @@ def near_duplicate_vectors(
 
     # Ranges come from a sample, so every reading of the stretches must see the same ones.
     entries = stored(_promising(nodes, sketch_radius(threshold, miss_rate**2), window), "passes")
-    wanted = stored(entries.select("node", "copies").distinct(), "wanted-vectors")
+    crowds = _crowds(nodes, prefix_bits(passes, threshold, miss_rate), window)
+    wanted = entries.select("node", "copies").union(crowds.select("node", "copies"))
+    wanted = stored(wanted.distinct(), "wanted-vectors")
     fetched = lookup_join(rows.selectExpr("vec_id AS node", "embedding"), wanted, ["node"])
     vectors = stored(fetched, "vectors")
     ranks = total_before(entries, ["pass", *_SPACE], ["key", "node"], F.lit(1), "rank")
     links = _window_links(vectors, ranks, threshold, window)
-    linked = _count_links(vectors, connected_components(links), threshold)
+    components = _unite_in_crowds(vectors, crowds, connected_components(links), threshold)
+    linked = _count_links(vectors, components, threshold)
     figures = (
         nodes.drop("keys")
         .join(linked, "node", "left")
@@ -186,16 +201,62 @@ def _window_links(nodes: DataFrame, ranks: DataFrame, threshold: float, window:
     return batches.map_groups(seated, ["pass", *_SPACE, "run"], compare, "a long, b long")
 
 
+def _crowds(nodes: DataFrame, bits: int, window: int) -> DataFrame:
+    """Of each `pass`, the nodes whose `prefix` more than a window of nodes share."""
+    entries = nodes.selectExpr(*_SPACE, "node", "copies", "posexplode(keys) AS (pass, key)")
+    entries = entries.withColumn("prefix", F.shiftright("key", KEY_BITS - bits)).drop("key")
+    crowded = entries.groupBy(*_CROWD).count().where(F.col("count") > window).drop("count")
+    return lookup_join(entries, stored(crowded, "crowds"), _CROWD)
+
+
+def _unite_in_crowds(
+    nodes: DataFrame, crowds: DataFrame, components: DataFrame, threshold: float
+) -> DataFrame:
+    """The components after every link within a crowd has been added.
+
+    A component that holds most of a crowd serves as its core, since links inside it unite nothing.
+    """
+
+    def compare(tile: pa.Table) -> Columns:
+        low, high, close = _close_pairs(tile, threshold)
+        ids = tile["component"].to_numpy()
+        a, b = np.nonzero(close & (ids[low, None] != ids[high]))
+        return batches.spanning_links(ids[low][a], ids[high][b])
+
+    if crowds.isEmpty():
+        return components
+    members = crowds.join(components, "node", "left").selectExpr(
+        *_CROWD, "node", "nvl(component, node) AS component"
+    )
+    parts = members.groupBy(*_CROWD, "component").agg(F.count("*").alias("size"))
+    core = "IF(2 * max(size) > sum(size), max(size), 0)"
+    sizes = parts.groupBy(*_CROWD).agg(
+        F.expr(f"ceil((sum(size) - {core}) / {TILE_VECTORS}) AS rim_slices"),
+        F.expr(f"ceil({core} / {TILE_VECTORS}) AS core_slices"),
+        F.max_by("component", "size").alias("largest"),
+    )
+    divided = stored(sizes.where("rim_slices > 0"), "crowd-sizes")
+    if divided.isEmpty():
+        return components
+    sized = (
+        lookup_join(members, divided, _CROWD)
+        .withColumn("in_core", F.expr("core_slices > 0 AND component = largest"))
+        .join(nodes.select("node", "embedding"), "node")
+    )
+    seats = _tile_seats(sized, *_CROWD, "component", "embedding")
+    found = batches.map_groups(seats, [*_CROWD, "low", "high"], compare, "a long, b long")
+    links = stored(found, "crowd-links")
+    if links.isEmpty():
+        return components
+    return connected_components(links.union(components.select("node", "component")))
+
+
 def _count_links(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Each linked `node`'s `component_id`, and its `links` to vectors other than its copies."""
 
     def count(tile: pa.Table) -> Columns:
-        vectors, copies = _unit_vectors(tile["embedding"]), tile["copies"].to_numpy()
-        low, high = (pc.equal(tile["slice"], tile[side]).to_numpy() for side in ("low", "high"))
-        close = vectors[low] @ vectors[high].T >= threshold
-        if (low & high).any():
-            close = np.triu(close, 1)
-        links = np.zeros(len(tile), np.int64)
+        low, high, close = _close_pairs(tile, threshold)
+        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         links[low] += close @ copies[high]
         links[high] += copies[low] @ close
         return tile.append_column("links", [links])
@@ -207,17 +268,7 @@ def _count_links(nodes: DataFrame, components: DataFrame, threshold: float) -> D
         F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
     )
     sized = lookup_join(members, stored(sizes, "core-sizes"), ["component_id"])
-    # The rim's slices are numbered first. They meet all slices, and those of the core only them.
-    seats = (
-        sized.where("rim_slices > 0")
-        .selectExpr(
-            *("node", "copies", "embedding", "component_id"),
-            "IF(in_core, rim_slices + pmod(xxhash64(node), core_slices),"
-            " pmod(xxhash64(node), rim_slices)) AS slice",
-            "explode(sequence(0, rim_slices + IF(in_core, 0, core_slices) - 1)) AS other",
-        )
-        .selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
-    )
+    seats = _tile_seats(sized, "node", "copies", "embedding", "component_id")
     counted = batches.map_groups(
         seats, ["component_id", "low", "high"], count, "node long, component_id long, links long"
     )
@@ -259,6 +310,29 @@ def _with_cores(nodes: DataFrame, components: DataFrame, threshold: float) -> Da
     return small.union(marked)
 
 
+def _tile_seats(sized: DataFrame, *columns: str) -> DataFrame:
+    """Give each node a `slice`, and a row in every tile of a `low` and a `high` slice with it."""
+    # The rim's slices are numbered first. They meet all slices, and those of the core only them.
+    return (
+        sized.where("rim_slices > 0")
+        .selectExpr(
+            *columns,
+            "IF(in_core, rim_slices + pmod(xxhash64(node), core_slices),"
+            " pmod(xxhash64(node), rim_slices)) AS slice",
+            "explode(sequence(0, rim_slices + IF(in_core, 0, core_slices) - 1)) AS other",
+        )
+        .selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
+    )
+
+
+def _close_pairs(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows are in a tile's low and high slice, and which pairs of these link, each once."""
+    vectors = _unit_vectors(tile["embedding"])
+    low, high = (pc.equal(tile["slice"], tile[side]).to_numpy() for side in ("low", "high"))
+    close = vectors[low] @ vectors[high].T >= threshold
+    return low, high, np.triu(close, 1) if (low & high).any() else close
+
+
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.

@@ -53,6 +53,22 @@ def test_a_tight_crowd_is_compared_only_with_its_rim(spark, monkeypatch):
     assert 0 < sum(seated) < 2 * len(vectors)
 
 
+def test_lone_pairs_are_found_in_a_dense_region_around_a_tight_group(spark, monkeypatch):
+    def turned(units, cosine):
+        aside = rng.normal(size=units.shape)
+        aside -= (aside * units).sum(axis=1, keepdims=True) * units
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 400)
+    rng = np.random.default_rng(13)
+    middle = np.full((800, 64), 1 / 8)
+    similar, tight = turned(middle, 0.975), turned(middle, 0.9995)
+    partners = turned(np.concatenate([similar[:300], tight[:30]]), 0.9801)
+    vectors = rng.permutation(np.concatenate([similar, tight, partners]))
+    assert_as_brute_force(spark, vectors, np.zeros(len(vectors), int))
+
+
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
     alone = [(vec_id, 1, vector) for vec_id, vector in enumerate(unusable, start=10)]
