@@ -4,7 +4,8 @@ Each language has a tree of byte contexts of every length up to the model's orde
 in the longest context that has seen it, after an escape from each longer one (method C, with
 exclusion). The counts are frozen, and a text gets the language that codes it in the fewest bits.
 
-A *gram* is a byte with its context, packed into an integer below a leading one bit.
+A *gram* is a byte with its context, packed into an integer below a leading one bit. Trees with more
+grams than an executor should hold stay in a table, and give the same code lengths by joins.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm import batches
 from carelens.llm.batches import Columns
 from carelens.llm.corpus import plain_text
-from carelens.llm.relational import lookup_join, stored
+from carelens.llm.relational import stored
+from carelens.operators.skew import salted_join
+from carelens.runtime import small_table
 
 UNDETERMINED = "und"
 HIGHEST_ORDER = 6
@@ -29,6 +32,11 @@ HIGHEST_ORDER = 6
 # UTF-8 never uses this byte, so it can stand for what comes before a text.
 _START = 0xFF
 
+# Decimals have the same sum in any order, so that a tie between languages stays one.
+_EXACT_BITS = "decimal(17, 13)"
+
+_VERDICTS = "doc_id long, lang_pred string, score double, bits_per_byte double"
+
 
 class ContextTree:
     """One language's counts. With every gram, they must hold the gram's shorter forms."""
@@ -79,6 +87,10 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (row) in each language (column)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -90,11 +102,23 @@ class LanguageModel:
         return bits
 
 
-def learn_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """All trees as one table of `nodes`, in which a `language` is its place among `languages`."""
+
+    order: int
+    languages: list[str]
+    nodes: DataFrame
+    max_nodes: int
+
+
+def learn_languages(
+    docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000
+) -> LanguageModel | StoredLanguageModel:
     """Count the grams of every whole `text` by `lang`; rows without either teach nothing.
 
-    `max_nodes` bounds the model, which every executor holds. Beyond it, the grams that are rarest
-    within their language are pruned, and are then coded by escapes.
+    `max_nodes` bounds what every executor holds, and no gram is dropped for it. A larger model
+    stays in scratch space, and lasts as long as that does.
     """
     if not 1 <= order <= HIGHEST_ORDER:
         raise ValueError(f"the order must lie between 1 and {HIGHEST_ORDER}")
@@ -109,29 +133,24 @@ def learn_languages(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000)
 
     labelled = docs.select("lang", plain_text()).where("lang IS NOT NULL")
     counted = batches.map_batches(labelled, count, "lang string, gram long, n long")
-    longest = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
-    sizes = stored(longest.groupBy("lang").agg(F.sum("n").alias("size")), "languages")
-
-    marks = (1 << 8 * (length + 1) for length in range(order + 1))
-    forms = F.array(*(F.col("gram") % mark + mark for mark in marks))
-    nodes = (
-        lookup_join(longest, sizes, ["lang"])
-        .select("lang", "size", F.explode(forms).alias("gram"), "n")
-        .groupBy("lang", "size", "gram")
-        .agg(F.sum("n").alias("n"))
-        # A shorter form is at least as frequent and is a smaller number, so it is pruned later.
-        .orderBy(F.expr("n / size").desc(), "gram", "lang")
-        .limit(max_nodes)
-        .toArrow()
-    )
+    longest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    forms = longest.select("lang", F.posexplode(_forms(order)).alias("length", "gram"), "n")
+    nodes = stored(forms.groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")), "grams")
+    if nodes.count() > max_nodes:
+        languages = sorted(row.lang for row in nodes.select("lang").distinct().collect())
+        places = small_table(docs.sparkSession, enumerate(languages), "language int, lang string")
+        placed = nodes.join(F.broadcast(places), "lang").drop("lang")
+        return StoredLanguageModel(order, languages, placed, max_nodes)
+
+    held = nodes.toArrow()
     trees = {}
-    for lang in sorted(nodes["lang"].unique().to_pylist()):
-        own = nodes.filter(pc.field("lang") == lang)
+    for lang in sorted(held["lang"].unique().to_pylist()):
+        own = held.filter(pc.field("lang") == lang)
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
     return LanguageModel(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """Give each row's `doc_id`, `lang_pred`, `score` and `bits_per_byte`, from its text alone.
 
     The score is the language's probability if all were equally likely beforehand. A tie goes to
@@ -139,28 +158,133 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model without languages, gets `und`, score 0 and null bits. Repeated rows each get a result.
     A text of any length is coded whole, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = np.array(list(model.trees) or [UNDETERMINED], object)
+    names, unlearned = np.array(model.languages or [UNDETERMINED], object), not model.languages
 
-    def identify(batch: pa.RecordBatch) -> Columns:
-        learned = shared.value
-        bits = learned.code_lengths(batch["text"]) if learned.trees else np.zeros((len(batch), 1))
+    def judge(batch: pa.RecordBatch, bits: np.ndarray) -> Columns:
         fewest = bits.min(axis=1)
-        blank = ~batch["has_letter"].to_numpy(zero_copy_only=False) | (not learned.trees)
-        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), 1)
+        blank = ~batch["has_letter"].to_numpy(zero_copy_only=False) | unlearned
         return {
             "doc_id": batch["doc_id"],
             "lang_pred": np.where(blank, UNDETERMINED, names[bits.argmin(axis=1)]),
             "score": np.where(blank, 0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
-            "bits_per_byte": pa.array(fewest / sizes, mask=blank),
+            "bits_per_byte": pa.array(fewest / np.maximum(batch["size"].to_numpy(), 1), mask=blank),
         }
 
-    texts = docs.select("doc_id", plain_text())
-    return batches.map_texts(
-        texts.withColumn("has_letter", F.col("text").rlike(r"\p{L}")),
-        identify,
-        "doc_id long, lang_pred string, score double, bits_per_byte double",
+    def identify_coded(batch: pa.RecordBatch) -> Columns:
+        return judge(batch, batch["bits"].flatten().to_numpy().reshape(-1, len(names)))
+
+    def identify(batch: pa.RecordBatch) -> Columns:
+        bits = np.zeros((len(batch), 1)) if unlearned else shared.value.code_lengths(batch["text"])
+        return judge(batch, bits)
+
+    texts = docs.select("doc_id", plain_text()).withColumns(
+        {"has_letter": F.col("text").rlike(r"\p{L}"), "size": F.octet_length("text")}
+    )
+    if isinstance(model, StoredLanguageModel):
+        coded = _code_by_joins(texts, model)
+        return batches.map_batches(coded, lambda part: map(identify_coded, part), _VERDICTS)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return batches.map_texts(texts, identify, _VERDICTS)
+
+
+def _code_by_joins(texts: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """Replace each `text` by its `bits` in each language.
+
+    The executors hold the code lengths of the texts' commonest grams. Only the others are joined.
+    """
+    order, width = model.order, len(model.languages)
+
+    def count(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches.text_slices(partition):
+            for grams, _ in _owned_grams(batch["text"], order):
+                seen, times = pc.value_counts(grams).flatten()
+                yield {"gram": seen, "n": times}
+
+    def list_rare(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        common, _ = shared.value
+        for batch in batches.text_slices(partition):
+            for grams, owners in _owned_grams(batch["text"], order):
+                rare = _find(common, grams) == len(common)
+                uses = pa.table({"row": batch["row"].take(owners[rare]), "gram": grams[rare]})
+                grouped = uses.group_by(["row", "gram"], use_threads=False)
+                yield grouped.aggregate([("gram", "count")])
+
+    def code_common(batch: pa.RecordBatch) -> Columns:
+        common, lengths = shared.value
+        bits = np.zeros((len(batch), width))
+        for grams, owners in _owned_grams(batch["text"], order):
+            places = _find(common, grams)
+            for column in range(width):
+                bits[:, column] += np.bincount(owners, lengths[places, column], len(batch))
+        return batch.append_column("bits", pa.FixedSizeListArray.from_arrays(bits.ravel(), width))
+
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    counted = batches.map_batches(rows.select("text"), count, "gram long, n long")
+    used = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "used-grams")
+    costs = stored(_gram_costs(used, model), "gram-costs")
+    commonest = used.orderBy(F.desc("n"), "gram").limit(max(model.max_nodes // width, 1))
+    held = costs.join(F.broadcast(commonest), "gram", "left_semi")
+    held = held.withColumn("bits", F.col("bits").cast("double")).sort("gram", "language").toArrow()
+    # One more row, of zeros, answers for the rare grams.
+    held_bits = np.append(held["bits"].to_numpy(), np.zeros(width)).reshape(-1, width)
+    shared = rows.sparkSession.sparkContext.broadcast((held["gram"].to_numpy()[::width], held_bits))
+
+    rare_uses = batches.map_batches(rows, list_rare, "row long, gram long, gram_count long")
+    rest = (
+        salted_join(stored(rare_uses, "rare-grams"), costs, ["gram"])
+        .groupBy("row", "language")
+        .agg(F.expr("double(sum(gram_count * bits)) AS bits"))
+        .groupBy("row")
+        .agg(F.expr("map_from_entries(collect_list(struct(language, bits))) AS rest"))
     )
+    schema = f"{rows.drop('text').schema.toDDL()}, bits array<double>"
+    whole = "transform(bits, (common, language) -> common + nvl(try_element_at(rest, language), 0))"
+    coded = batches.map_texts(rows, code_common, schema).join(rest, "row", "left")
+    return coded.withColumn("bits", F.expr(whole)).drop("row", "rest")
+
+
+def _gram_costs(grams: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """The `bits` of each `gram` in each `language`, as `ContextTree.code_lengths` gives them."""
+    counts = model.nodes.selectExpr("language", "gram AS form", "n AS count")
+    mark = "shiftleft(1L, 8 * length)"
+    with_parent = model.nodes.withColumn("form", F.expr(f"gram % {mark} + {mark}"))
+    contexts = (
+        salted_join(with_parent, counts, ["language", "form"], "left")
+        .groupBy("language", F.shiftright("gram", 8).alias("context"))
+        .agg(*map(F.expr, ("sum(n) AS total", "count(*) AS kinds", "sum(count) AS in_parent")))
+    )
+    forms = grams.select("gram", F.posexplode(_forms(model.order)).alias("length", "form"))
+    forms = forms.withColumn("context", F.shiftright("form", 8))
+    seen = salted_join(forms, stored(contexts, "contexts"), ["context"])
+    longest_first = Window.partitionBy("gram", "language").orderBy(F.desc("length"))
+    steps = salted_join(seen, counts, ["language", "form"], "left").withColumns(
+        {
+            "uncoded": F.lag("count").over(longest_first).isNull(),
+            "open_total": F.col("total") - F.lag("in_parent", 1, 0).over(longest_first),
+            "open_kinds": F.col("kinds") - F.lag("kinds", 1, 0).over(longest_first),
+        }
+    )
+    bits = F.expr(
+        "IF(uncoded AND open_kinds > 0,"
+        " log2((open_total + open_kinds) / nvl(count, open_kinds)), 0)"
+        " + IF(length = 0 AND count IS NULL, log2(256 - kinds), 0)"
+    )
+    summed = F.sum(bits.cast(_EXACT_BITS)).cast(_EXACT_BITS)
+    return steps.groupBy("gram", "language").agg(summed.alias("bits"))
+
+
+def _forms(order: int) -> Column:
+    """The `gram` with every length of context, from none to the order."""
+    marks = (1 << 8 * (length + 1) for length in range(order + 1))
+    return F.array(*(F.col("gram") % mark + mark for mark in marks))
+
+
+def _owned_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of the texts' own bytes in bounded spans, with the number of each one's text."""
+    for grams, first, starts in _grams(texts, order):
+        owners = first + batches.owners_of(np.diff(starts, append=len(grams)))
+        in_text = grams & 0xFF != _START
+        yield grams[in_text], owners[in_text]
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:

@@ -77,6 +77,32 @@ def test_odd_rows_and_a_long_text_whose_end_decides(spark, samples, max_nodes):
     assert_same_rows(found.selectExpr("doc_id", "lang_pred", "score BETWEEN 0.9 AND 1"), expected)
 
 
+@pytest.mark.usefixtures("large_plans")
+@pytest.mark.parametrize("order", [1, 6])
+def test_a_model_too_large_to_broadcast_keeps_every_gram(spark, samples, order):
+    twins = [("twin", text) for lang, text in samples if lang == "plain"]
+    model = learn_languages(labelled(spark, samples + twins), order, max_nodes=30)
+    texts = ["b", samples[0][1], "bane schöña ?! \0 中", samples[-1][1][::-1]]
+    found = identify_languages(texts_table(spark, [*enumerate(texts)] * 2), model).collect()
+
+    assert len(found) == 2 * len(texts)
+    for row in found:
+        text = texts[row.doc_id]
+        bits, lang = min(
+            (coded_bits([one for label, one in samples if label == lang], text, order), lang)
+            for lang in TONGUES
+        )
+        assert row.lang_pred == lang
+        assert row.bits_per_byte == pytest.approx(bits / len(text.encode()), rel=1e-9)
+
+
+def test_a_model_too_large_to_broadcast_on_texts_without_grams(spark, samples):
+    model = learn_languages(labelled(spark, samples), max_nodes=1)
+    found = identify_languages(texts_table(spark, [(1, ""), (2, None)]).coalesce(1), model)
+    assert_same_rows(found, [(1, "und", 0, None), (2, "und", 0, None)])
+    assert identify_languages(texts_table(spark, []), model).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = learn_languages(labelled(spark, [("b", "same"), ("a", "same")]))
     found = identify_languages(texts_table(spark, [(1, "some")]), model)
