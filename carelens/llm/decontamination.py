@@ -188,7 +188,7 @@ def _index(items: DataFrame, width: int, count: int) -> _Items:
         F.expr(f"aggregate({voters}, {_NO_VOTES}, (tally, one) -> {_voted('tally')}) AS tally"),
     )
     prints = tallied.withColumns(
-        {"item_weight": F.col("tally")[BITS], "item_print": _fingerprint("tally[{bit}] > 0")}
+        {"item_weight": F.col("tally")[BITS], "item_print": _fingerprint("tally[bit] > 0")}
     )
     prints = stored(prints.drop("tally"), "item-prints")
     lightest = dict(prints.groupBy("size").agg(F.min("item_weight")).collect())
@@ -270,7 +270,7 @@ def _windows(passages: DataFrame, items: _Items, search: LeakSearch) -> DataFram
     )
     return windows.select(
         *("passage", "start", "size", "length", "first", "known", "window_weight"),
-        _fingerprint("after[{bit}] > before[{bit}]").alias("fingerprint"),
+        _fingerprint("after[bit] > before[bit]").alias("fingerprint"),
     )
 
 
@@ -324,8 +324,12 @@ def _voted(tally: str) -> str:
 
 
 def _fingerprint(is_set: str) -> Column:
-    bits = (f"shiftleft(bigint({is_set.format(bit=bit)}), {bit})" for bit in range(BITS))
-    return F.expr(" | ".join(bits))
+    """The number that has each `bit` for which the SQL condition holds.
+
+    A term for each bit would become one huge generated method, which takes much memory to compile.
+    """
+    with_bit = f"(so_far, bit) -> so_far | shiftleft(bigint({is_set}), bit)"
+    return F.expr(f"aggregate(sequence(0, {BITS - 1}), 0L, {with_bit})")
 
 
 def _mask(bits: Iterable[int]) -> int:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from carelens.llm import corpus, queries
+from carelens.llm import decontamination, corpus, queries
 from carelens.llm.decontamination import (
     PASSAGE_SHINGLES,
     LeakSearch,
@@ -17,7 +17,7 @@ from carelens.llm.decontamination import (
     within_radius,
 )
 from carelens.runtime import small_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.made_up import edited, prose, texts_table
 
 
@@ -125,3 +125,18 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, usual_data)
     assert any(expected.values())
     found = queries.benchmark_leaks(spark, usual_data).select("doc_id", "contaminated")
     assert_same_rows(found, expected.items())
+
+
+def test_no_plan_spells_a_fingerprint_out_bit_by_bit(spark, monkeypatch):
+    stored, shifts = decontamination.stored, {}
+
+    def noting(rows, purpose):
+        shifts[purpose] = plan_of(rows).count("shiftleft")
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "stored", noting)
+    # The text is made up.
+    docs = small_table(spark, [(1, "one two three four five six")], "doc_id long, text string")
+    leaks = find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), [(1, 1, 1.0)])
+    assert 0 < max(shifts.values()) < decontamination.BITS
