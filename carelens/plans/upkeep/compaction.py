@@ -12,7 +12,7 @@ from carelens.functions.measures import present, total
 from carelens.operators.keys import distinct_dates, union_all
 from carelens.plans.ingest.loader import load_lines
 from carelens.plans.ingest.verdicts import rules_for
-from carelens.runtime import collect_summary, run_concurrently
+from carelens.runtime import collect_summary, run_concurrently, small_table
 from carelens.schemas import COVID_BEDS, STORE_TABLES, WEEKLY_INFO, TableSpec
 from carelens.sources.datasets import scan
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, FeedFormat
@@ -121,17 +121,18 @@ def _files_needed(dates: DataFrame, target_bytes: int) -> dict[datetime.date | N
 def _rewrite(table: Table, needed: dict[datetime.date | None, int]) -> None:
     """Deal each date's rows evenly to its own tasks, of which each writes one file."""
     rows, date = table.read(), table.spec.partition_by
-    choices, tasks = [], 0
+    shares, tasks = [], 0
     for day, files in needed.items():
-        is_day = f"{date} = DATE '{day}'" if date else "true"
-        choices.append(f"WHEN {is_day} THEN {tasks} + int(turn % {files})")
+        shares.append((day, tasks, files))
         tasks += files
-    dealt = (
-        (rows.where(is_one_of(date, needed)) if date else rows)
-        .withColumn("turn", F.monotonically_increasing_id())
-        .withColumn("task", F.expr(f"CASE {' '.join(choices)} END"))
-        .repartitionById(tasks, "task")
-    )
+    # A CASE over some years of dates would be too long for the JVM to compile, so they are joined.
+    per_date = F.broadcast(small_table(table.spark, shares, "day date, first_task int, tasks int"))
+    if date:
+        rows = rows.where(is_one_of(date, needed)).join(per_date, F.col(date) == F.col("day"))
+    else:
+        rows = rows.crossJoin(per_date)
+    task = F.expr("first_task + int(monotonically_increasing_id() % tasks)")
+    dealt = rows.withColumn("task", task).drop(*per_date.columns).repartitionById(tasks, "task")
     replaced = {"dates": needed} if date else {"since": 0}
     table.commit(table.stage(dealt, rebalance=False), **replaced)
 

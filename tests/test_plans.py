@@ -11,6 +11,7 @@ from carelens.plans.ingest.loader import load_lines
 from carelens.plans.report import sections
 from carelens.plans.sketches import estimates
 from carelens.plans.trends import covid
+from carelens.plans.upkeep.compaction import compact_table
 from carelens.schemas import ADULT_BEDS, COVID_BEDS, WEEKLY_FEED, WEEKLY_INFO
 from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import FRIDAY, friday, table, weekly_line
@@ -100,3 +101,17 @@ def test_a_load_counts_duplicates_without_writing_each(spark, store, monkeypatch
     expected = [("weekly_info", 50, 50, 0, 0), ("geo", 40, 40, 0, 0)]
     assert_same_rows(audit.select("table_name", *records.COUNTERS), expected)
     assert sorted(written) == [0, 1]
+
+
+def test_compaction_does_not_try_every_date_on_every_row(store, weekly, monkeypatch):
+    crowded, plans = store.table(WEEKLY_INFO), []
+    crowded.append(weekly)
+    stage = crowded.stage
+
+    def noting(rows, **options):
+        plans.append(plan_of(rows))
+        return stage(rows, **options)
+
+    monkeypatch.setattr(crowded, "stage", noting)
+    assert_same_rows(compact_table(crowded), [(friday(week), 2, 1) for week in range(-8, 1)])
+    assert plans and not any("WHEN" in plan for plan in plans)
