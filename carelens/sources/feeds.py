@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import csv
 import datetime
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +47,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # An archived file that spans several snapshots is written with each line's date in this column.
 LINE_SNAPSHOT_HEADER = "Archived Snapshot Date"
 
+# A delivery is written in parts of about this many lines, cut at some of this many quantiles.
+LINES_PER_PART = 500_000
+_QUANTILES = 1_000
+
 
 class FeedError(ValueError):
     """A delivery that cannot be loaded at all, as opposed to one with some bad lines."""
@@ -211,26 +219,65 @@ def write_deliveries(
     """
     headers = feed.required | feed.extra
     columns = columns or [name for name in feed.lines.columns if name in headers]
-    cells = [f"{name} AS `{headers[name]}`" for name in columns]
+    titles = {name: headers[name] for name in columns}
     snapshots = {}
     if "snapshot_date" in feed.dates:
         pairs = sorted(map(tuple, lines.select(*feed.dates).distinct().collect()))
         snapshots = dict(pairs)
         if len(snapshots) < len(pairs):
-            cells.append(f"snapshot_date AS `{LINE_SNAPSHOT_HEADER}`")
-    (
-        lines.repartitionByRange(*LOAD_ORDER)
-        .sortWithinPartitions(*LOAD_ORDER)
-        .selectExpr("file_date", *cells)
-        .write.mode("append")
-        .partitionBy("file_date")
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
+            titles["snapshot_date"] = LINE_SNAPSHOT_HEADER
+    records = lines.select(*LOAD_ORDER, csv_record(list(titles)).alias("record"))
+    write_parts(in_parts(*cut_into_parts(records)), F.col("record"), titles.values(), folder)
     deliveries = find_deliveries(lines.sparkSession, folder)
     return [replace(found, snapshot_date=snapshots.get(found.file_date)) for found in deliveries]
 
 
+def csv_record(columns: Sequence[str]) -> Column:
+    """The columns as one CSV record. They are just joined unless a cell has to be quoted."""
+    cells = [F.expr(f"nvl(string({name}), '')") for name in columns]
+    needs_quotes = reduce(or_, (F.concat(*cells).contains(mark) for mark in '",\r\n'))
+    quoted = F.to_csv(F.struct(*columns), CSV_OPTIONS)
+    return F.when(needs_quotes, quoted).otherwise(F.concat_ws(",", *cells))
+
+
+def cut_into_parts(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Give the lines a `part` that rises in load order and spans no two files; count the parts."""
+    shares = [step / _QUANTILES for step in range(_QUANTILES)]
+    quantiles = F.expr(f"percentile_approx(line_id, array({str(shares)[1:-1]}), {_QUANTILES})")
+    files = lines.groupBy("file_date").agg(F.count("*").alias("size"), quantiles).collect()
+    per_core = sum(file.size for file in files) / lines.sparkSession.sparkContext.defaultParallelism
+    spans = []
+    for day, size, ids in sorted(files, key=lambda file: str(file.file_date)):
+        wanted = min(math.ceil(size / min(per_core, LINES_PER_PART)), _QUANTILES) if ids else 1
+        cuts = sorted({ids[_QUANTILES * n // wanted] for n in range(1, wanted)})
+        spans += [(day, *span) for span in pairwise([None, *cuts, None])]
+    numbered = [(part, *span) for part, span in enumerate(spans)]
+    parts = small_table(lines.sparkSession, numbered, "part int, day date, low long, high long")
+    inside = "file_date <=> day AND (low IS NULL OR line_id > low) AND nvl(line_id <= high, true)"
+    return lines.join(F.broadcast(parts), F.expr(inside)).drop("day", "low", "high"), len(spans)
+
+
+def in_parts(lines: DataFrame, parts: int) -> DataFrame:
+    """Bring each `part` into a task of its own, in order and with each line's `place` from 1."""
+    ordered = lines.repartitionById(max(parts, 1), "part").sortWithinPartitions(*LOAD_ORDER)
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1"
+    return ordered.withColumn("place", F.expr(place))
+
+
+def write_parts(parts: DataFrame, record: Column, titles: Iterable[str], folder: str) -> None:
+    """Write what `in_parts` returns as one headered file per part, in a subfolder per delivery."""
+    header = F.when(F.col("place") == 1, ",".join(titles))
+    texts = parts.select("file_date", F.concat_ws("\n", header, record).alias("value"))
+    target = Location(parts.sparkSession, folder)
+    staged = target.new_staging_folder()
+    texts.write.mode("append").partitionBy("file_date").text(staged.uri)
+    for delivery in staged.names():
+        for name in (staged / delivery).names():
+            as_csv = f"{delivery}/{name.removesuffix('.txt')}.csv"
+            (staged / f"{delivery}/{name}").publish_as(target / as_csv)
+    staged.remove()
+
+
 def _file_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 
 from carelens.schemas import QUALITY_FEED, WEEKLY_FEED
+from carelens.sources import feeds
 from carelens.sources.feeds import (
     QUALITY_CSV,
     TOO_MANY_CELLS,
@@ -113,6 +114,17 @@ def test_written_deliveries_read_back_in_line_order(spark, tmp_path):
     assert ids_in_order(read_lines(spark, deliveries, WEEKLY_CSV)) == ids
 
 
+def test_written_parts_are_bounded_and_each_is_a_whole_csv_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "LINES_PER_PART", 10)
+    ids = [f'h"{n},\n' if n % 3 else f"h{n}" for n in range(200)]
+    records = [weekly_line(ids[n], FRIDAY, file_date=FRIDAY, line_id=n**3) for n in range(200)]
+    write_deliveries(table(spark, WEEKLY_FEED, records[::-1]), WEEKLY_CSV, str(tmp_path))
+
+    texts = (path.read_text() for path in sorted(tmp_path.rglob("*.csv")))
+    parts = [[row["hospital_pk"] for row in csv.DictReader(io.StringIO(text))] for text in texts]
+    assert sum(parts, []) == ids and max(map(len, parts)) <= 11
+
+
 def test_an_archived_file_that_spans_snapshots_keeps_each_lines_date(spark, tmp_path):
     dates = [(friday(0), 1, friday(-9)), (friday(0), 2, friday(-5)), (friday(1), 1, friday(-5))]
     columns = ["file_date", "line_id", "snapshot_date"]
