@@ -317,20 +317,26 @@ class _Layout:
     def scan(self, spark: SparkSession, paths: list[str], feed: FeedFormat) -> DataFrame:
         """The required cells, with a `_row` that counts up within each `_split` of each `_file`."""
         titles, record = self.titles, F.col("record")
+        # A record without a quote is split at its commas, which is far cheaper than parsing it.
+        plain = F.when(~record.contains('"'), F.split(record, ","))
         fault = (
-            F.when(record.rlike(rf"\A{_record_form(len(titles))}\z"), None)
+            F.when(F.isnotnull("plain"), F.when(F.size("plain") > len(titles), TOO_MANY_CELLS))
+            .when(record.rlike(rf"\A{_record_form(len(titles))}\z"), None)
             .when(record.rlike(rf"\A{_record_form()}\z"), TOO_MANY_CELLS)
             .otherwise(UNCLOSED_QUOTE)
         )
         parsed = F.from_csv(record, _text_columns(len(titles)), CSV_OPTIONS | {"multiLine": "true"})
+        split = ", ".join(f"nullif(get(plain, {n}), '') AS _{n}" for n in range(len(titles)))
+        either = F.when(F.isnull("plain"), parsed).otherwise(F.expr(f"struct({split})"))
         cells = (
             f"cells._{titles.index(title)} AS {name}" if title in titles else f"'' AS {name}"
             for name, title in (feed.required | {"_snapshot": LINE_SNAPSHOT_HEADER}).items()
         )
         return (
             self._records(spark, paths)
-            .withColumns({"_row": F.monotonically_increasing_id(), "fault": fault})
-            .withColumn("cells", F.when(F.isnull("fault"), parsed))
+            .withColumns({"_row": F.monotonically_increasing_id(), "plain": plain})
+            .withColumn("fault", fault)
+            .withColumn("cells", F.when(F.isnull("fault"), either))
             .withColumn("_is_header", record.isin(self.header, _BYTE_ORDER_MARK + self.header))
             .withColumn("record", F.when(F.isnotnull("fault"), record))
             .selectExpr("_file", "_split", "_row", "_is_header", *cells, *DAMAGE.names)

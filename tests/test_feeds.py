@@ -7,6 +7,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.schemas import QUALITY_FEED, WEEKLY_FEED
 from carelens.sources import feeds
@@ -48,6 +49,21 @@ def test_cells_come_back_exactly(spark, tmp_path):
     assert ids_in_order(read_lines(spark, [delivery], WEEKLY_CSV)) == ODD_CELLS
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_records_without_quotes_need_no_parser(spark, tmp_path, monkeypatch, multi_line):
+    def refusing(record, schema, options):
+        return F.raise_error(record).cast(f"struct<{schema}>")
+
+    monkeypatch.setattr(F, "from_csv", refusing)
+    path = tmp_path / "2022-10-21.csv"
+    path.write_text(f"{HEADER}\n a ,,007\n#b\\\n")
+    lines = read_lines(spark, [Delivery.of(str(path), multi_line=multi_line)], WEEKLY_CSV)
+    assert_same_rows(
+        lines.select("hospital_pk", "collection_week", "fips_code"),
+        [(" a ", None, "007"), ("#b\\", None, None)],
+    )
+
+
 def test_columns_are_taken_by_name_in_each_file(spark, tmp_path):
     columns = list(QUALITY_CSV.required)
     write_csv(tmp_path / "2022-10-21.csv", QUALITY_CSV, [quality_line("a", 1, city="Ash")])
