@@ -247,14 +247,15 @@ def _windows(passages: DataFrame, items: _Items, search: LeakSearch) -> DataFram
     running = f"(so_far, one) -> array_append(so_far, {_voted('element_at(so_far, -1)')})"
     gap = "nvl(get(shingles, n + 1).place, room) - one.place"
     sizes = ", ".join(f"({size}, {weight}L)" for size, weight in items.lightest_by_size.items())
+    # A generator with a lambda hands on its rows one by one, where a compiled one buffers them all.
+    starts = "transform(shingles, one -> IF(one.own, one.place, NULL))"
     windows = (
         passages.selectExpr(
-            *("passage", "room"),
+            *("passage", "room", "shingles"),
             f"aggregate(shingles, array({_NO_VOTES}), {running}) AS tallies",
             f"flatten(transform(shingles, (one, n) -> array_repeat(n + 1, {gap}))) AS known_up_to",
-            "transform(shingles, one -> IF(one.own, one.place, NULL)) AS starts",
         )
-        .selectExpr("*", "posexplode(starts) AS (first, start)")
+        .selectExpr("*", f"posexplode({starts}) AS (first, start)")
         .where("start IS NOT NULL")
         .selectExpr("*", f"inline(array({sizes})) AS (size, lightest)")
         .selectExpr(
@@ -268,10 +269,10 @@ def _windows(passages: DataFrame, items: _Items, search: LeakSearch) -> DataFram
         )
         .where(f"known_weight >= floor({search.threshold} * greatest(window_weight, lightest))")
     )
-    return windows.select(
-        *("passage", "start", "size", "length", "first", "known", "window_weight"),
-        _fingerprint("after[bit] > before[bit]").alias("fingerprint"),
-    )
+    # Without this generator, every window would carry all its passage's tallies to the last step.
+    window = ["passage", "start", "size", "length", "first", "known", "window_weight"]
+    ends = windows.selectExpr(*window, "inline(array(struct(before, after)))")
+    return ends.select(*window, _fingerprint("after[bit] > before[bit]").alias("fingerprint"))
 
 
 def _verify(
