@@ -65,15 +65,16 @@ def scratch_scope() -> Iterator[None]:
                 folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, packed: bool = False) -> DataFrame:
     """Compute the rows once and return them as a Parquet table in the shared folder.
 
     Unlike a cache, the table survives the loss of executors and cannot change when its inputs do.
     Later steps read only the columns that they need, and Spark plans joins by its true size.
+    `packed` is for copies of a whole input, which are worth compressing harder.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder.uri)
+    rows.write.mode("append").parquet(folder.uri, compression="zstd" if packed else None)
     table = spark.read.schema(rows.schema).parquet(folder.pattern)
     _materialized[table] = folder
     return table

@@ -192,7 +192,7 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFo
         by_url[location.url] = delivery
     scans = union_all(layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
     try:
-        lines = _numbered(materialize(scans, "records"), by_url, feed)
+        lines = _numbered(materialize(scans, "records", packed=True), by_url, feed)
     except Py4JJavaError as failure:
         if unreadable := re.search(r"\[FAILED_READ_FILE.*", str(failure)):
             raise FeedError(unreadable.group()) from failure

@@ -6,6 +6,7 @@ import io
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,20 @@ def test_records_without_quotes_need_no_parser(spark, tmp_path, monkeypatch, mul
     )
 
 
+@pytest.fixture
+def parsed_copy(spark, tmp_path):
+    """The scratch file in which a delivery of a hundred lines is kept once it is parsed."""
+    lines = [weekly_line(f"h{number}", FRIDAY, number) for number in range(100)]
+    delivery = write_csv(tmp_path / "2022-10-21.csv", WEEKLY_CSV, lines)
+    sources = read_lines(spark, [delivery], WEEKLY_CSV).inputFiles()
+    (copy,) = (source for source in sources if "carelens-records" in source)
+    return pq.ParquetFile(copy)
+
+
+def test_the_parsed_copy_of_a_delivery_is_packed(parsed_copy):
+    assert parsed_copy.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_columns_are_taken_by_name_in_each_file(spark, tmp_path):
     columns = list(QUALITY_CSV.required)
     write_csv(tmp_path / "2022-10-21.csv", QUALITY_CSV, [quality_line("a", 1, city="Ash")])
