@@ -7,6 +7,7 @@ the same whichever keys are taken for hot.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ MOST_PARTITIONS = 10_000
 # A key with fewer rows than this is no burden to a task, whatever its share.
 FEWEST_HOT_ROWS = 1_000
 
+# `spread` gives a task about this many rows at most.
+ROWS_PER_TASK = 1_000_000
+
 # The most tasks that merge the sketches in which hot keys are looked for.
 SKETCH_SLICES = 256
 
@@ -47,6 +51,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition the rows by key, over the more tasks the more rows there are.
+
+    Spark would stop at the session's number of partitions, and merge them by compressed size.
+    Neither bounds the memory that a task needs to sort its rows.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(row_count / (cores * ROWS_PER_TASK)), *keys)
+
+
 class HotKeys:
     """A table's hot keys. They are looked for, with one Spark job, when they are first needed."""
 
@@ -54,9 +70,19 @@ class HotKeys:
         self._rows = rows
         self._keys = keys
 
-    @cached_property
+    @property
     def hashes(self) -> list[int]:
-        """The hashes of the hot keys, at most `MOST_PARTITIONS`, from frequent-items sketches.
+        """The hashes of the hot keys, at most `MOST_PARTITIONS`."""
+        return self._census[0]
+
+    @property
+    def row_count(self) -> int:
+        """The number of all the table's rows, which the search counts on its way."""
+        return self._census[1]
+
+    @cached_property
+    def _census(self) -> tuple[list[int], int]:
+        """The hot keys' hashes, from frequent-items sketches, and the number of rows.
 
         The input partitions' sketches are merged in slices, so that no task merges them all. Each
         slice names only the keys that are hot within it, which misses none of twice that share.
@@ -75,7 +101,7 @@ class HotKeys:
             row_count += size
             counts.update(dict(map(tuple, frequent)))
         threshold = max(row_count / limit, FEWEST_HOT_ROWS)
-        return sorted(key for key, count in counts.items() if count >= threshold)
+        return sorted(key for key, count in counts.items() if count >= threshold), row_count
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the key in these columns is one of the hot ones, of which there must be some."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.dated import join_by_date, prune_to_batch
-from carelens.operators.skew import HotKeys
+from carelens.operators.skew import HotKeys, spread
 from carelens.plans import lines as feed_lines
 from carelens.runtime import materialize
 from carelens.schemas import GEO, HOSPITAL, QUALITY, WEEKLY_INFO, TableSpec
@@ -134,7 +134,7 @@ def _first_lines(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     if hot.hashes:
         floods = hot.include(spec.key)
         rows = rows.where(~floods).unionByName(firsts(rows.where(floods)))
-    return firsts(rows.repartition(*group))
+    return firsts(spread(rows, group, hot.row_count))
 
 
 def _line_without_key(spec: TableSpec) -> Column:

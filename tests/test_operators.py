@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators import dated, ordered
+from carelens.operators import dated, ordered, skew
 from carelens.operators.components import group_by_links
 from carelens.operators.ordered import sum_of_steps, with_previous
 from carelens.operators.skew import Groups, HotKeys, salted_join
@@ -50,6 +50,16 @@ def test_only_hot_keys_are_found(skewed_table):
     assert not HotKeys(skewed_table.where("key LIKE 'k%'"), ["key"]).hashes
 
 
+def test_rows_are_spread_by_their_number_and_keys_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = spark.range(16_000).selectExpr("id div 2 AS key")
+    spread = skew.spread(rows, ["key"], HotKeys(rows, ["key"]).row_count)
+    placed = spread.select(F.spark_partition_id(), "key").collect()
+
+    assert max(Counter(task for task, _ in placed).values()) < 750
+    assert len(placed) == 16_000 and set(Counter(placed).values()) == {2}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed_table, how):
     lookup = small_table(spark, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, n int")
