@@ -148,6 +148,7 @@ def small_tasks(monkeypatch):
         verdicts.GEO_RULE,
         verdicts.WEEKLY_FIRST_PER_KEY_RULE,
         verdicts.HOSPITAL_RULE,
+        verdicts.RATING_RULE,
     ],
 )
 def test_more_lines_are_judged_by_more_tasks_and_not_by_larger_ones(spark, store, rule):
