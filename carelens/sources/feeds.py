@@ -192,7 +192,7 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery], feed: FeedFo
         by_url[location.url] = delivery
     scans = union_all(layout.scan(spark, paths, feed) for layout, paths in by_layout.items())
     try:
-        lines = _numbered(materialize(scans, "records", packed=True), by_url, feed)
+        lines = _numbered(scans, by_url, feed)
     except Py4JJavaError as failure:
         if unreadable := re.search(r"\[FAILED_READ_FILE.*", str(failure)):
             raise FeedError(unreadable.group()) from failure
@@ -375,23 +375,32 @@ def _text_columns(count: int) -> str:
     return ", ".join(f"_{place} string" for place in range(count))
 
 
-def _numbered(records: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat) -> DataFrame:
-    """Add the delivery's dates and `line_id`. Only counts per split are sorted, not the records."""
+def _numbered(scans: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat) -> DataFrame:
+    """Add the delivery's dates and `line_id`. Only counts per split are sorted, not the records.
+
+    A path is often longer than a record, so only headers keep it and the others its hash.
+    """
+    source = F.xxhash64("_file")
+    short = scans.withColumns({"_source": source, "_file": F.expr("if(_is_header, _file, NULL)")})
+    records = materialize(short, "records", packed=True)
+    paths = records.where("_is_header").select("_source", "_file").distinct()
     earlier = Window.partitionBy("file_date").orderBy("_file", "_split")
     splits = (
-        records.groupBy("_file", "_split")
+        records.groupBy("_source", "_split")
         .agg(
             F.expr("min(_row) + int(_split = 0) AS _first"),
             F.expr("count(*) - int(_split = 0) AS _size"),
             F.expr("_split = 0 AND NOT min_by(_is_header, _row) AS _lacks_header"),
         )
+        .join(paths, "_source", "left")
         .withColumns({name: _date_of_file(by_url, name) for name in feed.dates})
         .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
     )
     splits = materialize(splits, "splits")
-    if stray := splits.where("_lacks_header").first():
-        raise FeedError(f"{stray._file} has another header than the other parts")
-    placed = records.join(splits, ["_file", "_split"]).where("_row >= _first")
+    if stray := splits.where("_lacks_header OR _file IS NULL").first():
+        (path,) = scans.where(source == stray._source).select("_file").first()
+        raise FeedError(f"{path} has another header than the other parts")
+    placed = records.drop("_file").join(splits, ["_source", "_split"]).where("_row >= _first")
     return placed.withColumn("line_id", F.expr("_row + _shift"))
 
 

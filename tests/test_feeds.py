@@ -79,6 +79,11 @@ def test_the_parsed_copy_of_a_delivery_is_packed(parsed_copy):
     assert parsed_copy.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_the_parsed_copy_names_the_delivery_once_and_not_in_every_line(parsed_copy):
+    rows = parsed_copy.read().to_pylist()
+    assert len(rows) == 101 and sum("2022-10-21.csv" in str(row) for row in rows) == 1
+
+
 def test_columns_are_taken_by_name_in_each_file(spark, tmp_path):
     columns = list(QUALITY_CSV.required)
     write_csv(tmp_path / "2022-10-21.csv", QUALITY_CSV, [quality_line("a", 1, city="Ash")])
