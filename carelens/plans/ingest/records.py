@@ -82,10 +82,19 @@ def of_file(files: Files, field: str) -> Column:
     return F.map_from_arrays(days, values)[F.col("file_date")]
 
 
+def without_malformed(lines: DataFrame) -> DataFrame:
+    """The lines that could be split into cells."""
+    return feeds.with_damage(lines).where("fault IS NULL")
+
+
+def with_checksum(rows: DataFrame, files: Files) -> DataFrame:
+    """Add the `checksum` of each row's file."""
+    return rows.withColumn("checksum", of_file(files, "checksum"))
+
+
 def well_formed(lines: DataFrame, files: Files) -> DataFrame:
     """The lines that are not malformed, with their file's `checksum`."""
-    sound = feeds.with_damage(lines).where("fault IS NULL")
-    return sound.withColumn("checksum", of_file(files, "checksum"))
+    return with_checksum(without_malformed(lines), files)
 
 
 def count_outcomes(judged: DataFrame) -> DataFrame:

@@ -122,6 +122,23 @@ def test_a_load_counts_duplicates_without_writing_each(spark, store, monkeypatch
     assert sorted(written) == [0, 1]
 
 
+def test_a_files_checksum_is_stored_without_being_sorted_with_every_line(spark, store, monkeypatch):
+    spread, sorted_columns = verdicts.spread, []
+
+    def noting(rows, *rest):
+        sorted_columns.extend(rows.columns)
+        return spread(rows, *rest)
+
+    monkeypatch.setattr(verdicts, "spread", noting)
+    rows = [weekly_line(f"h{n}", FRIDAY, file_date=friday(n), line_id=n) for n in range(2)]
+    audit = load_lines(store, table(spark, WEEKLY_FEED, rows), [verdicts.GEO_RULE])
+
+    assert sorted_columns and "checksum" not in sorted_columns
+    origins = records.audit_table(store, GEO.name).read().select("file_date", "checksum").collect()
+    assert len({checksum for _, checksum in origins}) == audit.count() == 2
+    assert_same_rows(store.traced(GEO).read().select("file_date", "checksum"), origins)
+
+
 def test_compaction_does_not_try_every_date_on_every_row(store, weekly, monkeypatch):
     crowded, plans = store.table(WEEKLY_INFO), []
     crowded.append(weekly)
