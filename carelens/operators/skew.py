@@ -59,8 +59,13 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """
     if row_count <= ROWS_PER_TASK:
         return rows.repartition(*keys)
+    return rows.repartition(task_count(rows, row_count), *keys)
+
+
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """As many tasks for every core as leave each of them `ROWS_PER_TASK` rows at most."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * math.ceil(row_count / (cores * ROWS_PER_TASK)), *keys)
+    return cores * max(math.ceil(row_count / (cores * ROWS_PER_TASK)), 1)
 
 
 class HotKeys:

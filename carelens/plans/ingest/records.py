@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from carelens.functions import cells
+from carelens.operators import skew
 from carelens.plans.ingest.verdicts import DUPLICATE, INSERTED, REJECTED, LoadRule, Repeats
 from carelens.plans.lines import FEED_FIELDS
 from carelens.runtime import small_table
@@ -29,9 +30,6 @@ from carelens.sources.table import Table
 LINE_COUNTERS = ("lines_read", "too_many_cells", "unclosed_quotes")
 COUNTERS = ("candidates", "duplicates_dropped", "inserted", "rejected")
 
-# The rejects among this many successive lines are written by one task.
-LINES_PER_PART = 5_000_000
-
 LOAD_AUDIT = TableSpec(
     "load_audit",
     struct_of(
@@ -154,12 +152,16 @@ class _SetAside:
         return self.spark.read.csv(self.folder.pattern, schema, multiLine=True, **CSV_OPTIONS)
 
     def _write(self, lines: DataFrame, files: Files) -> None:
-        """Write the lines of each file whose lines are not there yet."""
+        """Write the lines of each file whose lines are not there yet.
+
+        Every delivered line may be a bad one, so the tasks that sort them grow with the files.
+        """
         staged = self.root.new_staging_folder()
-        stretch = F.expr(f"line_id div {LINES_PER_PART}")
+        stretch = F.expr(f"line_id div {skew.ROWS_PER_TASK}")
+        tasks = skew.task_count(lines, sum(file.lines_read for file in files.values()))
         (
             lines.select("file_date", "line_id", *self.texts)
-            .repartition(self.spark.sparkContext.defaultParallelism, "file_date", stretch)
+            .repartition(tasks, "file_date", stretch)
             .sortWithinPartitions("file_date", "line_id")
             .write.mode("append")
             .partitionBy("file_date")

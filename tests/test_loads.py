@@ -237,6 +237,16 @@ def test_a_mass_of_lines_without_an_id_is_rejected_in_small_tasks(spark, store,
     assert sizes.total() == len(rows) and max(sizes.values()) <= 150
 
 
+def test_a_mass_of_rejects_is_written_by_small_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    rows = [{"file_date": FRIDAY, "snapshot_date": FRIDAY, "line_id": n} for n in range(2_400)]
+    load_lines(store, table(spark, QUALITY_FEED, rows), [verdicts.HOSPITAL_RULE])
+
+    kept = Quarantine(store, HOSPITAL.name).lines().select(F.input_file_name(), "line_id").collect()
+    assert sorted(line_id for _, line_id in kept) == list(range(len(rows)))
+    assert max(Counter(part for part, _ in kept).values()) <= 250
+
+
 def test_a_refused_file_stops_the_load_before_any_write(spark, store, tmp_path):
     good = write_csv(tmp_path / "2022-10-21.csv", WEEKLY_CSV, [weekly_line("a", FRIDAY, "x")])
     short = write_csv(tmp_path / "2022-10-28.csv", WEEKLY_CSV, [], columns=["hospital_pk"])
