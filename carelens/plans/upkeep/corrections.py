@@ -1,6 +1,8 @@
 """Let later deliveries correct the store, which the insert-only loads never do."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import cells
@@ -11,7 +13,12 @@ from carelens.operators.keys import distinct_dates, last_per_key
 from carelens.operators.reshape import aggregate_per_column
 from carelens.operators.skew import salted_join
 from carelens.plans import lines as feed_lines
-from carelens.plans.ingest.records import MalformedLines, Quarantine, summarize_files, well_formed
+from carelens.plans.ingest.records import (
+    MalformedLines,
+    Quarantine,
+    summarize_files,
+    without_malformed,
+)
 from carelens.plans.ingest.verdicts import RATING_RULE, WEEKLY_RULE, LoadRule
 from carelens.runtime import materialize, run_concurrently
 from carelens.schemas import (
@@ -23,6 +30,7 @@ from carelens.schemas import (
     QUALITY_FEED,
     WEEKLY_FEED,
     WEEKLY_INFO,
+    TableSpec,
 )
 from carelens.sources.datasets import scan
 from carelens.sources.store import Store, scratch_store
@@ -156,23 +164,26 @@ def fill_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_latest(store: Store, lines: DataFrame, rule: LoadRule) -> DataFrame:
     spec, table = rule.table, store.traced(rule.table)
-    files = summarize_files(lines, rule.feed)
-    candidates = materialize(rule.candidates(well_formed(lines, files)), "corrections")
+    deciding = _deciding_lines(rule.candidates(without_malformed(lines)), spec)
+    picked, files = run_concurrently(
+        store.spark,
+        partial(materialize, deciding, "corrections"),
+        partial(summarize_files, lines, rule.feed),
+    )
+    latest = picked.where("bad_column IS NULL").select(spec.columns)
+    stored, key, date = table.read(), list(spec.key), spec.partition_by
 
     def set_aside() -> None:
         MalformedLines(store, rule.feed).keep(lines, files)
-        unusable = candidates.where("bad_column IS NOT NULL")
+        unusable = picked.where("bad_column IS NOT NULL").select("bad_line.*", "raw", "bad_column")
         Quarantine(store, spec.name, CORRECTION_REJECTS).keep(unusable, files)
 
-    def pick_latest() -> DataFrame:
-        winners = last_per_key(candidates.where("bad_column IS NULL"), spec.key, LOAD_ORDER)
-        return materialize(winners.select(spec.columns), "latest")
-
-    latest, _ = run_concurrently(store.spark, pick_latest, set_aside)
-    stored, key, date = table.read(), list(spec.key), spec.partition_by
-    stored_keys = prune_to_batch(stored, latest, key, date).select(key).distinct()
-    replaced = materialize(stored_keys.join(latest, key, "left_semi"), "replaced-keys")
+    def find_replaced() -> DataFrame:
+        rivals = latest.where(is_one_of(date, distinct_dates(stored, date)))
+        stored_keys = prune_to_batch(stored, latest, key, date).select(key).distinct()
+        return materialize(stored_keys.join(rivals, key, "left_semi"), "replaced-keys")
 
+    replaced, _ = run_concurrently(store.spark, find_replaced, set_aside)
     dates = distinct_dates(replaced, date)
     is_rewritten = is_one_of(date, dates)
     survivors = join_by_date(stored.where(is_rewritten), replaced, key, date, "left_anti")
@@ -183,3 +194,19 @@ def _merge_latest(store: Store, lines: DataFrame, rule: LoadRule) -> DataFrame:
     return merged.fillna({"merge_action": "inserted"}).unionByName(
         kept.withColumn("merge_action", F.lit("kept"))
     )
+
+
+def _deciding_lines(candidates: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's last usable line, and every unusable one with its place in `bad_line`.
+
+    Both come from one pass, so the parsed lines need no copy. An unusable line is a group of its
+    own. Spark applies the limit on the rank before the shuffle too, which cuts down a flooding key.
+    """
+    bad_line = F.when(F.isnotnull("bad_column"), F.struct(*LOAD_ORDER))
+    # Ids begin alike, so their hash sorts faster.
+    rows = candidates.withColumns({"key_hash": F.xxhash64(*spec.key), "bad_line": bad_line})
+    same_key = Window.partitionBy("key_hash", *spec.key, "bad_line")
+    last_first = same_key.orderBy(*map(F.desc, LOAD_ORDER))
+    places = {"rank": F.rank().over(last_first), "copy": F.row_number().over(last_first)}
+    kept = rows.withColumns(places).where("rank = 1 AND (copy = 1 OR bad_column IS NOT NULL)")
+    return kept.select(*spec.columns, "bad_line", "raw", "bad_column")

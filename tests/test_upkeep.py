@@ -69,6 +69,27 @@ def test_a_merge_rewrites_only_the_weeks_that_lose_a_row(spark, store):
     assert stored.count() == 5
 
 
+def test_a_merge_keeps_no_copy_of_the_lines_that_later_ones_correct(spark, store, monkeypatch):
+    materialize, copied = corrections.materialize, []
+
+    def noting(rows, purpose):
+        copy = materialize(rows, purpose)
+        copied.append(copy.count())
+        return copy
+
+    good = [weekly_line("a", FRIDAY, n, file_date=FRIDAY, line_id=n) for n in range(50)]
+    # Made-up unreadable cells, at the same place in two files.
+    bad = [weekly_line("a", FRIDAY, "many", file_date=friday(n), line_id=50) for n in (0, 1)]
+    monkeypatch.setattr(corrections, "materialize", noting)
+    corrections.merge_weekly(store, table(spark, WEEKLY_FEED, (good + bad) * 2))
+
+    assert_same_rows(store.read(WEEKLY_INFO).select("hospital_pk", ADULT_BEDS), [("a", 49)])
+    set_aside = Quarantine(store, WEEKLY_INFO.name, corrections.CORRECTION_REJECTS).read()
+    expected = [(friday(n), 50, "many") for n in (0, 1)] * 2
+    assert_same_rows(set_aside.select("file_date", "line_id", "bad_value"), expected)
+    assert max(copied) == 1 + len(expected)
+
+
 def test_merging_hospital_details(spark, awkward_data):
     store = scratch_store(spark, awkward_data, HOSPITAL)
     lines = scan(spark, awkward_data, QUALITY_FEED)
