@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import is_one_of
-from carelens.operators.skew import fits_broadcast, salted_join
+from carelens.operators.skew import HotKeys, fits_broadcast, salted_join
 
 # A longer key than this counts as several, so that the bound is one on bytes as well.
 MOST_BROADCAST_KEYS = 1_000_000
@@ -41,14 +41,19 @@ def prune_to_batch(
 
 
 def join_by_date(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], date: str, how: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    how: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """As `salted_join` for a narrow lookup, but only the rows of its full dates are shuffled."""
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     thin, full = _thin_and_full(lookup, keys, date)
     is_full = is_one_of(date, full)
-    shuffled = salted_join(rows.where(is_full), lookup.where(is_full), keys, how)
+    shuffled = salted_join(rows.where(is_full), lookup.where(is_full), keys, how, hot)
     in_place = rows.where(~is_full | F.isnull(date)).join(
         F.broadcast(lookup.where(is_one_of(date, thin))), list(keys), how
     )

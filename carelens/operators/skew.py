@@ -33,6 +33,9 @@ SKETCH_SLICES = 256
 # The sketch that narrows down a hot group's median is off by at most one in this many rows.
 MEDIAN_SKETCH_ACCURACY = 100_000
 
+# The hashes of the keys that are hot within a group of rows, each with its number of rows there.
+FrequentKeys = Sequence[tuple[int, int]]
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session's shuffles have."""
@@ -116,6 +119,41 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(typed)}) IN ({', '.join(map(str, self.hashes))})")
 
 
+class CountedHotKeys(HotKeys):
+    """Hot keys that need no job, because a pass that grouped the rows anyway has counted them.
+
+    `groups` has each group's size and its result of `aggregate`.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], groups: Sequence[tuple[int, FrequentKeys]]
+    ):
+        super().__init__(rows, keys)
+        self._groups = groups
+
+    @classmethod
+    def aggregate(cls, rows: DataFrame, keys: Sequence[str]) -> Column:
+        """The `FrequentKeys` of a group of the rows, from a sketch of bounded size."""
+        limit = cls._limit(rows)
+        top = f"approx_top_k(xxhash64({', '.join(keys)}), {limit}, {8 * limit})"
+        return F.expr(f"filter({top}, one -> one.count > 1 AND one.count * {limit} >= count(*))")
+
+    def include(self, keys: Sequence[str]) -> Column:
+        """Whether the key in these columns begins with a hot one, so longer keys need no count."""
+        return super().include(keys[: len(self._keys)])
+
+    @cached_property
+    def _census(self) -> tuple[list[int], int]:
+        row_count = sum(size for size, _ in self._groups)
+        counts = sum((Counter(dict(frequent)) for _, frequent in self._groups), Counter())
+        threshold = max(row_count / self._limit(self._rows), FEWEST_HOT_ROWS)
+        return sorted(key for key, count in counts.items() if count >= threshold), row_count
+
+    @staticmethod
+    def _limit(rows: DataFrame) -> int:
+        return min(max(shuffle_partitions(rows), FEWEST_PARTITIONS), MOST_PARTITIONS)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

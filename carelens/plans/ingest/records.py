@@ -44,35 +44,57 @@ LOAD_AUDIT = TableSpec(
 
 
 class FileSummary(NamedTuple):
-    """What an audit says of a file as such. The defaults are those of a file without lines."""
+    """What a load knows of a file as such. The defaults are those of a file without lines."""
 
     name: str
     checksum: str = ""
     lines_read: int = 0
     too_many_cells: int = 0
     unclosed_quotes: int = 0
+    frequent_ids: skew.FrequentKeys = ()
 
 
 Files = Mapping[datetime.date, FileSummary]
 
 
 def summarize_files(
-    lines: DataFrame, feed: FeedFormat, names: Mapping[datetime.date, str] | None = None
+    lines: DataFrame,
+    feed: FeedFormat,
+    names: Mapping[datetime.date, str] | None = None,
+    count_ids: bool = False,
 ) -> Files:
-    """The summary of every file that has lines or a name, by its day."""
+    """The summary of every file that has lines or a name, by its day.
+
+    With `count_ids`, the same pass finds each file's `frequent_ids`, which `hot_ids` goes by.
+    """
     names = names or {}
     texts = ", ".join(f"nvl({name}, '')" for name in (*feed.required, "record"))
     fingerprint = f"xxhash64(line_id, {', '.join(feed.dates)}, {texts})"
-    counted = feeds.with_damage(lines).groupBy("file_date").agg(
-        F.expr(f"lpad(hex(bit_xor({fingerprint})), 16, '0')"),
+    narrow = feeds.with_damage(lines).select(
+        "file_date", "fault", _hospital_id(feed), F.expr(f"{fingerprint} AS fingerprint")
+    )
+    counted = narrow.groupBy("file_date").agg(
+        F.expr("lpad(hex(bit_xor(fingerprint)), 16, '0')"),
         F.count("*"),
         F.count_if(F.col("fault") == feeds.TOO_MANY_CELLS),
         F.count_if(F.col("fault") == feeds.UNCLOSED_QUOTE),
+        skew.CountedHotKeys.aggregate(narrow, ["hospital_pk"]) if count_ids else F.array(),
     )
     figures = dict.fromkeys(names, ()) | {day: rest for day, *rest in counted.collect()}
     return {day: FileSummary(names.get(day, ""), *figures[day]) for day in sorted(figures)}
 
 
+def hot_ids(lines: DataFrame, feed: FeedFormat, files: Files) -> skew.HotKeys:
+    """The ids that flood the lines, from summaries made with `count_ids`. No line is read."""
+    groups = [(file.lines_read, file.frequent_ids) for file in files.values()]
+    return skew.CountedHotKeys(lines.select(_hospital_id(feed)), ["hospital_pk"], groups)
+
+
+def _hospital_id(feed: FeedFormat) -> Column:
+    id_column, *_ = feed.required
+    return cells.text(id_column).alias("hospital_pk")
+
+
 def of_file(files: Files, field: str) -> Column:
     """The `name` or the `checksum` of the file that a row's `file_date` stands for."""
     days = F.lit(list(map(str, files))).cast("array<date>")
@@ -123,7 +145,8 @@ def record_audit(store: Store, rule: LoadRule, judged: DataFrame, files: Files)
         if rule.repeats is not Repeats.IGNORED:
             candidates = file.lines_read - file.too_many_cells - file.unclosed_quotes
         duplicates = candidates - inserted - rejected
-        rows.append((day, rule.table.name, *file, candidates, duplicates, inserted, rejected))
+        as_read = (file.name, file.checksum, *(getattr(file, name) for name in LINE_COUNTERS))
+        rows.append((day, rule.table.name, *as_read, candidates, duplicates, inserted, rejected))
     new = audit = small_table(store.spark, rows, LOAD_AUDIT.schema)
     table = audit_table(store, rule.table.name)
     if table.exists():
