@@ -383,16 +383,21 @@ def _numbered(scans: DataFrame, by_url: dict[str, Delivery], feed: FeedFormat) -
     source = F.xxhash64("_file")
     short = scans.withColumns({"_source": source, "_file": F.expr("if(_is_header, _file, NULL)")})
     records = materialize(short, "records", packed=True)
-    paths = records.where("_is_header").select("_source", "_file").distinct()
     earlier = Window.partitionBy("file_date").orderBy("_file", "_split")
+    # The path is a grouping key here, since aggregating a text would make Spark sort the records.
+    counted = records.groupBy("_source", "_split", "_is_header", "_file").agg(
+        F.expr("min(_row) AS _row"), F.expr("count(*) AS _records")
+    )
     splits = (
-        records.groupBy("_source", "_split")
+        counted.repartition("_source")
+        .groupBy("_source", "_split")
         .agg(
+            F.expr("max(_file) AS _file"),
             F.expr("min(_row) + int(_split = 0) AS _first"),
-            F.expr("count(*) - int(_split = 0) AS _size"),
+            F.expr("sum(_records) - int(_split = 0) AS _size"),
             F.expr("_split = 0 AND NOT min_by(_is_header, _row) AS _lacks_header"),
         )
-        .join(paths, "_source", "left")
+        .withColumn("_file", F.max("_file").over(Window.partitionBy("_source")))
         .withColumns({name: _date_of_file(by_url, name) for name in feed.dates})
         .withColumn("_shift", F.sum("_size").over(earlier) - F.expr("_size + _first - 1"))
     )

@@ -23,7 +23,7 @@ from carelens.sources.feeds import (
     read_lines,
     write_deliveries,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import FRIDAY, friday, quality_line, table, weekly_line, write_csv
 
 ODD_CELLS = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
@@ -119,6 +119,25 @@ def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
     assert ids_in_order(read_lines(spark, [Delivery.of(path, multi_line=False)], WEEKLY_CSV)) == ids
 
 
+@pytest.mark.usefixtures("small_splits", "large_plans")
+def test_lines_are_numbered_in_one_pass_over_their_parsed_copy(spark, tmp_path, monkeypatch):
+    materialize, plans = feeds.materialize, {}
+
+    def noting(rows, purpose, **options):
+        plans[purpose] = plan_of(rows)
+        return materialize(rows, purpose, **options)
+
+    monkeypatch.setattr(feeds, "materialize", noting)
+    full, empty = tmp_path / "2022-10-21.csv", tmp_path / "2022-10-28.csv"
+    full.write_text("\n".join([HEADER, *["a"] * 1_500, HEADER, ",no id"]))
+    empty.write_text(HEADER)
+    deliveries = [Delivery.of(str(path), multi_line=False) for path in (full, empty)]
+
+    ids = ids_in_order(read_lines(spark, deliveries, WEEKLY_CSV))
+    assert ids == ["a"] * 1_500 + ["hospital_pk", None]
+    assert plans["splits"].count(") Scan parquet") == 1
+
+
 @pytest.mark.usefixtures("small_splits", "large_plans")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_quoted_cells_span_lines_and_read_buffers(spark, tmp_path, line_end):
