@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from carelens.plans.ingest import withdrawals
 from carelens.plans.ingest.loader import load_weekly_files
 from carelens.plans.ingest.records import Quarantine, audit_table
 from carelens.plans.ingest.repairs import repair_rejects
@@ -11,10 +12,10 @@ from carelens.plans.ingest.withdrawals import withdraw_file
 from carelens.plans.report.publishing import publish
 from carelens.plans.upkeep import cleaning, compaction, lifecycle
 from carelens.schemas import ADULT_BEDS, GEO, WEEKLY_INFO
-from carelens.sources import files
+from carelens.sources import feeds, files
 from carelens.sources.feeds import WEEKLY_CSV, FeedError
 from carelens.sources.table import Table
-from carelens.sqltext import expand
+from carelens.sqltext import expand, statements
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import FRIDAY, friday, table, weekly_line, write_csv
 
@@ -65,6 +66,28 @@ def test_a_withdrawal_survives_rewrites_a_stop_and_being_repeated(store, tmp_pat
     assert_same_rows(beds(store), [("both", 3), ("both", 4)])
 
 
+def test_a_job_that_loads_and_withdraws_parses_each_file_once(spark, awkward_data, monkeypatch):
+    scan, parsed = feeds._Layout.scan, []
+
+    def noting(layout, spark, paths, feed):
+        parsed.extend(paths)
+        return scan(layout, spark, paths, feed)
+
+    monkeypatch.setattr(feeds._Layout, "scan", noting)
+    result = withdrawals.withdraw_loaded_files(spark, awkward_data)
+    assert_matches_sql(result, statements()["withdraw_loaded_files"], awkward_data)
+    assert parsed and len(parsed) == len(set(parsed))
+
+
+def test_the_wrong_file_need_not_be_listed_among_the_delivered_ones(store, tmp_path):
+    wrong = deliver(store, tmp_path, 2, ("a", 2), ("a", 2), (None, 2))
+    others = [deliver(store, tmp_path, 0), deliver(store, tmp_path, 1, ("a", 1), (None, 1))]
+
+    outcome = withdraw_file(store, others, wrong).drop("hospital_pk", "key_date")
+    assert_same_rows(outcome, [("weekly_info", 2, 1, friday(1)), ("geo", 1, 1, friday(1))])
+    assert_same_rows(beds(store), [("a", 1)])
+
+
 def test_compacting_merges_to_the_target_size_once_and_loses_nothing(spark, store, monkeypatch):
     rng, weekly = random.Random(1), store.traced(WEEKLY_INFO)
     for _ in range(6):
