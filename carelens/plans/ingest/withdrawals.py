withdraw_loaded_files: narrow rows to the freed keys before shuffling

Symptom: To match the keys that a file had inserted, the withdrawal typed and shuffled every line of every other file, and then grouped every row of every touched week.
Evidence: On 0.12 GB of input, finding the weekly lines for 0.07 million freed keys shuffled 101 MB and took 48 task CPU seconds, with 59 MB in its largest task.
Fix: Lines and read-back rows are pruned to the freed keys in the scan, so a week with a few late lines stays out of the shuffle, and only the new write is read back. The broadcast of late keys keeps its fixed bound.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2345 -> 2096 s, shuffle 7.26 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 8.71 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 774 -> 774 MB; at 6 GB of input CPU 10925 -> 8381 s, shuffle 53.40 -> 44.58 GB, spill 1.17 -> 1.26 GB, read 73.88 -> 54.52 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1109 -> 850 MB; with hot keys, at 1 GB of input CPU 2364 -> 2101 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 8.65 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 640 -> 640 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import is_one_of
+from carelens.operators.dated import prune_to_batch
 from carelens.operators.keys import distinct_dates, union_all
-from carelens.operators.skew import salted_join
+from carelens.operators.skew import fits_broadcast, salted_join
 from carelens.plans.ingest import verdicts
 from carelens.plans.ingest.loader import ParsedRun, load_files, parse_run
 from carelens.plans.ingest.records import Files, Quarantine, hot_ids, well_formed
@@ -23,6 +24,7 @@ from carelens.runtime import materialize, run_concurrently, small_table
 from carelens.schemas import TableSpec
 from carelens.sources.feeds import QUALITY_CSV, WEEKLY_CSV, Delivery, FeedFormat, in_runs
 from carelens.sources.store import Store, scratch_store
+from carelens.sources.table import WRITE
 
 # Each withdrawn file has a subfolder here, named by its checksum. It holds the lines that were
 # duplicates while the file was stored, and have now been rejected.
@@ -94,8 +96,8 @@ def _withdraw(
         return small_table(store.spark, [], _OUTCOME)
 
     def for_freed_keys(files: Files, lines: DataFrame) -> DataFrame:
-        hot = hot_ids(lines, rule.feed, files)
-        rivals = salted_join(rule.candidates(lines), freed, spec.key, "left_semi", hot)
+        near, hot = _near(freed, rule.candidates(lines), spec), hot_ids(lines, rule.feed, files)
+        rivals = salted_join(near, freed, spec.key, "left_semi", hot)
         return materialize(rivals, "rivals")
 
     quarantine = Quarantine(store, spec.name, f"{WITHDRAWN}/{checksum}")
@@ -109,8 +111,18 @@ def _withdraw(
     dates = distinct_dates(freed, spec.partition_by) if spec.partition_by else None
     is_touched = is_one_of(spec.partition_by, dates) if dates else F.lit(True)
     survivors = rows.where(is_touched & ~is_withdrawn)
+    last_write = table.last_write()
     table.replace(survivors.unionByName(successors.select(rows.columns)), dates)
-    return _what_became_of(freed, table.read().where(is_touched), spec)
+    # No earlier write counts for the touched rows any more, so none has to be read back.
+    rewritten = table.read_with_write().where(is_touched & (F.col(WRITE) > last_write))
+    return _what_became_of(freed, _near(freed, rewritten, spec), spec)
+
+
+def _near(freed: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of the freed keys and some others, so that most dates stay out of the shuffle."""
+    if not spec.partition_by or fits_broadcast(freed):
+        return rows
+    return prune_to_batch(rows, freed, spec.key, spec.partition_by)
 
 
 def _what_became_of(freed: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -88,6 +88,31 @@ def test_the_wrong_file_need_not_be_listed_among_the_delivered_ones(store, tmp_p
     assert_same_rows(beds(store), [("a", 1)])
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_a_withdrawn_late_line_does_not_bring_its_week_into_the_join(store, tmp_path, monkeypatch):
+    join, joined = withdrawals.salted_join, []
+
+    def noting(rows, freed, keys, *rest):
+        if keys == WEEKLY_INFO.key:
+            joined.extend(rows.select(*keys).collect())
+        return join(rows, freed, keys, *rest)
+
+    def send(file, *further):
+        lines = [weekly_line(f"h{number}", friday(file), file) for number in range(10)]
+        return write_csv(tmp_path / f"{friday(file)}.csv", WEEKLY_CSV, [*lines, *further])
+
+    late, keyless = weekly_line("late", friday(1), 7), weekly_line(None, "no week")
+    sent = [send(1), send(2, late), send(3, late, late, keyless, weekly_line("h0", friday(2), 3))]
+    load_weekly_files(store.spark, sent, store.root.uri)
+    monkeypatch.setattr(withdrawals, "salted_join", noting)
+    outcome = withdraw_file(store, sent, sent[1]).drop("table_name")
+
+    gone = [(f"h{number}", friday(2), 1, 0, None) for number in range(1, 10)]
+    supplied = [("late", friday(1), 1, 2, friday(3)), ("h0", friday(2), 1, 1, friday(3))]
+    assert_same_rows(outcome, [*gone, *supplied, ("late", None, 1, 1, friday(3))])
+    assert_same_rows(joined, [("late", friday(1)), ("late", friday(1)), ("h0", friday(2))])
+
+
 def test_compacting_merges_to_the_target_size_once_and_loses_nothing(spark, store, monkeypatch):
     rng, weekly = random.Random(1), store.traced(WEEKLY_INFO)
     for _ in range(6):
